@@ -1,7 +1,8 @@
 """Arithmetic that gives the same answer with ANSI mode on or off."""
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -58,11 +59,24 @@ def annual_rate(monthly_rate: ColumnLike) -> Column:
     return 100 * (1 - F.pow(1 - as_column(monthly_rate), 12))
 
 
+def constant_array(values: Iterable[Any]) -> Column:
+    """An array literal. Texts and numbers reach the JVM in one call, where `lit` makes several per element."""
+    values = list(values)
+    kinds = {type(value) for value in values if value is not None} or {str}
+    if kinds == {int}:
+        element = "int" if all(abs(value or 0) < 2**31 for value in values) else "long"
+    elif kinds in ({str}, {float}):
+        element = "string" if kinds == {str} else "double"
+    else:
+        return F.lit(values)
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
+
+
 def decode(code: ColumnLike, labels: Mapping[Any, Any]) -> Column:
     """Translate codes through a small table; a code that it lacks gives null."""
     if not labels:
         return F.lit(None).cast("string")
-    table = F.create_map(*[F.lit(part) for entry in labels.items() for part in entry])
+    table = F.map_from_arrays(constant_array(labels), constant_array(labels.values()))
     return F.try_element_at(table, as_column(code))
 
 

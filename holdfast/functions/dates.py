@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import ColumnLike, as_column, flag
 
-DAYS_PER_MONTH = 30.436875
 DAYS_PER_YEAR = 365.25
 
 
@@ -28,11 +27,6 @@ def month_number(day: ColumnLike) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def months_elapsed(start: ColumnLike, end: ColumnLike) -> Column:
-    """The days between two dates in mean calendar months, rounded to the nearest."""
-    return F.rint(F.datediff(end, start) / DAYS_PER_MONTH).cast("int")
-
-
 def years_elapsed(start: ColumnLike, as_of: date) -> Column:
     """The days from a date to `as_of` in mean years, unrounded."""
     return F.datediff(F.lit(as_of), start) / DAYS_PER_YEAR

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.encoding import LabelCodes
@@ -54,23 +54,25 @@ class Preparation:
 
     def inputs(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows with each feature column replaced by the number that the model sees."""
-        return self._coded(df, key).withColumns(self._values()).select(df.columns)
+        formulas = self._formulas()
+        return self._coded(df, key).selectExpr([f"{formulas.get(name, f'`{name}`')} AS `{name}`" for name in df.columns])
 
     def vectors(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows unchanged, plus the vector `features`."""
-        features = array_to_vector(F.array(*self._values().values()))
-        return self._coded(df, key).select(*df.columns, features.alias("features"))
+        features = array_to_vector(F.expr(f"array({', '.join(self._formulas().values())})"))
+        codes = [f"{name}_code" for name in self.names[len(self.fills) :]]
+        return self._coded(df, key).withColumn("features", features).drop(*codes)
 
     def _coded(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         return self.codes.transform(df, key, unseen=UNSEEN_CODE) if self.codes else df
 
-    def _values(self) -> dict[str, Column]:
-        values = {name: F.expr(f"coalesce(double(`{name}`), {fill!r}D)") for name, fill in self.fills.items()}
+    def _formulas(self) -> dict[str, str]:
+        formulas = {name: f"coalesce(double(`{name}`), {fill!r}D)" for name, fill in self.fills.items()}
         if self.scaler:
-            values = {name: self.scaler.scale(name, value) for name, value in values.items()}
+            formulas = {name: self.scaler.formula(name, filled) for name, filled in formulas.items()}
         if self.codes:
-            values |= {name: F.col(f"{name}_code").cast("double") for name in self.codes.columns}
-        return values
+            formulas |= {name: f"double(`{name}_code`)" for name in self.codes.columns}
+        return formulas
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store everything that was learned in a folder."""

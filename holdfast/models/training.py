@@ -14,7 +14,7 @@ from holdfast.models.preparation import Preparation
 from holdfast.sources.storage import checkpoint
 
 _MOST_ROWS_PER_TASK = 1_000_000
-_ROWS_WORTH_A_TASK = 10_000
+_ROWS_WORTH_A_TASK = 2_500
 
 
 @dataclass(frozen=True)
@@ -22,8 +22,8 @@ class BoostSettings:
     """Settings of boosted trees. `trees` is an upper limit where there are validation rows to stop on."""
 
     learning_rate: float = 0.05
-    trees: int = 100
-    max_depth: int = 5
+    trees: int = 40
+    max_depth: int = 3
     min_leaf_rows: int = 20
     row_share: float = 0.8
     feature_share: float = 0.9

@@ -16,34 +16,45 @@ from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, read_document, write_document
 
 NULL_LABEL, RARE_LABEL = "nan", "Other"
-BROADCAST_BYTES = 8 << 20
+
+# A column's entries are written into the query itself if they take no more than this: some 300 short values.
+INLINE_BYTES = 16 << 10
 _BYTES_PER_ENTRY = 48
 
 
 @dataclass(frozen=True)
 class ValueTable:
-    """A stored table of `column_name`, `value` and `result`, with the measured size of each column's part.
+    """A stored table of `column_name`, `value` and `result`.
 
-    A column can have any number of values, so they stay in a table instead of in the fitted object.
+    A column can have any number of values. Only those measured to have few are also held in `inline`.
     """
 
     entries: DataFrame
-    sizes: Mapping[str, int]
+    inline: Mapping[str, Mapping[str, int]]
 
     @classmethod
-    def measured(cls, entries: DataFrame) -> Self:
-        """Measure a stored table of entries."""
-        size = F.sum(F.octet_length("value") + _BYTES_PER_ENTRY)
-        return cls(entries, dict(entries.groupBy("column_name").agg(size).collect()))
-
-    def look_up(self, df: DataFrame, column: str, value: Column, name: str, row_id: Sequence[str]) -> DataFrame:
-        """Add the result for each row's value: by broadcast if the column's part is small, else by salted join."""
-        entries = self.entries.where(F.col("column_name") == column)
-        entries = entries.selectExpr("value AS _value", f"result AS `{name}`")
-        df = df.withColumn("_value", value)
-        if (self.sizes.get(column) or 0) <= BROADCAST_BYTES:
-            return df.join(F.broadcast(entries), "_value", "left").drop("_value")
-        return left_join(df, entries, ["_value"], row_id).drop("_value")
+    def of(cls, entries: DataFrame) -> Self:
+        """Measure a stored table of entries and fetch its small columns."""
+        known = entries.where(F.isnotnull("value"))
+        sizes = known.groupBy("column_name").agg(F.sum(F.octet_length("value") + _BYTES_PER_ENTRY))
+        inline = {column: {} for column, size in sizes.collect() if size <= INLINE_BYTES}
+        for entry in known.where(F.col("column_name").isin(list(inline))).collect():
+            inline[entry.column_name][entry.value] = entry.result
+        return cls(entries, inline)
+
+    def look_up(self, df: DataFrame, values: Mapping[str, Column], suffix: str, row_id: Sequence[str]) -> DataFrame:
+        """Add `<column><suffix>`, the result for each column's value. Only large columns need a join."""
+        results = {}
+        for column, value in values.items():
+            if column in self.inline:
+                result = decode(value, self.inline[column])
+            else:
+                entries = self.entries.where(F.col("column_name") == column)
+                entries = entries.select(F.col("value").alias("_value"), F.col("result").alias(column + suffix))
+                df = left_join(df.withColumn("_value", value), entries, ["_value"], row_id).drop("_value")
+                result = F.col(column + suffix)
+            results[column + suffix] = result.cast(self.entries.schema["result"].dataType)
+        return df.withColumns(results)
 
 
 @dataclass(frozen=True)
@@ -59,27 +70,26 @@ class LabelCodes:
         values = melt(df, columns, "string").fillna(NULL_LABEL, "value").distinct()
         numbered = Sequenced.in_ranges(values, ["column_name"], ["value"]).numbered("position").rows
         entries = numbered.selectExpr("column_name", "value", "int(position - 1) AS result")
-        return cls(list(columns), ValueTable.measured(materialize(entries)))
+        return cls(list(columns), ValueTable.of(materialize(entries)))
 
     def transform(self, df: DataFrame, row_id: Sequence[str], unseen: int | None = None) -> DataFrame:
         """Add `<column>_code`. A value never seen gets the code `unseen`, or is an error without one."""
-        fallbacks = {}
-        for name in self.columns:
-            value = F.coalesce(F.col(name).cast("string"), F.lit(NULL_LABEL))
-            df = self.codes.look_up(df, name, value, f"{name}_code", row_id)
-            fallbacks[f"{name}_code"] = _unseen_error(name, value) if unseen is None else F.lit(unseen)
-        return df.withColumns({code: F.coalesce(code, fallback) for code, fallback in fallbacks.items()})
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_LABEL)) for name in self.columns}
+        codes = {
+            f"{name}_code": F.coalesce(f"{name}_code", _unseen_error(name, value) if unseen is None else F.lit(unseen))
+            for name, value in values.items()
+        }
+        return self.codes.look_up(df, values, "_code", row_id).withColumns(codes)
 
     def save(self, path: str) -> None:
         """Store the codes in a folder."""
         spark = write_parquet(self.codes.entries, f"{path}/codes").sparkSession
-        write_document(spark, f"{path}/columns.json", {"columns": self.columns, "sizes": self.codes.sizes})
+        write_document(spark, f"{path}/columns.json", self.columns)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what `save` stored."""
-        saved = read_document(spark, f"{path}/columns.json")
-        return cls(saved["columns"], ValueTable(spark.read.parquet(f"{path}/codes"), saved["sizes"]))
+        return cls(read_document(spark, f"{path}/columns.json"), ValueTable.of(spark.read.parquet(f"{path}/codes")))
 
 
 @dataclass(frozen=True)
@@ -111,7 +121,7 @@ class FoldedCodes:
                 labels[name] = sorted({*kept[name], RARE_LABEL})
             else:
                 labels[name] = sorted({NULL_LABEL if value is None else value for value in seen})
-        return cls(kept, labels, ValueTable.measured(counts))
+        return cls(kept, labels, ValueTable.of(counts))
 
     def transform(self, df: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add `<column>_grouped` and `<column>_code`, and `<column>_frequency` for wide columns.
@@ -122,26 +132,24 @@ class FoldedCodes:
         for name, labels in self.labels.items():
             value = F.col(name).cast("string")
             if name in self.kept:
-                df = self.frequencies.look_up(df, name, value, f"{name}_frequency", row_id)
                 grouped = F.when(value.isin(*self.kept[name]), value).otherwise(RARE_LABEL)
             else:
                 grouped = F.coalesce(value, F.lit(NULL_LABEL))
             code = decode(grouped, {label: code for code, label in enumerate(labels)}).cast("int")
             added |= {f"{name}_grouped": grouped, f"{name}_code": F.coalesce(code, _unseen_error(name, grouped))}
-        return df.withColumns(added)
+        wide = {name: F.col(name).cast("string") for name in self.kept}
+        return self.frequencies.look_up(df, wide, "_frequency", row_id).withColumns(added)
 
     def save(self, path: str) -> None:
         """Store the codes and frequencies in a folder."""
         spark = write_parquet(self.frequencies.entries, f"{path}/frequencies").sparkSession
-        saved = {"kept": self.kept, "labels": self.labels, "sizes": self.frequencies.sizes}
-        write_document(spark, f"{path}/labels.json", saved)
+        write_document(spark, f"{path}/labels.json", {"kept": self.kept, "labels": self.labels})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what `save` stored."""
         saved = read_document(spark, f"{path}/labels.json")
-        frequencies = ValueTable(spark.read.parquet(f"{path}/frequencies"), saved["sizes"])
-        return cls(saved["kept"], saved["labels"], frequencies)
+        return cls(saved["kept"], saved["labels"], ValueTable.of(spark.read.parquet(f"{path}/frequencies")))
 
 
 def _unseen_error(column: str, value: Column) -> Column:

@@ -23,6 +23,11 @@ def standardize(df: DataFrame, renames: Mapping[str, str], types: Mapping[str, s
     return df.withColumns(converted)
 
 
+def with_formulas(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add new columns from SQL expressions, in one projection. A formula may use those before it."""
+    return df.selectExpr("*", *[f"{formula} AS `{name}`" for name, formula in formulas.items()])
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

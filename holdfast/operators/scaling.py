@@ -4,9 +4,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.reshape import with_formulas
 from holdfast.sources.storage import read_document, write_document
 
 
@@ -44,16 +44,16 @@ class Scaler:
             constant,
         )
 
-    def scale(self, name: str, value: Column | None = None) -> Column:
-        """The named column, or another value, on that column's scale."""
-        value = F.col(name) if value is None else value
-        if not self.spreads[name]:
-            return F.when(value.isNotNull(), F.lit(self.constant).cast("double"))
-        return (value - self.offsets[name]) / self.spreads[name]
+    def formula(self, name: str, value: str | None = None) -> str:
+        """SQL for the named column, or for another SQL value, on that column's scale."""
+        value = value or f"`{name}`"
+        if self.spreads[name]:
+            return f"({value} - {self.offsets[name]!r}D) / {self.spreads[name]!r}D"
+        return "double(NULL)" if self.constant is None else f"nvl2({value}, {self.constant!r}D, NULL)"
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `<column>_scaled` for every learned column."""
-        return df.withColumns({f"{name}_scaled": self.scale(name) for name in self.offsets})
+        return with_formulas(df, {f"{name}_scaled": self.formula(name) for name in self.offsets})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the scales as a JSON file."""

@@ -12,9 +12,10 @@ from holdfast.models.preparation import Preparation
 from holdfast.models.training import BoostSettings, TrainingSet
 from holdfast.operators.ranking import top_overall
 from holdfast.operators.relevance import mutual_information, target_correlations
+from holdfast.operators.reshape import with_formulas
 from holdfast.operators.sequences import Sequenced
 from holdfast.plans.lapse.cases import read_cases
-from holdfast.plans.lapse.features import change_features, value_features
+from holdfast.plans.lapse.features import VALUE_FEATURES, change_features
 from holdfast.plans.lapse.modelling import BOOST_SETTINGS, SEED, evaluate_and_save, prepare
 from holdfast.session import concurrently
 from holdfast.sources.schemas import POLICY_AGES, POLICY_AMOUNTS
@@ -25,7 +26,7 @@ from holdfast.sources.tables import Inputs
 CASE_KEY = ["snapshot_id"]
 BACKTEST_START = date(2022, 6, 1)
 SNAPSHOT_NUMBERS = [*POLICY_AGES, *POLICY_AMOUNTS]
-EXPLAINED_SETTINGS = BoostSettings(learning_rate=0.3, trees=20, max_depth=4, row_share=1.0, seed=SEED)
+EXPLAINED_SETTINGS = BoostSettings(learning_rate=0.5, trees=15, max_depth=4, row_share=1.0, seed=SEED)
 
 _CORE_AMOUNTS = ["base_face_amt", "mpt_tot_act_val", "tot_loan_prncpl", "modal_prem_bld", "accum_actual_prem_paid"]
 _BACKTEST_CATEGORIES = ["prem_mode", "prod_grp", "smoking_habit"]
@@ -38,14 +39,14 @@ def lapse_out_of_time_model(
 
     A case's features come from its policy's snapshots up to its own date, so later months can't leak in.
     """
-    folder, values, changes = output_folder(spark, output, "backtest"), value_features(), change_features()
-    numbers = [*SNAPSHOT_NUMBERS, *values, *changes]
+    folder, changes = output_folder(spark, output, "backtest"), change_features()
+    numbers = [*SNAPSHOT_NUMBERS, *VALUE_FEATURES, *changes]
     is_test = F.col("val_dt") >= F.lit(test_from)
+    history = Sequenced.of(read_cases(spark, inputs), ["policy_id"], ["val_dt", *CASE_KEY]).look_back(**changes)
     cases = materialize(
-        Sequenced.of(read_cases(spark, inputs), ["policy_id"], ["val_dt", *CASE_KEY])
-        .look_back(**changes)
-        .derive(**values, is_test=is_test, split=split_out_of_time(CASE_KEY, is_test, SEED))
-        .rows.select(*CASE_KEY, "target", "is_test", "split", *numbers, *_BACKTEST_CATEGORIES)
+        with_formulas(history.rows, VALUE_FEATURES)
+        .withColumns({"is_test": is_test, "split": split_out_of_time(CASE_KEY, is_test, SEED)})
+        .select(*CASE_KEY, "target", "is_test", "split", *numbers, *_BACKTEST_CATEGORIES)
     )
     classifier = prepare(cases, CASE_KEY, numbers, _BACKTEST_CATEGORIES).fit_boosted(BOOST_SETTINGS)
     scores = materialize(classifier.score(cases, CASE_KEY).drop(*classifier.preparation.names))

@@ -1,30 +1,28 @@
 """Policy features: values, household wealth and history."""
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import flag
 from holdfast.operators.encoding import LabelCodes
 from holdfast.operators.joins import left_join
 from holdfast.operators.lookback import Lookback, change_flag, lag, period_delta, rolling_sum
+from holdfast.operators.reshape import with_formulas
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.sequences import Sequenced
 from holdfast.plans.lapse.panel import dated, join_households, join_parties
 from holdfast.plans.lapse.statuses import read_event_panel, status_history
 from holdfast.plans.lapse.terms import (
     AGE_BANDS,
+    BILLED_PAYMENT,
     CASH_BANDS,
     COUNTED_STATUSES,
     EVENT_KEY,
+    NET_VALUE,
     PANEL_KEY,
+    POLICY_AGE,
     UNLINKED_HOUSEHOLD,
-    billed_payment,
     is_eligible,
-    net_value,
-    policy_age,
 )
 from holdfast.session import concurrently
 from holdfast.sources.schemas import OTHER_FUNDS, POLICY_CATEGORIES, RIDERS
@@ -33,67 +31,54 @@ from holdfast.sources.tables import Inputs, read_records, read_table
 
 _MATRIX_AMOUNTS = ["base_face_amt", "mpt_tot_act_val", "accum_actual_prem_paid", "trgt_7_pay"]
 
-
-def value_features() -> dict[str, Column]:
-    """Net value, payment, fund, rider and age-by-cash features of a snapshot. A null input gives null."""
-    net, age, loan = net_value(), policy_age(), F.col("tot_loan_prncpl")
-    years, net_mpt3, net_mpt4 = age / 12, F.col("mpt_3") - loan, F.col("mpt_4") - loan
-    scheduled = F.col("modal_prem_sch") + F.col("unpd_loan_int_due")
-    riders = reduce(add, map(F.col, RIDERS))
-    years_cash, holder_cash, issue_cash = years * net, F.col("attained_age") * net, F.col("issue_age") * net
-    return {
-        "net": net,
-        "net_mpt3": net_mpt3,
-        "net_mpt4": net_mpt4,
-        "net_per_face": F.try_divide(net, "base_face_amt"),
-        "mpt3_per_face": F.try_divide(net_mpt3, "base_face_amt"),
-        "mpt4_per_face": F.try_divide(net_mpt4, "base_face_amt"),
-        "billed_payment": billed_payment(),
-        "scheduled_payment": scheduled,
-        "net_less_billed": net - billed_payment(),
-        "net_less_scheduled": net - scheduled,
-        "cash_less_paid": F.col("mpt_tot_act_val") - F.col("accum_actual_prem_paid"),
-        "other_funds": reduce(add, map(F.col, OTHER_FUNDS)),
-        "rider_amt": riders,
-        "rider_flag": flag(riders > 0),
-        "retained_less_target": F.col("rtain_amt") - F.col("trgt_7_pay"),
-        "policy_age": age,
-        "years_target": years * F.col("trgt_7_pay"),
-        "age_squared": years * age,
-        "years_cash": years_cash,
-        "holder_cash": holder_cash,
-        "issue_cash": issue_cash,
-        "holder_less_issue": holder_cash - issue_cash,
-        "years_less_issue": years_cash - issue_cash,
-    }
-
-
-def wealth_features() -> dict[str, Column]:
-    """A policy's value against its owner's and household's assets, and the household's asset mix."""
-    assets, managed = F.col("wc_tot_asset_amt"), F.col("subj_aum_amt")
-    bonds, annuities = F.col("wc_asset_mix_bond_amt"), F.col("wc_asset_mix_anty_amt")
-    return {
-        "assets_less_net": assets - net_value(),
-        "aum_less_net": managed - net_value(),
-        "stock_mix": F.try_divide("wc_asset_mix_stk_amt", assets),
-        "bond_mix": F.try_divide(bonds, assets),
-        "annuity_mix": F.try_divide(annuities, assets),
-        "assets_per_aum": F.try_divide(assets, managed),
-        "annuity_over_bond": flag(annuities > bonds),
-    }
-
-
-def funding_interactions() -> dict[str, Column]:
-    """Ages times the funded share of the cover, which compares policies of any size, and tenure times outside assets."""
-    funded, years = F.try_divide(net_value(), "base_face_amt"), policy_age() / 12
-    holder_funded, issue_funded = F.col("attained_age") * funded, F.col("issue_age") * funded
-    return {
-        "years_funded": years * funded,
-        "holder_funded": holder_funded,
-        "issue_funded": issue_funded,
-        "holder_less_issue_funded": holder_funded - issue_funded,
-        "years_outside_assets": years * (F.col("subj_aum_amt") - net_value()),
-    }
+# Features of the snapshot alone. A null input or a zero divisor gives null, also in sums.
+VALUE_FEATURES = {
+    "net": NET_VALUE,
+    "net_mpt3": "mpt_3 - tot_loan_prncpl",
+    "net_mpt4": "mpt_4 - tot_loan_prncpl",
+    "net_per_face": "try_divide(net, base_face_amt)",
+    "mpt3_per_face": "try_divide(net_mpt3, base_face_amt)",
+    "mpt4_per_face": "try_divide(net_mpt4, base_face_amt)",
+    "billed_payment": BILLED_PAYMENT,
+    "scheduled_payment": "modal_prem_sch + unpd_loan_int_due",
+    "net_less_billed": "net - billed_payment",
+    "net_less_scheduled": "net - scheduled_payment",
+    "cash_less_paid": "mpt_tot_act_val - accum_actual_prem_paid",
+    "other_funds": " + ".join(OTHER_FUNDS),
+    "rider_amt": " + ".join(RIDERS),
+    "rider_flag": "if(rider_amt > 0, 1, 0)",
+    "retained_less_target": "rtain_amt - trgt_7_pay",
+    "policy_age": POLICY_AGE,
+    "years_target": "policy_age / 12 * trgt_7_pay",
+    "age_squared": "policy_age / 12 * policy_age",
+    "years_cash": "policy_age / 12 * net",
+    "holder_cash": "attained_age * net",
+    "issue_cash": "issue_age * net",
+    "holder_less_issue": "holder_cash - issue_cash",
+    "years_less_issue": "years_cash - issue_cash",
+}
+
+# A policy's value against its owner's and household's assets, and the household's asset mix.
+WEALTH_FEATURES = {
+    "assets_less_net": "wc_tot_asset_amt - net",
+    "aum_less_net": "subj_aum_amt - net",
+    "stock_mix": "try_divide(wc_asset_mix_stk_amt, wc_tot_asset_amt)",
+    "bond_mix": "try_divide(wc_asset_mix_bond_amt, wc_tot_asset_amt)",
+    "annuity_mix": "try_divide(wc_asset_mix_anty_amt, wc_tot_asset_amt)",
+    "assets_per_aum": "try_divide(wc_tot_asset_amt, subj_aum_amt)",
+    "annuity_over_bond": "if(wc_asset_mix_anty_amt > wc_asset_mix_bond_amt, 1, 0)",
+}
+
+# Ages times the funded share of the cover, which compares policies of any size, and tenure times outside assets.
+FUNDING_FEATURES = {
+    "years_funded": "policy_age / 12 * net_per_face",
+    "holder_funded": "attained_age * net_per_face",
+    "issue_funded": "issue_age * net_per_face",
+    "holder_less_issue_funded": "holder_funded - issue_funded",
+    "years_outside_assets": "policy_age / 12 * aum_less_net",
+}
+
+ROW_FEATURES = VALUE_FEATURES | WEALTH_FEATURES | FUNDING_FEATURES
 
 
 def _status_counts(status: str, min_rows: int = 1) -> dict[str, Lookback]:
@@ -103,7 +88,7 @@ def _status_counts(status: str, min_rows: int = 1) -> dict[str, Lookback]:
 def change_features() -> dict[str, Lookback]:
     """What changed in a policy's snapshot since its previous row."""
     return {
-        "mom_net": period_delta(net_value()),
+        "mom_net": period_delta(F.expr(NET_VALUE)),
         "mom_paid": period_delta("accum_actual_prem_paid"),
         "mode_change": change_flag("prem_mode"),
     }
@@ -131,40 +116,33 @@ def with_household_size(panel: DataFrame) -> DataFrame:
 
 def build_features(labelled: DataFrame) -> DataFrame:
     """The model-ready table. Ineligible rows go last, because they still count in other rows' history."""
-    bands = {"age_bucket": AGE_BANDS.label("attained_age"), "cash_bucket": CASH_BANDS.label(net_value())}
-    return (
-        Sequenced.of(with_household_size(labelled), ["policy_id"], ["month", *PANEL_KEY])
-        .look_back(**history_features())
-        .rows.where(is_eligible())
-        .withColumns(value_features() | wealth_features() | funding_interactions() | bands)
-    )
-
-
-def _select(df: DataFrame, key: list[str], features: dict[str, Column]) -> DataFrame:
-    return df.withColumns(features).select(*key, *features)
+    history = Sequenced.of(with_household_size(labelled), ["policy_id"], ["month", *PANEL_KEY])
+    eligible = history.look_back(**history_features()).rows.where(is_eligible())
+    bands = {"age_bucket": AGE_BANDS.label("attained_age"), "cash_bucket": CASH_BANDS.label("net")}
+    return with_formulas(eligible, ROW_FEATURES).withColumns(bands)
 
 
-def _read_owned_snapshots(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def _owner_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     snapshots, persons, households = (
         read_records(spark, inputs, name) for name in ("policy_snapshots", "policy_persons", "households")
     )
-    return join_parties(dated(snapshots), join_households(persons, households))
+    return with_formulas(join_parties(dated(snapshots), join_households(persons, households)), ROW_FEATURES)
 
 
 def policy_value_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each snapshot's net value, payment, fund, rider and age-by-cash features."""
-    return _select(read_records(spark, inputs, "policy_snapshots"), ["snapshot_id"], value_features())
+    snapshots = read_records(spark, inputs, "policy_snapshots")
+    return with_formulas(snapshots, VALUE_FEATURES).select("snapshot_id", *VALUE_FEATURES)
 
 
 def household_wealth_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each policy's cash value against the wealth of each of its owners and their household."""
-    features = {"net": net_value(), **wealth_features()}
-    return _select(_read_owned_snapshots(spark, inputs), ["snapshot_id", "party_id"], features)
+    return _owner_features(spark, inputs).select("snapshot_id", "party_id", "net", *WEALTH_FEATURES)
 
 
 def policy_funding_interactions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tenure and holder ages times the funded share of the cover, for each snapshot and owner."""
-    return _select(_read_owned_snapshots(spark, inputs), ["snapshot_id", "party_id"], funding_interactions())
+    return _owner_features(spark, inputs).select("snapshot_id", "party_id", *FUNDING_FEATURES)
 
 
 def payment_gap_features(spark: SparkSession, inputs: Inputs) -> DataFrame:

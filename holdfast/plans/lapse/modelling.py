@@ -11,7 +11,7 @@ from holdfast.functions.draws import split_random
 from holdfast.models.classifier import Classifier, metrics_by_split
 from holdfast.models.preparation import Preparation
 from holdfast.models.training import BoostSettings, TrainingSet
-from holdfast.plans.lapse.features import funding_interactions, history_features, value_features, wealth_features
+from holdfast.plans.lapse.features import ROW_FEATURES, history_features
 from holdfast.plans.lapse.terms import PANEL_KEY
 from holdfast.sources.schemas import HOUSEHOLD_ASSETS, POLICY_AGES, POLICY_AMOUNTS, POLICY_CATEGORIES
 
@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 
 SEED = 101
 SPLIT_CHANCES = {"train": 75, "valid": 12.5, "test": 12.5}
-BOOST_SETTINGS = BoostSettings(learning_rate=0.3, max_depth=4, min_improvement=0.002, seed=SEED)
+
+# MLlib steps along the gradient, which is small for a rare event. 0.5 is the longest step that never overshoots.
+BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=100, max_depth=4, min_improvement=0.005, seed=SEED)
 
 # The model sees only what is listed here and in `number_features`: never record ids, the valuation period,
 # the earlier model's score, or anything about the events that it predicts.
@@ -35,11 +37,9 @@ def number_features() -> list[str]:
     return [
         *POLICY_AGES,
         *POLICY_AMOUNTS,
-        *value_features(),
+        *ROW_FEATURES,
         *["deceased_ind", "rtl_dstrb_orphn_cd", "subj_aum_amt", "incm_rng_cd", "num_policies_hh"],
         *HOUSEHOLD_ASSETS,
-        *wealth_features(),
-        *funding_interactions(),
         *["closed", "num_sr_catg", "max_sr_time"],
         *history_features(),
     ]

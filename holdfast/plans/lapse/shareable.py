@@ -14,7 +14,7 @@ from holdfast.operators.lookback import lag, pct_change, run_start
 from holdfast.operators.sequences import Sequenced
 from holdfast.plans.lapse.panel import join_parties
 from holdfast.plans.lapse.statuses import read_event_panel, status_history
-from holdfast.plans.lapse.terms import PERSON_KEY, binary_targets, is_eligible, policy_age
+from holdfast.plans.lapse.terms import PERSON_KEY, binary_targets, is_eligible, POLICY_AGE
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, output_folder, write_document
 from holdfast.sources.tables import Inputs, read_records
@@ -79,7 +79,7 @@ def label_history(panel: DataFrame) -> DataFrame:
 
 def join_owners(panel: DataFrame, persons: DataFrame) -> DataFrame:
     """Pair each row with its owners in the extract's own period, which becomes its `month`."""
-    panel = panel.withColumns({"month": period_key("val_year", "val_month"), "policy_age": policy_age()})
+    panel = panel.withColumns({"month": period_key("val_year", "val_month"), "policy_age": F.expr(POLICY_AGE)})
     return join_parties(panel, persons.withColumn("month", month_key("as_of_hist_dt")))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import ColumnLike, as_column, flag
 from holdfast.functions.bins import Bins
-from holdfast.functions.dates import months_elapsed
 
 # A snapshot is labelled with the events of this many calendar months later.
 HORIZON = 3
@@ -28,6 +27,13 @@ EVENT_PHRASES = {"lapse_ind": "Lapse", "surrender_ind": "Surrender", "reinstate_
 # The statuses that are counted over recent rows, by the name of the count.
 COUNTED_STATUSES = {"num_current_3m": "current", "num_lapse_3m": "lapse", "num_reinstate_3m": "reinstated"}
 
+# The cash value less the loan against it, and the billed premium plus unpaid loan interest.
+NET_VALUE = "mpt_tot_act_val - tot_loan_prncpl"
+BILLED_PAYMENT = "modal_prem_bld + unpd_loan_int_due"
+
+# The time from issue to valuation in mean calendar months; negative if the issue date lies ahead.
+POLICY_AGE = "int(rint(datediff(val_dt, issue_dt) / 30.436875D))"
+
 _AGE_EDGES = [20, *range(30, 90, 5)]
 _AGE_RANGES = ["<20", *(f"({low},{high}]" for low, high in pairwise(_AGE_EDGES)), ">85"]
 AGE_BANDS = Bins(
@@ -75,21 +81,6 @@ def binary_targets() -> dict[str, Column]:
     return {name: flag(F.col(status).isin("lapse", "surrender")) for name, status in statuses.items()}
 
 
-def net_value() -> Column:
-    """The cash value less the loan against it."""
-    return F.col("mpt_tot_act_val") - F.col("tot_loan_prncpl")
-
-
-def billed_payment() -> Column:
-    """The billed premium plus unpaid loan interest."""
-    return F.col("modal_prem_bld") + F.col("unpd_loan_int_due")
-
-
-def policy_age() -> Column:
-    """The months from issue to valuation; negative if the issue date lies ahead."""
-    return months_elapsed("issue_dt", "val_dt")
-
-
 def is_eligible() -> Column:
     """Whether a row has cover and was issued by its valuation date. Unknown cover passes."""
-    return ~F.col("base_face_amt").eqNullSafe(0) & (policy_age() >= 0)
+    return ~F.col("base_face_amt").eqNullSafe(0) & (F.expr(POLICY_AGE) >= 0)
