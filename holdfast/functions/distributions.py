@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import ColumnLike, as_column
 
+# Beyond this, the beta function's argument loses digits by lying so close to 1, and a normal form keeps them.
+_MANY_DEGREES = 1_000_000
+
 
 def _special(function: str, *arguments: Column) -> Column:
     owner, method = function.split(".")
@@ -28,7 +31,9 @@ def chi_square_tail(statistic: ColumnLike, freedom: ColumnLike) -> Column:
 def t_two_tails(statistic: ColumnLike, freedom: ColumnLike) -> Column:
     """The probability that Student's t lies further from 0 than the statistic."""
     t, freedom = as_column(statistic), as_column(freedom)
-    return _special("Beta.regularizedBeta", F.try_divide(freedom, freedom + t * t), freedom / 2, F.lit(0.5))
+    exact = _special("Beta.regularizedBeta", F.try_divide(freedom, freedom + t * t), freedom / 2, F.lit(0.5))
+    as_normal = F.sqrt((freedom - 0.5) * F.log1p(F.try_divide(t * t, freedom)))
+    return F.when(freedom > _MANY_DEGREES, 2 * normal_cdf(-as_normal)).otherwise(exact)
 
 
 def t_density(statistic: ColumnLike, freedom: ColumnLike) -> Column:

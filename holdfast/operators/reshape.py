@@ -35,8 +35,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def melt(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, as `column_name` and `value`, so that one aggregation serves all the columns."""
+    kept = [f"`{name}`" for name in keep]
+    if not columns:
+        return df.selectExpr(*kept, "'' AS column_name", f"CAST(NULL AS {value_type}) AS value").where("false")
     cells = [f"CAST(`{name}` AS {value_type}) AS `{name}`" for name in columns]
-    return df.selectExpr(*[f"`{name}`" for name in keep], *cells).unpivot(list(keep), None, "column_name", "value")
+    return df.selectExpr(*kept, *cells).unpivot(list(keep), None, "column_name", "value")
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:

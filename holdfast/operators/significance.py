@@ -181,12 +181,12 @@ def balance_tests(
     subjects, groups = in_arms(subjects), [*by, "column_name"]
     numbers = numeric_columns(subjects.select(*covariates))
     categories = [name for name in covariates if name not in numbers]
-    tests = {}
-    if numbers:
-        cells = melt(subjects, numbers, "double", keep=[*by, ARM])
-        tests["t-test"] = _pooled_t(cells, "value", groups).withColumnRenamed("t_statistic", "statistic")
-    if categories:
-        tests["chi-square"] = _independence(melt(subjects, categories, "string", keep=[*by, ARM]), "value", groups)
+    number_cells = melt(subjects, numbers, "double", keep=[*by, ARM])
+    category_cells = melt(subjects, categories, "string", keep=[*by, ARM])
+    tests = {
+        "t-test": _pooled_t(number_cells, "value", groups).withColumnRenamed("t_statistic", "statistic"),
+        "chi-square": _independence(category_cells, "value", groups),
+    }
     return stack(
         results.select(
             *by,

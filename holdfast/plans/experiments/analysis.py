@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField
 
-from holdfast.functions.arithmetic import finite
+from holdfast.functions.arithmetic import finite, is_true
 from holdfast.functions.text import fill_template
 from holdfast.operators.significance import balance_tests, mean_test, rank_test, rate_test, ratio_test
 from holdfast.session import concurrently
@@ -61,18 +61,19 @@ def analyse(subjects: DataFrame, settings: AnalysisSettings) -> DataFrame:
     records = nested(_test_outcome(subjects, settings), "test").join(
         nested(ratio_test(subjects, [EXPERIMENT], settings.ratio), "ratio"), EXPERIMENT
     )
-    balance = (
-        nested(balance_tests(subjects, settings.covariates, [EXPERIMENT]), "check")
-        .groupBy(EXPERIMENT)
-        .agg(F.sort_array(F.collect_list("check")).alias("balance"), F.count_if("check.balanced").alias("balanced_variables"))
+    checks = nested(balance_tests(subjects, settings.covariates, [EXPERIMENT]), "check")
+    balance = checks.groupBy(EXPERIMENT).agg(
+        F.sort_array(F.collect_list("check")).alias("balance"),
+        F.count_if("check.balanced").alias("balanced_variables"),
     )
     significant, practical = F.col("test.significant"), F.col("test.practical")
+    verdict = F.when(significant & practical, "implement").when(significant, "caution").otherwise("do not implement")
     return records.join(balance, EXPERIMENT, "left").withColumns(
         {
             "outcome": F.lit(settings.outcome),
-            "verdict": F.when(significant & practical, "implement").when(significant, "caution").otherwise("do not implement"),
+            "verdict": verdict,
             "srm_warning": F.col("ratio.srm_detected"),
-            "imbalance_warning": F.col("balanced_variables") * 5 <= F.array_size("balance") * 4,
+            "imbalance_warning": is_true(F.col("balanced_variables") * 5 <= F.array_size("balance") * 4),
         }
     )
 
@@ -93,14 +94,15 @@ def report_text(records: DataFrame) -> Column:
         return F.format_string("  %-20s%s", check.covariate, finding)
 
     lines = [
-        fill_template("Experiment $id on $outcome\nVerdict: $verdict", {"id": EXPERIMENT, "outcome": "outcome", "verdict": "verdict"}),
+        F.format_string("Experiment %s on %s\nVerdict: %s", EXPERIMENT, "outcome", "verdict"),
         F.when(F.col("srm_warning"), "Warning: the arms' sizes stray from the plan; check the randomisation."),
         F.when(F.col("imbalance_warning"), "Warning: the arms were not alike before treatment."),
     ]
     for section, title in {"test": "Outcome", "ratio": "Arm sizes", "design": "Design"}.items():
         if section in records.columns:
             lines += [F.lit(f"\n{title}"), *[line(section, field) for field in records.schema[section].dataType]]
-    return F.concat_ws("\n", *lines, F.lit("\nBalance before treatment"), F.transform("balance", balance_line), F.lit(""))
+    lines += [F.lit("\nBalance before treatment"), F.transform("balance", balance_line), F.lit("")]
+    return F.concat_ws("\n", *lines)
 
 
 def store_analysis(records: DataFrame, folder: str) -> DataFrame:

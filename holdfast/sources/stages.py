@@ -1,6 +1,5 @@
 """Resuming a job whose stages hand over stored tables."""
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -103,7 +102,7 @@ class StagedJob:
     def _receipt(self, name: str) -> dict[str, Any]:
         try:
             return read_document(self.spark, self._receipt_path(name))
-        except (FileNotFoundError, json.JSONDecodeError):
+        except (FileNotFoundError, ValueError):
             return {}
 
     def _receipt_path(self, name: str) -> str:

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -92,12 +93,16 @@ def write_document(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file."""
+    """The content of a small JSON file; a `ValueError` if the file is cut off or damaged."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
+    except Py4JJavaError as failure:
+        if failure.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} is damaged") from failure
+        raise
     finally:
         stream.close()

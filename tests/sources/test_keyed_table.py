@@ -1,0 +1,37 @@
+import pytest
+from pyspark.errors import PySparkException
+
+from holdfast.sources.keyed_table import KeyedTable
+from tests.support import assert_same_rows
+
+
+def rows(spark, ids, value):
+    return spark.range(*ids, numPartitions=1).selectExpr("id", f"{value} AS value")
+
+
+def test_upserts_replace_remove_and_can_be_replayed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(rows(spark, (0, 3), 0))
+    for _ in range(2):
+        table.upsert(rows(spark, (2, 4), 1), version=1, removed=rows(spark, (0, 1), 0))
+    assert_same_rows(table.read(), [(1, 0), (2, 1), (3, 1)])
+    assert_same_rows(table.read(before=1), [(0, 0), (1, 0), (2, 0)])
+
+
+def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(rows(spark, (0, 1), 0))
+    with pytest.raises(PySparkException):
+        table.upsert(rows(spark, (0, 9), "if(id < 8, 1, raise_error('stopped'))"))
+    assert_same_rows(table.read(), [(0, 0)])
+    table.upsert(rows(spark, (1, 2), 2))
+    assert_same_rows(table.read(), [(0, 0), (1, 2)])
+
+
+def test_full_copies_limit_what_a_reader_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for version in range(18):
+        table.upsert(rows(spark, (version, version + 2), version), removed=spark.range(1) if version == 5 else None)
+    assert_same_rows(table.read(), [(key, min(key, 17)) for key in range(1, 19)])
+    assert len(table.superseded_folders()) == 16
+    assert not any(old in path for old in table.superseded_folders() for path in table.read().inputFiles())
