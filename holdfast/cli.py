@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser(jobs)
     options = vars(parser.parse_args(argv))
     name, locations, output, shown = (options.pop(key) for key in ("job", "inputs", "output", "show"))
-    paths = dict(location.split("=", 1) for location in locations if location.partition("=")[0].isidentifier() and "=" in location)
+    paths = dict(location.split("=", 1) for location in locations if re.match(r"\w+=", location))
     if len(locations) > 1 and len(paths) < len(locations):
         parser.error("--inputs takes one folder, or TABLE=PATH for each table")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -88,25 +88,24 @@ class Rewrite(NamedTuple):
 
     @property
     def pattern(self) -> str:
-        """The phrase as a regular expression."""
-        return rf"\A{re.escape(self.phrase)}\z" if self.whole_text_only else re.escape(self.phrase)
+        """The phrase as a regular expression. Looking behind is slow, so that is done only after a match."""
+        phrase = re.escape(self.phrase)
+        if self.whole_text_only:
+            return rf"(?i)\A{phrase}\z"
+        return f"(?i){phrase}(?!{WORD_CHARACTER})(?<!{WORD_CHARACTER}{phrase})"
 
 
 def rewrite_phrases(text: ColumnLike, rewrites: Sequence[Rewrite]) -> Column:
     """Apply the rewrites in order, each to the result of the one before.
 
-    One search for all phrases comes first, so a text with none of them is read once, not once per rewrite.
+    One rough search for all phrases comes first, so a text with none of them is read once, not once per rewrite.
     """
-
-    def standing_alone(pattern: str) -> str:
-        return f"(?<!{WORD_CHARACTER})(?i:{pattern})(?!{WORD_CHARACTER})"
-
     text = rewritten = as_column(text)
     for rewrite in rewrites:
         replacement = re.sub(r"[\\$]", r"\\\g<0>", rewrite.replacement)
-        rewritten = F.regexp_replace(rewritten, standing_alone(rewrite.pattern), replacement)
-    any_phrase = standing_alone("|".join(rewrite.pattern for rewrite in rewrites))
-    return F.when(text.rlike(any_phrase), rewritten).otherwise(text)
+        rewritten = F.regexp_replace(rewritten, rewrite.pattern, replacement)
+    any_phrase = "|".join(re.escape(rewrite.phrase) for rewrite in rewrites)
+    return F.when(text.rlike(rf"(?i)(?:\A|\W)(?:{any_phrase})(?!\w)"), rewritten).otherwise(text)
 
 
 def fill_template(template: str, values: Mapping[str, ColumnLike], missing: str = "") -> Column:

@@ -1,14 +1,11 @@
 """A fitted model together with its preparation."""
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +16,8 @@ from holdfast.operators.metrics import confusion, roc_auc
 from holdfast.session import concurrently
 from holdfast.sources.storage import exists, read_document, write_document
 
+log = logging.getLogger(__name__)
+
 Model = GBTClassificationModel | LogisticRegressionModel | RandomForestClassificationModel
 _MODEL_TYPES = {model_type.__name__: model_type for model_type in Model.__args__}
 
@@ -85,3 +84,12 @@ def metrics_by_split(scored: DataFrame) -> dict[str, dict[str, float | None]]:
     )
     measures = [row.asDict() | {"roc_auc": areas[row.split]} for row in sorted(counts)]
     return {found.pop("split"): found for found in measures}
+
+
+def evaluate_and_save(classifier: Classifier, scores: DataFrame, path: str) -> None:
+    """Measure stored scores by split, report the result, and save the model along with it."""
+    metrics = {**classifier.metrics, **metrics_by_split(scores.where(F.isnotnull("target")))}
+    for split, measures in metrics.items():
+        log.info("Model quality on %s: %s", split, measures)
+    log.info("Most important features: %s", list(classifier.importances().items())[:15])
+    replace(classifier, metrics=metrics).save(scores.sparkSession, path)

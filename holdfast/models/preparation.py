@@ -54,8 +54,8 @@ class Preparation:
 
     def inputs(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows with each feature column replaced by the number that the model sees."""
-        formulas = self._formulas()
-        return self._coded(df, key).selectExpr([f"{formulas.get(name, f'`{name}`')} AS `{name}`" for name in df.columns])
+        numbers = {name: F.expr(formula) for name, formula in self._formulas().items()}
+        return self._coded(df, key).withColumns(numbers).select(df.columns)
 
     def vectors(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows unchanged, plus the vector `features`."""

@@ -19,11 +19,16 @@ _ROWS_WORTH_A_TASK = 2_500
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Settings of boosted trees. `trees` is an upper limit where there are validation rows to stop on."""
+    """Settings of boosted trees.
+
+    Given validation rows, `trees` is an upper limit: boosting stops at the first tree that lowers the validation
+    loss by less than the fraction `min_improvement` times the learning rate.
+    """
 
     learning_rate: float = 0.05
     trees: int = 40
     max_depth: int = 3
+    max_leaves: int = 1024
     min_leaf_rows: int = 20
     row_share: float = 0.8
     feature_share: float = 0.9
@@ -69,7 +74,9 @@ class TrainingSet:
         return classifier.score_vectors(self.vectors.where("is_valid")).select("target", "prob", "predict")
 
     def fit_boosted(self, settings: BoostSettings) -> Classifier:
-        """Boosted trees. Boosting stops when the validation loss falls by less than `min_improvement` of itself."""
+        """Boosted trees."""
+        # Without a floor under each leaf's share of the rows, a deep tree would grow with the data.
+        min_leaf_share = 1 / settings.max_leaves if 2**settings.max_depth > settings.max_leaves else 0.0
         estimator = GBTClassifier(
             labelCol="target",
             weightCol="weight",
@@ -77,10 +84,11 @@ class TrainingSet:
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
+            minWeightFractionPerNode=min_leaf_share,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             minInfoGain=settings.min_gain,
-            validationTol=settings.min_improvement,
+            validationTol=settings.min_improvement * settings.learning_rate,
             seed=settings.seed,
         )
         if self.has_validation:

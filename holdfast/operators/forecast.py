@@ -1,9 +1,9 @@
 """Forecasts for any number of monthly series, each from a single aggregation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import varies
+from holdfast.functions.arithmetic import constant_array, varies
 from holdfast.functions.dates import month_number
 
 
@@ -35,7 +35,7 @@ def forecast_series(series: DataFrame, key: str, horizon: int = 24) -> DataFrame
     ds = F.add_months("last_month", F.col("step"))
     return (
         _fit(series, key)
-        .withColumn("step", F.explode(F.lit(list(range(1, horizon + 1)))))
+        .withColumn("step", F.explode(constant_array(range(1, horizon + 1))))
         .select(
             key,
             "step",
@@ -51,7 +51,7 @@ def forecast_summary(series: DataFrame, key: str, horizon: int = 24) -> DataFram
     change = F.col("level") + F.col("slope") * horizon - F.col("last_actual")
     return (
         _fit(series, key)
-        .select("*", F.posexplode(F.lit(list(range(1, horizon + 1, 3)))).alias("position", "step"))
+        .select("*", F.posexplode(constant_array(range(1, horizon + 1, 3))).alias("position", "step"))
         .select(
             key,
             (F.col("position") + 1).alias("quarter"),
@@ -67,7 +67,7 @@ def forecast_summary(series: DataFrame, key: str, horizon: int = 24) -> DataFram
 def forecast_records(forecast: DataFrame, key: str) -> DataFrame:
     """One row per series, with each method's points as (date, value) records rounded to two places."""
 
-    def points(method: str):
+    def points(method: str) -> Column:
         point = F.struct(F.col("ds").alias("date"), F.bround(method, 2).alias("value"))
         return F.sort_array(F.collect_list(point)).alias(method)
 

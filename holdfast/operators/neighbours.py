@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from holdfast.functions.arithmetic import finite
+from holdfast.functions.arithmetic import constant_array, finite
 from holdfast.operators.joins import every_piece, left_join, piece_number
 from holdfast.operators.ranking import top_per_group
 from holdfast.sources.storage import materialize
@@ -142,7 +142,7 @@ def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, metric: str, bl
         by_cell = [1] * (max((cell for cell, _ in crowded), default=0) + 1)
         for cell, rows in crowded:
             by_cell[cell] = math.ceil(rows / block_rows)
-        return F.coalesce(F.get(F.lit(by_cell), "cell"), F.lit(1))
+        return F.coalesce(F.get(constant_array(by_cell), "cell"), F.lit(1))
 
     query_pieces, corpus_pieces = pieces(queries), pieces(corpus)
     query_tiles = queries.select(

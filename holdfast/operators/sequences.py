@@ -1,10 +1,10 @@
 """Ordered windows that never put a large group through one task.
 
-A Spark window sorts all rows of a key in one task. `Sequenced` uses just that while every key is small.
-Otherwise it cuts the rows into ranges of (key, order), runs the windows inside each range, and hands each
-range what it needs from the others: a subtotal, the last known value, or the last few rows. Only a key
-that lies across a cut needs anything, so what is handed over is bounded by the number of shuffle
-partitions, not by the data. The results are the same either way.
+A Spark window sorts all rows of a key in one task. `Sequenced` uses just that for small groups. It cuts large
+ones into ranges of their order, runs the windows inside each range, and hands each range what it needs from
+the others: a subtotal, the last known value, or the last few rows. Only a group that lies across a cut needs
+anything, so what is handed over is bounded by the number of shuffle partitions, not by the data. The results
+are the same either way.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,79 +16,64 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import ColumnLike, as_column
 from holdfast.operators.lookback import Lookback
-from holdfast.operators.skew import hot_keys
+from holdfast.operators.reshape import stack
+from holdfast.operators.skew import hot_keys, pieces_of
 from holdfast.sources.storage import materialize
 
 _GROUP, _RANGE = "_group", "_range"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
+Columns = Mapping[str, Column]
+
 
 @dataclass(frozen=True)
 class Sequenced:
-    """Rows grouped by `key` and sorted by `order`, ascending with nulls first.
+    """Rows grouped by a key and sorted by an order, ascending with nulls first.
 
     The order must not leave ties within a key. Null is a key like any other. Each method adds columns
     and returns a new sequence; `rows` ends the chain.
     """
 
-    _df: DataFrame
-    key: Sequence[str]
-    order: Sequence[ColumnLike]
-    is_cut: bool
+    _parts: Sequence["_WholeGroups"]
 
     @classmethod
     def of(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
-        """For many groups, usually all small: look for hot keys, and cut into ranges only if there is one."""
-        return cls.in_ranges(df, key, order) if hot_keys(df, key) else cls(df, key, order, is_cut=False)
+        """For many groups, usually all small: look for hot keys, and cut only those into ranges."""
+        hot = hot_keys(df, key)
+        if not hot:
+            return cls([_WholeGroups(df, key, order)])
+        is_hot = pieces_of(key, hot) > 1
+        return cls([_WholeGroups(df.where(~is_hot), key, order), _CutGroups.cut(df.where(is_hot), key, order)])
 
     @classmethod
     def in_ranges(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
         """For groups that grow with the data, or for the whole table if `key` is empty."""
-        ranged = df.repartitionByRange(*key, *order).withColumns(
-            {_GROUP: F.struct(*key) if key else F.lit(0), _RANGE: F.spark_partition_id()}
-        )
-        # Spark chooses the cuts anew for each job. Storing the rows fixes them for all later passes.
-        return cls(materialize(ranged), key, order, is_cut=True)
+        return cls([_CutGroups.cut(df, key, order)])
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._df.drop(_GROUP, _RANGE)
+        return stack(part.df.drop(_GROUP, _RANGE) for part in self._parts)
 
     def derive(self, **columns: Column) -> Self:
         """Add columns computed from the row alone."""
-        return self._with(self._df.withColumns(columns))
+        return self._then(lambda part: part.df.withColumns(columns))
 
     def where(self, condition: Column) -> Self:
         """Drop rows; later steps don't see them."""
-        return self._with(self._df.where(condition))
+        return self._then(lambda part: part.df.where(condition))
 
     def look_back(self, **columns: Lookback) -> Self:
         """Add lags, changes and rolling sums."""
-        added = {name: column.over(self._window) for name, column in columns.items()}
-        reach = max(column.reach for column in columns.values())
-        if not self.is_cut or not reach:
-            return self.derive(**added)
-        padded = self._df.withColumn("_own", F.lit(True)).unionByName(
-            self._lead_in(reach).withColumn("_own", F.lit(False))
-        )
-        return self._with(padded.withColumns(added).where("_own").drop("_own"))
+        return self._then(lambda part: part.look_back(columns))
 
     def running_sums(self, values: Mapping[str, ColumnLike], totals: Mapping[str, str] | None = None) -> Self:
         """Add sums up to and including each row, nulls as 0.
 
         `totals` maps names of running sums to further columns, which get the sum over the whole group.
         """
-        totals = totals or {}
-        terms = {name: F.coalesce(as_column(value), F.lit(0)) for name, value in values.items()}
-        added = {name: F.sum(term).over(self._window.rowsBetween(_START, 0)) for name, term in terms.items()}
-        added |= {total: F.sum(terms[name]).over(self._partition) for name, total in totals.items()}
-        others = {name: F.sum(name).over(_across_ranges(_START, -1)) for name in terms}
-        others |= {
-            total: F.sum(name).over(_across_ranges(_START, _END)) - F.col(name) for name, total in totals.items()
-        }
-        subtotals = {name: F.sum(term) for name, term in terms.items()}
-        return self._combine(added, subtotals, others, lambda own, other: own + F.coalesce(other, F.lit(0)))
+        terms = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
+        return self._then(lambda part: part.running_sums(terms, totals or {}))
 
     def numbered(self, position: str, size: str | None = None) -> Self:
         """Add each row's position in its group, from 1, and optionally the size of the group."""
@@ -96,90 +81,101 @@ class Sequenced:
 
     def forward_fill(self, **values: ColumnLike) -> Self:
         """Add each value with nulls replaced by the group's latest earlier value."""
-        return self._fill(values, backward=False)
+        return self._then(lambda part: part.fill(values, backward=False))
 
     def backward_fill(self, **values: ColumnLike) -> Self:
         """Add each value with nulls replaced by the group's next value."""
-        return self._fill(values, backward=True)
+        return self._then(lambda part: part.fill(values, backward=True))
 
     def summarized(self, **aggregates: Column) -> Self:
         """Add aggregates of the whole group, such as `F.avg("x")`, to each of its rows."""
-        added = self.derive(**{name: value.over(self._partition) for name, value in aggregates.items()})
-        if not self.is_cut:
-            return added
-        summary = F.struct(*[value.alias(name) for name, value in aggregates.items()])
-        whole = self._rows_across_cuts().groupBy(_GROUP).agg(summary.alias("_whole"))
-        chosen = {
-            name: F.when(F.isnull("_whole"), F.col(name)).otherwise(F.col("_whole")[name]) for name in aggregates
-        }
-        return self._with(added._df.join(F.broadcast(whole), _GROUP, "left").withColumns(chosen).drop("_whole"))
+        return self._then(lambda part: part.summarize(aggregates))
 
-    @property
-    def _partition(self) -> WindowSpec:
-        return Window.partitionBy(*([_GROUP, _RANGE] if self.is_cut else self.key))
+    def _then(self, step: Callable[["_WholeGroups"], DataFrame]) -> Self:
+        return replace(self, _parts=[replace(part, df=step(part)) for part in self._parts])
 
-    @property
-    def _window(self) -> WindowSpec:
-        return self._partition.orderBy(*self.order)
 
-    @property
-    def _reversed_window(self) -> WindowSpec:
-        return self._partition.orderBy(*[as_column(column).desc() for column in self.order])
+@dataclass(frozen=True)
+class _WholeGroups:
+    """Groups that fit a task: plain windows."""
 
-    def _with(self, df: DataFrame) -> Self:
-        return replace(self, _df=df)
+    df: DataFrame
+    key: Sequence[str]
+    order: Sequence[ColumnLike]
 
-    def _fill(self, values: Mapping[str, ColumnLike], backward: bool) -> Self:
-        window = (self._reversed_window if backward else self._window).rowsBetween(_START, 0)
-        passed_ranges = _across_ranges(_START, -1, backward)
-        outermost, position = (F.min_by if backward else F.max_by), F.struct(*self.order)
-        return self._combine(
-            {name: F.last(value, ignorenulls=True).over(window) for name, value in values.items()},
-            {name: outermost(value, F.when(F.isnotnull(value), position)) for name, value in values.items()},
-            {name: F.last(name, ignorenulls=True).over(passed_ranges) for name in values},
-            F.coalesce,
-        )
+    def window(self, backward: bool = False) -> WindowSpec:
+        order = [as_column(column).desc() for column in self.order] if backward else self.order
+        return Window.partitionBy(*self.key).orderBy(*order)
 
-    def _combine(
-        self,
-        within_range: Mapping[str, Column],
-        range_summaries: Mapping[str, Column],
-        from_other_ranges: Mapping[str, Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> Self:
-        """Merge what a window sees within a range with what the group's other ranges contribute."""
-        if not self.is_cut:
-            return self.derive(**within_range)
-        summaries = [summary.alias(name) for name, summary in range_summaries.items()]
-        others = F.struct(*[value.alias(name) for name, value in from_other_ranges.items()]).alias("_others")
-        ranges = F.count("*").over(_across_ranges(_START, _END)).alias("_ranges")
-        # Only the first and the last group of a range can lie across a cut: at most two rows per range.
-        handed_over = (
-            self._df.groupBy(_GROUP, _RANGE)
-            .agg(*summaries)
-            .select(_GROUP, _RANGE, others, ranges)
-            .where(F.col("_ranges") > 1)
-            .drop("_ranges")
+    def look_back(self, columns: Mapping[str, Lookback]) -> DataFrame:
+        window = self.window()
+        return self.df.withColumns({name: column.over(window) for name, column in columns.items()})
+
+    def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> DataFrame:
+        so_far, whole = (self.window().rowsBetween(_START, end) for end in (0, _END))
+        return self.df.withColumns(
+            {name: F.sum(term).over(so_far) for name, term in terms.items()}
+            | {total: F.sum(terms[name]).over(whole) for name, total in totals.items()}
         )
-        return self._with(
-            self._df.withColumns(dict(within_range))
-            .join(F.broadcast(handed_over), [_GROUP, _RANGE], "left")
-            .withColumns({name: merge(F.col(name), F.col("_others")[name]) for name in within_range})
-            .drop("_others")
+
+    def fill(self, values: Mapping[str, ColumnLike], backward: bool) -> DataFrame:
+        passed = self.window(backward).rowsBetween(_START, 0)
+        return self.df.withColumns({name: F.last(value, True).over(passed) for name, value in values.items()})
+
+    def summarize(self, aggregates: Columns) -> DataFrame:
+        whole = Window.partitionBy(*self.key)
+        return self.df.withColumns({name: value.over(whole) for name, value in aggregates.items()})
+
+
+class _CutGroups(_WholeGroups):
+    """Groups cut into ranges: the plain windows run per range, and are then corrected from the other ranges."""
+
+    @classmethod
+    def cut(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
+        ranged = df.repartitionByRange(*key, *order).withColumns(
+            {_GROUP: F.struct(*key) if key else F.lit(0), _RANGE: F.spark_partition_id()}
         )
+        # Spark chooses the cuts anew for each job. Storing the rows fixes them for all later passes.
+        return cls(materialize(ranged), [_GROUP, _RANGE], order)
+
+    def look_back(self, columns: Mapping[str, Lookback]) -> DataFrame:
+        lead_in = self._lead_in(max(1, *(column.reach for column in columns.values())))
+        padded = stack([self.df.withColumn("_own", F.lit(True)), lead_in])
+        return _WholeGroups(padded, self.key, self.order).look_back(columns).where("_own").drop("_own")
 
-    def _rows_across_cuts(self) -> DataFrame:
-        """The rows of the groups that span several ranges; there is at most one such group per cut."""
-        spans = self._df.groupBy(_GROUP).agg((F.min(_RANGE) < F.max(_RANGE)).alias("_spans"))
-        return self._df.join(F.broadcast(spans.where("_spans")), _GROUP, "left_semi")
+    def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> DataFrame:
+        others = {name: F.sum(name).over(_across_ranges(-1)) for name in terms}
+        others |= {total: F.sum(name).over(_across_ranges(_END)) - F.col(name) for name, total in totals.items()}
+        handed_over = self._hand_over({name: F.sum(term) for name, term in terms.items()}, others)
+        corrected = {name: F.expr(f"`{name}` + coalesce(_others.`{name}`, 0)") for name in others}
+        return _correct(super().running_sums(terms, totals), handed_over, corrected)
+
+    def fill(self, values: Mapping[str, ColumnLike], backward: bool) -> DataFrame:
+        outermost, position = (F.min_by if backward else F.max_by), F.struct(*self.order)
+        handed_over = self._hand_over(
+            {name: outermost(value, F.when(F.isnotnull(value), position)) for name, value in values.items()},
+            {name: F.last(name, True).over(_across_ranges(-1, backward)) for name in values},
+        )
+        corrected = {name: F.coalesce(name, F.col("_others")[name]) for name in values}
+        return _correct(super().fill(values, backward), handed_over, corrected)
+
+    def summarize(self, aggregates: Columns) -> DataFrame:
+        summary = F.when(F.min(_RANGE) < F.max(_RANGE), _struct(aggregates)).alias("_others")
+        handed_over = self.df.groupBy(_GROUP).agg(summary)
+        others = F.col("_others")
+        corrected = {name: F.when(others.isNull(), F.col(name)).otherwise(others[name]) for name in aggregates}
+        return _correct(super().summarize(aggregates), handed_over, corrected)
+
+    def _hand_over(self, range_summaries: Columns, from_other_ranges: Columns) -> DataFrame:
+        """Per group and range: what the group's other ranges contribute, or null if it has no others."""
+        summaries = self.df.groupBy(*self.key).agg(*[value.alias(name) for name, value in range_summaries.items()])
+        has_others = F.count("*").over(_across_ranges(_END)) > 1
+        return summaries.select(*self.key, F.when(has_others, _struct(from_other_ranges)).alias("_others"))
 
     def _lead_in(self, reach: int) -> DataFrame:
         """For each range, copies of the `reach` rows of the same group that come just before it."""
-        tails = (
-            self._rows_across_cuts()
-            .withColumn("_from_end", F.row_number().over(self._reversed_window))
-            .where(F.col("_from_end") <= reach)
-        )
+        from_end = F.row_number().over(self.window(backward=True))
+        tails = self.df.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
         # A range can be shorter than the reach, so one row may lead into several.
         following = Window.partitionBy(_GROUP).orderBy(*self.order).rowsBetween(1, reach)
         later_ranges = F.array_except(F.collect_set(_RANGE).over(following), F.array(_RANGE))
@@ -187,5 +183,15 @@ class Sequenced:
         return materialize(copies.drop("_from_end", "_later"))
 
 
-def _across_ranges(start: int, end: int, backward: bool = False) -> WindowSpec:
-    return Window.partitionBy(_GROUP).orderBy(F.desc(_RANGE) if backward else _RANGE).rowsBetween(start, end)
+def _correct(df: DataFrame, handed_over: DataFrame, corrected: Columns) -> DataFrame:
+    # Only the first and the last group of a range can lie across a cut, so this has at most two rows per range.
+    small = F.broadcast(handed_over.where(F.isnotnull("_others")))
+    return df.join(small, handed_over.columns[:-1], "left").withColumns(dict(corrected)).drop("_others")
+
+
+def _struct(columns: Columns) -> Column:
+    return F.struct(*[value.alias(name) for name, value in columns.items()])
+
+
+def _across_ranges(end: int, backward: bool = False) -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(F.desc(_RANGE) if backward else _RANGE).rowsBetween(_START, end)

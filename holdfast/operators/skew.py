@@ -1,11 +1,13 @@
 """Finding the keys that hold too many rows for one task."""
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import constant_array
 from holdfast.functions.draws import uniform
 
 # Session setting: a key with fewer rows than this is never split.
@@ -41,8 +43,8 @@ def pieces_of(key: Sequence[str], hot: HotKeys) -> Column:
     """The number of pieces for each row's key: 1 unless it is hot."""
     if not hot:
         return F.lit(1)
-    keys = [F.array(*[F.lit(part).cast("string") for part in value]) for value in hot]
-    table = F.map_from_arrays(F.array(*keys), F.lit(list(hot.values())))
+    keys = F.from_json(F.lit(json.dumps(list(hot))), "array<array<string>>")
+    table = F.map_from_arrays(keys, constant_array(hot.values()))
     return F.coalesce(F.try_element_at(table, _as_text(key)), F.lit(1))
 
 

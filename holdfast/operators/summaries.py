@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import pearson, percent, varies
+from holdfast.functions.arithmetic import constant_array, pearson, percent, varies
 from holdfast.operators.joins import left_join
 from holdfast.operators.ranking import top_per_group
 from holdfast.operators.reshape import melt
@@ -106,6 +106,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         .groupBy(*by, "i", "j")
         .agg(F.regr_count("x", "y").alias("n"), pearson("x", "y").alias("correlation"))
     )
-    names = F.lit(list(columns))
+    names = constant_array(columns)
     mirrored = [F.struct(F.get(names, a).alias("x"), F.get(names, b).alias("y")) for a, b in ("ij", "ji")]
     return half.select(*by, F.inline(F.array_distinct(F.array(*mirrored))), "n", "correlation")

@@ -80,8 +80,8 @@ def extract_names(df: DataFrame, text: str) -> DataFrame:
         .when(F.array_size(any_words) == 1, found(4, any_words[0], F.lit("Unknown")))
         .when(F.isnotnull(text), found(5, F.lit("Unknown"), F.lit("User")))
     )
-    parts = {"first_name": title_case("_name.first"), "last_name": title_case("_name.last"), "rule": F.col("_name.rule")}
-    return df.withColumn("_name", name).withColumns(parts).drop("_name")
+    parts = [title_case(f"_name.{part}").alias(f"{part}_name") for part in ("first", "last")]
+    return df.withColumn("_name", name).select(*df.columns, *parts, "_name.rule")
 
 
 def _attempts(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -116,7 +116,8 @@ def interview_final_answers(spark: SparkSession, inputs: Inputs, max_attempts: i
 def candidate_name_extraction(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A first and last name from each spoken introduction."""
     introductions = _attempts(spark, inputs).where((F.col("question_id") == NAME_QUESTION) & F.isnotnull("answer_text"))
-    return extract_names(correct_terms(introductions), "corrected").select(*_ATTEMPT_IDS, "first_name", "last_name", "rule")
+    names = extract_names(correct_terms(introductions), "corrected")
+    return names.select(*_ATTEMPT_IDS, "first_name", "last_name", "rule")
 
 
 def role_mention_flags(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -107,25 +107,28 @@ def interview_session_export(spark: SparkSession, inputs: Inputs, output: str |
     )
 
 
+def answer_length_feedback(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each recorded answer's words, and whether that `length` is `short` (under 5), `long` (over 100) or `good`."""
+    length = F.when(F.col("words") < 5, "short").when(F.col("words") > 100, "long").otherwise("good")
+    return (
+        interview_final_answers(spark, inputs)
+        .where((F.col("question_id") != CLOSING_QUESTION) & (F.col("answer") != NO_AUDIO))
+        .select("interview_id", "question_no", "category", word_count("answer").alias("words"))
+        .withColumn("length", length)
+    )
+
+
 def interview_answer_stats(spark: SparkSession, inputs: Inputs, expected_questions: int = 9) -> DataFrame:
     """Answer lengths for each interview and each of its categories, and how complete each interview is."""
-    answers = interview_final_answers(spark, inputs).where(
-        (F.col("question_id") != CLOSING_QUESTION) & (F.col("answer") != NO_AUDIO)
-    )
-    length, is_interview = F.col("words"), F.col("is_interview")
-    counts = {
-        "answers": F.count("*"),
-        "total_words": F.sum(length),
-        "short_answers": F.count_if(length < 5),
-        "good_answers": F.count_if(length.between(5, 100)),
-        "long_answers": F.count_if(length > 100),
-    }
+    is_interview = F.col("is_interview")
+    counts = {"answers": F.count("*"), "total_words": F.sum("words")}
+    counts |= {f"{length}_answers": F.count_if(F.col("length") == length) for length in ("short", "good", "long")}
     mean = F.col("total_words") / F.col("answers")
     band = F.when(F.floor(mean) < 30, "brief").when(F.floor(mean) > 80, "long").otherwise("balanced")
     return (
-        answers.withColumn("words", word_count("answer"))
+        answer_length_feedback(spark, inputs)
         .groupingSets([["interview_id", "category"], ["interview_id"]], "interview_id", "category")
-        .agg((F.grouping("category") == 1).alias("is_interview"), *[count.alias(name) for name, count in counts.items()])
+        .agg((F.grouping("category") == 1).alias("is_interview"), *[n.alias(name) for name, n in counts.items()])
         .where(is_interview | F.isnotnull("category"))
         .select(
             "interview_id",

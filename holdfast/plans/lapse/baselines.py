@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import decode, flag
 from holdfast.functions.draws import split_out_of_time, split_random
+from holdfast.models.classifier import evaluate_and_save
 from holdfast.models.contributions import feature_contributions
 from holdfast.models.preparation import Preparation
 from holdfast.models.training import BoostSettings, TrainingSet
@@ -16,7 +17,7 @@ from holdfast.operators.reshape import with_formulas
 from holdfast.operators.sequences import Sequenced
 from holdfast.plans.lapse.cases import read_cases
 from holdfast.plans.lapse.features import VALUE_FEATURES, change_features
-from holdfast.plans.lapse.modelling import BOOST_SETTINGS, SEED, evaluate_and_save, prepare
+from holdfast.plans.lapse.modelling import BOOST_SETTINGS, SEED, prepare
 from holdfast.session import concurrently
 from holdfast.sources.schemas import POLICY_AGES, POLICY_AMOUNTS
 from holdfast.sources.sinks import write_parquet
@@ -73,9 +74,8 @@ def lapse_score_contributions(
     spark: SparkSession, inputs: Inputs, output: str | None = None, test_from: date = BACKTEST_START
 ) -> DataFrame:
     """Fit boosted trees on the earlier months, and explain each later case's score feature by feature."""
-    folder, preparation = output_folder(spark, output, "contributions"), Preparation.zero_filled(
-        ["attained_age", *_CORE_AMOUNTS]
-    )
+    folder = output_folder(spark, output, "contributions")
+    preparation = Preparation.zero_filled(["attained_age", *_CORE_AMOUNTS])
     split = F.when(F.col("val_dt") < F.lit(test_from), "train").otherwise("test").alias("split")
     cases = materialize(read_cases(spark, inputs).select(*CASE_KEY, "target", split, *preparation.names))
     classifier = TrainingSet.of(cases, CASE_KEY, preparation).fit_boosted(EXPLAINED_SETTINGS)

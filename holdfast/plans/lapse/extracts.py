@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.profiling import profile_columns, sketch_columns
 from holdfast.operators.sampling import sample_rows
 from holdfast.operators.summaries import frequency_table
+from holdfast.plans.lapse.terms import event_flags
 from holdfast.sources.csv_files import read_csv_by_name, read_csv_by_position
 from holdfast.sources.schemas import POLICY_CATEGORIES, SCHEMAS
 from holdfast.sources.sinks import write_parquet
@@ -36,6 +37,16 @@ def snapshot_value_frequencies(spark: SparkSession, inputs: Inputs) -> DataFrame
     return frequency_table(read_table(spark, inputs, "policy_snapshots"), POLICY_CATEGORIES)
 
 
+def event_description_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each distinct event description with its count, dates and flags, to check what reads as a lapse."""
+    return (
+        read_records(spark, inputs, "policy_events")
+        .groupBy("evnt_desc")
+        .agg(F.count("*").alias("events"), F.min("prcs_dt").alias("first_seen"), F.max("prcs_dt").alias("last_seen"))
+        .withColumns(event_flags())
+    )
+
+
 def snapshot_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Filled, distinct, lowest and highest values of every column of the extract as delivered."""
     return profile_columns(read_table(spark, inputs, "policy_snapshots"))

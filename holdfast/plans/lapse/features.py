@@ -18,6 +18,7 @@ from holdfast.plans.lapse.terms import (
     CASH_BANDS,
     COUNTED_STATUSES,
     EVENT_KEY,
+    EVENT_PHRASES,
     NET_VALUE,
     PANEL_KEY,
     POLICY_AGE,
@@ -159,9 +160,10 @@ def payment_gap_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
         "gap_then": paid_change - F.col("billed_then"),
         "gap_change": paid_change - billed_change,
     }
+    panel = read_event_panel(spark, inputs).select(*EVENT_KEY, "policy_id", "month", *EVENT_PHRASES, paid, billed)
     return (
-        status_history(read_event_panel(spark, inputs))
-        .look_back(paid_then=lag(paid, 3), billed_then=lag(billed, 3), **_status_counts("prior_3_status", 3))
+        status_history(panel, paid_then=lag(paid, 3), billed_then=lag(billed, 3))
+        .look_back(**_status_counts("prior_3_status", min_rows=3))
         .backward_fill(**{name: name for name in COUNTED_STATUSES})
         .derive(**gaps)
         .rows.select(*EVENT_KEY, *gaps, *COUNTED_STATUSES)

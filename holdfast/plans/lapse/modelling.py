@@ -1,48 +1,35 @@
 """The lapse model on the feature table: what it may see, how it is fitted and what is stored."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import split_random
-from holdfast.models.classifier import Classifier, metrics_by_split
 from holdfast.models.preparation import Preparation
 from holdfast.models.training import BoostSettings, TrainingSet
 from holdfast.plans.lapse.features import ROW_FEATURES, history_features
 from holdfast.plans.lapse.terms import PANEL_KEY
 from holdfast.sources.schemas import HOUSEHOLD_ASSETS, POLICY_AGES, POLICY_AMOUNTS, POLICY_CATEGORIES
 
-log = logging.getLogger(__name__)
-
 SEED = 101
 SPLIT_CHANCES = {"train": 75, "valid": 12.5, "test": 12.5}
 
 # MLlib steps along the gradient, which is small for a rare event. 0.5 is the longest step that never overshoots.
-BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=100, max_depth=4, min_improvement=0.005, seed=SEED)
+BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=100, max_depth=4, min_improvement=0.01, seed=SEED)
 
 # The model sees only what is listed here and in `number_features`: never record ids, the valuation period,
 # the earlier model's score, or anything about the events that it predicts.
-CATEGORY_FEATURES = [
-    *POLICY_CATEGORIES,
-    *["gndr_cd", "mrtl_stat_cd", "subj_state_cd", "prim_occup_cd", "net_wrth_cd"],
-    "current_status",
-]
+_PARTY_CATEGORIES = ["gndr_cd", "mrtl_stat_cd", "subj_state_cd", "prim_occup_cd", "net_wrth_cd"]
+_PARTY_NUMBERS = ["deceased_ind", "rtl_dstrb_orphn_cd", "subj_aum_amt", "incm_rng_cd", "num_policies_hh"]
+_REQUEST_NUMBERS = ["closed", "num_sr_catg", "max_sr_time"]
+CATEGORY_FEATURES = [*POLICY_CATEGORIES, *_PARTY_CATEGORIES, "current_status"]
 
 
 def number_features() -> list[str]:
     """The numeric policy, person, household, request and history columns of the feature table."""
-    return [
-        *POLICY_AGES,
-        *POLICY_AMOUNTS,
-        *ROW_FEATURES,
-        *["deceased_ind", "rtl_dstrb_orphn_cd", "subj_aum_amt", "incm_rng_cd", "num_policies_hh"],
-        *HOUSEHOLD_ASSETS,
-        *["closed", "num_sr_catg", "max_sr_time"],
-        *history_features(),
-    ]
+    given = [*POLICY_AGES, *POLICY_AMOUNTS, *_PARTY_NUMBERS, *HOUSEHOLD_ASSETS, *_REQUEST_NUMBERS]
+    return [*given, *ROW_FEATURES, *history_features()]
 
 
 def with_split(features: DataFrame) -> DataFrame:
@@ -61,12 +48,3 @@ def prepare(
 def prepare_features(features: DataFrame, extra_numbers: Sequence[str] = ()) -> TrainingSet:
     """The training set of the feature table."""
     return prepare(with_split(features), PANEL_KEY, [*number_features(), *extra_numbers], CATEGORY_FEATURES)
-
-
-def evaluate_and_save(classifier: Classifier, scores: DataFrame, path: str) -> None:
-    """Measure stored scores by split, report the result, and save the model along with it."""
-    metrics = metrics_by_split(scores)
-    for split, measures in metrics.items():
-        log.info("Lapse model on %s: %s", split, measures)
-    log.info("Most important features: %s", list(classifier.importances().items())[:15])
-    replace(classifier, metrics=metrics).save(scores.sparkSession, path)

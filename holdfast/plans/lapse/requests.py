@@ -61,6 +61,15 @@ def read_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return longest_requests(request_lifecycles(read_table(spark, inputs, "service_requests")))
 
 
+def service_notes_cleaned(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The distinct service notes, fit to browse: text stripped, category names without spaces, times as dates."""
+    notes = read_table(spark, inputs, "service_requests")
+    cleaned = {name: strip_to_null(name) for name in notes.columns}
+    cleaned |= {name: F.replace(cleaned[name], F.lit(" ")) for name in ("sr_type_catg", "sr_type_desc", "sub_type")}
+    cleaned |= {name: parse_request_date(strip(name)) for name in ("sr_create_dt", "sr_close_dt")}
+    return notes.withColumns(cleaned).distinct()
+
+
 def _count_complaints(rollup: DataFrame, by: str) -> DataFrame:
     complaint, closed = F.col("is_complaint"), F.col("closed") == 1
     return rollup.groupBy(by).agg(

@@ -14,7 +14,7 @@ from holdfast.operators.lookback import lag, pct_change, run_start
 from holdfast.operators.sequences import Sequenced
 from holdfast.plans.lapse.panel import join_parties
 from holdfast.plans.lapse.statuses import read_event_panel, status_history
-from holdfast.plans.lapse.terms import PERSON_KEY, binary_targets, is_eligible, POLICY_AGE
+from holdfast.plans.lapse.terms import EVENT_KEY, EVENT_PHRASES, PERSON_KEY, POLICY_AGE, binary_targets, is_eligible
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, output_folder, write_document
 from holdfast.sources.tables import Inputs, read_records
@@ -70,8 +70,7 @@ _RISK_INPUTS = [
 def label_history(panel: DataFrame) -> DataFrame:
     """Label each row of the event panel with its own event status and that of three rows earlier."""
     return (
-        status_history(panel)
-        .look_back(prev_surrender=lag("surrender_ind"), prev_reinstate=lag("reinstate_ind"))
+        status_history(panel, prev_surrender=lag("surrender_ind"), prev_reinstate=lag("reinstate_ind"))
         .rows.withColumnsRenamed({"cur_status": "future_status", "prior_3_status": "current_status"})
         .withColumns(binary_targets())
     )
@@ -112,11 +111,14 @@ def add_risk_features(dataset: DataFrame) -> DataFrame:
 
     net, premium, years = F.col("net"), F.col("modal_prem_bld"), F.col("policy_age") / 12
     funded, burden = F.col("cash_value_ratio"), F.col("payment_burden")
+    premiums = {"_mean": F.avg(premium), "_spread": F.stddev(premium), "_low": F.min(premium), "_high": F.max(premium)}
+    # Equal premiums can leave rounding noise in the deviation, which must be exactly 0 for them.
+    deviation = F.col("_spread") * flag(F.col("_low") < F.col("_high"))
     ratios = {
         "cash_value_ratio": signed_ratio(net, "base_face_amt"),
         "cash_premium_ratio": F.when(premium > 0, F.try_divide(net, premium)).otherwise(math.inf),
         "payment_burden": signed_ratio("payment", optional("subj_aum_amt", net)),
-        "payment_stability": signed_ratio(F.sqrt("premium_variance"), F.col("premium_mean") + 1e-6),
+        "payment_stability": signed_ratio(deviation, F.col("_mean") + 1e-6),
     }
     risks = {
         "financial_stress": 2 * flag(F.col("cash_premium_ratio") < 1) + flag(burden > 0.1) + flag(funded < 0.1),
@@ -137,24 +139,14 @@ def add_risk_features(dataset: DataFrame) -> DataFrame:
         )
         .forward_fill(known_net="net")
         .look_back(cash_value_trend=pct_change("known_net"), starts_run=run_start("current_status"))
-        .summarized(status_changes=F.sum("starts_run"), premium_mean=F.avg(premium), **_variance_parts(premium))
-        .rows.withColumn("premium_variance", _variance_from_parts())
-        .withColumns(ratios | {"net_less_premium": net - premium})
+        .summarized(status_changes=F.sum("starts_run"), **premiums)
+        .rows.withColumns(ratios | {"net_less_premium": net - premium})
         .withColumns(risks | interactions)
         .withColumns({name: finite(name) for name in [*ratios, *interactions, "cash_value_trend"]})
-        .drop("known_net", "starts_run", "premium_mean", "premium_variance", *_variance_parts(premium))
+        .drop("known_net", "starts_run", *premiums)
     )
 
 
-def _variance_parts(value: Column) -> dict[str, Column]:
-    return {"_variance": F.var_samp(value), "_lowest": F.min(value), "_highest": F.max(value)}
-
-
-def _variance_from_parts() -> Column:
-    """The sample variance without the rounding noise that equal values can leave."""
-    return F.col("_variance") * flag(F.col("_lowest") < F.col("_highest"))
-
-
 def shareable_policy_dataset(
     spark: SparkSession, inputs: Inputs, output: str | None = None, sensitive: Sequence[str] = SENSITIVE_COLUMNS
 ) -> DataFrame:
@@ -173,12 +165,13 @@ def shareable_policy_dataset(
 
 def policy_risk_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cash, payment, stability and composite risk features for every eligible policy-month."""
-    used = ["policy_id", "current_status", "base_face_amt", *_RISK_INPUTS]
-    placing = ["snapshot_id", "event_id", "agmt_pkge_id", "val_year", "val_month", "val_dt", "issue_dt"]
-    history = materialize(label_history(read_event_panel(spark, inputs)).select(*placing, *used))
+    used = ["policy_id", "month", "base_face_amt", *_RISK_INPUTS]
+    placing = [*EVENT_KEY, "agmt_pkge_id", "val_year", "val_month", "val_dt", "issue_dt"]
+    panel = read_event_panel(spark, inputs).select(*placing, *used, *EVENT_PHRASES)
+    history = materialize(label_history(panel).select(*placing, *used, "current_status"))
     dataset = join_owners(history, read_records(spark, inputs, "policy_persons")).where(is_shareable())
-    features = add_risk_features(materialize(dataset.select(*PERSON_KEY, "month", "policy_age", "subj_aum_amt", *used)))
-    return features.select(
+    dataset = materialize(dataset.select(*PERSON_KEY, *used, "current_status", "policy_age", "subj_aum_amt"))
+    return add_risk_features(dataset).select(
         *PERSON_KEY,
         *["cash_value_ratio", "cash_premium_ratio", "payment_burden", "mode_risk", "payment_stability"],
         *[name for group in ("temporal", "risk", "interaction") for name in FEATURE_GROUPS[group]],

@@ -1,22 +1,12 @@
 -- One row per policy and category over all history.
-WITH stripped AS (
-    SELECT nullif(regexp_replace(COLUMNS(*), '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'), '')
-    FROM (SELECT policy_nbr, sr_type_catg, sr_create_dt, sr_close_dt, sub_type FROM service_requests)
-), parsed AS (
-    SELECT
-        policy_nbr, sub_type, replace(sr_type_catg, ' ', '') AS sr_category,
-        CASE WHEN regexp_full_match(COLUMNS('_dt'), '\d{4}(-\d\d){3}(\.\d\d){2}\.\d{6}') AND COLUMNS('_dt') >= '0001'
-            THEN try_strptime(COLUMNS('_dt'), '%Y-%m-%d-%H.%M.%S.%f')::DATE
-        END
-    FROM stripped
-)
 SELECT
-    policy_nbr, sr_category,
+    policy_nbr,
+    replace(sr_type_catg, ' ', '') AS sr_category,
     min(sr_create_dt) AS create_dt,
     max(sr_close_dt) AS close_dt,
     (close_dt IS NOT NULL)::INTEGER AS closed,
     (close_dt - create_dt)::INTEGER AS time_to_close,
     coalesce(bool_or(sub_type = 'Complaint'), false) AS is_complaint
-FROM parsed
+FROM stripped_notes
 WHERE policy_nbr IS NOT NULL AND sr_category IS NOT NULL
 GROUP BY policy_nbr, sr_category

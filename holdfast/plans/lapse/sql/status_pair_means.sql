@@ -1,4 +1,6 @@
-SELECT current_status, future_status, count(*) AS n, avg(COLUMNS(* EXCLUDE (current_status, future_status))) AS "mean_\0"
+SELECT
+    current_status, future_status, count(*) AS n,
+    avg(COLUMNS(* EXCLUDE (current_status, future_status))) AS "mean_\0"
 FROM (
     SELECT
         unnest([current_status, 'all']) AS current_status, future_status, attained_age, policy_age, base_face_amt,

@@ -6,7 +6,7 @@ A policy's rows are ordered by month and then by their key. Offsets count rows,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.lookback import lag
+from holdfast.operators.lookback import Lookback, lag
 from holdfast.operators.sequences import Sequenced
 from holdfast.operators.summaries import crosstab
 from holdfast.plans.lapse.panel import curate, join_future_events, join_households, monthly_counts
@@ -54,12 +54,12 @@ def label_statuses(curated: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
-def status_history(panel: DataFrame) -> Sequenced:
-    """Add each row's own `cur_status`, and the statuses and flags of the three rows before it."""
+def status_history(panel: DataFrame, **also: Lookback) -> Sequenced:
+    """Add each row's own `cur_status`, the statuses and flags of the three rows before it, and any other lookbacks."""
     return (
         Sequenced.of(panel, ["policy_id"], ["month", *EVENT_KEY])
         .derive(cur_status=event_status())
-        .look_back(**_PRIOR_STATUSES, **_PRIOR_FLAGS)
+        .look_back(**_PRIOR_STATUSES, **_PRIOR_FLAGS, **also)
     )
 
 
@@ -83,8 +83,9 @@ def lapse_transition_matrix(spark: SparkSession, inputs: Inputs, horizon: int =
 
 def next_month_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One-month transition matrices in which a policy keeps the state of its last event."""
+    panel = read_event_panel(spark, inputs, horizon=1).select(*EVENT_KEY, "policy_id", "month", "evnt_desc")
     states = (
-        Sequenced.of(read_event_panel(spark, inputs, horizon=1), ["policy_id"], ["month", *EVENT_KEY])
+        Sequenced.of(panel, ["policy_id"], ["month", *EVENT_KEY])
         .forward_fill(last_event="evnt_desc")
         .derive(**event_flags("last_event") | {"reinstate_ind": F.lit(0)})
         .derive(to_status=event_status())

@@ -8,6 +8,8 @@ from typing import Any, Self
 from holdfast.models.training import BoostSettings
 from holdfast.plans.experiments.analysis import AnalysisSettings
 
+_NAMES_IN_A = ("acc_id", "loan_num", "amt_due", "last_pay")
+_NAMES_IN_B = ("account", "loan", "balance", "payment_date")
 _STANDARD_NAMES = ("account_id", "loan_number", "amount_due", "last_payment_date")
 _STANDARD_TYPES = {
     "account_id": "str",
@@ -41,8 +43,8 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
-SYSTEM_A = Source("system_a", "loans_a", renames=dict(zip(("acc_id", "loan_num", "amt_due", "last_pay"), _STANDARD_NAMES)))
-SYSTEM_B = Source("system_b", "loans_b", renames=dict(zip(("account", "loan", "balance", "payment_date"), _STANDARD_NAMES)))
+SYSTEM_A = Source("system_a", "loans_a", renames=dict(zip(_NAMES_IN_A, _STANDARD_NAMES)))
+SYSTEM_B = Source("system_b", "loans_b", renames=dict(zip(_NAMES_IN_B, _STANDARD_NAMES)))
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,8 @@ from holdfast.plans.loans.config import DEFAULTS, CollectionsConfig, Consolidati
 from holdfast.sources.csv_files import read_csv_by_name
 from holdfast.sources.database import read_sql
 from holdfast.sources.sinks import write_csv, write_parquet
-from holdfast.sources.storage import write_document
-from holdfast.sources.tables import Inputs, nan_to_null, read_parquet, read_table
+from holdfast.sources.storage import fingerprint, write_document
+from holdfast.sources.tables import Inputs, nan_to_null, read_parquet, read_table, table_fingerprints
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,13 @@ def _read(spark: SparkSession, inputs: Inputs, source: Source) -> DataFrame:
     raise ValueError(f"Source {source.name} has the unknown type {source.type!r}; use table, parquet, csv or sql")
 
 
+def source_fingerprint(spark: SparkSession, inputs: Inputs, source: Source) -> list:
+    """A value that changes when a source's files do. Changes inside a database can't be seen this way."""
+    if source.type == "table":
+        return table_fingerprints(spark, inputs, source.path)
+    return [] if source.type == "sql" else fingerprint(spark, source.path)
+
+
 def load_sources(spark: SparkSession, inputs: Inputs, settings: ConsolidationSettings) -> dict[str, DataFrame]:
     """Every source under the standard names and types, stamped with `data_source` and `load_timestamp`."""
     loaded_at = F.lit(datetime.now(UTC))

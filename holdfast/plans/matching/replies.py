@@ -58,7 +58,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     unfenced = strip(F.regexp_replace(strip("reply"), r"\A```(?i:json)|```\z", ""))
     fields = F.col("_fields")
     values = {
-        name: F.when(fields[name].isNull(), default).otherwise(fields[name].text) for name, default in TEXT_FIELDS.items()
+        name: F.when(fields[name].isNull(), default).otherwise(fields[name].text)
+        for name, default in TEXT_FIELDS.items()
     }
     problem = F.when(fields.isNull(), "not a JSON object").when(F.isnull("match_score"), "unusable score")
     return (

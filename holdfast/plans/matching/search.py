@@ -36,8 +36,8 @@ def word_coverage(search: Column, profile: Column) -> Column:
 
 def keyword_judge(prompt: str) -> str:
     """An offline baseline for `MATCH_PROMPT`, in place of a language model: it scores shared words."""
-    search, _, profile = prompt.partition("<search>")[2].partition("</search>\n<profile>")
-    wanted, offered = (set(re.findall(r"[^\W_]+", text.lower())) for text in (search, profile.removesuffix("</profile>")))
+    search, _, profile = prompt.removesuffix("</profile>").partition("<search>")[2].partition("</search>\n<profile>")
+    wanted, offered = (set(re.findall(r"[^\W_]+", text.lower())) for text in (search, profile))
     facts = re.findall(r"^(Candidate Name|Current Title|Current Company): (.*)", profile, re.MULTILINE)
     judgement = {
         "MatchScore": 100 * len(wanted & offered) // max(len(wanted), 1),

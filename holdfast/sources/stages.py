@@ -1,5 +1,6 @@
 """Resuming a job whose stages hand over stored tables."""
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.session import concurrently
-from holdfast.sources.storage import exists, read_document, write_document
+from holdfast.sources.storage import exists, fingerprint, read_document, write_document
+from holdfast.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +22,7 @@ class Stage:
     """`write` stores the stage's table, along with any side outputs.
 
     It is called with the table's path and then the tables of the earlier stages that `reads` names.
-    `settings` is whatever else decides the result.
+    `settings` is whatever else decides the result, including a fingerprint of any raw input.
     """
 
     write: Callable[..., object]
@@ -28,17 +30,17 @@ class Stage:
     settings: object = None
 
 
-@dataclass(frozen=True)
 class StagedJob:
     """Stages, in running order, that keep their tables in one folder.
 
     A stage's last act is to write a receipt. It counts as complete only while that receipt matches its
     settings and the receipts of the stages that it read, so a half-written or outdated table is never used.
+    If `inputs` maps a stage's name to a path, that table is used as it is, and what leads up to it isn't run.
     """
 
-    spark: SparkSession
-    folder: str
-    stages: Mapping[str, Stage]
+    def __init__(self, spark: SparkSession, folder: str, stages: Mapping[str, Stage], inputs: Inputs = "") -> None:
+        self.spark, self.folder, self.stages = spark, folder, stages
+        self._given = {name: inputs[name] for name in stages if isinstance(inputs, Mapping) and name in inputs}
 
     def run(self, names: Sequence[str] | None = None) -> str:
         """Run the named stages afresh and return the last one's name.
@@ -47,10 +49,10 @@ class StagedJob:
         """
         if unknown := set(names or ()) - set(self.stages):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {list(self.stages)}")
-        chosen = [name for name in self.stages if not names or name in names]
-        if names:
-            for name in chosen:
-                write_document(self.spark, self._receipt_path(name), {})
+        for name in names or ():
+            self._write_receipt(name, {})
+        goals = names or set(self.stages).difference(*(stage.reads for stage in self.stages.values()))
+        chosen = [name for name in self.stages if name in goals]
         self._complete(chosen)
         return chosen[-1]
 
@@ -65,7 +67,7 @@ class StagedJob:
 
     def is_complete(self, name: str) -> bool:
         """Whether the stage's stored output is whole and up to date."""
-        return (
+        return name in self._given or (
             self._receipt(name).get("basis") == self._basis(name)
             and exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
             and all(self.is_complete(earlier) for earlier in self.stages[name].reads)
@@ -73,37 +75,39 @@ class StagedJob:
 
     def _complete(self, names: Sequence[str]) -> None:
         """Run what the named stages still need; stages that don't depend on each other run side by side."""
-        wanted = set(names)
+        wanted, pending = set(names), set()
         for name in reversed(self.stages):
-            if name in wanted:
+            if name in wanted and not self.is_complete(name):
+                pending.add(name)
                 wanted.update(self.stages[name].reads)
-        pending = [name for name in self.stages if name in wanted and not self.is_complete(name)]
         while pending:
-            ready = [name for name in pending if set(pending).isdisjoint(self.stages[name].reads)]
+            ready = {name for name in pending if pending.isdisjoint(self.stages[name].reads)}
             concurrently(self.spark, [partial(self._run, name) for name in ready])
-            pending = [name for name in pending if name not in ready]
+            pending -= ready
 
     def _run(self, name: str) -> None:
         log.info("Running stage %s", name)
         stage = self.stages[name]
-        write_document(self.spark, self._receipt_path(name), {})
+        self._write_receipt(name, {})
         stage.write(f"{self.folder}/{name}", *map(self._read, stage.reads))
-        receipt = {"id": uuid.uuid4().hex, "basis": self._basis(name)}
-        write_document(self.spark, self._receipt_path(name), receipt)
+        self._write_receipt(name, {"id": uuid.uuid4().hex, "basis": self._basis(name)})
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(self._given.get(name, f"{self.folder}/{name}"))
 
-    def _basis(self, name: str) -> dict[str, Any]:
+    def _basis(self, name: str) -> str:
+        """A digest of all that the stage's result depends on. Settings may hold secrets, so they aren't stored."""
         stage = self.stages[name]
-        reads = {earlier: self._receipt(earlier).get("id") for earlier in stage.reads}
-        return {"settings": repr(stage.settings), "reads": reads}
+        facts = (stage.settings, [self._receipt(earlier).get("id") for earlier in stage.reads])
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
 
     def _receipt(self, name: str) -> dict[str, Any]:
+        if name in self._given:
+            return {"id": fingerprint(self.spark, self._given[name])}
         try:
-            return read_document(self.spark, self._receipt_path(name))
+            return read_document(self.spark, f"{self.folder}/_receipts/{name}.json")
         except (FileNotFoundError, ValueError):
             return {}
 
-    def _receipt_path(self, name: str) -> str:
-        return f"{self.folder}/_receipts/{name}.json"
+    def _write_receipt(self, name: str, receipt: Mapping[str, str]) -> None:
+        write_document(self.spark, f"{self.folder}/_receipts/{name}.json", receipt)

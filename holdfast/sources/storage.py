@@ -81,6 +81,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def fingerprint(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, time of change and total size of what matches a pattern, to tell later whether it has changed."""
+    file_system, location = _locate(spark, pattern)
+    found = [(status.getPath(), status.getModificationTime()) for status in file_system.globStatus(location) or []]
+    return [(path.toString(), changed, file_system.getContentSummary(path).getLength()) for path, changed in found]
+
+
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write settings, metrics or other small facts as one JSON file."""
     text = json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n"

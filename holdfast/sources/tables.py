@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from holdfast.sources.csv_files import read_csv_by_name, read_csv_by_position
 from holdfast.sources.documents import read_document_texts
 from holdfast.sources.schemas import RECORD_KEYS, SCHEMAS
-from holdfast.sources.storage import exists
+from holdfast.sources.storage import exists, fingerprint
 
 Inputs = str | Mapping[str, str]
 
@@ -20,13 +20,21 @@ Inputs = str | Mapping[str, str]
 def table_path(spark: SparkSession, inputs: Inputs, name: str) -> str:
     """Where a table lies."""
     if isinstance(inputs, Mapping):
-        return str(inputs[name])
-    for path in (f"{inputs}/{name}.parquet", f"{inputs}/{name}.csv", f"{inputs}/{name}"):
+        candidates = [str(inputs[name])] if name in inputs else []
+    else:
+        candidates = [f"{inputs}/{name}{ending}" for ending in (".parquet", ".csv", "")]
+    for path in candidates:
         if exists(spark, path):
             return path
     raise FileNotFoundError(f"No table {name} in {inputs}")
 
 
+def table_fingerprints(spark: SparkSession, inputs: Inputs, *names: str) -> list:
+    """A value that changes when the files of any of the tables do."""
+    patterns = inputs if isinstance(inputs, Mapping) else {name: f"{inputs}/{name}*" for name in names}
+    return [fingerprint(spark, str(patterns[name])) for name in names if name in patterns]
+
+
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """A table as delivered, re-sent rows included, with exactly its declared columns."""
     path, schema = table_path(spark, inputs, name), SCHEMAS[name]

@@ -10,7 +10,7 @@ from holdfast.plans.lapse.terms import event_flags
 from holdfast.sources.schemas import RECORD_KEYS
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import Inputs
-from holdfast.streaming.upserts import CATCH_UP, Pace, keep_current, stream_table
+from holdfast.streaming.upserts import CATCH_UP, Pace, first_arrivals, keep_current, stream_table
 
 
 def count_events(events: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def count_events(events: DataFrame) -> DataFrame:
         events.where(F.isnotnull("prcs_dt"))
         .withColumns(event_flags() | {"month": month_key("prcs_dt"), "has_agreement": F.isnotnull("agmt_pkge_id")})
         .select("event_id", "month", "has_agreement", *kinds)
-        .dropDuplicates(RECORD_KEYS["policy_events"])
+        .transform(first_arrivals, RECORD_KEYS["policy_events"])
         .groupBy("month")
         .agg(
             F.count("*").alias("n_events"),
@@ -36,7 +36,7 @@ def count_enrolment(subjects: DataFrame) -> DataFrame:
     return (
         in_arms(subjects.where(F.isnotnull("assigned_at")))
         .select("experiment_id", "subject_id", F.to_date("assigned_at").alias("day"), "test_group", outcome)
-        .dropDuplicates(RECORD_KEYS["experiment_subjects"])
+        .transform(first_arrivals, RECORD_KEYS["experiment_subjects"])
         .groupBy("experiment_id", "day", "test_group")
         .agg(
             F.count("*").alias("subjects"),

@@ -39,7 +39,11 @@ def active_slots(attempts: DataFrame) -> DataFrame:
         .where(is_loud | F.get("frame_speech", "frame"))
         .withColumn("start", F.col("recorded") + F.col("frame").cast("long") * FRAME_MICROS)
         .groupBy("interview_id", (F.col("start") - F.pmod("start", F.lit(PAUSE_MICROS))).alias("slot"))
-        .agg(F.min("start").alias("first"), F.max("start").alias("last"), F.size(F.collect_set("start")).alias("frames"))
+        .agg(
+            F.min("start").alias("first"),
+            F.max("start").alias("last"),
+            F.size(F.collect_set("start")).alias("frames"),
+        )
     )
 
 
@@ -64,7 +68,9 @@ def join_slots(slots: DataFrame) -> DataFrame:
     )
 
 
-def speech_segment_stream(spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def speech_segment_stream(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep a stored table of each interview's speech segments current as recordings arrive."""
     folder = f"{output_folder(spark, output, 'stream')}/speech"
     slots = KeyedTable(spark, f"{folder}/slots", ["interview_id", "slot"])

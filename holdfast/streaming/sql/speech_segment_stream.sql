@@ -7,7 +7,9 @@ WITH frames AS (
     )
     WHERE i IS NOT NULL AND (level >= 104 OR speech)
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 1980 MILLISECONDS) OVER (PARTITION BY interview_id ORDER BY start) AS segment
+    SELECT
+        *,
+        count(*) FILTER (pause > INTERVAL 1980 MILLISECONDS) OVER (PARTITION BY interview_id ORDER BY start) AS segment
     FROM (SELECT *, start - lag(start) OVER (PARTITION BY interview_id ORDER BY start) AS pause FROM frames)
 )
 SELECT

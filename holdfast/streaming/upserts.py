@@ -1,8 +1,9 @@
 """From arriving files, through a streaming aggregation, into a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,21 @@ def stream_table(spark: SparkSession, inputs: Inputs, name: str, pace: Pace = CA
     return stream_files(spark, table_path(spark, inputs, name), SCHEMAS[name], pace)
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each record once, whichever batches its exact copies arrive in.
+
+    Streaming deduplication shuffles every copy to its key's task. Merging the copies within each Arrow batch
+    first keeps a flood of one record from swamping that task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from merged.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema).dropDuplicates(list(key))
+
+
 def run_updates(updates: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Hand each batch's changed rows and its number to `apply`, keeping the stream's progress in the folder."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

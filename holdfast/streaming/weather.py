@@ -41,6 +41,8 @@ def keep_alerts_current(readings: DataFrame, output: str | None = None, pace: Pa
     return keep_current(band_latest_readings(readings), ["site", "window_start"], folder, pace)
 
 
-def weather_alert_stream(spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def weather_alert_stream(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Band each site's latest weather reading every five minutes, and raise fire-risk alerts."""
     return keep_alerts_current(stream_table(spark, inputs, "weather_readings", pace), output, pace)

@@ -13,7 +13,8 @@ from tests.support import evaluate, rows_of
 def test_percent_rounds_exact_halves_to_even(spark):
     pairs = [(n, total) for total in (32, 160, 800, 20_000, 7) for n in range(8)] + [(10**14 + 1, 3 * 10**14)]
     expected = [float(round(Fraction(100 * n, total), 2)) for n, total in pairs]
-    assert evaluate(spark, percent("x.n", "x.total"), [*pairs, (0, 0)], "struct<n: long, total: long>") == [*expected, None]
+    results = evaluate(spark, percent("x.n", "x.total"), [*pairs, (0, 0)], "struct<n: long, total: long>")
+    assert results == [*expected, None]
 
 
 def test_division_by_zero_keeps_the_sign(spark):
@@ -34,7 +35,8 @@ def test_decode_keeps_labels_intact_and_gives_null_for_other_codes(spark):
 
 def test_constant_values_have_no_spread_and_no_correlation(spark):
     df = spark.range(0, 1000, 1, 7).withColumn("x", F.lit(0.1))
-    assert rows_of(df.agg(variance("x"), pearson("x", "id"), pearson("id", -F.col("id")))) == [(0.0, None, pytest.approx(-1))]
+    measures = df.agg(variance("x"), pearson("x", "id"), pearson("id", -F.col("id")))
+    assert rows_of(measures) == [(0.0, None, pytest.approx(-1))]
 
 
 def test_bins_are_closed_on_the_right(spark):

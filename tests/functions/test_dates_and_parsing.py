@@ -10,7 +10,11 @@ from tests.support import evaluate
 @pytest.mark.parametrize(
     ("parse", "accepted", "rejected"),
     [
-        (parse_decimal, {" -12.50 ": -12.5, "+3": 3.0}, ["$12", "1,234.5", "1e3", ".5", "5.", "1\n", "\t1", "١", "NaN", ""]),
+        (
+            parse_decimal,
+            {" -12.50 ": -12.5, "+3": 3.0},
+            ["$12", "1,234.5", "1e3", ".5", "5.", "1\n", "\t1", "١", "NaN", ""],
+        ),
         (parse_integer, {" +85 ": 85, str(-(2**63)): -(2**63)}, ["8.5", str(2**63), "1_0"]),
         (
             parse_timestamp,
@@ -33,7 +37,8 @@ def test_month_keys_cross_years_and_short_months(spark):
     days = [date(2022, 5, 31), date(2022, 1, 1), None]
     assert evaluate(spark, month_key("x", -3), days, "date") == ["2022-02", "2021-10", None]
     periods = [(2021, 3), (2021, 12), (None, 1), (2021, None)]
-    assert evaluate(spark, period_key("x.y", "x.m"), periods, "struct<y: int, m: int>") == ["2021-03", "2021-12", None, None]
+    keys = evaluate(spark, period_key("x.y", "x.m"), periods, "struct<y: int, m: int>")
+    assert keys == ["2021-03", "2021-12", None, None]
 
 
 def test_days_since_rounds_down(strained):

@@ -95,7 +95,8 @@ def test_contributions_are_shapley_values_over_all_coalitions(spark, rows, tmp_p
     def expectation(tree, node, known):
         if node.leftChild < 0:
             return node.prediction
-        children, feature = [nodes[tree, node.leftChild], nodes[tree, node.rightChild]], NUMBERS[node.split.featureIndex]
+        children = [nodes[tree, node.leftChild], nodes[tree, node.rightChild]]
+        feature = NUMBERS[node.split.featureIndex]
         if feature in known:
             return expectation(tree, children[known[feature] > node.split.leftCategoriesOrThreshold[0]], known)
         return sum(child.rawCount * expectation(tree, child, known) for child in children) / node.rawCount

@@ -43,7 +43,8 @@ def test_a_new_value_of_a_narrow_column_is_an_error(spark):
 
 
 def test_scales_on_constant_and_empty_columns(spark, tmp_path):
-    df = spark.createDataFrame([(-3, 0.1, None), (1, 0.1, None), (None, None, None)], "a int, flat double, empty double")
+    rows = [(-3, 0.1, None), (1, 0.1, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "a int, flat double, empty double")
     Scaler.standard(df, df.columns).save(spark, f"{tmp_path}/scales.json")
     standard, nulls = Scaler.load(spark, f"{tmp_path}/scales.json"), (None, None, None)
     assert_same_rows(standard.transform(df).drop(*df.columns), [(-1.0, 0.0, None), (1.0, 0.0, None), nulls])

@@ -35,7 +35,8 @@ def test_only_keys_beyond_a_tasks_share_are_hot(spark):
 
 
 def test_rankings_break_ties_and_cut_before_the_shuffle(spark, capsys):
-    df = spark.createDataFrame([(None, "d", None), (None, "c", 2), ("g", "b", 2), ("g", "a", 1)], "k string, name string, n int")
+    rows = [(None, "d", None), (None, "c", 2), ("g", "b", 2), ("g", "a", 1)]
+    df = spark.createDataFrame(rows, "k string, name string, n int")
     assert [row[::2] for row in rows_of(top_overall(df, "n", "name", 4))] == [(1, "b"), (2, "c"), (3, "a"), (4, "d")]
     assert_same_rows(keep_first(df, ["k"], ["name"]), [(None, "c", 2), ("g", "a", 1)])
     for ranked in (keep_first(df, ["k"], ["name"]), top_per_group(df, ["k"], ["name"], 2)):

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows
 
 
 def table(session, values):
-    return session.createDataFrame([(i, value, i % 2) for i, value in enumerate(values)], "id int, x double, target int")
+    return session.createDataFrame([(i, x, i % 2) for i, x in enumerate(values)], "id int, x double, target int")
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)

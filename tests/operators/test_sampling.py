@@ -24,7 +24,8 @@ def test_samples_are_exact_repeatable_and_even(spark, strained):
 def test_arms_are_exact_in_every_stratum_whatever_the_layout(spark, strained):
     arms = assign_arms(people(strained), ["id"], ["kind"]).toPandas()
     treated = arms[arms.test_group == "treatment"]
-    assert treated.groupby(["stratum_size", "stratum_treated"]).size().to_dict() == {(5, 2): 2, (98, 49): 49, (900, 450): 450}
+    counts = treated.groupby(["stratum_size", "stratum_treated"]).size()
+    assert counts.to_dict() == {(5, 2): 2, (98, 49): 49, (900, 450): 450}
     again = assign_arms(people(spark).orderBy(F.desc("id")), ["id"], ["kind"]).toPandas()
     assert set(again.id[again.test_group == "treatment"]) == set(treated.id)
 

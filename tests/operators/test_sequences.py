@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.lookback import change_flag, lag, pct_change, period_delta, rolling_sum, run_start
 from holdfast.operators.sequences import Sequenced
+from holdfast.operators.skew import hot_keys
 from tests.support import assert_same_rows, rows_of
 
 
@@ -33,14 +34,22 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 # With 14 rows, most ranges are shorter than the lookback.
-@pytest.mark.parametrize(("session", "count"), [("spark", 60), ("strained", 14), ("strained", 300)])
-def test_every_step_matches_brute_force(request, session, count):
+@pytest.mark.parametrize(
+    ("session", "count", "start"),
+    [
+        ("spark", 60, Sequenced.of),
+        ("strained", 14, Sequenced.of),
+        ("strained", 300, Sequenced.of),
+        ("strained", 300, Sequenced.in_ranges),
+    ],
+)
+def test_every_step_matches_brute_force(request, session, count, start):
     rows = random_rows(count)
     df = request.getfixturevalue(session).createDataFrame(rows, "key string, step int, value int")
-    sequence = Sequenced.of(df, ["key"], ["step"])
-    assert sequence.is_cut == (session == "strained")
+    assert bool(hot_keys(df, ["key"])) == (session == "strained")
     result = (
-        sequence.running_sums({"running": "value"}, totals={"running": "total"})
+        start(df, ["key"], ["step"])
+        .running_sums({"running": "value"}, totals={"running": "total"})
         .numbered("position", "size")
         .forward_fill(before="value")
         .backward_fill(after="value")

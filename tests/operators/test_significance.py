@@ -121,7 +121,8 @@ def test_balance_tests(subjects):
     def formula(covariate, test_type, test):
         return lambda a, b: (covariate, test_type, len(a + b), *test(a, b)[:2], (test(a, b)[1] or 0) > 0.05)
 
-    expected = expected_by(formula("x", "t-test", pooled_t)) + expected_by(formula("category", "chi-square", independence))
+    expected = expected_by(formula("x", "t-test", pooled_t))
+    expected += expected_by(formula("category", "chi-square", independence))
     assert_same_rows(balance_tests(subjects, ["x", "category"], ["experiment"]), expected)
 
 

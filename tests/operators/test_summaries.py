@@ -13,7 +13,9 @@ from tests.support import area_by_pairs, assert_same_rows, rows_of
 
 
 def test_roc_area_counts_ties_half_and_needs_both_classes(strained):
-    df = strained.range(400).selectExpr("id < 390 AS mixed", "id * 7 % 13 / 13 AS prob", "int(id % 3 = 0 AND id < 390) AS target")
+    df = strained.range(400).selectExpr(
+        "id < 390 AS mixed", "id * 7 % 13 / 13 AS prob", "int(id % 3 = 0 AND mixed) AS target"
+    )
     expected = area_by_pairs(df.where("mixed").toPandas())
     assert_same_rows(roc_auc(df, "prob", "target", ["mixed"]), [(True, expected), (False, None)])
 
@@ -54,7 +56,8 @@ def test_sketches_stay_within_their_error(spark):
 
 
 def test_forecasts_keep_gaps_and_flat_series_flat(spark):
-    points = [("rising", date(2020, 1, 1), 1.0), ("rising", date(2020, 11, 1), 11.0), ("single", date(2021, 5, 1), 1.234)]
+    points = [("rising", date(2020, 1, 1), 1.0), ("rising", date(2020, 11, 1), 11.0)]
+    points += [("single", date(2021, 5, 1), 1.234)]
     points += [("flat", date(2020, month, 1), 0.1) for month in range(1, 8)]
     series = spark.createDataFrame(points, "name string, ds date, y double")
     forecast = forecast_series(series, "name", horizon=2)

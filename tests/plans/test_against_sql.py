@@ -21,8 +21,12 @@ def results(request, spark, strained, small_tables, tiny_tables, tmp_path_factor
     if request.param == "rough":
         session, folder = strained, roughen(tiny_tables, tmp_path_factory.mktemp("rough"))
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        return JOBS[name](session, folder).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        yield folder, {name: pool.submit(lambda job: job(session, folder).toArrow(), JOBS[name]) for name in sorted(selected)}
+        yield folder, {name: pool.submit(run, name) for name in sorted(selected)}
         pool.shutdown(cancel_futures=True)
 
 

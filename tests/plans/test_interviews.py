@@ -35,7 +35,7 @@ def inputs(tmp_path):
 
 
 def test_misheard_terms_are_corrected_in_order(spark):
-    answers = {"c o o": "CEO o", " O ": "CEO", "o my": "o my", "Seafo, c.o.o!": "CFO, COO!", "cobalt sails": "cobalt sales"}
+    answers = {"c o o": "CEO o", " O ": "CEO", "o my": "o my", "Seafo, c.o.o!": "CFO, COO!", "coo sails": "coo sales"}
     df = spark.createDataFrame([(text,) for text in answers], "answer_text string")
     assert_same_rows(correct_terms(df), answers.items())
 
@@ -48,7 +48,8 @@ def test_names_come_from_the_first_rule_that_fits(spark):
         ("ab2cd", "Ab2Cd", "Unknown", 4),
         ("...", "Unknown", "User", 5),
     ]
-    assert_same_rows(extract_names(spark.createDataFrame([row[:1] for row in expected], "text string"), "text"), expected)
+    introductions = spark.createDataFrame([row[:1] for row in expected], "text string")
+    assert_same_rows(extract_names(introductions, "text"), expected)
 
 
 def test_the_first_valid_of_three_attempts_goes_on_record(spark, inputs):
@@ -66,7 +67,7 @@ def test_the_first_valid_of_three_attempts_goes_on_record(spark, inputs):
 
 def test_the_export_is_one_nested_record_per_interview(strained, inputs, tmp_path):
     interview_session_export(strained, inputs, str(tmp_path))
-    (record,) = [json.loads(line) for path in tmp_path.glob("sessions/*.json") for line in path.read_text().splitlines()]
+    record = json.loads("".join(path.read_text() for path in tmp_path.glob("sessions/*.json")))
     assert list(record["participant_info"].values()) == ["Velqua", "Torfen", "20240310_023005", None, "CEO"]
     assert [entry["id"] for entry in record["transcript"]] == list(ATTEMPTS)
 

@@ -6,15 +6,21 @@ import pytest
 from holdfast.plans.lapse.campaign import CODE_TABLES, CodeTable, retention_campaign_list
 from holdfast.plans.lapse.cases import lapse_target_refresh
 from holdfast.plans.lapse.extracts import snapshot_sample
-from holdfast.plans.lapse.retention import curated_policy_panel, policy_event_panel
+from holdfast.plans.lapse.retention import (
+    curated_policy_panel,
+    lapse_status_labels,
+    policy_event_panel,
+    retention_stages,
+)
 from holdfast.plans.lapse.shareable import FEATURE_GROUPS, add_risk_features, holder_segments, shareable_policy_dataset
 from holdfast.plans.lapse.statuses import label_statuses
+from holdfast.plans.lapse.terms import EVENT_PHRASES
 from holdfast.plans.statements import sql_statements
 from holdfast.sources.csv_files import LATIN_1
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.sinks import write_csv
 from holdfast.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, read_json, rows_of, run_sql, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, read_json, rows_of, run_sql, write_inputs, write_table
 
 # A policy's events row by row (Lapse, Surrender, Reinstatement or none), and the future statuses they give.
 HISTORIES = {
@@ -27,9 +33,10 @@ HISTORIES = {
 
 
 def test_a_first_lapse_is_carried_and_a_surrender_ends_the_policy(spark):
-    rows = [(events, i, *[int(event == kind) for kind in "LSR"]) for events in HISTORIES for i, event in enumerate(events)]
-    panel = spark.createDataFrame(rows, "policy_id string, month int, lapse_ind int, surrender_ind int, reinstate_ind int")
-    panel = panel.selectExpr("*", "0 AS snapshot_id", "0 AS event_id", "0 AS party_id", "'' AS sr_category")
+    rows = [(events, month, event) for events in HISTORIES for month, event in enumerate(events)]
+    flags = [f"int(event = '{letter}') AS {name}" for letter, name in zip("LSR", EVENT_PHRASES)]
+    panel = spark.createDataFrame(rows, "policy_id string, month int, event string")
+    panel = panel.selectExpr("*", *flags, "0 AS snapshot_id", "0 AS event_id", "0 AS party_id", "'' AS sr_category")
     expected = [
         (events, i, future, (["current"] * 3 + statuses.split())[i])
         for events, statuses in HISTORIES.items()
@@ -96,12 +103,24 @@ def test_csv_extracts_give_the_same_panel_as_parquet(spark, tiny_tables, tmp_pat
     assert_matches_sql(panel, tiny_tables, sql_statements()["curated_policy_panel"])
 
 
+def test_a_job_starts_from_a_stored_stage_without_the_raw_tables(spark, two_months, tmp_path):
+    curated_policy_panel(spark, two_months, str(tmp_path))
+    labels = lapse_status_labels(spark, {"curated": f"{tmp_path}/curated"})
+    assert_same_rows(labels.select("snapshot_id", "future_status"), [(1, "current"), (2, "current"), (3, "lapse")])
+
+
+def test_a_new_extract_outdates_only_the_stages_that_read_it(spark, two_months, tmp_path):
+    retention_stages(spark, two_months, str(tmp_path)).run(["events", "parties"])
+    write_table(tmp_path / "inputs" / "policy_events.parquet", "policy_events", [])
+    job = retention_stages(spark, two_months, str(tmp_path))
+    assert job.is_complete("parties") and not job.is_complete("events")
+
+
 def test_risk_features_do_without_loans_and_managed_assets(spark):
-    policy = spark.range(1).selectExpr(
-        *["'P' AS policy_id", "'2022-01' AS month", "id AS snapshot_id", "id AS event_id", "id AS party_id"],
-        *["200D AS mpt_tot_act_val", "50D AS modal_prem_bld", "1000D AS base_face_amt", "'M' AS prem_mode"],
-        *["12 AS policy_age", "40 AS attained_age", "'current' AS current_status"],
-    )
+    ids = {"policy_id": "P", "month": "2022-01", "snapshot_id": 1, "event_id": 1, "party_id": 1}
+    amounts = {"mpt_tot_act_val": 200.0, "modal_prem_bld": 50.0, "base_face_amt": 1000.0}
+    facts = {"prem_mode": "M", "policy_age": 12, "attained_age": 40, "current_status": "current"}
+    policy = spark.createDataFrame([ids | amounts | facts])
     features = add_risk_features(policy).first().asDict()
     assert [features[name] for name in ("net", "payment_burden", "financial_stress")] == [200, 0.25, 1]
     added = set(features) - set(policy.columns) | set(holder_segments())
@@ -109,8 +128,8 @@ def test_risk_features_do_without_loans_and_managed_assets(spark):
 
 
 def test_the_campaign_export_is_in_rank_order_with_the_callers_codes(strained, small_tables, tmp_path):
-    codes = CODE_TABLES | {"billing": CodeTable("prem_mode", {"M": "monthly"}), "gender": CodeTable("gndr_cd", {"F": "female"})}
-    campaign = retention_campaign_list(strained, small_tables, str(tmp_path), codes).toPandas()
+    codes = {"billing": CodeTable("prem_mode", {"M": "monthly"}), "gender": CodeTable("gndr_cd", {"F": "female"})}
+    campaign = retention_campaign_list(strained, small_tables, str(tmp_path), CODE_TABLES | codes).toPandas()
     assert set(campaign.billing) == {"monthly", None} and set(campaign.gender) == {"female", None}
     for day, listed in campaign.groupby("val_dt"):
         files = sorted(tmp_path.glob(f"campaign_csv/date={day}/*.csv"))

@@ -8,12 +8,11 @@ import pyarrow.parquet as pq
 from holdfast.sources.schemas import RECORD_KEYS, SCHEMAS
 from tests.support import write_inputs
 
-_NEVER_NULL = {
-    *["snapshot_id", "policy_id", "event_id", "loaded_at", "party_id", "subject_id", "as_of_hist_dt", "macro_date"],
-    *["line_no", "experiment_id", "profile_id", "file_name", "reply_id", "search_id", "replied_at", "vec_id"],
-    *["attempt_id", "attempt_no", "interview_id", "question_id", "question_no", "question_text", "recorded_at"],
-    "conv_id",
-}
+_NEVER_NULL = """
+    snapshot_id policy_id event_id loaded_at party_id subject_id as_of_hist_dt macro_date line_no experiment_id
+    profile_id file_name reply_id search_id replied_at vec_id attempt_id attempt_no interview_id question_id
+    question_no question_text recorded_at conv_id
+""".split()
 
 # The columns in which a third of each table's rows get one and the same value.
 _HOT_COLUMNS = {

@@ -14,7 +14,8 @@ from holdfast.sources.storage import materialize, shared_folder
 from holdfast.sources.tables import read_parquet, read_table
 from tests.support import assert_same_rows, rows_of, write_inputs
 
-NOTES = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "two\nlines", "cr\rand\r\nlf", "\r", " pad ", "  ", "#7", "N/A", "007", "é"]
+NOTES = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "two\nlines", "cr\rand\r\nlf", "\r"]
+NOTES += [" pad ", "  ", "#7", "N/A", "007", "é"]
 
 
 def test_csv_columns_are_matched_by_name_as_they_drift(spark, tmp_path):
