@@ -22,7 +22,7 @@ class BoostSettings:
     """Settings of boosted trees.
 
     Given validation rows, `trees` is an upper limit: boosting stops at the first tree that lowers the validation
-    loss by less than the fraction `min_improvement` times the learning rate.
+    loss by less than the fraction `min_improvement`.
     """
 
     learning_rate: float = 0.05
@@ -88,7 +88,7 @@ class TrainingSet:
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             minInfoGain=settings.min_gain,
-            validationTol=settings.min_improvement * settings.learning_rate,
+            validationTol=settings.min_improvement,
             seed=settings.seed,
         )
         if self.has_validation:

@@ -31,10 +31,12 @@ class WordEmbedder:
     @classmethod
     def fit(cls, corpus: DataFrame, text: str, dimensions: int = 1024) -> Self:
         """Learn how rare each word is in a corpus."""
-        return cls(IDF(inputCol="_hashed", outputCol="_weighted").fit(_hash_words(corpus, text, dimensions)))
+        # One text without words leaves every word some weight, however small the corpus is.
+        texts = corpus.select(text).union(corpus.sparkSession.sql("SELECT ''"))
+        return cls(IDF(inputCol="_hashed", outputCol="_weighted").fit(_hash_words(texts, text, dimensions)))
 
     def embed(self, df: DataFrame, text: str) -> DataFrame:
-        """Add `vector`; it is all zeros for a text without any weighted word."""
+        """Add `vector`; it is all zeros for a text without words."""
         weighted = self.weights.transform(_hash_words(df, text, len(self.weights.idf)))
         unit = Normalizer(inputCol="_weighted", outputCol="_unit").transform(weighted)
         return unit.select(*df.columns, vector_to_array(F.col("_unit"), "float32").alias("vector"))

@@ -59,6 +59,10 @@ class Sequenced:
         """Add columns computed from the row alone."""
         return self._then(lambda part: part.df.withColumns(columns))
 
+    def drop(self, *columns: str) -> Self:
+        """Remove columns that later steps don't need."""
+        return self._then(lambda part: part.df.drop(*columns))
+
     def where(self, condition: Column) -> Self:
         """Drop rows; later steps don't see them."""
         return self._then(lambda part: part.df.where(condition))

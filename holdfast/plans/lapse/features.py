@@ -82,7 +82,8 @@ FUNDING_FEATURES = {
 ROW_FEATURES = VALUE_FEATURES | WEALTH_FEATURES | FUNDING_FEATURES
 
 
-def _status_counts(status: str, min_rows: int = 1) -> dict[str, Lookback]:
+def status_counts(status: str, min_rows: int = 1) -> dict[str, Lookback]:
+    """How often a status column read current, lapse and reinstated in this row and the two before it."""
     return {name: rolling_sum(flag(F.col(status) == value), 3, min_rows) for name, value in COUNTED_STATUSES.items()}
 
 
@@ -100,7 +101,7 @@ def history_features() -> dict[str, Lookback]:
     return {
         **change_features(),
         "mom_hh_policies": period_delta("num_policies_hh"),
-        **_status_counts("current_status"),
+        **status_counts("current_status"),
         "num_sr_6m": rolling_sum(F.coalesce("num_sr_catg", F.lit(0)), 6),
     }
 
@@ -163,7 +164,7 @@ def payment_gap_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     panel = read_event_panel(spark, inputs).select(*EVENT_KEY, "policy_id", "month", *EVENT_PHRASES, paid, billed)
     return (
         status_history(panel, paid_then=lag(paid, 3), billed_then=lag(billed, 3))
-        .look_back(**_status_counts("prior_3_status", min_rows=3))
+        .look_back(**status_counts("prior_3_status", min_rows=3))
         .backward_fill(**{name: name for name in COUNTED_STATUSES})
         .derive(**gaps)
         .rows.select(*EVENT_KEY, *gaps, *COUNTED_STATUSES)

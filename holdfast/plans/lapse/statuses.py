@@ -3,6 +3,8 @@
 A policy's rows are ordered by month and then by their key. Offsets count rows, not months.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,19 @@ def read_event_panel(spark: SparkSession, inputs: Inputs, horizon: int = HORIZON
     return join_future_events(snapshots, events, horizon)
 
 
-def label_statuses(curated: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def read_curated(spark: SparkSession, inputs: Inputs, columns: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
+    """The curated panel for reports that store no stages: only what labelling needs, and the given columns."""
+    persons, households = (read_records(spark, inputs, name) for name in ("policy_persons", "households"))
+    sources = [
+        lambda: read_event_panel(spark, inputs, horizon),
+        lambda: join_households(persons, households),
+        lambda: read_rollup(spark, inputs),
+    ]
+    curated = curate(*concurrently(spark, sources))
+    return materialize(curated.select(*PANEL_KEY, "policy_id", "month", *EVENT_PHRASES, *columns))
+
+
+def status_labels(curated: DataFrame, horizon: int = HORIZON) -> Sequenced:
     """End each policy at its first surrender, and add `future_status`, `current_status` and the 0/1 targets.
 
     A policy counts as lapsed for as long as it has had exactly one lapse or reinstatement. So a first lapse
@@ -50,7 +64,7 @@ def label_statuses(curated: DataFrame, horizon: int = HORIZON) -> DataFrame:
         .derive(future_status=F.when(F.col("turns") == 1, "lapse").otherwise(event_status()))
         .look_back(current_status=lag("future_status", horizon, "current"))
         .derive(**binary_targets())
-        .rows.drop("surrenders", "turns")
+        .drop("surrenders", "turns")
     )
 
 
@@ -65,17 +79,10 @@ def status_history(panel: DataFrame, **also: Lookback) -> Sequenced:
 
 def lapse_transition_matrix(spark: SparkSession, inputs: Inputs, horizon: int = HORIZON) -> DataFrame:
     """Of the policies in each status, the share in each status three months later: per month, and over `all`."""
-    persons, households = (read_records(spark, inputs, name) for name in ("policy_persons", "households"))
-    sources = [
-        lambda: read_event_panel(spark, inputs, horizon),
-        lambda: join_households(persons, households),
-        lambda: read_rollup(spark, inputs),
-    ]
-    curated = curate(*concurrently(spark, sources)).select(*PANEL_KEY, "policy_id", "month", *EVENT_PHRASES)
     statuses = ["current_status", "future_status"]
     counts = (
-        label_statuses(materialize(curated), horizon)
-        .groupingSets([["month", *statuses], statuses], "month", *statuses)
+        status_labels(read_curated(spark, inputs, horizon=horizon), horizon)
+        .rows.groupingSets([["month", *statuses], statuses], "month", *statuses)
         .count()
     )
     return crosstab(counts.fillna("all", "month"), "month", *statuses, weight="count")

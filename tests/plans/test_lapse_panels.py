@@ -13,7 +13,7 @@ from holdfast.plans.lapse.retention import (
     retention_stages,
 )
 from holdfast.plans.lapse.shareable import FEATURE_GROUPS, add_risk_features, holder_segments, shareable_policy_dataset
-from holdfast.plans.lapse.statuses import label_statuses
+from holdfast.plans.lapse.statuses import status_labels
 from holdfast.plans.lapse.terms import EVENT_PHRASES
 from holdfast.plans.statements import sql_statements
 from holdfast.sources.csv_files import LATIN_1
@@ -42,7 +42,8 @@ def test_a_first_lapse_is_carried_and_a_surrender_ends_the_policy(spark):
         for events, statuses in HISTORIES.items()
         for i, future in enumerate(statuses.split())
     ]
-    assert_same_rows(label_statuses(panel).select("policy_id", "month", "future_status", "current_status"), expected)
+    labels = status_labels(panel).rows
+    assert_same_rows(labels.select("policy_id", "month", "future_status", "current_status"), expected)
 
 
 @pytest.fixture
