@@ -34,7 +34,7 @@ class Sequenced:
     and returns a new sequence; `rows` ends the chain.
     """
 
-    _parts: Sequence["_WholeGroups"]
+    _parts: Sequence["_WholeGroups | _CutGroups"]
 
     @classmethod
     def of(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
@@ -57,15 +57,15 @@ class Sequenced:
 
     def derive(self, **columns: Column) -> Self:
         """Add columns computed from the row alone."""
-        return self._then(lambda part: part.df.withColumns(columns))
+        return self._then(lambda part: replace(part, df=part.df.withColumns(columns)))
 
     def drop(self, *columns: str) -> Self:
         """Remove columns that later steps don't need."""
-        return self._then(lambda part: part.df.drop(*columns))
+        return self._then(lambda part: replace(part, df=part.df.drop(*columns)))
 
     def where(self, condition: Column) -> Self:
         """Drop rows; later steps don't see them."""
-        return self._then(lambda part: part.df.where(condition))
+        return self._then(lambda part: replace(part, df=part.df.where(condition)))
 
     def look_back(self, **columns: Lookback) -> Self:
         """Add lags, changes and rolling sums."""
@@ -95,8 +95,8 @@ class Sequenced:
         """Add aggregates of the whole group, such as `F.avg("x")`, to each of its rows."""
         return self._then(lambda part: part.summarize(aggregates))
 
-    def _then(self, step: Callable[["_WholeGroups"], DataFrame]) -> Self:
-        return replace(self, _parts=[replace(part, df=step(part)) for part in self._parts])
+    def _then(self, step: Callable) -> Self:
+        return replace(self, _parts=[step(part) for part in self._parts])
 
 
 @dataclass(frozen=True)
@@ -107,95 +107,110 @@ class _WholeGroups:
     key: Sequence[str]
     order: Sequence[ColumnLike]
 
-    def window(self, backward: bool = False) -> WindowSpec:
-        order = [as_column(column).desc() for column in self.order] if backward else self.order
-        return Window.partitionBy(*self.key).orderBy(*order)
+    def look_back(self, columns: Mapping[str, Lookback]) -> Self:
+        window = _window(self.key, self.order)
+        return self._add({name: column.over(window) for name, column in columns.items()})
 
-    def look_back(self, columns: Mapping[str, Lookback]) -> DataFrame:
-        window = self.window()
-        return self.df.withColumns({name: column.over(window) for name, column in columns.items()})
-
-    def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> DataFrame:
-        so_far, whole = (self.window().rowsBetween(_START, end) for end in (0, _END))
-        return self.df.withColumns(
+    def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> Self:
+        window = _window(self.key, self.order)
+        so_far, whole = window.rowsBetween(_START, 0), window.rowsBetween(_START, _END)
+        return self._add(
             {name: F.sum(term).over(so_far) for name, term in terms.items()}
             | {total: F.sum(terms[name]).over(whole) for name, total in totals.items()}
         )
 
-    def fill(self, values: Mapping[str, ColumnLike], backward: bool) -> DataFrame:
-        passed = self.window(backward).rowsBetween(_START, 0)
-        return self.df.withColumns({name: F.last(value, True).over(passed) for name, value in values.items()})
+    def fill(self, values: Mapping[str, ColumnLike], backward: bool) -> Self:
+        passed = _window(self.key, self.order, backward).rowsBetween(_START, 0)
+        return self._add({name: F.last(value, ignorenulls=True).over(passed) for name, value in values.items()})
 
-    def summarize(self, aggregates: Columns) -> DataFrame:
+    def summarize(self, aggregates: Columns) -> Self:
         whole = Window.partitionBy(*self.key)
-        return self.df.withColumns({name: value.over(whole) for name, value in aggregates.items()})
+        return self._add({name: value.over(whole) for name, value in aggregates.items()})
+
+    def _add(self, columns: dict[str, Column]) -> Self:
+        return replace(self, df=self.df.withColumns(columns))
 
 
-class _CutGroups(_WholeGroups):
-    """Groups cut into ranges: the plain windows run per range, and are then corrected from the other ranges."""
+@dataclass(frozen=True)
+class _CutGroups:
+    """Groups cut into ranges: plain windows run per range, and are then corrected from the other ranges."""
+
+    df: DataFrame
+    order: Sequence[ColumnLike]
+    ranges: int
+    has_task_per_range: bool = False
 
     @classmethod
     def cut(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
-        ranged = df.repartitionByRange(*key, *order).withColumns(
-            {_GROUP: F.struct(*key) if key else F.lit(0), _RANGE: F.spark_partition_id()}
-        )
-        # Spark chooses the cuts anew for each job. Storing the rows fixes them for all later passes.
-        return cls(materialize(ranged), [_GROUP, _RANGE], order)
+        places = {_GROUP: F.struct(*key) if key else F.lit(0), _RANGE: F.spark_partition_id()}
+        # Spark chooses the cuts anew for each job. Storing the rows, one file per range, fixes them for good.
+        stored = materialize(df.repartitionByRange(*key, *order).withColumns(places))
+        return cls(stored, order, max(1, len(stored.inputFiles())))
 
-    def look_back(self, columns: Mapping[str, Lookback]) -> DataFrame:
+    def look_back(self, columns: Mapping[str, Lookback]) -> Self:
         lead_in = self._lead_in(max(1, *(column.reach for column in columns.values())))
-        padded = stack([self.df.withColumn("_own", F.lit(True)), lead_in])
-        return _WholeGroups(padded, self.key, self.order).look_back(columns).where("_own").drop("_own")
-
-    def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> DataFrame:
-        others = {name: F.sum(name).over(_across_ranges(-1)) for name in terms}
-        others |= {total: F.sum(name).over(_across_ranges(_END)) - F.col(name) for name, total in totals.items()}
+        padded = replace(self, df=stack([self.df.withColumn("_own", F.lit(True)), lead_in]), has_task_per_range=False)
+        own_rows = padded._per_range().look_back(columns).df.where("_own").drop("_own")
+        return replace(self, df=own_rows, has_task_per_range=True)
+
+    def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> Self:
+        earlier, every = _across_ranges(-1), _across_ranges(_END)
+        others = {name: F.sum(name).over(earlier) for name in terms}
+        others |= {total: F.sum(name).over(every) - F.col(name) for name, total in totals.items()}
         handed_over = self._hand_over({name: F.sum(term) for name, term in terms.items()}, others)
         corrected = {name: F.expr(f"`{name}` + coalesce(_others.`{name}`, 0)") for name in others}
-        return _correct(super().running_sums(terms, totals), handed_over, corrected)
+        return self._correct(self._per_range().running_sums(terms, totals), handed_over, corrected)
 
-    def fill(self, values: Mapping[str, ColumnLike], backward: bool) -> DataFrame:
+    def fill(self, values: Mapping[str, ColumnLike], backward: bool) -> Self:
         outermost, position = (F.min_by if backward else F.max_by), F.struct(*self.order)
         handed_over = self._hand_over(
             {name: outermost(value, F.when(F.isnotnull(value), position)) for name, value in values.items()},
-            {name: F.last(name, True).over(_across_ranges(-1, backward)) for name in values},
+            {name: F.last(name, ignorenulls=True).over(_across_ranges(-1, backward)) for name in values},
         )
         corrected = {name: F.coalesce(name, F.col("_others")[name]) for name in values}
-        return _correct(super().fill(values, backward), handed_over, corrected)
+        return self._correct(self._per_range().fill(values, backward), handed_over, corrected)
 
-    def summarize(self, aggregates: Columns) -> DataFrame:
+    def summarize(self, aggregates: Columns) -> Self:
         summary = F.when(F.min(_RANGE) < F.max(_RANGE), _struct(aggregates)).alias("_others")
-        handed_over = self.df.groupBy(_GROUP).agg(summary)
         others = F.col("_others")
         corrected = {name: F.when(others.isNull(), F.col(name)).otherwise(others[name]) for name in aggregates}
-        return _correct(super().summarize(aggregates), handed_over, corrected)
+        return self._correct(self._per_range().summarize(aggregates), self.df.groupBy(_GROUP).agg(summary), corrected)
+
+    def _per_range(self) -> _WholeGroups:
+        """Each group's part of a range as a group of its own. Hashing would crowd several ranges into one task."""
+        df = self.df if self.has_task_per_range else self.df.repartitionById(self.ranges, _RANGE)
+        return _WholeGroups(df, [_GROUP, _RANGE], self.order)
 
     def _hand_over(self, range_summaries: Columns, from_other_ranges: Columns) -> DataFrame:
         """Per group and range: what the group's other ranges contribute, or null if it has no others."""
-        summaries = self.df.groupBy(*self.key).agg(*[value.alias(name) for name, value in range_summaries.items()])
+        summaries = self.df.groupBy(_GROUP, _RANGE).agg(*[value.alias(name) for name, value in range_summaries.items()])
         has_others = F.count("*").over(_across_ranges(_END)) > 1
-        return summaries.select(*self.key, F.when(has_others, _struct(from_other_ranges)).alias("_others"))
+        return summaries.select(_GROUP, _RANGE, F.when(has_others, _struct(from_other_ranges)).alias("_others"))
+
+    def _correct(self, per_range: _WholeGroups, handed_over: DataFrame, corrected: dict[str, Column]) -> Self:
+        # Only the first and the last group of a range can lie across a cut, so this has at most two rows per range.
+        small = F.broadcast(handed_over.where(F.isnotnull("_others")))
+        joined = per_range.df.join(small, handed_over.drop("_others").columns, "left")
+        return replace(self, df=joined.withColumns(corrected).drop("_others"), has_task_per_range=True)
 
     def _lead_in(self, reach: int) -> DataFrame:
         """For each range, copies of the `reach` rows of the same group that come just before it."""
-        from_end = F.row_number().over(self.window(backward=True))
+        from_end = F.row_number().over(_window([_GROUP, _RANGE], self.order, backward=True))
         tails = self.df.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
         # A range can be shorter than the reach, so one row may lead into several.
-        following = Window.partitionBy(_GROUP).orderBy(*self.order).rowsBetween(1, reach)
+        following = _window([_GROUP], self.order).rowsBetween(1, reach)
         later_ranges = F.array_except(F.collect_set(_RANGE).over(following), F.array(_RANGE))
         copies = tails.withColumn("_later", later_ranges).withColumn(_RANGE, F.explode("_later"))
         return materialize(copies.drop("_from_end", "_later"))
 
 
-def _correct(df: DataFrame, handed_over: DataFrame, corrected: Columns) -> DataFrame:
-    # Only the first and the last group of a range can lie across a cut, so this has at most two rows per range.
-    small = F.broadcast(handed_over.where(F.isnotnull("_others")))
-    return df.join(small, handed_over.columns[:-1], "left").withColumns(dict(corrected)).drop("_others")
-
-
 def _struct(columns: Columns) -> Column:
     return F.struct(*[value.alias(name) for name, value in columns.items()])
 
 
+def _window(key: Sequence[str], order: Sequence[ColumnLike], backward: bool = False) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(*[as_column(column).desc() if backward else column for column in order])
+
+
 def _across_ranges(end: int, backward: bool = False) -> WindowSpec:
-    return Window.partitionBy(_GROUP).orderBy(F.desc(_RANGE) if backward else _RANGE).rowsBetween(_START, end)
+    return _window([_GROUP], [_RANGE], backward).rowsBetween(_START, end)

@@ -1,7 +1,8 @@
 """Starting a session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,12 +10,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The JVM never compiles a method of more than 8,000 bytes, and Spark generates such methods for wide rows.
+# They run about five times slower than the code that Spark falls back on when it is told of the limit.
+_METHOD_LIMIT, _COMPILED_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 # No result depends on these; they are what the jobs run best with.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    _METHOD_LIMIT: _COMPILED_BYTES,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +33,19 @@ def start_session(name: str = "holdfast") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Keep generated methods small enough to be compiled while the block runs, unless the session sets a limit."""
+    if spark.conf.get(_METHOD_LIMIT, None):
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, _COMPILED_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark jobs at the same time and return their results in order.
 

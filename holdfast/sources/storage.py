@@ -12,6 +12,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import tuned_for_wide_rows
+from holdfast.sources.sinks import write_parquet
+
 log = logging.getLogger(__name__)
 
 
@@ -56,9 +59,7 @@ def working_folder(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once into a working table; later passes read only the columns that they use."""
-    path = f"{working_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_parquet(df, f"{working_folder(df.sparkSession)}/rows")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    with tuned_for_wide_rows(df.sparkSession):
+        return df.checkpoint()
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:

@@ -64,7 +64,7 @@ def test_a_hot_key_is_spread_over_tasks(strained):
     numbered = Sequenced.of(df, ["key"], ["id"]).numbered("position").rows
     assert numbered.where(F.col("position") != F.col("id") + 1).isEmpty()
     sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") > 0))
-    assert max(size for _, size in sizes.collect()) < 2000
+    assert max(size for _, size in sizes.collect()) < 800
 
 
 def test_lookbacks_on_gaps_and_zeros(spark):
