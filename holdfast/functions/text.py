@@ -64,18 +64,18 @@ def title_case(text: ColumnLike) -> Column:
     return F.array_join(F.transform(runs, capitalise), "")
 
 
-@F.pandas_udf(StringType())
-def _composed(texts: pd.Series) -> pd.Series:
-    return texts.str.normalize("NFC")
-
-
 def normalize_text(text: ColumnLike) -> Column:
     """The text in Unicode form NFC, with plain dashes and quotes.
 
     Spark has no built-in for NFC. Nothing below U+0300 can change, so only other texts are sent to Python.
     """
+
+    @F.pandas_udf(StringType())
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
     text = as_column(text)
-    composed = F.coalesce(_composed(F.when(text.rlike(r"[^\x00-\x{2FF}]"), text)), text)
+    composed = F.coalesce(compose(F.when(text.rlike(r"[^\x00-\x{2FF}]"), text)), text)
     return F.translate(composed, "".join(PLAIN_PUNCTUATION), "".join(PLAIN_PUNCTUATION.values()))
 
 

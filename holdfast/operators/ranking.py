@@ -11,8 +11,8 @@ from holdfast.functions.arithmetic import ColumnLike
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], k: int) -> DataFrame:
     """The first `k` rows of each group, with their `rank` from 1.
 
-    Spark applies the limit in every map task before it shuffles, so a hot group reaches its reducer as
-    at most `k` rows per task.
+    Spark applies a limit of up to 1,000 in every map task before it shuffles, so a hot group reaches its
+    reducer as at most `k` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("rank", rank).where(F.col("rank") <= k)

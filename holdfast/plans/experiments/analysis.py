@@ -106,11 +106,12 @@ def report_text(records: DataFrame) -> Column:
 
 
 def store_analysis(records: DataFrame, folder: str) -> DataFrame:
-    """Write each experiment's record as JSON and its report as text, and return the records."""
+    """Write each experiment's record as JSON and its report as a text file, and return the records."""
     records = materialize(records)
+    reports = records.select(EXPERIMENT, report_text(records).alias("report"))
     writes = [
         lambda: write_json_records(records, f"{folder}/experiment_results"),
-        lambda: write_text(records.select(report_text(records)), f"{folder}/experiment_reports"),
+        lambda: write_text(reports, f"{folder}/experiment_reports", [EXPERIMENT]),
     ]
     concurrently(records.sparkSession, writes)
     return records

@@ -150,7 +150,10 @@ def add_risk_features(dataset: DataFrame) -> DataFrame:
 def shareable_policy_dataset(
     spark: SparkSession, inputs: Inputs, output: str | None = None, sensitive: Sequence[str] = SENSITIVE_COLUMNS
 ) -> DataFrame:
-    """Publish the eligible, labelled policy-months without sensitive columns, and report the rows removed."""
+    """Publish the eligible, labelled policy-months without sensitive columns, and report the rows removed.
+
+    In place of the raw tables, the inputs may be two paths: a stored event `panel` and `policy_persons`.
+    """
     folder, counts = output_folder(spark, output, "shareable"), Observation()
     history = materialize(label_history(read_event_panel(spark, inputs)))
     rows = join_owners(history, read_records(spark, inputs, "policy_persons"))

@@ -3,7 +3,7 @@
 A policy's rows are ordered by month and then by their key. Offsets count rows, not months.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from holdfast.plans.lapse.terms import (
 from holdfast.session import concurrently
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, output_folder
-from holdfast.sources.tables import Inputs, read_records
+from holdfast.sources.tables import Inputs, read_parquet, read_records
 
 _LAGS = (1, 2, 3)
 _PRIOR_STATUSES = {f"prior_{rows}_status": lag("cur_status", rows, "current") for rows in _LAGS}
@@ -33,7 +33,9 @@ _PRIOR_FLAGS = {name.replace("_ind", f"_lag{rows}"): lag(name, rows, 0) for name
 
 
 def read_event_panel(spark: SparkSession, inputs: Inputs, horizon: int = HORIZON) -> DataFrame:
-    """The raw snapshots paired with their later events."""
+    """The raw snapshots paired with their later events, or the stored `panel` if the inputs name one."""
+    if isinstance(inputs, Mapping) and "panel" in inputs:
+        return read_parquet(spark, inputs["panel"])
     snapshots, events = (read_records(spark, inputs, name) for name in ("policy_snapshots", "policy_events"))
     return join_future_events(snapshots, events, horizon)
 

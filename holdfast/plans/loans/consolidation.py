@@ -34,7 +34,8 @@ def _read(spark: SparkSession, inputs: Inputs, source: Source) -> DataFrame:
             schema = StructType.fromDDL(source.schema) if source.schema else None
             return nan_to_null(read_csv_by_name(spark, source.path, schema, encoding=source.encoding))
         case "sql":
-            return read_sql(spark, source.path, source.query, source.partition_column, options=source.options)
+            rows = read_sql(spark, source.path, source.query, source.partition_column, options=source.options)
+            return nan_to_null(rows)
     raise ValueError(f"Source {source.name} has the unknown type {source.type!r}; use table, parquet, csv or sql")
 
 

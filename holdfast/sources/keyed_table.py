@@ -6,68 +6,80 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.sources.storage import matching_paths, materialize
+from holdfast.sources.sinks import write_parquet
+from holdfast.sources.storage import matching_paths
 
 _VERSION, _REMOVED = "_version", "_removed"
-_FULL_COPY_EVERY = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, stored as numbered folders of changed rows.
 
-    An upsert writes only its own rows, and counts once Spark has marked the folder complete. So a stop
-    in mid-write leaves the table as it was, and writing a version again changes nothing. Every
-    sixteenth version holds all rows, which limits what a reader has to merge.
+    An upsert writes only its own rows, and counts once Spark has marked the folder complete. So a stop in
+    mid-write leaves the table as it was, and writing a version again changes nothing. Now and then all rows
+    are copied to one folder, which limits what a reader has to merge.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
+    versions_per_copy: int = 16
 
     def versions(self) -> list[int]:
         """The completely written versions, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/version-*/_SUCCESS")
-        return [int(marker.split("/")[-2].removeprefix("version-")) for marker in markers]
+        return self._complete("changes")
 
-    def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
-        """Insert or replace `rows` and drop the keys in `removed`, as the given or else the next version."""
+    def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> DataFrame:
+        """Insert or replace `rows` and drop the keys in `removed`, as the given or else the next version.
+
+        Returns the upserted rows as stored.
+        """
         if version is None:
             version = max(self.versions(), default=-1) + 1
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        if version and version % _FULL_COPY_EVERY == 0:
-            earlier = self.read(before=version).withColumn(_REMOVED, F.lit(False))
-            changes = self._overlay(earlier, materialize(changes))
-        changes.withColumn(_VERSION, F.lit(version)).write.parquet(self._folder(version), mode="overwrite")
+        folder = self._folder("changes", version)
+        stored = write_parquet(changes.withColumn(_VERSION, F.lit(version)), folder)
+        if version and version % self.versions_per_copy == 0:
+            write_parquet(self._merge([*self._folders(before=version), folder]), self._folder("copy", version))
+        return stored.where(~F.col(_REMOVED)).select(rows.columns)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        full_copy, *later = self._in_force(before)
-        rows = self.spark.read.parquet(self._folder(full_copy))
-        if later:
-            changes = self.spark.read.schema(rows.schema).parquet(*map(self._folder, later))
-            newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row"))
-            rows = self._overlay(rows, newest.select("row.*"))
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION)
+        return self._merge(self._folders(before)).drop(_REMOVED, _VERSION)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that neither a reader nor a replay needs any more, for housekeeping to expire."""
-        versions = self.versions()
-        oldest_needed = self._in_force(before=versions[-1])[0] if len(versions) > 1 else 0
-        return [self._folder(version) for version in versions if version < oldest_needed]
-
-    def _in_force(self, before: int | None) -> list[int]:
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
+        """Folders that neither a reader nor a replay of the last version needs, for housekeeping to expire."""
+        versions, copies = self.versions(), self._complete("copy")
+        base = max((copy for copy in copies if copy < versions[-1]), default=-1)
+        old_changes = [self._folder("changes", version) for version in versions if version <= base]
+        return old_changes + [self._folder("copy", copy) for copy in copies if copy < base]
+
+    def _folders(self, before: int | None) -> list[str]:
+        """The latest full copy, if there is one, and the changes since."""
+        copied = max(self._complete("copy", before), default=-1)
+        folders = [self._folder("copy", copied)] if copied >= 0 else []
+        folders += [self._folder("changes", n) for n in self._complete("changes", before) if n > copied]
+        if not folders:
             raise FileNotFoundError(f"No complete version of the table at {self.path}")
-        last_full_copy = versions[-1] - versions[-1] % _FULL_COPY_EVERY
-        return versions[versions.index(last_full_copy) :] if last_full_copy in versions else versions
+        return folders
+
+    def _merge(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of the first folder, which is the large one, overlaid with those of the others."""
+        rows = self.spark.read.parquet(folders[0])
+        if len(folders) > 1:
+            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
+            newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row"))
+            rows = newest.select("row.*").unionByName(rows.join(changes, list(self.key), "left_anti"))
+        return rows.where(~F.col(_REMOVED))
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(rows.join(changes, list(self.key), "left_anti"))
+    def _complete(self, kind: str, before: int | None = None) -> list[int]:
+        markers = matching_paths(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
+        numbers = [int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers]
+        return [number for number in numbers if before is None or number < before]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version-{version:010d}"
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}-{version:010d}"

@@ -33,6 +33,6 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
-def write_text(df: DataFrame, path: str) -> None:
-    """Overwrite a folder of text files with the values of the only column."""
-    df.write.mode("overwrite").text(path)
+def write_text(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Overwrite a folder of text files with the values of the one column that isn't partitioned by."""
+    df.write.mode("overwrite").partitionBy(*partition_by).text(path)

@@ -13,7 +13,7 @@ from holdfast.functions.arithmetic import flag, is_true
 from holdfast.operators.lookback import lag
 from holdfast.operators.sequences import Sequenced
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.storage import materialize, output_folder
+from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import Inputs
 from holdfast.streaming.upserts import CATCH_UP, Pace, current_rows, run_updates, stream_table
 
@@ -77,13 +77,10 @@ def speech_segment_stream(
     segments = KeyedTable(spark, f"{folder}/table", SEGMENT_KEY)
 
     def apply(changed_slots: DataFrame, batch: int) -> None:
-        changed_slots = materialize(changed_slots)
-        slots.upsert(changed_slots, batch)
-        touched = changed_slots.select("interview_id").distinct()
+        touched = slots.upsert(changed_slots, batch).select("interview_id").distinct()
         rebuilt = join_slots(slots.read(before=batch + 1).join(touched, "interview_id", "left_semi"))
         absorbed = None
         if batch:
-            rebuilt = materialize(rebuilt)
             stored = segments.read(before=batch).join(touched, "interview_id", "left_semi")
             absorbed = stored.join(rebuilt, SEGMENT_KEY, "left_anti")
         segments.upsert(rebuilt, batch, removed=absorbed)

@@ -57,7 +57,7 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema).dropDuplicates(list(key))
 
 
-def run_updates(updates: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
+def run_updates(updates: DataFrame, folder: str, apply: Callable[[DataFrame, int], object], pace: Pace) -> None:
     """Hand each batch's changed rows and its number to `apply`, keeping the stream's progress in the folder."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")

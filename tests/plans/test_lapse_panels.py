@@ -75,11 +75,13 @@ def test_the_horizon_decides_which_events_follow(spark, two_months, tmp_path):
         ("2022-01", 2),
         ("2022-02", 1),
     ]
-    assert set(SCHEMAS["policy_snapshots"].names) - set(spark.read.parquet(f"{tmp_path}/events").columns) == {"iss_rmo"}
+    assert set(SCHEMAS["policy_snapshots"].names) - set(spark.read.parquet(f"{tmp_path}/panel").columns) == {"iss_rmo"}
 
 
 def test_the_shared_dataset_drops_the_deceased_and_sensitive_columns(spark, two_months, tmp_path):
-    dataset = shareable_policy_dataset(spark, two_months, str(tmp_path))
+    policy_event_panel(spark, two_months, str(tmp_path))
+    paths = {"panel": f"{tmp_path}/panel", "policy_persons": f"{two_months}/policy_persons.parquet"}
+    dataset = shareable_policy_dataset(spark, paths, str(tmp_path))
     assert_same_rows(dataset.select("snapshot_id", "policy_age"), [(1, 1), (2, 2)])
     assert read_json(tmp_path / "filter_report.json") == {"rows": 3, "kept": 2, "removed": 1}
     published = spark.read.parquet(f"{tmp_path}/dataset").columns
@@ -111,10 +113,10 @@ def test_a_job_starts_from_a_stored_stage_without_the_raw_tables(spark, two_mont
 
 
 def test_a_new_extract_outdates_only_the_stages_that_read_it(spark, two_months, tmp_path):
-    retention_stages(spark, two_months, str(tmp_path)).run(["events", "parties"])
+    retention_stages(spark, two_months, str(tmp_path)).run(["panel", "parties"])
     write_table(tmp_path / "inputs" / "policy_events.parquet", "policy_events", [])
     job = retention_stages(spark, two_months, str(tmp_path))
-    assert job.is_complete("parties") and not job.is_complete("events")
+    assert job.is_complete("parties") and not job.is_complete("panel")
 
 
 def test_risk_features_do_without_loans_and_managed_assets(spark):

@@ -29,9 +29,9 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_full_copies_limit_what_a_reader_merges(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    for version in range(18):
-        table.upsert(rows(spark, (version, version + 2), version), removed=spark.range(1) if version == 5 else None)
-    assert_same_rows(table.read(), [(key, min(key, 17)) for key in range(1, 19)])
-    assert len(table.superseded_folders()) == 16
+    table = KeyedTable(spark, str(tmp_path), ["id"], versions_per_copy=3)
+    for version in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        table.upsert(rows(spark, (version, version + 2), version), version, spark.range(1) if version == 5 else None)
+    assert_same_rows(table.read(), [(key, min(key, 7)) for key in range(1, 9)])
+    assert len(list(tmp_path.iterdir())) - len(table.superseded_folders()) == 2
     assert not any(old in path for old in table.superseded_folders() for path in table.read().inputFiles())
