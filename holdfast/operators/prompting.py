@@ -33,5 +33,7 @@ def complete(prompts: DataFrame, model: LanguageModel, calls_per_task: int = 8)
                 yield pd.DataFrame(pool.map(ask, batch), columns=["reply", "error"])
 
     others = [name for name in prompts.columns if name != "prompt"]
-    answered = prompts.withColumn("_answer", answer.asNondeterministic()("prompt"))
+    # Spark sizes tasks by bytes, but here the time goes into the calls.
+    tasks = prompts.sparkSession.sparkContext.defaultParallelism
+    answered = prompts.repartition(tasks).withColumn("_answer", answer.asNondeterministic()("prompt"))
     return materialize(answered.select(*others, "_answer.*"))

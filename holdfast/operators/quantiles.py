@@ -4,13 +4,14 @@ Spark's own `percentile` gathers all of a group's distinct values in one task. H
 counted per value, and the counts are accumulated range by range into a *ladder* that quantiles are read from.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import ColumnLike, as_column, flag, percent
+from holdfast.functions.arithmetic import ColumnLike, as_column, constant_array, flag, percent
 from holdfast.operators.joins import attach_summary, left_join
 from holdfast.operators.reshape import melt
 from holdfast.operators.sequences import Sequenced
@@ -48,13 +49,40 @@ def exact_quantiles(df: DataFrame, value: ColumnLike, fractions: Sequence[Fracti
     return list(ladder(value_counts(df, value)).agg(*map(quantile, fractions)).first())
 
 
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column, all from one pass over the table."""
-    steps = ladder(value_counts(melt(df, columns, "double"), "value", ["column_name"]), ["column_name"])
-    found = dict(steps.groupBy("column_name").agg(quantile(HALF)).collect())
+def medians(df: DataFrame, columns: Sequence[str], margin: float = 0.01) -> dict[str, float | None]:
+    """The exact median of each column.
+
+    A sketch first brackets each median by `margin` of the rows on either side. Values beyond the bracket only
+    need counting, so they are replaced by infinities and hardly anything is shuffled. Where the bracket turns
+    out to have missed, that column is done again in full.
+    """
+    narrowed = {
+        name: F.when(F.col(name) < low, -math.inf).when(F.col(name) > high, math.inf).otherwise(F.col(name))
+        for name, (low, high) in _estimates(df, columns, [0.5 - margin, 0.5 + margin]).items()
+    }
+    found = _full_medians(df.withColumns(narrowed), columns)
+    if missed := [name for name, median in found.items() if not math.isfinite(median or 0)]:
+        found |= _full_medians(df, missed)
     return {name: found.get(name) for name in columns}
 
 
+def _estimates(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
+    """Estimated quantiles of the columns that have any value."""
+    wanted = constant_array(fractions)
+
+    def estimate(name: str) -> Column:
+        sketch = F.kll_sketch_agg_double(F.col(name).cast("double"), 1024)
+        return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(sketch, wanted))
+
+    found = df.agg(F.count("*"), *map(estimate, columns)).first()[1:]
+    return {name: values for name, values in zip(columns, found) if values}
+
+
+def _full_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    steps = ladder(value_counts(melt(df, columns, "double"), "value", ["column_name"]), ["column_name"])
+    return dict(steps.groupBy("column_name").agg(quantile(HALF)).collect())
+
+
 def percentile_rank(
     df: DataFrame, column: str, name: str, row_id: Sequence[str], population: DataFrame
 ) -> DataFrame:

@@ -23,10 +23,14 @@ def join_future_events(snapshots: DataFrame, events: DataFrame, horizon: int = H
     return pairs.withColumns(event_flags())
 
 
+def with_party_months(persons: DataFrame) -> DataFrame:
+    """Add each person record's `month`, and the month before it."""
+    return persons.withColumns({"month": month_key("as_of_hist_dt"), "prev_month": month_key("as_of_hist_dt", -1)})
+
+
 def join_households(persons: DataFrame, households: DataFrame) -> DataFrame:
-    """Give each person record its household's record of the same day, its `month` and the month before."""
-    parties = left_join(persons, households, ["household_id", "as_of_hist_dt"], ["party_id"])
-    return parties.withColumns({"month": month_key("as_of_hist_dt"), "prev_month": month_key("as_of_hist_dt", -1)})
+    """Give each person record its months, and its household's record of the same day."""
+    return with_party_months(left_join(persons, households, ["household_id", "as_of_hist_dt"], ["party_id"]))
 
 
 def join_parties(panel: DataFrame, parties: DataFrame) -> DataFrame:

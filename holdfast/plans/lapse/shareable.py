@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import decode, finite, flag, signed_ratio
 from holdfast.functions.bins import Bins
-from holdfast.functions.dates import month_key, period_key
+from holdfast.functions.dates import period_key
 from holdfast.operators.lookback import lag, pct_change, run_start
 from holdfast.operators.sequences import Sequenced
-from holdfast.plans.lapse.panel import join_parties
+from holdfast.plans.lapse.panel import join_parties, with_party_months
 from holdfast.plans.lapse.statuses import read_event_panel, status_history
 from holdfast.plans.lapse.terms import EVENT_KEY, EVENT_PHRASES, PERSON_KEY, POLICY_AGE, binary_targets, is_eligible
 from holdfast.sources.sinks import write_parquet
@@ -79,7 +79,7 @@ def label_history(panel: DataFrame) -> DataFrame:
 def join_owners(panel: DataFrame, persons: DataFrame) -> DataFrame:
     """Pair each row with its owners in the extract's own period, which becomes its `month`."""
     panel = panel.withColumns({"month": period_key("val_year", "val_month"), "policy_age": F.expr(POLICY_AGE)})
-    return join_parties(panel, persons.withColumn("month", month_key("as_of_hist_dt")))
+    return join_parties(panel, with_party_months(persons))
 
 
 def is_shareable() -> Column:

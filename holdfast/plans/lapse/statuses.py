@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.lookback import Lookback, lag
 from holdfast.operators.sequences import Sequenced
 from holdfast.operators.summaries import crosstab
-from holdfast.plans.lapse.panel import curate, join_future_events, join_households, monthly_counts
+from holdfast.plans.lapse.panel import curate, join_future_events, monthly_counts, with_party_months
 from holdfast.plans.lapse.requests import read_rollup
 from holdfast.plans.lapse.terms import (
     EVENT_KEY,
@@ -41,11 +41,13 @@ def read_event_panel(spark: SparkSession, inputs: Inputs, horizon: int = HORIZON
 
 
 def read_curated(spark: SparkSession, inputs: Inputs, columns: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
-    """The curated panel for reports that store no stages: only what labelling needs, and the given columns."""
-    persons, households = (read_records(spark, inputs, name) for name in ("policy_persons", "households"))
+    """The curated panel's rows for reports that store no stages: what labelling needs, and the given columns.
+
+    Households neither add nor remove rows, so they aren't read.
+    """
     sources = [
         lambda: read_event_panel(spark, inputs, horizon),
-        lambda: join_households(persons, households),
+        lambda: with_party_months(read_records(spark, inputs, "policy_persons")),
         lambda: read_rollup(spark, inputs),
     ]
     curated = curate(*concurrently(spark, sources))

@@ -34,6 +34,12 @@ def test_medians_of_several_columns(strained):
     assert medians(df, df.columns) == {"a": 2.0, "b": None, "c": 5.5}
 
 
+@pytest.mark.parametrize("margin", [0.01, 0.0], ids=["bracketed", "missed"])
+def test_medians_are_exact_whether_or_not_the_sketch_brackets_them(spark, margin):
+    df = spark.range(50_000).selectExpr("id", "id * id AS square", "id % 3 AS tied")
+    assert medians(df, df.columns, margin) == {"id": 24_999.5, "square": (24_999**2 + 25_000**2) / 2, "tied": 1.0}
+
+
 def test_ties_share_a_rank_and_new_values_fall_between(strained):
     population = value_counts(table(strained, [1.0, 1.0, 2.0, None]), "x")
     ranked = percentile_rank(table(strained, [1.0, 2.0, None, 0.0, 1.5, 9.0]), "x", "rank", ["id"], population)
