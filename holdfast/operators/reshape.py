@@ -42,6 +42,11 @@ def melt(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[
     return df.selectExpr(*kept, *cells).unpivot(list(keep), None, "column_name", "value")
 
 
+def present(df: DataFrame, wanted: Iterable[str]) -> list[str]:
+    """Those of the wanted columns that the table has, each once."""
+    return [name for name in dict.fromkeys(wanted) if name in df.columns]
+
+
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     """The names of the numeric columns, in table order."""
     excluded = set(exclude)

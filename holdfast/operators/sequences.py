@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import ColumnLike, as_column
 from holdfast.operators.lookback import Lookback
 from holdfast.operators.reshape import stack
-from holdfast.operators.skew import hot_keys, pieces_of
+from holdfast.operators.skew import MOST_HOT_KEYS, hot_keys, pieces_of
 from holdfast.sources.storage import materialize
 
 _GROUP, _RANGE = "_group", "_range"
@@ -42,6 +42,8 @@ class Sequenced:
         hot = hot_keys(df, key)
         if not hot:
             return cls([_WholeGroups(df, key, order)])
+        if len(hot) >= MOST_HOT_KEYS:
+            return cls.in_ranges(df, key, order)
         is_hot = pieces_of(key, hot) > 1
         return cls([_WholeGroups(df.where(~is_hot), key, order), _CutGroups.cut(df.where(is_hot), key, order)])
 

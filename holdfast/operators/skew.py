@@ -14,7 +14,7 @@ from holdfast.functions.draws import uniform
 MIN_SPLIT_ROWS = "spark.holdfast.minSplitRows"
 _DEFAULT_MIN_SPLIT_ROWS = 20_000
 _PROBES_PER_PIECE = 32
-_MOST_HOT_KEYS = 256
+MOST_HOT_KEYS = 256
 
 HotKeys = dict[tuple[str | None, ...], int]
 
@@ -33,7 +33,7 @@ def hot_keys(df: DataFrame, key: Sequence[str], row_id: Sequence[str] = ()) -> H
     rate = min(1.0, _PROBES_PER_PIECE / smallest_piece)
     probe = df.where(uniform(row_id, 0, "probe") < rate) if row_id else df.sample(fraction=rate, seed=0)
     sizes = probe.select(_as_text(key).alias("key")).rollup("key").count()
-    largest = sizes.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect()
+    largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1).collect()
     total = max((size for _, size in largest), default=0)
     share = max(smallest_piece * rate, total / tasks)
     return {tuple(value): math.ceil(size / share) for value, size in largest if value and size > share}

@@ -1,4 +1,4 @@
-"""The lapse model on the feature table: what it may see, how it is fitted and what is stored."""
+"""The lapse model on the feature table: what it may see and how it is fitted."""
 
 from collections.abc import Sequence
 

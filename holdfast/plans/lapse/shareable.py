@@ -11,6 +11,7 @@ from holdfast.functions.arithmetic import decode, finite, flag, signed_ratio
 from holdfast.functions.bins import Bins
 from holdfast.functions.dates import period_key
 from holdfast.operators.lookback import lag, pct_change, run_start
+from holdfast.operators.reshape import present
 from holdfast.operators.sequences import Sequenced
 from holdfast.plans.lapse.panel import join_parties, with_party_months
 from holdfast.plans.lapse.statuses import read_event_panel, status_history
@@ -163,7 +164,7 @@ def shareable_policy_dataset(
     log.info("The filters removed %(removed)d of %(rows)d rows", report)
     write_document(spark, f"{folder}/filter_report.json", report)
     shown = [*PERSON_KEY, "month", "policy_age", *_LABELS, "base_face_amt", "subj_aum_amt"]
-    return published.select([name for name in shown if name in published.columns])
+    return published.select(present(published, shown))
 
 
 def policy_risk_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -174,11 +175,9 @@ def policy_risk_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     history = materialize(label_history(panel).select(*placing, *used, "current_status"))
     dataset = join_owners(history, read_records(spark, inputs, "policy_persons")).where(is_shareable())
     dataset = materialize(dataset.select(*PERSON_KEY, *used, "current_status", "policy_age", "subj_aum_amt"))
-    return add_risk_features(dataset).select(
-        *PERSON_KEY,
-        *["cash_value_ratio", "cash_premium_ratio", "payment_burden", "mode_risk", "payment_stability"],
-        *[name for group in ("temporal", "risk", "interaction") for name in FEATURE_GROUPS[group]],
-    )
+    ratios = ["cash_value_ratio", "cash_premium_ratio", "payment_burden", "mode_risk", "payment_stability"]
+    others = [name for group in ("temporal", "risk", "interaction") for name in FEATURE_GROUPS[group]]
+    return add_risk_features(dataset).select(*PERSON_KEY, *ratios, *others)
 
 
 def policy_holder_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -40,7 +40,7 @@ class StagedJob:
 
     def __init__(self, spark: SparkSession, folder: str, stages: Mapping[str, Stage], inputs: Inputs = "") -> None:
         self.spark, self.folder, self.stages = spark, folder, stages
-        self._given = {name: inputs[name] for name in stages if isinstance(inputs, Mapping) and name in inputs}
+        self.given = {name: inputs[name] for name in stages if isinstance(inputs, Mapping) and name in inputs}
 
     def run(self, names: Sequence[str] | None = None) -> str:
         """Run the named stages afresh and return the last one's name.
@@ -67,7 +67,7 @@ class StagedJob:
 
     def is_complete(self, name: str) -> bool:
         """Whether the stage's stored output is whole and up to date."""
-        return name in self._given or (
+        return name in self.given or (
             self._receipt(name).get("basis") == self._basis(name)
             and exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
             and all(self.is_complete(earlier) for earlier in self.stages[name].reads)
@@ -93,7 +93,7 @@ class StagedJob:
         self._write_receipt(name, {"id": uuid.uuid4().hex, "basis": self._basis(name)})
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._given.get(name, f"{self.folder}/{name}"))
+        return self.spark.read.parquet(self.given.get(name, f"{self.folder}/{name}"))
 
     def _basis(self, name: str) -> str:
         """A digest of all that the stage's result depends on. Settings may hold secrets, so they aren't stored."""
@@ -102,8 +102,8 @@ class StagedJob:
         return hashlib.sha256(repr(facts).encode()).hexdigest()
 
     def _receipt(self, name: str) -> dict[str, Any]:
-        if name in self._given:
-            return {"id": fingerprint(self.spark, self._given[name])}
+        if name in self.given:
+            return {"id": fingerprint(self.spark, self.given[name])}
         try:
             return read_document(self.spark, f"{self.folder}/_receipts/{name}.json")
         except (FileNotFoundError, ValueError):
