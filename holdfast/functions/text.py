@@ -15,9 +15,8 @@ from pyspark.sql.types import StringType
 from holdfast.functions.arithmetic import ColumnLike, as_column, is_true
 
 # The code points with Unicode's White_Space property.
-_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
-_MORE_SPACES = (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = "".join(map(chr, (*_SPACES, *_MORE_SPACES)))
+_SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 # Letters, digits and the underscore. Java looks behind by whole code points only if the pattern itself
 # holds one beyond 16 bits, so the class also spells out one such letter.

@@ -2,6 +2,6 @@
 
 Functions that take `(spark, inputs)` are entry points: they read the input tables, do the whole job and
 return its result. Those that store anything also take an `output` folder, which defaults to a fresh one in
-the shared folder. The others transform DataFrames. Each area's `sql` folder restates results in plain SQL,
+the shared folder. The others transform DataFrames. An area's `sql` folder restates results in plain SQL,
 which the tests compare the jobs with.
 """

@@ -25,6 +25,9 @@ SESSION_SCHEMA = """
 """
 SUMMARY_PROMPT = "Summarise this interview for a hiring manager in a few sentences.\n\n$transcript"
 
+# The heading under which a summary lists the questions to ask again.
+CLARIFICATIONS_HEADING = "**Clarifications Needed:**"
+
 
 def _in_question_order(value: Column) -> Column:
     """Aggregate: an interview's values as a list, by question number."""
@@ -89,7 +92,7 @@ def interview_summaries(
     """
     prompt = fill_template(template, {"transcript": "transcript"})
     replies = complete(interview_transcripts(spark, inputs).withColumn("prompt", prompt).drop("transcript"), model)
-    questions = F.concat_ws("\n- ", F.lit("\n\n**Clarifications Needed:**"), "unclear_questions")
+    questions = F.concat_ws("\n- ", F.lit(f"\n\n{CLARIFICATIONS_HEADING}"), "unclear_questions")
     summary = F.concat("reply", F.when(F.col("unclear_count") > 0, questions).otherwise(""))
     return replies.select("interview_id", summary.alias("summary"), "unclear_count", "error")
 

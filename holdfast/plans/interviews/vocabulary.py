@@ -7,17 +7,36 @@ COMPLETED, NO_AUDIO = "[Interview completed]", "[No audio detected]"
 
 # Each term with what speech recognition makes of it. The order matters: "c o" goes before "c o o" is seen.
 _MISHEARINGS = {
-    "CEO": "io|co|seo|seeo|cio|c e o|c.e.o|see o|see oh|c o|eeo|eo|o|see y'all|see e o|see ya|see you|sea oh",
-    "CFO": "seafo|seafoo|seaphone|seefo|c f o|c.f.o|sefo|fo",
-    "COO": "ku|koo|c.o.o",
-    "IPL": "ipl",
-    "IPO": "ipo|i p o|i.p.o",
-    "sales": "sails",
-    "marketing": "marketting",
-    "ops": "opps",
-    "finance": "finanse",
-    "engineering": "engineering",
-    "technology": "technology",
+    "CEO": [
+        "io",
+        "co",
+        "seo",
+        "seeo",
+        "cio",
+        "c e o",
+        "c.e.o",
+        "see o",
+        "see oh",
+        "c o",
+        "eeo",
+        "eo",
+        "o",
+        "see y'all",
+        "see e o",
+        "see ya",
+        "see you",
+        "sea oh",
+    ],
+    "CFO": ["seafo", "seafoo", "seaphone", "seefo", "c f o", "c.f.o", "sefo", "fo"],
+    "COO": ["ku", "koo", "c.o.o"],
+    "IPL": ["ipl"],
+    "IPO": ["ipo", "i p o", "i.p.o"],
+    "sales": ["sails"],
+    "marketing": ["marketting"],
+    "ops": ["opps"],
+    "finance": ["finanse"],
+    "engineering": ["engineering"],
+    "technology": ["technology"],
 }
 
 # Too short to mean a title unless they are the whole answer.
@@ -26,7 +45,7 @@ _WHOLE_ANSWERS = {"o", "fo"}
 TERM_CORRECTIONS = [
     Rewrite(heard, term, whole_text_only=heard in _WHOLE_ANSWERS)
     for term, mishearings in _MISHEARINGS.items()
-    for heard in mishearings.split("|")
+    for heard in mishearings
 ]
 
 # What a transcriber produces from silence: its own instructions, or a sign-off.
@@ -34,7 +53,41 @@ PROMPT_ECHOES = ["use complete sentences"]
 CLOSING_PHRASES = ["thank you", "thanks", "see you", "see ya", "see y'all", "goodbye"]
 
 # Senior job titles, and the sounds that the chief officers' titles are mistaken for.
-SENIOR_TITLES = "ceo cfo coo cto cmo president founder director manager vp chief owner partner head lead".split()
-TITLE_VARIANTS = (
-    "io|co|seo|see o|c e o|c.e.o|seeo|cio|fo|sefo|c f o|c.f.o|seafo|seaphone|ku|coo|c o o|c.o.o|koo".split("|")
-)
+SENIOR_TITLES = [
+    "ceo",
+    "cfo",
+    "coo",
+    "cto",
+    "cmo",
+    "president",
+    "founder",
+    "director",
+    "manager",
+    "vp",
+    "chief",
+    "owner",
+    "partner",
+    "head",
+    "lead",
+]
+TITLE_VARIANTS = [
+    "io",
+    "co",
+    "seo",
+    "see o",
+    "c e o",
+    "c.e.o",
+    "seeo",
+    "cio",
+    "fo",
+    "sefo",
+    "c f o",
+    "c.f.o",
+    "seafo",
+    "seaphone",
+    "ku",
+    "coo",
+    "c o o",
+    "c.o.o",
+    "koo",
+]

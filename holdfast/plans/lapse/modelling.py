@@ -15,7 +15,7 @@ from holdfast.sources.schemas import HOUSEHOLD_ASSETS, POLICY_AGES, POLICY_AMOUN
 SEED = 101
 SPLIT_CHANCES = {"train": 75, "valid": 12.5, "test": 12.5}
 
-# MLlib steps along the gradient, which is small for a rare event. 0.5 is the longest step that never overshoots.
+# MLlib steps along the gradient, which is small for a rare event. Up to 0.5, a step never overshoots.
 BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=100, max_depth=4, min_improvement=0.005, seed=SEED)
 
 # The model sees only what is listed here and in `number_features`: never record ids, the valuation period,

@@ -42,6 +42,7 @@ SENSITIVE_COLUMNS = (
 # The more often a premium falls due, the more chances there are to miss it. Other modes count as quarterly.
 MODE_RISK = {"A": 1, "S": 2, "Q": 3, "M": 4}
 
+# The segments of issue year, cover and holder age in the shared dataset.
 ISSUE_COHORTS = Bins([0, 1992, 2000, 2010, 2025], ["Pre-1992", "1992-2000", "2001-2010", "2011+"])
 FACE_TIERS = Bins([0, 50e3, 100e3, 250e3, 500e3, math.inf], ["<50K", "50K-100K", "100K-250K", "250K-500K", "500K+"])
 HOLDER_AGES = Bins([0, 30, 40, 50, 60, 70, 80, 100], ["<30", "30-40", "40-50", "50-60", "60-70", "70-80", "80+"])

@@ -34,6 +34,7 @@ BILLED_PAYMENT = "modal_prem_bld + unpd_loan_int_due"
 # The time from issue to valuation in mean calendar months; negative if the issue date lies ahead.
 POLICY_AGE = "int(rint(datediff(val_dt, issue_dt) / 30.436875D))"
 
+# The bands of holder age, net value, years in force and issue year, as reports and campaigns label them.
 _AGE_EDGES = [20, *range(30, 90, 5)]
 _AGE_RANGES = ["<20", *(f"({low},{high}]" for low, high in pairwise(_AGE_EDGES)), ">85"]
 AGE_BANDS = Bins(
@@ -43,7 +44,19 @@ AGE_BANDS = Bins(
 )
 CASH_BANDS = Bins(
     [0, 10e3, 25e3, 50e3, 100e3, 250e3, 500e3, 750e3, 1e6, 3e6, 5e6, math.inf],
-    "$0k-10k $10k-25k $25k-50k $50k-100k $100k-250k $250k-500k $500k-750k $750k-1M $1M-3M $3M-5M >$5M".split(),
+    [
+        "$0k-10k",
+        "$10k-25k",
+        "$25k-50k",
+        "$50k-100k",
+        "$100k-250k",
+        "$250k-500k",
+        "$500k-750k",
+        "$750k-1M",
+        "$1M-3M",
+        "$3M-5M",
+        ">$5M",
+    ],
     include_lowest=True,
     outside="missing",
 )

@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
         # The headers of service exports are unreliable; the order of their columns isn't.
         read_csv = read_csv_by_position if name == "service_requests" else read_csv_by_name
         return nan_to_null(read_csv(spark, path, schema))
-    return nan_to_null(spark.read.schema(schema).parquet(path))
+    return nan_to_null(spark.read.schema(schema).parquet(path).selectExpr(schema.names))
 
 
 def read_records(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:

@@ -33,8 +33,8 @@ def stream_files(spark: SparkSession, path: str, schema: StructType | str, pace:
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams from a folder or a pattern, but not from a file; this pattern matches either.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return nan_to_null(reader.parquet(f"{parent}/{{{name}}}"))
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return nan_to_null(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
 
 def stream_table(spark: SparkSession, inputs: Inputs, name: str, pace: Pace = CATCH_UP) -> DataFrame:
