@@ -1,13 +1,13 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import HotKeys, hot_keys, pieces_of
+from holdfast.operators.skew import hot_keys, pieces_of
 from holdfast.session import concurrently
 
 
@@ -18,33 +18,36 @@ def left_join(
 
     A hot key's rows are salted into pieces by their id, and their partners on the other side are copied
     to each piece. Null keys on the left spread the same way. Give `right_id` if the right side can have
-    many rows per key. Without hot keys this is an ordinary join, which Spark may broadcast by size.
+    many rows per key. Without hot keys this is an ordinary join.
     """
     clashes = (set(left.columns) & set(right.columns)) - set(on)
     right = right.where(reduce(and_, [F.isnotnull(name) for name in on]))
-    probes = [partial(hot_keys, left, on, left_id), partial(hot_keys, right, on, right_id) if right_id else dict]
-    left_hot, right_hot = concurrently(left.sparkSession, probes)
-    if left_hot or right_hot:
-        left = _salt(left, on, left_id, own=("_left_piece", left_hot), other=("_right_piece", right_hot))
-        right = _salt(right, on, right_id, own=("_right_piece", right_hot), other=("_left_piece", left_hot))
-        right = right.drop(*clashes).withColumn("_matched", F.lit(True))
-        # A key that is hot on the right has partners, so a copy that found none in its piece is surplus.
-        return (
-            left.join(right, [*on, "_left_piece", "_right_piece"], "left")
-            .where(F.col("_matched") | (pieces_of(on, right_hot) == 1))
-            .drop("_left_piece", "_right_piece", "_matched")
-        )
-    return left.join(right.drop(*clashes), list(on), "left")
+    left_hot, right_hot = {}, {}
+    if not _will_be_broadcast(right):
+        probes = [lambda: hot_keys(left, on, left_id), lambda: hot_keys(right, on, right_id) if right_id else {}]
+        left_hot, right_hot = concurrently(left.sparkSession, probes)
+    if not (left_hot or right_hot):
+        return left.join(right.drop(*clashes), list(on), "left")
 
-
-def _salt(
-    df: DataFrame, on: Sequence[str], row_id: Sequence[str], own: tuple[str, HotKeys], other: tuple[str, HotKeys]
-) -> DataFrame:
-    """Put each row in one piece of its own side, and copy it to every piece of the other side."""
-    (own_piece, own_hot), (other_piece, other_hot) = own, other
-    return df.withColumn(own_piece, piece_number(row_id or on, pieces_of(on, own_hot))).withColumn(
-        other_piece, every_piece(pieces_of(on, other_hot))
+    left_pieces, right_pieces = pieces_of(on, left_hot), pieces_of(on, right_hot)
+    left = left.select(
+        "*", piece_number(left_id, left_pieces).alias("_left"), every_piece(right_pieces).alias("_right")
+    )
+    right = right.select(
+        "*", every_piece(left_pieces).alias("_left"), piece_number(right_id or on, right_pieces).alias("_right")
     )
+    # A key that is hot on the right has partners, so a copy that found none in its piece is surplus.
+    return (
+        left.join(right.drop(*clashes).withColumn("_matched", F.lit(True)), [*on, "_left", "_right"], "left")
+        .where(F.col("_matched") | (right_pieces == 1))
+        .drop("_left", "_right", "_matched")
+    )
+
+
+def _will_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own size check, as `explain("cost")` shows it, spares the other side its shuffle."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def piece_number(row_id: Sequence[str], pieces: Column) -> Column:

@@ -28,6 +28,13 @@ def test_a_hot_key_is_spread_over_tasks(strained):
     assert max(size for _, size in rows_of(sizes)) < 4000
 
 
+def test_a_side_that_spark_will_broadcast_needs_no_salt(spark, capsys):
+    left = spark.range(200_000).withColumn("key", F.col("id") % 2)
+    for partners, is_salted in ((2, False), (10**8, True)):
+        left_join(left, spark.range(partners).selectExpr("id AS key", "id AS partner"), ["key"], ["id"]).explain()
+        assert ("explode" in capsys.readouterr().out) == is_salted
+
+
 def test_only_keys_beyond_a_tasks_share_are_hot(spark):
     df = spark.range(600_000).withColumn("key", F.when(F.col("id") >= 200_000, F.col("id")))
     assert list(hot_keys(df, ["key"])) == list(hot_keys(df, ["key"], ["id"])) == [(None,)]
