@@ -11,10 +11,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import ColumnLike, as_column, constant_array, flag, percent
+from holdfast.functions.arithmetic import ColumnLike, as_column, flag, percent
 from holdfast.operators.joins import attach_summary, left_join
 from holdfast.operators.reshape import melt
 from holdfast.operators.sequences import Sequenced
+from holdfast.session import tuned_for_wide_rows
 from holdfast.sources.storage import materialize
 
 HALF = Fraction(1, 2)
@@ -57,7 +58,7 @@ def medians(df: DataFrame, columns: Sequence[str], margin: float = 0.01) -> dict
     out to have missed, that column is done again in full.
     """
     narrowed = {
-        name: F.when(F.col(name) < low, -math.inf).when(F.col(name) > high, math.inf).otherwise(F.col(name))
+        name: F.expr(f"if(`{name}` < {low!r}D, double('-inf'), if(`{name}` > {high!r}D, double('inf'), `{name}`))")
         for name, (low, high) in _estimates(df, columns, [0.5 - margin, 0.5 + margin]).items()
     }
     found = _full_medians(df.withColumns(narrowed), columns)
@@ -67,15 +68,15 @@ def medians(df: DataFrame, columns: Sequence[str], margin: float = 0.01) -> dict
 
 
 def _estimates(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
-    """Estimated quantiles of the columns that have any value."""
-    wanted = constant_array(fractions)
+    """Estimated quantiles of the columns for which they are finite."""
 
-    def estimate(name: str) -> Column:
-        sketch = F.kll_sketch_agg_double(F.col(name).cast("double"), 1024)
-        return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(sketch, wanted))
+    def estimate(name: str) -> str:
+        sketch, wanted = f"kll_sketch_agg_double(double(`{name}`), 1024)", ", ".join(f"{f!r}D" for f in fractions)
+        return f"if(count(`{name}`) > 0, kll_sketch_get_quantile_double({sketch}, array({wanted})), NULL)"
 
-    found = df.agg(F.count("*"), *map(estimate, columns)).first()[1:]
-    return {name: values for name, values in zip(columns, found) if values}
+    with tuned_for_wide_rows(df.sparkSession):
+        _, *found = df.selectExpr("count(*)", *map(estimate, columns)).first()
+    return {name: values for name, values in zip(columns, found) if values and all(map(math.isfinite, values))}
 
 
 def _full_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
