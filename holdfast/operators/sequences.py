@@ -18,6 +18,7 @@ from holdfast.functions.arithmetic import ColumnLike, as_column
 from holdfast.operators.lookback import Lookback
 from holdfast.operators.reshape import stack
 from holdfast.operators.skew import MOST_HOT_KEYS, hot_keys, pieces_of
+from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import materialize
 
 _GROUP, _RANGE = "_group", "_range"
@@ -139,15 +140,13 @@ class _CutGroups:
 
     df: DataFrame
     order: Sequence[ColumnLike]
-    ranges: int
     has_task_per_range: bool = False
 
     @classmethod
     def cut(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
         places = {_GROUP: F.struct(*key) if key else F.lit(0), _RANGE: F.spark_partition_id()}
-        # Spark chooses the cuts anew for each job. Storing the rows, one file per range, fixes them for good.
-        stored = materialize(df.repartitionByRange(*key, *order).withColumns(places))
-        return cls(stored, order, max(1, len(stored.inputFiles())))
+        # Spark chooses the cuts anew for each job. Storing the rows fixes them for all later passes.
+        return cls(materialize(df.repartitionByRange(*key, *order).withColumns(places)), order)
 
     def look_back(self, columns: Mapping[str, Lookback]) -> Self:
         lead_in = self._lead_in(max(1, *(column.reach for column in columns.values())))
@@ -180,7 +179,9 @@ class _CutGroups:
 
     def _per_range(self) -> _WholeGroups:
         """Each group's part of a range as a group of its own. Hashing would crowd several ranges into one task."""
-        df = self.df if self.has_task_per_range else self.df.repartitionById(self.ranges, _RANGE)
+        df = self.df
+        if not self.has_task_per_range:
+            df = df.repartitionById(shuffle_partitions(df.sparkSession), _RANGE)
         return _WholeGroups(df, [_GROUP, _RANGE], self.order)
 
     def _hand_over(self, range_summaries: Columns, from_other_ranges: Columns) -> DataFrame:

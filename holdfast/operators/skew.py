@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import constant_array
 from holdfast.functions.draws import uniform
+from holdfast.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never split.
 MIN_SPLIT_ROWS = "spark.holdfast.minSplitRows"
@@ -27,15 +28,13 @@ def hot_keys(df: DataFrame, key: Sequence[str], row_id: Sequence[str] = ()) -> H
     joins and deduplication, down to the scan. At most the 256 largest keys are returned; any other holds
     less than a 256th of the rows.
     """
-    settings = df.sparkSession.conf
-    smallest_piece = int(settings.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    smallest_piece = int(df.sparkSession.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
     rate = min(1.0, _PROBES_PER_PIECE / smallest_piece)
     probe = df.where(uniform(row_id, 0, "probe") < rate) if row_id else df.sample(fraction=rate, seed=0)
     sizes = probe.select(_as_text(key).alias("key")).rollup("key").count()
     largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1).collect()
     total = max((size for _, size in largest), default=0)
-    share = max(smallest_piece * rate, total / tasks)
+    share = max(smallest_piece * rate, total / shuffle_partitions(df.sparkSession))
     return {tuple(value): math.ceil(size / share) for value, size in largest if value and size > share}
 
 

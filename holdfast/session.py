@@ -34,6 +34,11 @@ def start_session(name: str = "holdfast") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
     """Keep generated methods small enough to be compiled while the block runs, unless the session sets a limit."""
