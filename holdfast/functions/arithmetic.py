@@ -33,7 +33,8 @@ def finite(value: ColumnLike) -> Column:
 
 def signed_ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     """A quotient in which nonzero over zero is signed infinity and zero over zero is null."""
-    top, bottom = as_column(numerator), as_column(denominator)
+    top = as_column(numerator)
+    bottom = as_column(denominator)
     return F.when((bottom == 0) & (top != 0), F.signum(top) * math.inf).otherwise(F.try_divide(top, bottom))
 
 
@@ -48,7 +49,8 @@ def percent(count: ColumnLike, total: ColumnLike) -> Column:
     The rounding is decided on integers: in floating point, a ratio that lies exactly on a half falls
     to either side.
     """
-    scaled, total = as_column(count).cast("long") * 10_000, as_column(total)
+    scaled = as_column(count).cast("long") * 10_000
+    total = as_column(total)
     hundredths = whole_quotient(scaled, total)
     goes_up = 2 * (scaled - hundredths * total) + hundredths % 2 > total
     return (hundredths + flag(goes_up)) / 100
@@ -92,7 +94,8 @@ def variance(value: ColumnLike) -> Column:
 
 def pearson(x: ColumnLike, y: ColumnLike) -> Column:
     """Aggregate: the correlation over rows that have both values; null if either side is constant."""
-    x, y = as_column(x).cast("double"), as_column(y).cast("double")
+    x = as_column(x).cast("double")
+    y = as_column(y).cast("double")
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(varies(x) & varies(y), F.greatest(F.lit(-1.0), F.least(correlation, F.lit(1.0))))

@@ -27,7 +27,8 @@ class Bins:
 
     def label(self, value: ColumnLike) -> Column:
         """The label of the range that holds the value."""
-        value, outside = as_column(value), F.lit(self.outside).cast("string")
+        value = as_column(value)
+        outside = F.lit(self.outside).cast("string")
         lowest, *upper_edges = self.edges
         result = F.when(value < lowest if self.include_lowest else value <= lowest, outside)
         for edge, label in zip(upper_edges, self.labels):

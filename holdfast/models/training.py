@@ -56,7 +56,8 @@ class TrainingSet:
         """Prepare and checkpoint the rows; those of other splits are left out."""
         rows = rows.where(F.col("split").isin("train", "valid"))
         sizes = {(split, target): n for split, target, n in rows.groupBy("split", "target").count().collect()}
-        class_sizes, total = (sizes.get(("train", 0), 0), sizes.get(("train", 1), 0)), sum(sizes.values())
+        class_sizes = (sizes.get(("train", 0), 0), sizes.get(("train", 1), 0))
+        total = sum(sizes.values())
         if not any(class_sizes):
             raise ValueError("There are no training rows")
         # Every tree level is a job, so on small sets many tiny tasks cost more than they save.

@@ -9,7 +9,8 @@ from holdfast.functions.dates import month_number
 
 def _fit(series: DataFrame, key: str) -> DataFrame:
     """Per series: its last point, its least-squares line, and its latest value in each month of the year."""
-    month, last_value = month_number("ds"), F.max_by("y", "ds")
+    month = month_number("ds")
+    last_value = F.max_by("y", "ds")
     slope = F.try_divide(F.covar_pop(month, "y"), F.var_pop(month))
     line_at_end = F.avg("y") + slope * (F.max(month) - F.avg(month))
     seasons = [F.expr(f"max_by(y, ds) FILTER (WHERE month(ds) = {number})") for number in range(1, 13)]

@@ -29,7 +29,8 @@ def left_join(
     if not (left_hot or right_hot):
         return left.join(right.drop(*clashes), list(on), "left")
 
-    left_pieces, right_pieces = pieces_of(on, left_hot), pieces_of(on, right_hot)
+    left_pieces = pieces_of(on, left_hot)
+    right_pieces = pieces_of(on, right_hot)
     left = left.select(
         "*", piece_number(left_id, left_pieces).alias("_left"), every_piece(right_pieces).alias("_right")
     )

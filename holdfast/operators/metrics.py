@@ -66,7 +66,9 @@ def confusion(predicted: DataFrame, prediction: str, target: str, by: Sequence[s
 def classification_report(predicted: DataFrame, prediction: str, target: str) -> DataFrame:
     """Four rows: each class taken as the positive one, then their `macro` and `weighted` means."""
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    negatives, positives, no_counts = tn + fp, tp + fn, [F.lit(None).cast("long")] * 3
+    negatives = tn + fp
+    positives = tp + fn
+    no_counts = [F.lit(None).cast("long")] * 3
     total = negatives + positives
     zero, one = _rates(tn, fn, fp), _rates(tp, fp, fn)
     lines = {

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from holdfast.functions.arithmetic import constant_array, finite
+from holdfast.functions.draws import uniform
 from holdfast.operators.joins import every_piece, left_join, piece_number
 from holdfast.operators.ranking import top_per_group
 from holdfast.sources.storage import materialize
@@ -108,10 +109,14 @@ def _nearest_cells(corpus: DataFrame, count: int, probes: int | None) -> Column:
     cells = min(math.isqrt(count), _MOST_CELLS)
     if cells < 2:
         return F.array(F.lit(0))
-    training = corpus.sample(fraction=min(1.0, _TRAINING_VECTORS_PER_CELL * cells / count), seed=0)
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(
-        training.select(array_to_vector(F.col("vector")).alias("features"))
+    # Only the centres come from a sample. It is drawn and laid out by id, so that reruns find the same ones.
+    training = (
+        corpus.where(uniform(["id"], 0, "centres") * count < _TRAINING_VECTORS_PER_CELL * cells)
+        .repartition(math.isqrt(cells), "id")
+        .sortWithinPartitions("id")
+        .select(array_to_vector(F.col("vector")).alias("features"))
     )
+    model = KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(training)
     centres = corpus.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
     probes = min(probes or max(8, math.isqrt(cells)), len(centres.value))
 
@@ -144,7 +149,8 @@ def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, metric: str, bl
             by_cell[cell] = math.ceil(rows / block_rows)
         return F.coalesce(F.get(constant_array(by_cell), "cell"), F.lit(1))
 
-    query_pieces, corpus_pieces = pieces(queries), pieces(corpus)
+    query_pieces = pieces(queries)
+    corpus_pieces = pieces(corpus)
     query_tiles = queries.select(
         "*", piece_number(["id"], query_pieces).alias("row"), every_piece(corpus_pieces).alias("column")
     )
@@ -167,7 +173,9 @@ def _found_schema(queries: DataFrame, corpus: DataFrame) -> StructType:
 
 def _search_block(queries: pa.Table, corpus: pa.Table, k: int, metric: str) -> pa.Table:
     corpus = corpus.sort_by("id")
-    rows, positions, squares = np.empty(0, int), np.empty(0, int), np.empty(0)
+    rows = np.empty(0, int)
+    positions = np.empty(0, int)
+    squares = np.empty(0)
     if len(queries) and len(corpus):
         sides = [_matrix(side["vector"].combine_chunks()) for side in (queries, corpus)]
         if metric == "cosine":
@@ -189,7 +197,9 @@ def _nearest(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarra
 
     A matrix product shortlists them. It loses digits, so the shortlist is measured again by subtraction.
     """
-    k, lengths, found = min(k, len(corpus)), np.einsum("ij,ij->i", corpus, corpus), []
+    k = min(k, len(corpus))
+    lengths = np.einsum("ij,ij->i", corpus, corpus)
+    found = []
     for block in _slices(len(queries), len(corpus)):
         rough = queries[block] @ corpus.T
         rough *= -2

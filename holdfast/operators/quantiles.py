@@ -11,11 +11,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import ColumnLike, as_column, flag, percent
+from holdfast.functions.arithmetic import ColumnLike, as_column, finite, flag, percent
 from holdfast.operators.joins import attach_summary, left_join
 from holdfast.operators.reshape import melt
 from holdfast.operators.sequences import Sequenced
-from holdfast.session import tuned_for_wide_rows
+from holdfast.operators.sketches import sketch_columns
 from holdfast.sources.storage import materialize
 
 HALF = Fraction(1, 2)
@@ -39,7 +39,8 @@ def ladder(counts: DataFrame, by: Sequence[str] = (), weights: Sequence[str] = (
 
 def quantile(fraction: Fraction, weight: str = "n") -> Column:
     """Aggregate over a ladder: the quantile, interpolated at the exact position (count - 1) * fraction."""
-    position, parts = f"({weight}_total - 1) * {fraction.numerator}", fraction.denominator
+    position = f"({weight}_total - 1) * {fraction.numerator}"
+    parts = fraction.denominator
     below = f"min(value) FILTER (WHERE {weight} > 0 AND {weight}_upto * {parts} > {position})"
     above = f"min(value) FILTER (WHERE {weight} > 0 AND ({weight}_upto - 1) * {parts} >= {position})"
     return F.expr(f"{below} + (double({above}) - {below}) * (max({position} % {parts}) / {parts})")
@@ -57,9 +58,13 @@ def medians(df: DataFrame, columns: Sequence[str], margin: float = 0.01) -> dict
     need counting, so they are replaced by infinities and hardly anything is shuffled. Where the bracket turns
     out to have missed, that column is done again in full.
     """
+    if not columns:
+        return {}
+    brackets = sketch_columns(df.select(*columns), {"low": 0.5 - margin, "high": 0.5 + margin})
     narrowed = {
         name: F.expr(f"if(`{name}` < {low!r}D, double('-inf'), if(`{name}` > {high!r}D, double('inf'), `{name}`))")
-        for name, (low, high) in _estimates(df, columns, [0.5 - margin, 0.5 + margin]).items()
+        for name, low, high in brackets.select("column_name", finite("low"), finite("high")).collect()
+        if low is not None and high is not None
     }
     found = _full_medians(df.withColumns(narrowed), columns)
     if missed := [name for name, median in found.items() if not math.isfinite(median or 0)]:
@@ -67,18 +72,6 @@ def medians(df: DataFrame, columns: Sequence[str], margin: float = 0.01) -> dict
     return {name: found.get(name) for name in columns}
 
 
-def _estimates(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
-    """Estimated quantiles of the columns for which they are finite."""
-
-    def estimate(name: str) -> str:
-        sketch, wanted = f"kll_sketch_agg_double(double(`{name}`), 1024)", ", ".join(f"{f!r}D" for f in fractions)
-        return f"if(count(`{name}`) > 0, kll_sketch_get_quantile_double({sketch}, array({wanted})), NULL)"
-
-    with tuned_for_wide_rows(df.sparkSession):
-        _, *found = df.selectExpr("count(*)", *map(estimate, columns)).first()
-    return {name: values for name, values in zip(columns, found) if values and all(map(math.isfinite, values))}
-
-
 def _full_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     steps = ladder(value_counts(melt(df, columns, "double"), "value", ["column_name"]), ["column_name"])
     return dict(steps.groupBy("column_name").agg(quantile(HALF)).collect())
@@ -117,7 +110,8 @@ def decile_table(
     Equal scores share a bin and equal edges merge, so there may be fewer than ten. The top bin's upper
     edge is raised to `ceiling`, if that is higher.
     """
-    events, others = F.count_if(F.col(target) == 1), F.count_if(F.col(target) == 0)
+    events = F.count_if(F.col(target) == 1)
+    others = F.count_if(F.col(target) == 0)
     steps = ladder(value_counts(scored, score, by, events=events, non_events=others), by)
     if by:
         steps = materialize(steps)

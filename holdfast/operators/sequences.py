@@ -22,7 +22,8 @@ from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import materialize
 
 _GROUP, _RANGE = "_group", "_range"
-_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_START = Window.unboundedPreceding
+_END = Window.unboundedFollowing
 
 Columns = Mapping[str, Column]
 
@@ -116,7 +117,8 @@ class _WholeGroups:
 
     def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> Self:
         window = _window(self.key, self.order)
-        so_far, whole = window.rowsBetween(_START, 0), window.rowsBetween(_START, _END)
+        so_far = window.rowsBetween(_START, 0)
+        whole = window.rowsBetween(_START, _END)
         return self._add(
             {name: F.sum(term).over(so_far) for name, term in terms.items()}
             | {total: F.sum(terms[name]).over(whole) for name, total in totals.items()}
@@ -155,7 +157,8 @@ class _CutGroups:
         return replace(self, df=own_rows, has_task_per_range=True)
 
     def running_sums(self, terms: Columns, totals: Mapping[str, str]) -> Self:
-        earlier, every = _across_ranges(-1), _across_ranges(_END)
+        earlier = _across_ranges(-1)
+        every = _across_ranges(_END)
         others = {name: F.sum(name).over(earlier) for name in terms}
         others |= {total: F.sum(name).over(every) - F.col(name) for name, total in totals.items()}
         handed_over = self._hand_over({name: F.sum(term) for name, term in terms.items()}, others)
@@ -163,7 +166,8 @@ class _CutGroups:
         return self._correct(self._per_range().running_sums(terms, totals), handed_over, corrected)
 
     def fill(self, values: Mapping[str, ColumnLike], backward: bool) -> Self:
-        outermost, position = (F.min_by if backward else F.max_by), F.struct(*self.order)
+        outermost = F.min_by if backward else F.max_by
+        position = F.struct(*self.order)
         handed_over = self._hand_over(
             {name: outermost(value, F.when(F.isnotnull(value), position)) for name, value in values.items()},
             {name: F.last(name, ignorenulls=True).over(_across_ranges(-1, backward)) for name in values},

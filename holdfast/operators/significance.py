@@ -69,7 +69,8 @@ def mean_test(
     subjects: DataFrame, outcome: str, by: Sequence[str] = (), alpha: float = 0.05, min_effect: float = 0.1
 ) -> DataFrame:
     """The two-sided pooled-variance t test, with Cohen's d and a 95 percent interval of the difference."""
-    difference, margin = F.col("mean_difference"), F.col("t_critical") * F.col("error")
+    difference = F.col("mean_difference")
+    margin = F.col("t_critical") * F.col("error")
     effect = F.try_divide(difference, "deviation")
     return with_t_critical(_pooled_t(subjects, outcome, by), "freedom", 0.05).select(
         *by,
@@ -103,13 +104,15 @@ def rate_test(
         *[F.count_if(_of_arm(arm, outcome) == 1).alias(f"{arm}_wins") for arm in ARMS],
     )
     n1, n0, wins1, wins0 = map(F.col, ("treatment_n", "control_n", "treatment_wins", "control_wins"))
-    rate1, rate0 = F.try_divide(wins1, n1), F.try_divide(wins0, n0)
+    rate1 = F.try_divide(wins1, n1)
+    rate0 = F.try_divide(wins0, n0)
 
     def ratio(top: Column, bottom: Column) -> Column:
         return F.when((n1 > 0) & (n0 > 0), F.coalesce(F.try_divide(top, bottom), F.lit(math.inf)))
 
     # In floating point 0.55 - 0.5 exceeds 0.05, so the lift is compared in exact decimals.
-    exact1, exact0 = n1.cast("decimal(15)"), n0.cast("decimal(15)")
+    exact1 = n1.cast("decimal(15)")
+    exact0 = n0.cast("decimal(15)")
     practical = F.abs(wins1 * exact0 - wins0 * exact1) > exact1 * exact0 * F.lit(Decimal(str(min_lift)))
     return (
         counts.withColumn("chi_square", _yates_chi_square(wins1, n1 - wins1, wins0, n0 - wins0))
@@ -178,7 +181,8 @@ def balance_tests(
     subjects: DataFrame, covariates: Sequence[str], by: Sequence[str] = (), alpha: float = 0.05
 ) -> DataFrame:
     """Per covariate, whether the arms look alike: a t test for numbers and a chi-square test for the rest."""
-    subjects, groups = in_arms(subjects), [*by, "column_name"]
+    subjects = in_arms(subjects)
+    groups = [*by, "column_name"]
     numbers = numeric_columns(subjects.select(*covariates))
     categories = [name for name in covariates if name not in numbers]
     number_cells = melt(subjects, numbers, "double", keep=[*by, ARM])
@@ -203,7 +207,8 @@ def balance_tests(
 
 def ratio_test(subjects: DataFrame, by: Sequence[str] = (), ratio: float = 0.5) -> DataFrame:
     """Whether the arms' sizes stray from the planned share of treated subjects."""
-    treated, untreated = F.col("observed_treatment"), F.col("observed_control")
+    treated = F.col("observed_treatment")
+    untreated = F.col("observed_control")
     total, p_value = treated + untreated, F.col("p_value")
     planned = F.floor(total * F.lit(Decimal(str(ratio)))).cast("long")
     squared_gap = F.pow(treated - planned, 2)

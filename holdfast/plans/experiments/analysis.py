@@ -66,7 +66,8 @@ def analyse(subjects: DataFrame, settings: AnalysisSettings) -> DataFrame:
         F.sort_array(F.collect_list("check")).alias("balance"),
         F.count_if("check.balanced").alias("balanced_variables"),
     )
-    significant, practical = F.col("test.significant"), F.col("test.practical")
+    significant = F.col("test.significant")
+    practical = F.col("test.practical")
     verdict = F.when(significant & practical, "implement").when(significant, "caution").otherwise("do not implement")
     return records.join(balance, EXPERIMENT, "left").withColumns(
         {

@@ -47,7 +47,8 @@ def validate(corrected: DataFrame) -> DataFrame:
 
 def choose_answers(attempts: DataFrame, max_attempts: int = 3) -> DataFrame:
     """Per interview and question: the first valid attempt, which is `accepted`, or else the last one."""
-    is_closing, order = F.col("question_id") == CLOSING_QUESTION, F.struct("attempt_no", "attempt_id")
+    is_closing = F.col("question_id") == CLOSING_QUESTION
+    order = F.struct("attempt_no", "attempt_id")
     answer = F.when(is_closing, COMPLETED).otherwise(F.coalesce("corrected", F.lit(NO_AUDIO)))
     attempt = F.struct("attempt_id", "question_id", "category", "question_text", "answer", "accepted")
     first_accepted = F.min_by(attempt, F.when(F.col("accepted"), order))

@@ -3,7 +3,8 @@
 from holdfast.functions.text import Rewrite
 
 CLOSING_QUESTION, NAME_QUESTION = "outro", "name"
-COMPLETED, NO_AUDIO = "[Interview completed]", "[No audio detected]"
+COMPLETED = "[Interview completed]"
+NO_AUDIO = "[No audio detected]"
 
 # Each term with what speech recognition makes of it. The order matters: "c o" goes before "c o o" is seen.
 _MISHEARINGS = {

@@ -40,7 +40,8 @@ def lapse_out_of_time_model(
 
     A case's features come from its policy's snapshots up to its own date, so later months can't leak in.
     """
-    folder, changes = output_folder(spark, output, "backtest"), change_features()
+    folder = output_folder(spark, output, "backtest")
+    changes = change_features()
     numbers = [*SNAPSHOT_NUMBERS, *VALUE_FEATURES, *changes]
     is_test = F.col("val_dt") >= F.lit(test_from)
     history = Sequenced.of(read_cases(spark, inputs), ["policy_id"], ["val_dt", *CASE_KEY]).look_back(**changes)

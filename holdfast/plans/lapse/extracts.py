@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.profiling import profile_columns, sketch_columns
+from holdfast.operators.profiling import profile_columns
 from holdfast.operators.sampling import sample_rows
+from holdfast.operators.sketches import sketch_columns
 from holdfast.operators.summaries import frequency_table
 from holdfast.plans.lapse.terms import event_flags
 from holdfast.sources.csv_files import read_csv_by_name, read_csv_by_position
@@ -54,7 +55,7 @@ def snapshot_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def snapshot_profile_approx(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A cheap profile of the whole history, with estimated distinct counts and percentiles."""
-    return sketch_columns(read_table(spark, inputs, "policy_snapshots"))
+    return sketch_columns(read_table(spark, inputs, "policy_snapshots"), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def snapshot_sample(spark: SparkSession, inputs: Inputs, size: int = 1_000_000, seed: int = 42) -> DataFrame:

@@ -152,8 +152,10 @@ def payment_gap_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     The counts need three rows; a policy's first two take those of its third.
     """
-    paid, billed = F.col("accum_actual_prem_paid"), F.col("modal_prem_bld")
-    paid_change, billed_change = paid - F.col("paid_then"), billed - F.col("billed_then")
+    paid = F.col("accum_actual_prem_paid")
+    billed = F.col("modal_prem_bld")
+    paid_change = paid - F.col("paid_then")
+    billed_change = billed - F.col("billed_then")
     gaps = {
         "paid_change": paid_change,
         "billed_change": billed_change,

@@ -71,7 +71,8 @@ def service_notes_cleaned(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def _count_complaints(rollup: DataFrame, by: str) -> DataFrame:
-    complaint, closed = F.col("is_complaint"), F.col("closed") == 1
+    complaint = F.col("is_complaint")
+    closed = F.col("closed") == 1
     return rollup.groupBy(by).agg(
         F.count("*").alias("all_rows"),
         F.count_if(complaint).alias("complaints"),
@@ -103,7 +104,8 @@ def request_top_categories(spark: SparkSession, inputs: Inputs, output: str | No
 
 def request_complaint_comparison(spark: SparkSession, inputs: Inputs, top: int = 20) -> DataFrame:
     """How long complaints and other requests take to close, in the most complained-about categories."""
-    complaint, days = F.col("is_complaint"), F.col("time_to_close")
+    complaint = F.col("is_complaint")
+    days = F.col("time_to_close")
     categories = (
         request_lifecycles(read_table(spark, inputs, "service_requests"))
         .where(F.isnotnull("create_dt"))

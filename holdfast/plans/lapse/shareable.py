@@ -111,8 +111,11 @@ def add_risk_features(dataset: DataFrame) -> DataFrame:
     def optional(name: str, default: Column) -> Column:
         return F.col(name) if name in dataset.columns else default
 
-    net, premium, years = F.col("net"), F.col("modal_prem_bld"), F.col("policy_age") / 12
-    funded, burden = F.col("cash_value_ratio"), F.col("payment_burden")
+    net = F.col("net")
+    premium = F.col("modal_prem_bld")
+    years = F.col("policy_age") / 12
+    funded = F.col("cash_value_ratio")
+    burden = F.col("payment_burden")
     premiums = {"_mean": F.avg(premium), "_spread": F.stddev(premium), "_low": F.min(premium), "_high": F.max(premium)}
     # Equal premiums can leave rounding noise in the deviation, which must be exactly 0 for them.
     deviation = F.col("_spread") * flag(F.col("_low") < F.col("_high"))
@@ -156,7 +159,8 @@ def shareable_policy_dataset(
 
     In place of the raw tables, the inputs may be two paths: a stored event `panel` and `policy_persons`.
     """
-    folder, counts = output_folder(spark, output, "shareable"), Observation()
+    folder = output_folder(spark, output, "shareable")
+    counts = Observation()
     history = materialize(label_history(read_event_panel(spark, inputs)))
     rows = join_owners(history, read_records(spark, inputs, "policy_persons"))
     rows = rows.observe(counts, F.count("*").alias("rows"), F.count_if(is_shareable()).alias("kept"))

@@ -12,7 +12,8 @@ T = TypeVar("T")
 
 # The JVM never compiles a method of more than 8,000 bytes, and Spark generates such methods for wide rows.
 # They run about five times slower than the code that Spark falls back on when it is told of the limit.
-_METHOD_LIMIT, _COMPILED_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_COMPILED_BYTES = "8000"
 
 # No result depends on these; they are what the jobs run best with.
 SETTINGS = {

@@ -53,7 +53,8 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last version needs, for housekeeping to expire."""
-        versions, copies = self.versions(), self._complete("copy")
+        versions = self.versions()
+        copies = self._complete("copy")
         base = max((copy for copy in copies if copy < versions[-1]), default=-1)
         old_changes = [self._folder("changes", version) for version in versions if version <= base]
         return old_changes + [self._folder("copy", copy) for copy in copies if copy < base]

@@ -17,7 +17,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-_TEXT, _INT, _LONG, _DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+_TEXT = StringType()
+_INT = IntegerType()
+_LONG = LongType()
+_DOUBLE = DoubleType()
 _DATE, _TIME = DateType(), TimestampNTZType()
 
 OTHER_FUNDS = ("mpt_10", "mpt_600", "mpt_620", "mpt_1600", "mpt_20881")

@@ -39,7 +39,9 @@ class StagedJob:
     """
 
     def __init__(self, spark: SparkSession, folder: str, stages: Mapping[str, Stage], inputs: Inputs = "") -> None:
-        self.spark, self.folder, self.stages = spark, folder, stages
+        self.spark = spark
+        self.folder = folder
+        self.stages = stages
         self.given = {name: inputs[name] for name in stages if isinstance(inputs, Mapping) and name in inputs}
 
     def run(self, names: Sequence[str] | None = None) -> str:

@@ -37,7 +37,8 @@ def table_fingerprints(spark: SparkSession, inputs: Inputs, *names: str) -> list
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """A table as delivered, re-sent rows included, with exactly its declared columns."""
-    path, schema = table_path(spark, inputs, name), SCHEMAS[name]
+    path = table_path(spark, inputs, name)
+    schema = SCHEMAS[name]
     if name == "candidate_profiles" and _holds(spark, path, ".json"):
         return read_document_texts(spark, path, "profile_id")
     if _holds(spark, path, ".csv"):

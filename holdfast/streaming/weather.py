@@ -24,7 +24,8 @@ def risk_bands() -> dict[str, Column]:
 
 def band_latest_readings(readings: DataFrame, every: str = "5 minutes") -> DataFrame:
     """The bands of each site's latest reading in each clock-aligned interval. The readings may be a stream."""
-    reading, bands = F.struct("ts", "event_id", "score", "temperature", "humidity", "wind"), risk_bands()
+    reading = F.struct("ts", "event_id", "score", "temperature", "humidity", "wind")
+    bands = risk_bands()
     return (
         readings.dropna(subset=["site", "ts", "score"])
         .groupBy("site", F.window("ts", every))

@@ -18,7 +18,8 @@ def test_percent_rounds_exact_halves_to_even(spark):
 
 
 def test_division_by_zero_keeps_the_sign(spark):
-    quotient, pairs = signed_ratio("x.a", "x.b"), [(1.0, 0.0), (-1.0, 0.0), (0.0, 0.0), (None, 0.0), (1.0, 4.0)]
+    quotient = signed_ratio("x.a", "x.b")
+    pairs = [(1.0, 0.0), (-1.0, 0.0), (0.0, 0.0), (None, 0.0), (1.0, 4.0)]
     assert evaluate(spark, quotient, pairs, "struct<a: double, b: double>") == [math.inf, -math.inf, None, None, 0.25]
     assert evaluate(spark, finite("x"), [math.inf, -math.inf, math.nan, 1.0], "double") == [None, None, None, 1.0]
 

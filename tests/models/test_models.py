@@ -75,9 +75,12 @@ def test_boosting_stops_when_validation_stops_improving(rows):
 def test_logistic_regression_reaches_the_penalised_optimum(rows):
     preparation = Preparation.unit_scaled(rows.where("split = 'train'"), NUMBERS)
     data = TrainingSet.of(rows, ["id"], preparation).fit_logistic().score(rows, ["id"]).toPandas().fillna(0)
-    values, train = data[["a", "b", "c"]], (data.split == "train").to_numpy()
+    values = data[["a", "b", "c"]]
+    train = (data.split == "train").to_numpy()
     x = np.column_stack([(values - values[train].min()) / (values[train].max() - values[train].min()), data.unused])
-    y, penalty, beta = data.target[train].to_numpy(), np.diag([1.0, 1, 1, 0]), np.zeros(4)
+    y = data.target[train].to_numpy()
+    penalty = np.diag([1.0, 1, 1, 0])
+    beta = np.zeros(4)
     weights = len(y) / (2 * np.bincount(y)[y])
     for _ in range(20):
         p = 1 / (1 + np.exp(-x[train] @ beta))
@@ -110,7 +113,8 @@ def test_contributions_are_shapley_values_over_all_coalitions(spark, rows, tmp_p
     # One case alone and many together take different routes through the batch code.
     for cases in (rows.where("id = 5"), rows.where("id >= 1160").coalesce(1)):
         for _, case in feature_contributions(model, cases, ["id"]).toPandas().groupby("id"):
-            values, prob = dict(zip(case.feature, case.feature_value)), case.prob.iloc[0]
+            values = dict(zip(case.feature, case.feature_value))
+            prob = case.prob.iloc[0]
             assert case.base_value.iloc[0] + case.contribution.sum() == pytest.approx(math.log(prob / (1 - prob)))
             for name, contribution in zip(case.feature, case.contribution):
                 coalitions = [c for size in range(4) for c in combinations(set(NUMBERS) - {name}, size)]

@@ -12,7 +12,8 @@ def table(session, values):
 
 def test_label_codes_follow_code_points_and_survive_storage(spark, tmp_path):
     LabelCodes.fit(table(spark, ["m", "M ", None, "M", "é", "m"]), ["x"]).save(str(tmp_path))
-    codes, new = LabelCodes.load(spark, str(tmp_path)), table(spark, ["M", "M ", "m", None, "é", "new"])
+    codes = LabelCodes.load(spark, str(tmp_path))
+    new = table(spark, ["M", "M ", "m", None, "é", "new"])
     assert_same_rows(codes.transform(new, ["id"], unseen=-1).select("id", "x_code"), enumerate([0, 1, 2, 3, 4, -1]))
     with pytest.raises(PySparkException, match="never seen: new"):
         codes.transform(new, ["id"]).collect()
@@ -46,7 +47,8 @@ def test_scales_on_constant_and_empty_columns(spark, tmp_path):
     rows = [(-3, 0.1, None), (1, 0.1, None), (None, None, None)]
     df = spark.createDataFrame(rows, "a int, flat double, empty double")
     Scaler.standard(df, df.columns).save(spark, f"{tmp_path}/scales.json")
-    standard, nulls = Scaler.load(spark, f"{tmp_path}/scales.json"), (None, None, None)
+    standard = Scaler.load(spark, f"{tmp_path}/scales.json")
+    nulls = (None, None, None)
     assert_same_rows(standard.transform(df).drop(*df.columns), [(-1.0, 0.0, None), (1.0, 0.0, None), nulls])
     ranged = Scaler.min_max(df, df.columns).transform(df).drop(*df.columns)
     assert_same_rows(ranged, [(0.0, None, None), (1.0, None, None), nulls])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from holdfast.operators.neighbours import BLOCK_NUMBERS, is_usable, nearest_approximate, nearest_exact
-from tests.support import assert_same_rows, evaluate
+from tests.support import assert_same_rows, evaluate, rows_of
 
 
 def table(session, vectors):
@@ -26,7 +26,8 @@ def test_only_whole_finite_vectors_are_usable(spark):
 @pytest.mark.parametrize("block_numbers", [BLOCK_NUMBERS, 24], ids=["broadcast", "tiled"])
 def test_exact_search_matches_brute_force(spark, metric, block_numbers):
     corpus = corpus_with_copies(60, 4)
-    queries, expected = np.vstack([corpus[:3], np.random.default_rng(1).normal(size=(12, 4))]), []
+    queries = np.vstack([corpus[:3], np.random.default_rng(1).normal(size=(12, 4))])
+    expected = []
     for i, query in enumerate(queries):
         if metric == "l2":
             found = [(math.dist(query, vector), j) for j, vector in enumerate(corpus)]
@@ -52,6 +53,12 @@ def test_approximate_search_is_close_to_exact(strained):
     assert check_neighbours(nearest_approximate(table(strained, vectors), 5, block_numbers=32 * 30), vectors, 5) < 1.03
 
 
+def test_approximate_search_does_not_depend_on_the_layout(spark, strained):
+    vectors = np.random.default_rng(3).normal(size=(300, 16))
+    found = nearest_approximate(table(spark, vectors).coalesce(1), 3, probes=2)
+    assert_same_rows(nearest_approximate(table(strained, vectors), 3, probes=2), rows_of(found))
+
+
 def test_vectors_with_sparse_cells_are_searched_exactly(spark):
     vectors = np.random.default_rng(2).normal(size=(36, 3))
     assert check_neighbours(nearest_approximate(table(spark, vectors), 20, probes=1), vectors, 20) == pytest.approx(1)

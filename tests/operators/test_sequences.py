@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, rows_of
 
 def random_rows(count: int) -> list[tuple]:
     generator = random.Random(count)
-    keys, values = ["hot"] * 8 + [None] * 3 + list("abcde"), [None] * 6 + list(range(4))
+    keys = ["hot"] * 8 + [None] * 3 + list("abcde")
+    values = [None] * 6 + list(range(4))
     return [(generator.choice(keys), step, generator.choice(values)) for step in range(count)]
 
 

@@ -54,7 +54,10 @@ def pooled_t(a, b):
     """The statistic, p-value, effect size and interval."""
     if min(len(a), len(b)) < 2 or variance(a) == variance(b) == 0:
         return [None] * 5
-    freedom, difference, low, high = len(a) + len(b) - 2, fmean(a) - fmean(b), 0, 10
+    freedom = len(a) + len(b) - 2
+    difference = fmean(a) - fmean(b)
+    low = 0
+    high = 10
     deviation = math.sqrt(((len(a) - 1) * variance(a) + (len(b) - 1) * variance(b)) / freedom)
     error = deviation * math.sqrt(1 / len(a) + 1 / len(b))
     for _ in range(45):
@@ -82,7 +85,8 @@ def is_significant(p_value):
 
 def test_mean_test(subjects):
     def formula(a, b):
-        means, found = [fmean(arm) if arm else None for arm in (a, b)], pooled_t(a, b)
+        means = [fmean(arm) if arm else None for arm in (a, b)]
+        found = pooled_t(a, b)
         difference = means[0] - means[1] if a and b else None
         return len(a), len(b), *means, difference, *found, is_significant(found[1]), abs(found[2] or 0) > 0.1
 
@@ -92,7 +96,8 @@ def test_mean_test(subjects):
 def test_rate_test(subjects):
     def formula(*arms):
         a, b = ([value for value in arm if value in (0, 1)] for arm in arms)
-        rates, effects = [fmean(arm) if arm else None for arm in (a, b)], [None] * 3
+        rates = [fmean(arm) if arm else None for arm in (a, b)]
+        effects = [None] * 3
         if a and b:
             odds = a.count(1) * b.count(0), a.count(0) * b.count(1)
             effects = [rates[0] - rates[1], *[top / bottom if bottom else math.inf for top, bottom in (rates, odds)]]
@@ -129,7 +134,8 @@ def test_balance_tests(subjects):
 def test_ratio_test(subjects):
     expected = []
     for name, (a, b) in EXPERIMENTS.items():
-        total, severity = len(a + b), "medium" if name == "large" else "low"
+        total = len(a + b)
+        severity = "medium" if name == "large" else "low"
         due = total // 2, total - total // 2
         statistic = sum((len(arm) - size) ** 2 / size for arm, size in zip((a, b), due)) if due[0] else None
         p_value = math.erfc(math.sqrt(statistic / 2)) if due[0] else None

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.forecast import forecast_records, forecast_series, forecast_summary
 from holdfast.operators.metrics import classification_report, roc_auc
-from holdfast.operators.profiling import profile_columns, quality_report, sketch_columns
+from holdfast.operators.profiling import profile_columns, quality_report
 from holdfast.operators.relevance import anova_scores, mutual_information
+from holdfast.operators.sketches import sketch_columns
 from holdfast.operators.summaries import histogram
 from tests.support import area_by_pairs, assert_same_rows, rows_of
 
@@ -48,7 +49,7 @@ def test_profiles_tell_large_ids_apart_and_keep_empty_columns(spark):
 
 def test_sketches_stay_within_their_error(spark):
     df = spark.range(200_000).selectExpr("id", "string(id % 50) AS text", "double(NULL) AS empty")
-    found = {name: facts for name, *facts in rows_of(sketch_columns(df))}
+    found = {name: facts for name, *facts in rows_of(sketch_columns(df, {"p50": 0.5, "p90": 0.9, "p99": 0.99}))}
     assert found["id"][:2] == [200_000, pytest.approx(200_000, rel=0.03)]
     assert found["id"][2:] == pytest.approx([100_000, 180_000, 198_000], abs=400)
     assert found["text"] == [200_000, 50, None, None, None]

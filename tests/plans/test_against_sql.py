@@ -19,7 +19,8 @@ def results(request, spark, strained, small_tables, tiny_tables, tmp_path_factor
     """The tables' folder and the selected jobs' future results. The jobs are small, so several run at once."""
     session, folder = spark, small_tables
     if request.param == "rough":
-        session, folder = strained, roughen(tiny_tables, tmp_path_factory.mktemp("rough"))
+        session = strained
+        folder = roughen(tiny_tables, tmp_path_factory.mktemp("rough"))
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
     def run(name):

@@ -27,7 +27,8 @@ def cases(small_tables):
 
 
 def test_the_model_scores_every_row_and_predicts_held_out_lapses(finished):
-    scores, metadata = pd.read_parquet(finished / "scores"), read_json(finished / "model" / "metadata.json")
+    scores = pd.read_parquet(finished / "scores")
+    metadata = read_json(finished / "model" / "metadata.json")
     test = scores[scores.split == "test"]
     assert len(scores) == len(pd.read_parquet(finished / "features", columns=["target"]))
     assert scores.split.value_counts(normalize=True).to_dict() == pytest.approx(

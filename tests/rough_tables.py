@@ -35,7 +35,8 @@ def roughen(source: str, folder: Path) -> str:
     for name in SCHEMAS:
         if not (path := Path(source) / f"{name}.parquet").exists():
             continue
-        rows, key = pq.read_table(path).to_pylist(), RECORD_KEYS.get(name, [])
+        rows = pq.read_table(path).to_pylist()
+        key = RECORD_KEYS.get(name, [])
         if key:
             rows = list({tuple(row[column] for column in key): row for row in rows}.values())
         hot = {column: rows[len(rows) // 2][column] for column in _HOT_COLUMNS.get(name, [])}

@@ -32,7 +32,9 @@ def forget_last_commit(output: Path) -> None:
 
 @pytest.mark.parametrize("table", STREAMS)
 def test_late_rows_copies_restarts_and_replays_change_nothing(spark, tiny_tables, tmp_path, table):
-    stream, feed, output = STREAMS[table], tmp_path / table, tmp_path / "output"
+    stream = STREAMS[table]
+    feed = tmp_path / table
+    output = tmp_path / "output"
     rows = pq.read_table(f"{tiny_tables}/{table}.parquet").to_pylist()
     random.Random(0).shuffle(rows)
     write_table(feed / "first.parquet", table, rows[0::3])

@@ -63,7 +63,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence[A
             return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
         return a == b
 
-    found, wanted = sorted(rows_of(actual), key=order), sorted(expected, key=order)
+    found = sorted(rows_of(actual), key=order)
+    wanted = sorted(expected, key=order)
     differing = [(a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(same, a, b))]
     assert (len(found), differing[:2]) == (len(wanted), []), f"{len(found)} rows for {len(wanted)}: {differing[:2]}"
 
