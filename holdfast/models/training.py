@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.classifier import Classifier
+from holdfast.models.classifier import Classifier, Model
 from holdfast.models.preparation import Preparation
 from holdfast.sources.storage import checkpoint
 
@@ -100,7 +101,7 @@ class TrainingSet:
     def fit_forest(self, trees: int = 100, max_depth: int = 8, seed: int = 42) -> Classifier:
         """A random forest."""
         estimator = RandomForestClassifier(labelCol="target", numTrees=trees, maxDepth=max_depth, seed=seed)
-        model = estimator.fit(self.vectors.where("NOT is_valid"))
+        model = _without_summary(estimator.fit(self.vectors.where("NOT is_valid")))
         return Classifier(self.preparation, model, {"trees": trees, "max_depth": max_depth, "seed": seed})
 
     def fit_logistic(self, loss_weight: float = 1.0) -> Classifier:
@@ -113,8 +114,18 @@ class TrainingSet:
             labelCol="target", weightCol="weight", regParam=1 / (loss_weight * total), standardization=False
         )
         balanced = self._weighted(*[total / (2 * max(size, 1)) for size in self.class_sizes])
-        model = estimator.setTol(1e-8).setMaxIter(500).fit(balanced.where("NOT is_valid"))
+        model = _without_summary(estimator.setTol(1e-8).setMaxIter(500).fit(balanced.where("NOT is_valid")))
         return Classifier(self.preparation, model, {"loss_weight": loss_weight})
 
     def _weighted(self, negative: float, positive: float) -> DataFrame:
         return self.vectors.withColumn("weight", F.when(F.col("target") == 1, positive).otherwise(negative))
+
+
+def _without_summary(model: Model) -> Model:
+    """Drop MLlib's training summary.
+
+    It holds the session and travels with the model into every scoring task. A session that has used an
+    `Observation` can't be serialised, so scoring would fail.
+    """
+    model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
+    return model

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier, metrics_by_split
@@ -89,6 +90,13 @@ def test_logistic_regression_reaches_the_penalised_optimum(rows):
     assert np.allclose(data.prob, 1 / (1 + np.exp(-x @ beta)), atol=1e-3)
 
 
+def test_models_score_in_a_session_that_has_observed_metrics(spark, rows):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    training = TrainingSet.of(rows, ["id"], Preparation.zero_filled(NUMBERS))
+    for classifier in (training.fit_logistic(), training.fit_forest(trees=2)):
+        assert len(rows_of(scores(classifier, rows))) == 1200
+
+
 def test_contributions_are_shapley_values_over_all_coalitions(spark, rows, tmp_path):
     model = TrainingSet.of(rows, ["id"], Preparation.zero_filled(NUMBERS)).fit_boosted(replace(SETTINGS, row_share=1.0))
     model.model.save(f"{tmp_path}/model")
