@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.reshape import with_formulas
-from holdfast.session import tuned_for_wide_rows
+from holdfast.session import tune_for_wide_rows
 from holdfast.sources.storage import read_document, write_document
 
 
@@ -38,8 +38,8 @@ class Scaler:
     ) -> Self:
         values = [f"double(`{name}`)" for name in columns]
         measures = [f"struct({measure(value)}, min({value}) < max({value}))" for value in values]
-        with tuned_for_wide_rows(df.sparkSession):
-            found = dict(zip(columns, df.selectExpr(*measures).first())) if columns else {}
+        tune_for_wide_rows(df.sparkSession)
+        found = dict(zip(columns, df.selectExpr(*measures).first())) if columns else {}
         return cls(
             {name: offset for name, (offset, _, _) in found.items()},
             {name: spread if varies else None for name, (_, spread, varies) in found.items()},

@@ -1,8 +1,8 @@
 """Starting a session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,24 +40,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Keep generated methods small enough to be compiled while the block runs, unless the session sets a limit."""
-    if spark.conf.get(_METHOD_LIMIT, None):
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT, _COMPILED_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_METHOD_LIMIT)
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Keep the session's generated methods small enough to be compiled, unless it already sets a limit."""
+    if not spark.conf.get(_METHOD_LIMIT, None):
+        spark.conf.set(_METHOD_LIMIT, _COMPILED_BYTES)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark jobs at the same time and return their results in order.
 
-    The jobs inherit the caller's job group and scheduler pool, so they are cancelled along with it.
+    The jobs inherit the caller's working scope, job group and scheduler pool, so they are cancelled along with it.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

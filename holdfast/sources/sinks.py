@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.session import tuned_for_wide_rows
+from holdfast.session import tune_for_wide_rows
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
-    with tuned_for_wide_rows(df.sparkSession):
-        df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    tune_for_wide_rows(df.sparkSession)
+    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(df.columns) if partition_by else stored
 

@@ -5,18 +5,23 @@ Working tables live under `spark.checkpoint.dir`, so losing an executor never lo
 
 import json
 import logging
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.session import tuned_for_wide_rows
+from holdfast.session import tune_for_wide_rows
 from holdfast.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar["WorkingScope | None"] = ContextVar("working_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location."""
@@ -25,15 +30,15 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor sees. Only a single-machine session may leave it unset."""
+    """The folder that every executor sees: `spark.checkpoint.dir`, or else a folder in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/checkpoints"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -49,11 +54,13 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def working_folder(spark: SparkSession) -> str:
-    """Make a fresh folder that is removed when the application ends."""
+    """Make a fresh folder that is removed when the current `working_scope` ends, or else with the application."""
     path = fresh_folder(spark, "work")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (scope := _scope.get()) is not None:
+        scope.folders.append(path)
     return path
 
 
@@ -62,13 +69,44 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_parquet(df, f"{working_folder(df.sparkSession)}/rows")
 
 
+@dataclass
+class WorkingScope:
+    """The working folders that one step has made."""
+
+    enclosing: "WorkingScope | None"
+    folders: list[str] = field(default_factory=list)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute the step's result into a working table that outlives this scope."""
+        token = _scope.set(self.enclosing)
+        try:
+            return materialize(df)
+        finally:
+            _scope.reset(token)
+
+
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[WorkingScope]:
+    """Remove the working tables made in the block when it ends. Write or `keep` whatever is needed after it."""
+    scope = WorkingScope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for path in scope.folders:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and order."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    with tuned_for_wide_rows(df.sparkSession):
-        return df.checkpoint()
+    tune_for_wide_rows(df.sparkSession)
+    return df.checkpoint()
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
