@@ -1,6 +1,7 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,30 @@ def with_computed(df: DataFrame, argument: Column, kernel: Kernel, schema: str |
     return with_fields(df, F.arrow_udf(compute, schema)(argument))
 
 
+def sum_over_partitions(
+    df: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]], shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up a matrix of fixed shape over a table. For some of its rows, `terms` gives `(matrix row, values to add)`.
+
+    Each task adds up its own rows first, so it shuffles at most one matrix, and only the total leaves the cluster.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(shape[1]))
+        for batch in batches:
+            for part in slices(batch):
+                for row, values in terms(part):
+                    sums[row] += values
+        for row, values in sums.items():
+            filled = np.flatnonzero(values)
+            yield pa.record_batch({"cell": row * shape[1] + filled, "value": values[filled]})
+
+    cells = df.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    total = np.zeros(shape)
+    total.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    return total
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of a few fixed-width columns for broadcast if its rows are few; else joins shuffle it."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))

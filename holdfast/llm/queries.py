@@ -1,9 +1,12 @@
 """Reports that apply one operator, with its production settings, to the whole `documents` table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.byte_pairs import BytePairModel
+from holdfast.llm.language_id import LanguageIdentifier
+from holdfast.llm.mixing import Mix
+from holdfast.llm.quality import QualityFilter
 from holdfast.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.vocabulary_files import BYTE_PAIR_MODEL, PIECE_MODEL, vocabulary_file
@@ -15,6 +18,16 @@ def read_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return spark.read.parquet(table_path(spark, inputs, "documents"))
 
 
+def read_labels(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Judgements of some documents: `doc_id`, and `quality` and `toxic` as 0 or 1."""
+    return spark.read.parquet(table_path(spark, inputs, "labels"))
+
+
+def fold(folds: int) -> Column:
+    """A document's fold from 0, by a checksum of its id that other tools can reproduce. A null id counts as empty."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
 def sentencepiece_round_trip(spark: SparkSession, inputs: Inputs, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of pieces, and digests of its ids and of the text that they decode to."""
     model = PieceModel(vocabulary_file(PIECE_MODEL, tokenizers))
@@ -30,3 +43,24 @@ def token_counts(spark: SparkSession, inputs: Inputs, tokenizers: str | None = N
     """Each document's size in bytes and in byte-level BPE tokens, and whether it exceeds 512 tokens."""
     model = BytePairModel(vocabulary_file(BYTE_PAIR_MODEL, tokenizers))
     return count_tokens(read_documents(spark, inputs), model).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def source_mix(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The words taken of each document when the sources weigh 1, 2, 3, 1, ... and none is used over three times."""
+    return Mix.plan(read_documents(spark, inputs)).allotments()
+
+
+def language_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each document's language, learned from three quarters of the corpus; the other quarter is `held_out`."""
+    docs = read_documents(spark, inputs).withColumn("held_out", fold(4) == 2)
+    identified = LanguageIdentifier.fit(docs.where("NOT held_out")).identify(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def quality_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each document's measures and whether it is kept, by cutoffs calibrated on the good documents of its language."""
+    docs = read_documents(spark, inputs)
+    judged = QualityFilter.calibrate(docs, read_labels(spark, inputs).where("quality = 1")).judge(docs)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "rule_level", reasons)
