@@ -122,6 +122,11 @@ class Words(NamedTuple):
         words = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
+    def bags(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each distinct pair of a text and a word, in order of the texts: the text, the word and its count."""
+        pairs, counts = np.unique(owners(self.offsets) << 32 | self.numbers, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
 
 def split_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
@@ -131,12 +136,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), prefix_sums(is_word)[list_offsets(runs)])
 
 
-def letter_words(texts: pa.Array) -> Words:
-    """The runs of letters and combining marks of any script, in lower case."""
-    points, offsets = code_points(texts)
-    folded = str(map_characters(points, _lower_letter_or_space, np.uint32), "utf-32-le")
-    return split_words(pa.array([folded[start:end] for start, end in pairwise(offsets)], pa.large_string()))
+def letter_words(texts: pa.Array, categories: str = "LM") -> Words:
+    """The runs of characters of some major Unicode categories, by default letters and marks, in lower case."""
 
+    def fold(character: str) -> int:
+        return ord(character.lower()[0] if unicodedata.category(character)[0] in categories else " ")
 
-def _lower_letter_or_space(character: str) -> int:
-    return ord(character.lower()[0] if unicodedata.category(character)[0] in "LM" else " ")
+    points, offsets = code_points(texts)
+    folded = str(map_characters(points, fold, np.uint32), "utf-32-le")
+    return split_words(pa.array([folded[start:end] for start, end in pairwise(offsets)], pa.string()))
