@@ -4,12 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.byte_pairs import BytePairModel
+from holdfast.llm.jaccard import similarity_groups
 from holdfast.llm.language_id import LanguageIdentifier
+from holdfast.llm.language_model import LanguageModel
 from holdfast.llm.mixing import Mix
 from holdfast.llm.quality import QualityFilter
+from holdfast.llm.search import SearchIndex
 from holdfast.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from holdfast.llm.token_counts import count_tokens
+from holdfast.llm.toxicity import ClassifierChain
 from holdfast.llm.vocabulary_files import BYTE_PAIR_MODEL, PIECE_MODEL, vocabulary_file
+from holdfast.sources.storage import working_scope
 from holdfast.sources.tables import Inputs, table_path
 
 
@@ -64,3 +69,34 @@ def quality_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
     return judged.select("doc_id", *measures, "base_failed", "kept", "rule_level", reasons)
+
+
+def language_model_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each document's log10 probability under models of nine tenths of the corpus; the other tenth is `held_out`."""
+    docs, held_out = read_documents(spark, inputs), fold(10) == 0
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Whether each document is toxic, by a chain over the two labelled categories: first spam (low quality), then toxic."""
+    docs = read_documents(spark, inputs)
+    labels = read_labels(spark, inputs).withColumn("spam", 1 - F.col("quality"))
+    scored = ClassifierChain.fit(docs, labels, ["spam", "toxic"]).classify(docs)
+    return scored.select("doc_id", "toxic", "toxic_probability", "spam_probability")
+
+
+def related_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of each one whose id is divisible by 100."""
+    docs = read_documents(spark, inputs)
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    with working_scope(spark) as scope:
+        return scope.keep(SearchIndex.build(docs).search(queries))
+
+
+def near_duplicate_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each document's group under links between three-word shingle sets with a Jaccard similarity of at least 0.9."""
+    return similarity_groups(read_documents(spark, inputs), width=3, threshold=0.9)

@@ -108,8 +108,8 @@ class PieceModel:
         return arrays.to_lists(ids, arrays.prefix_sums(sizes))
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, audit_every: int = 16) -> DataFrame:
-    """Add `piece_ids`, the encoding of each whole text, and `n_tokens`, their number.
+def encode_pieces(docs: DataFrame, model: PieceModel, decode: bool = False, audit_every: int = 16) -> DataFrame:
+    """Add `piece_ids`, the encoding of each whole text, `n_tokens`, their number, and with `decode` also `decoded`.
 
     A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay repeated and an empty table
     stays empty. In every batch, the first text and each `audit_every`-th after it is also encoded by the library,
@@ -119,9 +119,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel, audit_every: int = 16) ->
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids = model.encode(texts)
         model.audit(texts[::audit_every], ids[::audit_every])
-        return [ids, pc.list_value_length(ids)]
+        return [ids, pc.list_value_length(ids), *([model.decode(ids)] if decode else [])]
 
-    return with_computed(docs, whole_text(), encode, "piece_ids array<int>, n_tokens long")
+    schema = "piece_ids array<int>, n_tokens long"
+    return with_computed(docs, whole_text(), encode, f"{schema}, decoded string" if decode else schema)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
