@@ -102,10 +102,11 @@ class ClassifierChain:
         A text without a letter, be it null or empty, has probability 0 in all categories. Rows are scored one by one
         without a shuffle, so repeated rows get equal results, and no rows give no rows.
         """
+        vocabulary, links = self.vocabulary, self.links
 
         def classify(part: pa.Array) -> list[np.ndarray]:
-            texts, found = _encode(part, self.vocabulary), []
-            for link in self.links:
+            texts, found = _encode(part, vocabulary), []
+            for link in links:
                 found.append(link.probabilities(texts, found))
             return [chances * (texts.sizes > 0) for chances in found]
 
