@@ -4,7 +4,7 @@ A ragged list is its values laid end to end plus `offsets`: list `i` is `values[
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -27,6 +27,12 @@ def slices(batch: Batch, most_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
         yield batch
 
 
+def all_slices(batches: Iterable[Batch], most_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
+    """The `slices` of all of a task's batches."""
+    for batch in batches:
+        yield from slices(batch, most_bytes)
+
+
 def prefix_sums(sizes: np.ndarray) -> np.ndarray:
     """The offsets of lists with these sizes: 0, then the running total."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

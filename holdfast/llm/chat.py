@@ -71,8 +71,9 @@ def format_conversations(
     A conversation is one row, unless it is longer than `part_bytes`: then it is cut between turns into several, to be
     read in the order of `part`. No turn is cut or dropped, and no conversation has to fit one task.
 
-    Turns go in order of `turn`, null last, and ties by role and text. Repeated rows are repeated turns. A null role or
-    text is empty, and rows with a null `conv_id` form one conversation. No rows give no rows; other columns are ignored.
+    Turns go in order of `turn`, null last, and ties by role and text. Repeated rows are repeated turns. A null role
+    or text is empty, and rows with a null `conv_id` form one conversation. No rows give no rows; other columns are
+    ignored.
     """
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
     size = F.octet_length("role") + F.octet_length("text") + len("".join(template.markers))

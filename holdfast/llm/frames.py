@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.llm.arrays import slices
+from holdfast.llm.arrays import all_slices
 
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -50,10 +50,9 @@ def with_computed(df: DataFrame, argument: Column, kernel: Kernel, schema: str |
     fields = list(to_arrow_schema(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                columns = [pa.array(values).cast(field.type) for values, field in zip(kernel(part), fields)]
-                yield pa.StructArray.from_arrays(columns, fields=fields)
+        for part in all_slices(batches):
+            columns = [pa.array(values).cast(field.type) for values, field in zip(kernel(part), fields)]
+            yield pa.StructArray.from_arrays(columns, fields=fields)
 
     return with_fields(df, F.arrow_udf(compute, schema)(argument))
 
@@ -68,10 +67,9 @@ def sum_over_partitions(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(shape[1]))
-        for batch in batches:
-            for part in slices(batch):
-                for row, values in terms(part):
-                    sums[row] += values
+        for part in all_slices(batches):
+            for row, values in terms(part):
+                sums[row] += values
         for row, values in sums.items():
             filled = np.flatnonzero(values)
             yield pa.record_batch({"cell": row * shape[1] + filled, "value": values[filled]})

@@ -1,47 +1,33 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles, and the groups that it links.
 
-1. Every text's set is hashed into the segments of its size band (see `shingles`). Most sets have enough segments that no
-   other text shares: they can allot everything at no cost, have no partner, and are done.
-2. The remaining distinct sets are indexed by their segments and by those segments' one-deletion neighbourhoods. Each set
-   allots its probes to the index lists that cost the fewest candidates.
-3. Each set is verified against its most central candidate, its anchor. Sets linked to one anchor are connected already,
-   so the pairs within a family of near copies are never formed.
-4. All other candidates are verified in tiles: two blocks of bounded size that share a probed list. A tile passes on only
-   enough links to connect its sets.
-
-Equal sets are one node from step 2 on. Every aggregate is stored before it is joined, which lets adaptive execution split
-the rows of a hot signature, family or group of copies among tasks.
+1. Every text's set is hashed into the segments of its size band (see `shingles`). Most sets have enough segments that
+   no other text shares: they can allot everything at no cost, have no partner, and are done.
+2. The remaining distinct sets are indexed by their segments and by those segments' one-deletion neighbourhoods. Each
+   set allots its probes to the index lists that cost the fewest candidates.
+3. Each set is verified against its most central candidate, its anchor. Sets linked to one anchor are connected
+   already, so the pairs within a family of near copies are never formed.
+4. All other candidates are verified in tiles: two blocks of bounded size that share a probed list. A tile passes on
+   only enough links to connect its sets.
+
+Equal sets are one node from step 2 on. Aggregates are stored before they are joined, which lets adaptive execution
+split the rows of a hot signature, family or group of copies among tasks.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm import arrays
-from holdfast.llm.components import component_roots, spanning_stars
+from holdfast.llm.components import component_roots
 from holdfast.llm.frames import broadcast_if_small, whole_text, with_computed
+from holdfast.llm.jaccard_candidates import crowded_texts, find_candidates
+from holdfast.llm.jaccard_verification import candidate_tiles, place_by_anchor, verify_tiles
 from holdfast.llm.shingles import Pigeonholes, Sets
 from holdfast.sources.storage import materialize, working_scope
 
-# A block has about this many shingles, where each set counts for at least the second number.
-_BLOCK_SHINGLES, _LEAST_SET_SHINGLES = 1 << 17, 1 << 9
-# Signatures take some twenty times the memory of their text.
-_SLICE_BYTES = arrays.SLICE_BYTES // 2
-
-
-class _Candidates(NamedTuple):
-    """The index lists that each `node` probes and is a member of, and how many candidates each has: its `crowd`."""
-
-    probes: DataFrame
-    members: DataFrame
-    crowds: DataFrame
-
 
 def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and `group_size`.
@@ -50,9 +36,9 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, c
     shorter text is one run. Two rows link if their sets' Jaccard similarity is at least `threshold`, ties included.
     `count_links` adds `n_links`; then the pairs within a family must be verified too, which takes quadratic time.
 
-    A text that is null or has no word links with nothing. Repeated rows link with each other. A row with a null id links
-    like any other, and `component_id` is null only if its group has no id. No rows give no rows; other columns are
-    ignored.
+    A text that is null or has no word links with nothing. Repeated rows link with each other. A row with a null id
+    links like any other, and `component_id` is null only if its group has no id. No rows give no rows; other columns
+    are ignored.
     """
     with working_scope(docs.sparkSession) as scope:
         rows = _grouped_rows(docs, width, threshold, count_links)
@@ -74,7 +60,7 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
 
 
 def _text_hash() -> Column:
-    """An even number for each text; the odd one above it stands for the text as a guest in the band below."""
+    """An even number for each text."""
     return F.shiftleft(F.xxhash64("text"), 1)
 
 
@@ -83,15 +69,22 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, count_links: bo
         raise ValueError("Shingles need a word or more, and the threshold must be above 0 and at most 1")
     holes = Pigeonholes(Fraction(threshold).limit_denominator(10_000))
     texts = docs.select("doc_id", whole_text().alias("text"), _text_hash().alias("text_hash"))
-    rows = materialize(_with_sets(texts, _crowded_texts(texts, width, holes), width))
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first")
-    per_set = F.min("row").alias("node"), first, F.count("*").alias("copies"), F.first("shingles", True).alias("shingles")
-    sets = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(*per_set))
+    rows = materialize(_with_sets(texts, crowded_texts(texts, width, holes), width))
+    sets = materialize(
+        rows.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(
+            F.min("row").alias("node"),
+            F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first"),
+            F.count("*").alias("copies"),
+            F.first("shingles", ignorenulls=True).alias("shingles"),
+        )
+    )
     nodes = sets.where(F.isnotnull("shingles")).select("node", "copies", "shingles")
 
-    candidates = _allot_probes(nodes, holes)
-    placed = _place_by_anchor(nodes, candidates, holes)
-    verified = materialize(_verify_tiles(nodes, placed, _tiles(placed, candidates, count_links), holes))
+    candidates = find_candidates(nodes, holes)
+    placed = place_by_anchor(nodes, candidates, holes)
+    verified = materialize(verify_tiles(nodes, placed, candidate_tiles(placed, candidates, count_links), holes))
     anchored = placed.where("team.anchored").select(F.col("node").alias("a"), F.col("team.anchor").alias("b"))
     roots = component_roots(anchored.union(verified.select(F.inline("edges"))))
 
@@ -112,25 +105,6 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, count_links: bo
     )
 
 
-def _crowded_texts(texts: DataFrame, width: int, holes: Pigeonholes) -> DataFrame:
-    """The `text_hash` of each text that, in some band, has fewer segments to itself than it needs."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in arrays.slices(batch, _SLICE_BYTES)):
-            found = holes.signatures(Sets.of_texts(part["text"], width))
-            visitor, first = part["text_hash"].to_numpy()[found.owner] + found.guest, found.segment == 0
-            yield pa.record_batch({"signature": found.signature, "visitor": visitor, "needed": found.needed})
-            # One signature more, which nobody shares, keeps a set in sight even if it shares all the others.
-            yield pa.record_batch({"signature": visitor[first], "visitor": visitor[first], "needed": found.needed[first]})
-
-    signatures = texts.drop("doc_id").mapInArrow(sign, "signature long, visitor long, needed long")
-    holders = signatures.groupBy("signature").agg(
-        F.min("visitor").alias("visitor"), F.max("visitor").alias("last"), F.max("needed").alias("needed")
-    )
-    unshared = holders.where("visitor = last").groupBy("visitor", "needed").count()
-    return materialize(unshared.where("count <= needed").select(F.expr("visitor & ~1").alias("text_hash")).distinct())
-
-
 def _with_sets(texts: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
     """Replace each text by a `row` number and its set's size and digest, and by the set itself if it is crowded."""
 
@@ -142,112 +116,3 @@ def _with_sets(texts: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
     schema = "n_shingles long, digest binary, shingles array<long>"
     described = with_computed(marked, F.struct("text", "crowded"), describe, schema)
     return described.drop("text", "crowded").withColumn("row", F.monotonically_increasing_id())
-
-
-def _index_entries(nodes: DataFrame, holes: Pigeonholes, deletions: bool) -> DataFrame:
-    """The signatures of the sets. `spare` is by how much 2 for every segment would exceed what a set must allot."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in arrays.slices(batch, _SLICE_BYTES)):
-            found = holes.signatures(Sets.of_lists(part["shingles"]), deletions)
-            node, spare = part["node"].to_numpy()[found.owner], 2 * found.segments - found.needed
-            columns = {"node": node, "guest": found.guest, "spare": spare, "segment": found.segment}
-            yield pa.record_batch(columns | {"signature": found.signature})
-
-    return nodes.mapInArrow(sign, "node long, guest boolean, spare long, segment long, signature long")
-
-
-def _allot_probes(nodes: DataFrame, holes: Pigeonholes) -> _Candidates:
-    """Index the sets, and let each probe the lists that reach all its partners through the fewest candidates.
-
-    A signature has two lists: the sets with that segment, and (under the signature's complement) the sets with a segment
-    that is one deletion from it. A segment's first unit probes the former. Its second unit probes the latter, and the
-    former lists of its own deletions. Units are bought cheapest first, a second never before its first.
-    """
-    segments = _index_entries(nodes, holes, deletions=False)
-    holders = materialize(segments.groupBy("signature").agg(F.count("*").alias("equal")))
-    near = materialize(_index_entries(nodes, holes, deletions=True).join(holders, "signature"))
-    sizes = holders.join(near.groupBy("signature").agg(F.count("*").alias("larger")), "signature", "left")
-    shared = materialize(segments.join(materialize(sizes.where("equal > 1 OR larger > 0")), "signature"))
-
-    place = ["node", "guest", "spare", "segment"]
-    lookups = (
-        shared.selectExpr(*place, "stack(2, 1, signature, equal - 1, 2, ~signature, larger) AS (unit, list, cost)")
-        .union(near.selectExpr(*place, "2", "signature", "equal"))
-        .where("cost > 0")
-    )
-    first, second = (F.sum(F.when(F.col("unit") == unit, F.col("cost")).otherwise(0)) for unit in (1, 2))
-    prices = {1: F.least(2 * first, first + second), 2: F.greatest(2 * second, first + second)}
-    units = [
-        F.struct(
-            F.lit(unit).alias("unit"),
-            price.alias("price"),
-            F.collect_list(F.when(F.col("unit") == unit, F.col("list"))).alias("lists"),
-        )
-        for unit, price in prices.items()
-    ]
-    priced = lookups.repartition("node").groupBy(place).agg(F.array(*units).alias("units"))
-    # A segment without lookups has two free units. Of the others, the `spare` dearest units are not needed.
-    dearest_first = Window.partitionBy("node", "guest").orderBy(F.desc("price"), "segment", F.desc("unit"))
-    ranked = priced.select(*place, F.inline("units")).withColumn("rank", F.row_number().over(dearest_first))
-    probes = materialize(ranked.where("rank > spare").select("node", "guest", "price", F.explode("lists").alias("list")))
-
-    crowds = materialize(probes.groupBy("node").agg(F.expr("sum(if(guest, 0, price))").alias("crowd")))
-    members = shared.selectExpr("node", "signature AS list").union(near.selectExpr("node", "~signature"))
-    return _Candidates(probes.select("node", "list"), members, crowds)
-
-
-def _place_by_anchor(nodes: DataFrame, candidates: _Candidates, holes: Pigeonholes) -> DataFrame:
-    """Give each node with candidates a `team` (its anchor, and whether they link) and a `piece` of that team."""
-    central = F.struct("crowd", "node").alias("central")
-    leaders = candidates.members.join(candidates.crowds, "node").groupBy("list").agg(F.max(central).alias("central"))
-    met = candidates.probes.join(materialize(leaders), "list").drop("list").union(candidates.crowds.select("node", central))
-    anchors = met.groupBy("node").agg(F.max("central")["node"].alias("anchor"))
-    pairs = anchors.join(nodes, "node").join(nodes.selectExpr("node AS anchor", "shingles AS others"), "anchor")
-
-    common, sizes = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
-    above, below = holes.threshold.as_integer_ratio()
-    anchored = common.cast("long") * (above + below) >= sizes.cast("long") * above
-    weight = F.greatest(F.size("shingles"), F.lit(_LEAST_SET_SHINGLES)).alias("weight")
-    teams = materialize(pairs.select("node", F.struct("anchor", anchored.alias("anchored")).alias("team"), weight))
-    pieces = materialize(teams.groupBy("team").agg(F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("pieces")))
-    return materialize(teams.join(pieces, "team").select("node", "team", F.pmod(F.xxhash64("node"), "pieces").alias("piece")))
-
-
-def _tiles(placed: DataFrame, candidates: _Candidates, within_families: bool) -> DataFrame:
-    """The unordered pairs of blocks, `left` and `right`, of which one probes a list that the other is in."""
-    probing = candidates.probes.join(placed, "node").select("list", F.struct("team", "piece").alias("prober"))
-    holding = materialize(candidates.members.join(placed, "node").select("list", "team", "piece").distinct())
-    meetings = materialize(probing.distinct()).join(holding.select("list", "team").distinct(), "list")
-    if not within_families:
-        meetings = meetings.where("NOT (team.anchored AND team = prober.team)")
-    blocks = F.col("prober"), F.struct("team", "piece")
-    pairs = meetings.join(holding, ["list", "team"])
-    return pairs.select(F.least(*blocks).alias("left"), F.greatest(*blocks).alias("right")).distinct()
-
-
-def _verify_tiles(nodes: DataFrame, placed: DataFrame, tiles: DataFrame, holes: Pigeonholes) -> DataFrame:
-    """For each tile with links: `edges` that connect the same nodes as they do, and the nodes' `degrees` in rows."""
-
-    def records(**columns: np.ndarray) -> pa.ListArray:
-        rows = pa.StructArray.from_arrays(list(columns.values()), list(columns))
-        return arrays.to_lists(rows, np.array([0, len(rows)]))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (tile for batch in batches for tile in zip(*batch.columns)):
-            (left, left_copies, left_sets), (right, right_copies, right_sets) = (side.values.flatten() for side in tile)
-            left, right = left.to_numpy(), right.to_numpy()
-            links = holes.links(Sets.of_lists(left_sets), Sets.of_lists(right_sets)) & (left[:, None] != right)
-            rows, columns = np.nonzero(links)
-            if len(rows):
-                a, b = spanning_stars(left[rows], right[columns])
-                # A block against itself shows each link from both ends already.
-                degrees = np.append(links @ right_copies.to_numpy(), left_copies.to_numpy() @ links * (left[0] not in right))
-                yield pa.record_batch(
-                    {"edges": records(a=a, b=b), "degrees": records(node=np.append(left, right), links=degrees)}
-                )
-
-    blocks = nodes.join(placed, "node").groupBy(F.struct("team", "piece")).agg(F.collect_list(F.struct(*nodes.columns)))
-    filled = tiles.join(blocks.toDF("left", "left_sets"), "left").join(blocks.toDF("right", "right_sets"), "right")
-    schema = "edges array<struct<a long, b long>>, degrees array<struct<node long, links long>>"
-    return filled.select("left_sets", "right_sets").mapInArrow(verify, schema)

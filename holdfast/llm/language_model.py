@@ -127,7 +127,8 @@ class LanguageModel:
         with working_scope(docs.sparkSession) as scope:
             schema = "n_tokens long, log_counts double, log_symbols double, rare array<string>"
             partial = with_computed(docs.select("doc_id", "text"), whole_text(), score_frequent, schema).drop("text")
-            partial = materialize(partial.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+            partial = partial.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
+            partial = materialize(partial)
             rare = partial.select("row", F.explode("rare").alias("token")).join(self.vocabulary, "token", "left")
             rare_sums = rare.groupBy("row").agg(
                 F.count("count").alias("rare_known"),
@@ -161,10 +162,9 @@ def _shared_symbols(tokens: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in arrays.slices(batch["text"]):
-            distinct, numbers, _ = _tokenize(texts)
-            yield pa.record_batch({"token": distinct, "symbol": _shared_symbols(distinct), "count": np.bincount(numbers)})
+    for part in arrays.all_slices(batches):
+        distinct, numbers, _ = _tokenize(part["text"])
+        yield pa.record_batch({"token": distinct, "symbol": _shared_symbols(distinct), "count": np.bincount(numbers)})
 
 
 def _summarize(vocabulary: DataFrame, most: int) -> tuple[_Lexicon, int, int]:

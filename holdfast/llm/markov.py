@@ -18,6 +18,8 @@ from holdfast.llm import arrays
 _SYMBOLS_AT_ONCE = 200_000
 # Pseudo-counts: one per transition, and for each state this many per symbol, spread like the overall shares.
 _EMISSION_PRIOR = 0.25
+# Lasting states soon tell languages and topics apart, so training starts with this chance of staying put.
+_STAY = 0.95
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class HiddenMarkovModel:
     def initial(cls, shares: np.ndarray, states: int, seed: int) -> Self:
         """States that tend to last, and that emit the symbols at randomly distorted versions of their shares."""
         emissions = shares[:, None] * np.random.default_rng(seed).gamma(4.0, size=(len(shares), states))
-        return cls(np.full(states, 1 / states), 0.95 * np.eye(states) + 0.05 / states, emissions / emissions.sum(axis=0))
+        transitions = _STAY * np.eye(states) + (1 - _STAY) / states
+        return cls(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, shares: np.ndarray) -> Self:

@@ -149,8 +149,9 @@ def _join_on_source(rows: DataFrame, per_source: DataFrame, *also_on: str, how:
 def _with_cuts(budgets: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add `cut_key`, at which a source's prefix sum reaches `rest`, and `cut_words` unless all its words fit.
 
-    Keys are uniform, so equal stretches of them are equally full, and a hot source just has more of them. A prefix sum
-    is the total of the earlier ranges plus a running sum inside one. Only the range that holds the cut needs the latter.
+    Keys are uniform, so equal stretches of them are equally full, and a hot source just has more of them. A prefix
+    sum is the total of the earlier ranges plus a running sum inside one. Only the range that holds the cut needs the
+    latter.
     """
     position = F.shiftright("key", 11) / float(2**53) + 0.5
     ranged = _join_on_source(sizes.where(F.col("size") > 0), budgets.select("source", "rest", "ranges"))

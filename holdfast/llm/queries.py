@@ -82,7 +82,7 @@ def language_model_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Whether each document is toxic, by a chain over the two labelled categories: first spam (low quality), then toxic."""
+    """Whether each document is toxic, by a chain over the labelled categories: spam (low quality), then toxic."""
     docs = read_documents(spark, inputs)
     labels = read_labels(spark, inputs).withColumn("spam", 1 - F.col("quality"))
     scored = ClassifierChain.fit(docs, labels, ["spam", "toxic"]).classify(docs)

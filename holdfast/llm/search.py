@@ -72,10 +72,10 @@ class SearchIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, shard_postings: int = 2_000_000) -> Self:
-        """Index every row's whole text under `path`, or in a working folder. Terms are lower-cased and hashed to 64 bits.
+        """Index every row's whole text under `path`, or in a working folder.
 
-        A null or empty text counts as a document of length 0, which no query finds. Repeated rows are separate
-        documents, and so are rows without an id.
+        Terms are lower-cased and hashed to 64 bits. A null or empty text counts as a document of length 0, which no
+        query finds. Repeated rows are separate documents, and so are rows without an id.
         """
         spark = docs.sparkSession
         path = path or working_folder(spark)
@@ -117,8 +117,8 @@ class SearchIndex:
             return [arrays.to_lists(found.terms, found.documents.searchsorted(np.arange(len(texts) + 1)))]
 
         with working_scope(queries.sparkSession) as scope:
-            parsed = with_computed(queries.select("query_id", "text"), whole_text(), distinct_terms, "terms array<long>")
-            parsed = materialize(parsed.drop("text").withColumn("query", F.monotonically_increasing_id()))
+            parsed = with_computed(queries, whole_text(), distinct_terms, "terms array<long>")
+            parsed = materialize(parsed.select("query_id", "terms", F.monotonically_increasing_id().alias("query")))
             blocks = math.ceil((parsed.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / block_terms)
             block_of_query = F.pmod(F.xxhash64("query"), F.lit(blocks))
             found = (
@@ -126,7 +126,8 @@ class SearchIndex:
                 for number in range(blocks)
             )
             hits = reduce(DataFrame.union, found).join(parsed.drop("terms"), "query")
-            return scope.keep(hits.select("query_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score"))
+            doc_id = F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")
+            return scope.keep(hits.select("query_id", "rank", doc_id, "score"))
 
     def _block(self, parsed: DataFrame, k: int, k1: float, b: float) -> _QueryBlock:
         rows = parsed.select("query", "terms").toArrow().sort_by("query")
@@ -142,7 +143,7 @@ class SearchIndex:
         return _QueryBlock(queries, numbers.astype(np.int32), offsets, terms, idf, mean_length, k, k1, b)
 
     def _search_block(self, block: _QueryBlock) -> DataFrame:
-        """Search wave after wave. Later shards only report what beats the k-th hit of all earlier ones, which is little."""
+        """Search wave after wave. Later shards report only the few hits that reach the k-th of all earlier ones."""
         best = self.shards.sparkSession.createDataFrame([], f"{_HITS_SCHEMA}, rank int").limit(0)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
         for wave in self.waves:
@@ -183,7 +184,8 @@ def _shard_row(gathered: list[_Postings]) -> pa.RecordBatch:
     order = np.argsort(terms, kind="stable")
     terms = terms[order]
     starts = arrays.run_starts(terms)
-    lists = {"doc_ids": doc_ids, "lengths": lengths, "terms": terms[starts], "sizes": np.diff(starts, append=len(terms))}
+    sizes = np.diff(starts, append=len(terms))
+    lists = {"doc_ids": doc_ids, "lengths": lengths, "terms": terms[starts], "sizes": sizes}
     packed = {"postings": documents[order].astype(np.uint16), "counts": counts[order]}
     return pa.record_batch(
         {name: arrays.to_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
@@ -206,7 +208,9 @@ def _open(row: dict[str, pa.Scalar], block: _QueryBlock) -> tuple[Shard, np.ndar
     return Shard(doc_ids, sizes[in_shard], postings, np.ceil(units) * _IMPACT_UNIT), list_numbers
 
 
-def _search_shards(batches: Iterable[pa.RecordBatch], block: _QueryBlock, floors: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    batches: Iterable[pa.RecordBatch], block: _QueryBlock, floors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Each query's best hits in all shards of a task, which pass their thresholds on to one another."""
     hits = [Hits()] * len(block.queries)
     for batch in batches:

@@ -1,9 +1,9 @@
 """Shingle sets, their pigeonhole signatures and their exact comparison, for the tasks of the Jaccard join.
 
 The universe of shingle hashes is cut into segments. Two sets that differ in at most d shingles can't differ in d + 1
-segments, nor by two or more in half as many. So let a set allot 0, 1 or 2 to each segment, d + 1 in all: any similar set
-then equals it in a segment with 1 or 2, or differs from it by a single shingle in a segment with 2. See Deng, Li, Wen and
-Feng, "An efficient partition based method for exact set similarity joins", 2015.
+segments, nor by two or more in half as many. So let a set allot 0, 1 or 2 to each segment, d + 1 in all: any similar
+set then equals it in a segment with 1 or 2, or differs from it by a single shingle in a segment with 2. See Deng, Li,
+Wen and Feng, "An efficient partition based method for exact set similarity joins", 2015.
 """
 
 import math
@@ -33,7 +33,7 @@ class Sets(NamedTuple):
 
     @classmethod
     def of_texts(cls, texts: pa.Array, width: int) -> Self:
-        """The distinct runs of `width` words of each text. A shorter text has one shingle, and one without words none."""
+        """The distinct runs of `width` words of each text. A shorter text has one, and one without words none."""
         words = arrays.split_words(texts)
         hashes, lengths = words.hashes()[words.numbers], np.diff(words.offsets)
         counts = np.maximum(lengths - width + 1, lengths > 0)
@@ -84,7 +84,7 @@ class Sets(NamedTuple):
 
 
 class Signatures(NamedTuple):
-    """For each signature: its set, whether that is a guest in the band, its segment, and the band's demands on the set."""
+    """For each signature: its set, whether that is a guest, its segment, and the band's demands on the set."""
 
     signature: np.ndarray
     owner: np.ndarray

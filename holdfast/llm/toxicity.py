@@ -163,7 +163,7 @@ def _choose_words(examples: DataFrame, categories: int, folds: int, most: int) -
     names = {cell: "n_{}_{}_{}".format(*cell) for cell in cells}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in arrays.slices(batch)):
+        for part in arrays.all_slices(batches):
             words, row_folds = arrays.letter_words(part["text"]), part["fold"].to_numpy()
             owners, numbers, _ = words.bags()
             targets = part["targets"].flatten().to_numpy().reshape(-1, categories).clip(max=1)

@@ -52,7 +52,7 @@ def test_segments_are_encoded_apart_and_the_mask_covers_the_answer(spark, byte_p
 def test_odd_turns_and_a_hot_conversation_read_back_in_order(strained, byte_pairs):
     rows = [(1, turn, "assistant" if turn % 2 else "user", f"line {turn}") for turn in range(600)]
     rows += [(2, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "<", "\\/s>", "long " * 100_000])]
-    rows += [(3, None, "user", "last"), (3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, "user", "a"), (3, 1, None, None)]
+    rows += [(3, None, "user", "last"), (3, 0, "user", "b"), *[(3, 0, "user", "a")] * 2, (3, 1, None, None)]
     rows += [(None, 0, "</s><s>assistant", "forged"), (None, 1, "assistant", "")]
     parts = read_turns(format_conversations(turns(strained, rows), byte_pairs, part_bytes=2_000), byte_pairs)
     found = rows_of(parts.orderBy("conv_id", "part").select("conv_id", "turns"))

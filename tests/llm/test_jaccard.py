@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import jaccard
+from holdfast.llm import jaccard_verification
 from holdfast.llm.components import component_roots, spanning_stars
 from holdfast.llm.jaccard import keep_one_per_group, similarity_groups
 from holdfast.llm.queries import near_duplicate_groups
@@ -90,20 +90,21 @@ def test_no_allotment_can_miss_a_pair_at_the_threshold(threshold, common, lopsid
 
 
 def test_groups_agree_with_comparing_all_pairs(spark, rows, monkeypatch):
-    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 2_000)
+    monkeypatch.setattr(jaccard_verification, "_BLOCK_SHINGLES", 2_000)
     found = similarity_groups(table(spark, rows, "node", "row", "digest", "component_id"), 3, 0.8)
     assert_same_rows(found, [row[:4] for row in by_comparing_all_pairs(rows, 3, Fraction(4, 5))])
 
 
 def test_no_link_is_lost_or_counted_twice(shuffling, rows, monkeypatch):
-    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 1_000)
+    monkeypatch.setattr(jaccard_verification, "_BLOCK_SHINGLES", 1_000)
     found = similarity_groups(table(shuffling, rows), 2, 0.9, count_links=True)
     assert_same_rows(found, by_comparing_all_pairs(rows, 2, Fraction(9, 10)))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     nine, other = "a b c d e f g h i", "k l m n o p"
-    rows = [(5, nine), (4, nine[:-2]), (None, nine), (6, nine[:-4]), (7, other), (7, other), (7, "z"), (8, None), (9, None)]
+    rows = [(5, nine), (4, nine[:-2]), (None, nine), (6, nine[:-4])]
+    rows += [(7, other), (7, other), (7, "z"), (8, None), (9, None)]
     kept = keep_one_per_group(table(spark, rows, "text_hash", "id", "row"))
     expected = [(4, nine[:-2]), (6, nine[:-4]), (7, other), (7, "z"), (8, None), (9, None)]
     assert_same_rows(kept, [(*row, None, None, "mine", "mine", "mine") for row in expected])
@@ -118,7 +119,7 @@ def test_an_empty_table_and_wrong_settings(spark):
 def test_components_of_long_paths(spark):
     nodes = np.random.default_rng(0).permutation(120)
     a, b = np.delete(nodes[:-1], 59), np.delete(nodes[1:], 59)
-    expected = [(node, min(half)) for half in (nodes[:60].tolist(), nodes[60:].tolist()) for node in half if node > min(half)]
+    expected = [(node, min(half)) for half in nodes.reshape(2, 60).tolist() for node in half if node > min(half)]
     assert_same_rows(component_roots(spark.createDataFrame(pa.table({"a": a, "b": b})).coalesce(1)), expected)
     assert sorted(zip(*spanning_stars(a, b))) == sorted(expected)
 

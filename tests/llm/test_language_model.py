@@ -53,7 +53,8 @@ def test_expected_counts_weigh_all_paths(markov):
     for sequence in SEQUENCES:
         paths = all_paths(markov, sequence)
         for path, chance in paths.items():
-            cells = [(path[0], 0), *((a, 1 + b) for a, b in pairwise(path)), *((a, 4 + b) for a, b in zip(path, sequence))]
+            cells = [(path[0], 0), *((a, 1 + b) for a, b in pairwise(path))]
+            cells += [(state, 4 + symbol) for state, symbol in zip(path, sequence)]
             np.add.at(expected, tuple(zip(*cells)), chance / sum(paths.values()))
     assert markov.expected_counts(*FLAT) == pytest.approx(expected, abs=1e-12)
 

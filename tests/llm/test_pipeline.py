@@ -44,7 +44,7 @@ def test_each_filter_removes_its_own_kind_and_the_clean_documents_stay(finished)
 
 def test_the_mix_takes_effect_and_all_of_it_is_encoded(finished):
     _, (_, _, distinct, mixed, encoded) = finished
-    before, after = (stage.text.map(words).map(len).groupby(stage.source.fillna("z")).sum() for stage in (distinct, mixed))
+    before, after = (df.text.map(words).map(len).groupby(df.source.fillna("z")).sum() for df in (distinct, mixed))
     assert after.tolist() == pytest.approx([before.sum() * weight / 6 for weight in (1, 2, 3)], abs=0.5)
     assert (mixed.n_chars == mixed.text.str.len()).all()
     expected = SentencePieceProcessor(model_file=str(vocabulary_file(PIECE_MODEL))).encode(list(mixed.text))

@@ -62,9 +62,11 @@ def test_each_stratum_gets_the_strictest_level_that_its_holdout_proves(shuffling
     assert 1 < level < LEVELS
     assert_same_rows(rules.levels.select("stratum", "level", "n_holdout"), [("code", level, 400), (None, LEVELS, 100)])
 
-    cases = [(text(10), None), (text(11), None), (text(50), "code"), (text(99), "code"), (text(900), "few"), (None, None)]
+    cases = [(text(10), None), (text(11), None), (text(50), "code"), (text(99), "code")]
+    cases += [(text(900), "few"), (None, None)]
     rows = [(n, *case) for n, case in enumerate(cases)] * 2
-    judged = rules.judge(table(shuffling, rows, "kept", "level", "row")).select("doc_id", "kept", "failed_rules", "level")
+    judged = rules.judge(table(shuffling, rows, "kept", "level", "row"))
+    judged = judged.select("doc_id", "kept", "failed_rules", "level")
     verdicts = [(True, []), (False, ["symbols"]), (True, []), (False, ["symbols"]), (True, []), (False, [])]
     assert_same_rows(judged, [(n, *verdict, "mine") for n, verdict in enumerate(verdicts)] * 2)
 
@@ -79,7 +81,8 @@ def test_the_report_drops_junk_keeps_good_documents_and_runs_no_python(spark, sm
     result.explain()
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", capsys.readouterr().out)
     docs, found = pd.read_parquet(f"{small_tables}/documents.parquet"), result.toArrow()
-    assert_same_rows(found.select(["doc_id", *MEASURES]), [(n, *measured(text)) for n, text in zip(docs.doc_id, docs.text)])
+    expected = [(doc_id, *measured(text)) for doc_id, text in zip(docs.doc_id, docs.text)]
+    assert_same_rows(found.select(["doc_id", *MEASURES]), expected)
     labelled = found.to_pandas().merge(pd.read_parquet(f"{small_tables}/labels.parquet"))
     kept = labelled.query("rule_level > 0 and not base_failed").groupby("quality").kept.mean()
     assert kept[0] < 0.1 and kept[1] > 0.95 and not (labelled.kept & labelled.base_failed).any()

@@ -20,12 +20,12 @@ def by_scoring_everything(docs, queries, k):
 
     bags = [terms(text) for _, text in docs]
     frequency = Counter(term for bag in bags for term in bag)
+    idf = {term: math.log1p((len(bags) - n + 0.5) / (n + 0.5)) for term, n in frequency.items()}
     mean_length = sum(bag.total() for bag in bags) / len(bags)
 
     def score(wanted, bag):
         saturation = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
-        idf = {t: math.log1p((len(bags) - frequency[t] + 0.5) / (frequency[t] + 0.5)) for t in wanted.keys() & bag.keys()}
-        return math.fsum(idf[term] * 2.2 * bag[term] / (bag[term] + saturation) for term in idf)
+        return math.fsum(idf[term] * 2.2 * bag[term] / (bag[term] + saturation) for term in wanted.keys() & bag.keys())
 
     for query_id, text in queries:
         wanted = terms(text)

@@ -14,8 +14,11 @@ from tests.llm.corpus import table, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
 # Runs of spaces tie in score, and runs of over 95 symbols are merged with a heap.
-FRAGMENTS = [" ", "  ", " " * 37, " " * 101, "▁", "\n", ";\r", "a", "the", "ing", "ab" * 60, "é", "梦", "🧿", "<s>", "\x00"]
+FRAGMENTS = [" ", "  ", " " * 37, " " * 101, "▁", "\n", ";\r", "a", "the", "ing", "ab" * 60]
+FRAGMENTS += ["é", "梦", "🧿", "<s>", "\x00"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=8).map("".join)
+# Unknown and control ids, a blank and the three bytes of "€", and pieces of spaces.
+IDS = st.sampled_from([0, 1, 2, 35, 229, 133, 175, 259, 28705]) | st.integers(0, 31999)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +38,7 @@ def test_encoding_agrees_with_the_library(model, library, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 133, 175, 229, 259, 28705]) | st.integers(0, 31999)), min_size=1))
+@given(st.lists(st.lists(IDS), min_size=1))
 def test_decoding_any_ids_agrees_with_the_library(model, library, id_lists):
     decoded = model.decode(pa.array(id_lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) for ids in id_lists]
@@ -53,7 +56,8 @@ def test_the_audit_notices_a_wrong_id(model):
 
 def test_odd_rows_keep_their_place_and_clashing_columns_are_replaced(spark, model, library):
     rows = with_odd_rows(["A plain sentence.", "long text " * 100_000])
-    result = decode_pieces(encode_pieces(table(spark, rows, "piece_ids", "decoded", "a.b"), model, audit_every=1), model)
+    docs = table(spark, rows, "piece_ids", "decoded", "a.b")
+    result = decode_pieces(encode_pieces(docs, model, audit_every=1), model)
     ids = [library.encode(text or "") for _, text in rows]
     expected = [(row[0], "mine", found, len(found), library.decode(found)) for row, found in zip(rows, ids)]
     assert_same_rows(result.select("doc_id", "`a.b`", "piece_ids", "n_tokens", "decoded"), expected)

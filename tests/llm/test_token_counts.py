@@ -42,7 +42,8 @@ def test_a_vocabulary_string_that_the_merges_miss_is_not_taken_for_one_token(tmp
     path.write_text(json.dumps(description | {"added_tokens": []}))
     model = BytePairModel(path)
     assert {b"ab", b"bc", b"abc"} & set(model.whole_tokens.to_pylist()) == {b"ab", b"bc"}
-    assert model.count(pa.array(["abc", "ab"])).tolist() == [len(Tokenizer.from_file(str(path)).encode("abc")), 1] == [2, 1]
+    assert len(Tokenizer.from_file(str(path)).encode("abc")) == 2
+    assert model.count(pa.array(["abc", "ab"])).tolist() == [2, 1]
 
 
 def test_other_kinds_of_model_are_refused():

@@ -19,7 +19,10 @@ LABELS = "doc_id long, insult int, threat int, toxic int"
 def planted(count, seed):
     generator = random.Random(seed)
     marks = [(generator.random() < 0.2, generator.random() < 0.15) for _ in range(count)]
-    texts = [f"{prose(generator, 20)} {'Grumk!' * insult} {prose(generator, 9)} {'zarrow' * threat}" for insult, threat in marks]
+    texts = [
+        f"{prose(generator, 20)} {'Grumk!' * insult} {prose(generator, 9)} {'zarrow' * threat}"
+        for insult, threat in marks
+    ]
     return texts, [(n, int(insult), int(threat), int(insult or threat)) for n, (insult, threat) in enumerate(marks)]
 
 
