@@ -1,6 +1,8 @@
 """Loading the raw extracts and taking a first look at them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.profiling import profile_columns
@@ -8,19 +10,32 @@ from holdfast.operators.sampling import sample_rows
 from holdfast.operators.sketches import sketch_columns
 from holdfast.operators.summaries import frequency_table
 from holdfast.plans.lapse.terms import event_flags
-from holdfast.sources.csv_files import read_csv_by_name, read_csv_by_position
-from holdfast.sources.schemas import POLICY_CATEGORIES, SCHEMAS
+from holdfast.sources.csv_files import convert, failed_conversions, read_csv_by_position, read_csv_texts
+from holdfast.sources.schemas import POLICY_CATEGORIES, RECORD_KEYS, SCHEMAS
 from holdfast.sources.sinks import write_parquet
-from holdfast.sources.storage import output_folder
+from holdfast.sources.storage import output_folder, write_document
 from holdfast.sources.tables import Inputs, nan_to_null, read_records, read_table
 
+log = logging.getLogger(__name__)
+
 
 def ingest_snapshots(
-    spark: SparkSession, folder: str, output: str | None = None, name_pattern: str = "*.csv"
+    spark: SparkSession, folder: str, output: str | None = None, name_pattern: str = "*.csv", line_breaks: bool = False
 ) -> DataFrame:
-    """Load a folder of monthly ISO-8859-1 extracts, whose columns drift, into one Parquet table."""
-    loaded = nan_to_null(read_csv_by_name(spark, folder, SCHEMAS["policy_snapshots"], name_pattern))
-    return write_parquet(loaded, f"{output_folder(spark, output, 'ingest')}/policy_snapshots.parquet")
+    """Load a folder of monthly ISO-8859-1 extracts, whose columns drift, into one Parquet table.
+
+    Large files are split among tasks, unless their fields may hold `line_breaks`. Values of the wrong type become null,
+    and `failed_conversions.json` counts them by column. A file without `snapshot_id` is an error.
+    """
+    schema, key = SCHEMAS["policy_snapshots"], RECORD_KEYS["policy_snapshots"]
+    output, failures = output_folder(spark, output, "ingest"), Observation()
+    texts = read_csv_texts(spark, folder, name_pattern, line_breaks=line_breaks, required=key)
+    loaded = nan_to_null(convert(texts.observe(failures, *failed_conversions(texts, schema)), schema))
+    stored = write_parquet(loaded, f"{output}/policy_snapshots.parquet")
+    if lost := {name: count for name, count in failures.get.items() if count}:
+        log.warning("Values that could not be converted: %s", lost)
+    write_document(spark, f"{output}/failed_conversions.json", lost)
+    return stored
 
 
 def count_copies(snapshots: DataFrame) -> DataFrame:
@@ -28,9 +43,12 @@ def count_copies(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(*snapshots.columns).agg(F.count("*").alias("copies"))
 
 
-def read_request_exports(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every service note in the ISO-8859-1 exports under a prefix, with the columns named by position."""
-    return read_csv_by_position(spark, prefix, SCHEMAS["service_requests"])
+def read_request_exports(spark: SparkSession, prefix: str, line_breaks: bool = True) -> DataFrame:
+    """Every service note in the ISO-8859-1 exports under a prefix, with the columns named by position.
+
+    Only exports whose notes hold no `line_breaks` can be split among tasks.
+    """
+    return read_csv_by_position(spark, prefix, SCHEMAS["service_requests"], line_breaks=line_breaks)
 
 
 def snapshot_value_frequencies(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -15,6 +15,7 @@ from holdfast.operators.reshape import stack, standardize
 from holdfast.plans.loans.config import DEFAULTS, CollectionsConfig, ConsolidationSettings, Source
 from holdfast.sources.csv_files import read_csv_by_name
 from holdfast.sources.database import read_sql
+from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.sinks import write_csv, write_parquet
 from holdfast.sources.storage import fingerprint, write_document
 from holdfast.sources.tables import Inputs, nan_to_null, read_parquet, read_table, table_fingerprints
@@ -27,7 +28,7 @@ OUTPUT_FORMATS = ("parquet", "csv")
 def _read(spark: SparkSession, inputs: Inputs, source: Source) -> DataFrame:
     match source.type:
         case "table":
-            return read_table(spark, inputs, source.path)
+            return read_table(spark, inputs, source.path, optional=SCHEMAS[source.path].names)
         case "parquet":
             return read_parquet(spark, source.path)
         case "csv":

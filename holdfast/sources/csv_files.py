@@ -2,84 +2,116 @@
 
 import csv
 import re
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+
+from holdfast.sources.storage import first_line
 
 LATIN_1 = "ISO-8859-1"
 
+_HEADERS_AT_ONCE = 32
 
-def read_csv_by_name(
+
+def read_csv_texts(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
     name_pattern: str = "*.csv",
     encoding: str = LATIN_1,
     line_breaks: bool = True,
+    required: Collection[str] = (),
 ) -> DataFrame:
-    """Stack files whose columns drift, matching them by header name.
+    """Stack files whose columns drift, as text, matching them by header name in any letter case.
 
-    Spark lines files up by position, so they are grouped by header and each layout gets its own scan.
-    A column that a file lacks is null, and one that the schema lacks is left out; without a schema, all
-    columns are kept as text. Empty fields, a single blank and values of the wrong type read as null.
+    Spark lines files up by position, so they are grouped by their first line and each layout gets its own scan. A
+    column that a file lacks is null, or an error if it is `required`. Empty fields and a single blank read as null.
     If no field holds a line break, pass `line_breaks=False` so that Spark can split large files.
     """
     layouts = _files_by_header(spark, path, name_pattern, encoding)
     if not layouts:
         raise FileNotFoundError(f"No file under {path} matches {name_pattern} and has a header")
-    if schema is None:
-        names = dict.fromkeys(name for header, _ in layouts for name in header)
-        schema = StructType([StructField(name, StringType()) for name in names])
-    scans = [_scan(spark, files, header, schema, encoding, line_breaks) for header, files in layouts]
-    return reduce(DataFrame.unionByName, scans)
+    names = {name.lower(): name for header in layouts for name in header}
+    scans = []
+    for header, files in layouts.items():
+        raw = _scan(spark, [_literal(file) for file in files], len(header), encoding, line_breaks)
+        fields = dict(zip(map(str.lower, header), map(F.col, raw.columns)))
+        if missing := [name for name in required if name.lower() not in fields]:
+            raise ValueError(f"{files[0]} lacks the key columns {missing}")
+        scans.append(raw.select([fields.get(key, F.lit(None).cast("string")).alias(names[key]) for key in names]))
+    return reduce(DataFrame.union, scans)
+
+
+def convert(texts: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns from columns of text. Absent ones and values of the wrong type are null; `35.0` is 35."""
+    return texts.select([_converted(texts, column).alias(column.name) for column in schema])
+
+
+def failed_conversions(texts: DataFrame, schema: StructType) -> list[Column]:
+    """Aggregates: for each column of the schema, the number of values that `convert` turns into null."""
+    lost = {c.name: _text(texts, c.name).isNotNull() & _converted(texts, c).isNull() for c in schema}
+    return [F.count_if(is_lost).alias(name) for name, is_lost in lost.items()]
+
+
+def read_csv_by_name(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    name_pattern: str = "*.csv",
+    encoding: str = LATIN_1,
+) -> DataFrame:
+    """The result of `read_csv_texts`, converted to a schema if there is one."""
+    texts = read_csv_texts(spark, path, name_pattern, encoding)
+    return texts if schema is None else convert(texts, schema)
 
 
 def read_csv_by_position(
     spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1, line_breaks: bool = True
 ) -> DataFrame:
     """Read every file under a path, skipping its header and naming the columns in the schema's order."""
-    return _scan(spark, [path], schema.names, schema, encoding, line_breaks)
-
-
-def _files_by_header(
-    spark: SparkSession, path: str, name_pattern: str, encoding: str
-) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with the files that have it. Executors read the lines; only names come back."""
-    lines = spark.read.text(path, pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    layouts = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").cast("binary").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_path").alias("files"))
-    )
-    return [
-        (next(csv.reader([header.decode(encoding)])), [_literal_path(uri) for uri in files])
-        for header, files in sorted(layouts.collect())
-    ]
+    return convert(_scan(spark, [path], len(schema), encoding, line_breaks).toDF(*schema.names), schema)
 
 
-def _literal_path(uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def _text(texts: DataFrame, name: str) -> Column:
+    return F.col(f"`{name}`") if name.lower() in map(str.lower, texts.columns) else F.lit(None).cast("string")
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], header: list[str], schema: StructType, encoding: str, breaks: bool
-) -> DataFrame:
-    raw = spark.read.csv(
-        paths,
-        schema=StructType([StructField(f"field_{i}", StringType()) for i in range(len(header))]),
+def _converted(texts: DataFrame, column: StructField) -> Column:
+    text = _text(texts, column.name)
+    if isinstance(column.dataType, IntegralType):
+        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\s*\z", "")).otherwise(text)
+    return text.try_cast(column.dataType)
+
+
+def _files_by_header(spark: SparkSession, path: str, name_pattern: str, encoding: str) -> dict[tuple, list[str]]:
+    """Each distinct header with the files that have it, from Spark's own listing and one line of each file."""
+    listed = spark.read.text(path, pathGlobFilter=name_pattern, recursiveFileLookup=True).inputFiles()
+    files, layouts = sorted(map(unquote, listed)), defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, line in zip(files, pool.map(partial(first_line, spark, encoding=encoding), files)):
+            if line:
+                layouts[tuple(next(csv.reader([line.removeprefix("\ufeff")])))].append(file)
+    return layouts
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], fields: int, encoding: str, line_breaks: bool) -> DataFrame:
+    return spark.read.csv(
+        list(paths),
+        schema=StructType([StructField(f"field_{i}", StringType()) for i in range(fields)]),
         header=True,
         encoding=encoding,
         escape='"',
         nullValue=" ",
         emptyValue=" ",
-        multiLine=breaks,
+        multiLine=line_breaks,
         recursiveFileLookup=True,
     )
-    fields = dict(zip(header, map(F.col, raw.columns)))
-    return raw.select([fields.get(c.name, F.lit(None)).try_cast(c.dataType).alias(c.name) for c in schema])

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
+
+from holdfast.sources.storage import exists
 
 
 def read_document_texts(spark: SparkSession, path: str, id_column: str = "document_id") -> DataFrame:
@@ -20,3 +22,12 @@ def read_json_records(
 ) -> DataFrame:
     """JSON records under a declared schema: one per line, or each file one document or array of them."""
     return spark.read.json(path, schema=schema, multiLine=whole_files, pathGlobFilter="*.json", mode="FAILFAST")
+
+
+def read_json_array(spark: SparkSession, path: str, fields: str) -> DataFrame:
+    """The objects of a UTF-8 file that holds one JSON array, with their `position` from 1. Broken JSON is an error."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    entries = F.from_json("value", ArrayType(StructType.fromDDL(fields)), {"mode": "FAILFAST"})
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(entries))
+    return numbered.select((F.col("pos") + 1).alias("position"), "col.*")

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.session import concurrently
-from holdfast.sources.storage import exists, fingerprint, read_document, write_document
+from holdfast.sources.storage import exists, fingerprint, read_document, working_scope, write_document
 from holdfast.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,8 @@ class StagedJob:
         log.info("Running stage %s", name)
         stage = self.stages[name]
         self._write_receipt(name, {})
-        stage.write(f"{self.folder}/{name}", *map(self._read, stage.reads))
+        with working_scope(self.spark):
+            stage.write(f"{self.folder}/{name}", *map(self._read, stage.reads))
         self._write_receipt(name, {"id": uuid.uuid4().hex, "basis": self._basis(name)})
 
     def _read(self, name: str) -> DataFrame:

@@ -128,6 +128,20 @@ def fingerprint(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]
     return [(path.toString(), changed, file_system.getContentSummary(path).getLength()) for path, changed in found]
 
 
+def first_line(spark: SparkSession, path: str, encoding: str) -> str | None:
+    """A text file's first line that isn't empty, without reading on; the file may be compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    stream = file_system.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        lines = getattr(spark._jvm, "java.util.Scanner")(stream, encoding).useDelimiter(r"[\r\n]+")
+        return lines.next() if lines.hasNext() else None
+    finally:
+        stream.close()
+
+
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write settings, metrics or other small facts as one JSON file."""
     text = json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n"

@@ -4,14 +4,14 @@ Jobs take their `inputs` as one folder, in which a table is `<name>.parquet`, `<
 `<name>`, or as a mapping from table names to paths.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType
 
-from holdfast.sources.csv_files import read_csv_by_name, read_csv_by_position
+from holdfast.sources.csv_files import convert, read_csv_by_position, read_csv_texts
 from holdfast.sources.documents import read_document_texts
-from holdfast.sources.schemas import RECORD_KEYS, SCHEMAS
+from holdfast.sources.schemas import FREE_TEXT_TABLES, RECORD_KEYS, SCHEMAS
 from holdfast.sources.storage import exists, fingerprint
 
 Inputs = str | Mapping[str, str]
@@ -19,11 +19,7 @@ Inputs = str | Mapping[str, str]
 
 def table_path(spark: SparkSession, inputs: Inputs, name: str) -> str:
     """Where a table lies."""
-    if isinstance(inputs, Mapping):
-        candidates = [str(inputs[name])] if name in inputs else []
-    else:
-        candidates = [f"{inputs}/{name}{ending}" for ending in (".parquet", ".csv", "")]
-    for path in candidates:
+    for path in _candidates(inputs, name):
         if exists(spark, path):
             return path
     raise FileNotFoundError(f"No table {name} in {inputs}")
@@ -35,22 +31,41 @@ def table_fingerprints(spark: SparkSession, inputs: Inputs, *names: str) -> list
     return [fingerprint(spark, str(patterns[name])) for name in names if name in patterns]
 
 
-def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
-    """A table as delivered, re-sent rows included, with exactly its declared columns."""
+def has_table(spark: SparkSession, inputs: Inputs, name: str) -> bool:
+    """Whether the inputs include a table."""
+    return any(exists(spark, path) for path in _candidates(inputs, name))
+
+
+def read_table(spark: SparkSession, inputs: Inputs, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """A table as delivered, re-sent rows included, with its declared columns.
+
+    A column that no file has is left out if it is `optional`, an error if it identifies the records, and else null.
+    """
     path = table_path(spark, inputs, name)
-    schema = SCHEMAS[name]
+    schema, keys = SCHEMAS[name], RECORD_KEYS.get(name, [])
     if name == "candidate_profiles" and _holds(spark, path, ".json"):
         return read_document_texts(spark, path, "profile_id")
-    if _holds(spark, path, ".csv"):
+    if not _holds(spark, path, ".csv"):
+        absent = _absent_from_parquet(spark, path, [*keys, *optional])
+        if missing := [key for key in keys if key in absent]:
+            raise ValueError(f"{path} lacks the key columns {missing}")
+        return nan_to_null(spark.read.schema(schema).parquet(path).selectExpr(schema.names)).drop(*absent)
+    if name == "service_requests":
         # The headers of service exports are unreliable; the order of their columns isn't.
-        read_csv = read_csv_by_position if name == "service_requests" else read_csv_by_name
-        return nan_to_null(read_csv(spark, path, schema))
-    return nan_to_null(spark.read.schema(schema).parquet(path).selectExpr(schema.names))
+        return read_csv_by_position(spark, path, schema)
+    texts = read_csv_texts(spark, path, line_breaks=name in FREE_TEXT_TABLES, required=keys)
+    return nan_to_null(convert(texts, schema)).drop(*_absent(texts, optional))
+
 
+def read_records(
+    spark: SparkSession, inputs: Inputs, name: str, where: Column | None = None, optional: Collection[str] = ()
+) -> DataFrame:
+    """A table with each record once. Copies merge before the shuffle, however many there are of one.
 
-def read_records(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
-    """A table with each record once. Copies merge before the shuffle, however many there are of one."""
-    return read_table(spark, inputs, name).dropDuplicates(RECORD_KEYS[name])
+    Spark can't move a later filter below the deduplication. Copies are exact, so one given as `where` is applied first.
+    """
+    rows = read_table(spark, inputs, name, optional)
+    return (rows if where is None else rows.where(where)).dropDuplicates(RECORD_KEYS[name])
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +85,22 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(inputs: Inputs, name: str) -> list[str]:
+    if isinstance(inputs, Mapping):
+        return [str(inputs[name])] if name in inputs else []
+    return [f"{inputs}/{name}{ending}" for ending in (".parquet", ".csv", "")]
+
+
+def _absent(df: DataFrame, names: Collection[str]) -> list[str]:
+    return [name for name in names if name.lower() not in map(str.lower, df.columns)]
+
+
+def _absent_from_parquet(spark: SparkSession, path: str, names: Collection[str]) -> list[str]:
+    """Those of the names that no file has. Only if one file lacks any are the others looked at."""
+    doubtful = _absent(spark.read.parquet(path), names) if names else []
+    return _absent(spark.read.parquet(path, mergeSchema=True), doubtful) if doubtful else []
+
+
 def _holds(spark: SparkSession, path: str, ending: str) -> bool:
     if path.endswith((ending, ".parquet")):
         return path.endswith(ending)

@@ -1,18 +1,22 @@
 """All notes and documents here are made up, with awkward characters on purpose."""
 
 import math
+import uuid
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
+from holdfast.plans.lapse.extracts import ingest_snapshots
+from holdfast.session import concurrently
 from holdfast.sources.csv_files import LATIN_1, read_csv_by_name, read_csv_by_position
+from holdfast.sources.database import read_sql
 from holdfast.sources.documents import read_json_records
 from holdfast.sources.sinks import write_csv, write_json_records, write_parquet
-from holdfast.sources.storage import materialize, shared_folder
+from holdfast.sources.storage import exists, materialize, shared_folder, working_scope
 from holdfast.sources.tables import read_parquet, read_table
-from tests.support import assert_same_rows, rows_of, write_inputs
+from tests.support import assert_same_rows, read_json, rows_of, write_inputs
 
 NOTES = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "two\nlines", "cr\rand\r\nlf", "\r"]
 NOTES += [" pad ", "  ", "#7", "N/A", "007", "é"]
@@ -67,7 +71,56 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_working_tables_end_with_their_scope_unless_they_are_kept(spark):
+    with working_scope(spark):
+        with working_scope(spark) as inner:
+            (passing,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+            kept = inner.keep(passing)
+        assert not exists(spark, passing.inputFiles()[0]) and kept.count() == 3
+    assert not exists(spark, kept.inputFiles()[0])
+
+
+def test_a_cluster_must_name_its_shared_folder_or_have_a_shared_warehouse():
+    def cluster(warehouse):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert shared_folder(cluster("hdfs:///warehouse")) == "hdfs:///warehouse/checkpoints"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster("file:/warehouse"))
+
+
+def test_extracts_load_whole_decimals_and_any_header_case_and_report_what_is_lost(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("SNAPSHOT_ID,Attained_Age,val_dt\n1,35.0,2022-01-31\n2,35.5,never\n3,,\n")
+    loaded = ingest_snapshots(spark, str(tmp_path), f"{tmp_path}/out").select("snapshot_id", "attained_age")
+    assert_same_rows(loaded, [(1, 35), (2, None), (3, None)])
+    assert read_json(tmp_path / "out" / "failed_conversions.json") == {"attained_age": 1, "val_dt": 1}
+
+
+def test_a_missing_key_column_is_an_error(spark, tmp_path):
+    (tmp_path / "policy_snapshots.csv").write_text("policy_id\nP\n")
+    spark.sql("SELECT 'A' AS agmt_pkge_id").write.parquet(f"{tmp_path}/policy_events.parquet")
+    for table, key in {"policy_snapshots": "snapshot_id", "policy_events": "event_id"}.items():
+        with pytest.raises(ValueError, match=key):
+            read_table(spark, str(tmp_path), table)
+
+
+def test_one_large_extract_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    lines = ["snapshot_id,pln_id", *(f"{n},é{n}" for n in range(3000))]
+    (tmp_path / "all.csv").write_bytes("\n".join(lines).encode(LATIN_1))
+    loaded = ingest_snapshots(session, str(tmp_path))
+    assert len(loaded.inputFiles()) > 2
+    assert_same_rows(loaded.select("snapshot_id", "pln_id"), [(n, f"é{n}") for n in range(3000)])
+
+
+def test_a_database_query_is_read_over_several_connections(spark):
+    """The database is Derby, embedded in this process and held in memory."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url, options = f"jdbc:derby:memory:{uuid.uuid4().hex}", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    feed = spark.range(10, numPartitions=1).selectExpr("nullif(id, 3) AS LINE_NO", "id * 2 AS AMOUNT")
+    feed.write.jdbc(f"{url};create=true", "feed", properties=options)
+    loaded = read_sql(spark, url, "SELECT * FROM feed WHERE amount < 10", "line_no", connections=3, options=options)
+    assert loaded.columns == ["line_no", "amount"] and loaded.rdd.getNumPartitions() == 3
+    assert_same_rows(loaded, [(0, 0), (1, 2), (2, 4), (None, 6), (4, 8)])
