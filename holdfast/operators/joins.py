@@ -12,13 +12,19 @@ from holdfast.session import concurrently
 
 
 def left_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: Sequence[str], right_id: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_id: Sequence[str],
+    right_id: Sequence[str] = (),
+    joined_ids: Sequence[str] = (),
 ) -> DataFrame:
     """A left equi-join in which nulls match nothing and the left side wins a clash of names.
 
     A hot key's rows are salted into pieces by their id, and their partners on the other side are copied
     to each piece. Null keys on the left spread the same way. Give `right_id` if the right side can have
-    many rows per key. Without hot keys this is an ordinary join.
+    many rows per key, and `joined_ids` if earlier joins have multiplied the rows of one `left_id`. Without hot
+    keys this is an ordinary join.
     """
     clashes = (set(left.columns) & set(right.columns)) - set(on)
     right = right.where(reduce(and_, [F.isnotnull(name) for name in on]))
@@ -32,7 +38,9 @@ def left_join(
     left_pieces = pieces_of(on, left_hot)
     right_pieces = pieces_of(on, right_hot)
     left = left.select(
-        "*", piece_number(left_id, left_pieces).alias("_left"), every_piece(right_pieces).alias("_right")
+        "*",
+        piece_number([*left_id, *joined_ids], left_pieces).alias("_left"),
+        every_piece(right_pieces).alias("_right"),
     )
     right = right.select(
         "*", every_piece(left_pieces).alias("_left"), piece_number(right_id or on, right_pieces).alias("_right")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import ColumnLike, as_column
 from holdfast.operators.lookback import Lookback
 from holdfast.operators.reshape import stack
-from holdfast.operators.skew import MOST_HOT_KEYS, hot_keys, pieces_of
+from holdfast.operators.skew import HotKeys, hot_keys, pieces_of
 from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import materialize
 
@@ -39,13 +39,15 @@ class Sequenced:
     _parts: Sequence["_WholeGroups | _CutGroups"]
 
     @classmethod
-    def of(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
-        """For many groups, usually all small: look for hot keys, and cut only those into ranges."""
-        hot = hot_keys(df, key)
+    def of(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], hot: HotKeys | None = None) -> Self:
+        """For many groups, usually all small: only the `hot` keys are cut into ranges.
+
+        Looking for them computes `df`. If that is costly, pass those of the table that it is made from.
+        """
+        hot = hot_keys(df, key) if hot is None else hot
         if not hot:
             return cls([_WholeGroups(df, key, order)])
-        if len(hot) >= MOST_HOT_KEYS:
-            return cls.in_ranges(df, key, order)
+        df = materialize(df)
         is_hot = pieces_of(key, hot) > 1
         return cls([_WholeGroups(df.where(~is_hot), key, order), _CutGroups.cut(df.where(is_hot), key, order)])
 

@@ -15,7 +15,6 @@ from holdfast.session import shuffle_partitions
 MIN_SPLIT_ROWS = "spark.holdfast.minSplitRows"
 _DEFAULT_MIN_SPLIT_ROWS = 20_000
 _PROBES_PER_PIECE = 32
-MOST_HOT_KEYS = 256
 
 HotKeys = dict[tuple[str | None, ...], int]
 
@@ -25,16 +24,17 @@ def hot_keys(df: DataFrame, key: Sequence[str], row_id: Sequence[str] = ()) -> H
 
     Sizes are estimated from a thin probe of the key columns. They steer how work is spread and never
     what a job returns. Given a `row_id`, the probe is a filter on it, which Spark pushes below earlier
-    joins and deduplication, down to the scan. At most the 256 largest keys are returned; any other holds
-    less than a 256th of the rows.
+    joins and deduplication, down to the scan. Fewer keys than there are shuffle partitions can
+    be hot, and all of them are returned.
     """
     smallest_piece = int(df.sparkSession.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
     rate = min(1.0, _PROBES_PER_PIECE / smallest_piece)
     probe = df.where(uniform(row_id, 0, "probe") < rate) if row_id else df.sample(fraction=rate, seed=0)
     sizes = probe.select(_as_text(key).alias("key")).rollup("key").count()
-    largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1).collect()
+    tasks = shuffle_partitions(df.sparkSession)
+    largest = sizes.where(F.col("count") > smallest_piece * rate).orderBy(F.desc("count")).limit(tasks).collect()
     total = max((size for _, size in largest), default=0)
-    share = max(smallest_piece * rate, total / shuffle_partitions(df.sparkSession))
+    share = max(smallest_piece * rate, total / tasks)
     return {tuple(value): math.ceil(size / share) for value, size in largest if value and size > share}
 
 

@@ -1,17 +1,19 @@
 """Counts, shares, histograms and correlations. Each reduces the rows before it shuffles them."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import constant_array, pearson, percent, varies
+from holdfast.functions.arithmetic import pearson, percent, varies
 from holdfast.operators.joins import left_join
 from holdfast.operators.ranking import top_per_group
-from holdfast.operators.reshape import melt
+from holdfast.operators.reshape import melt, stack
 from holdfast.sources.storage import materialize
 
+_PAIRS_AT_ONCE = 6
+
 
 def crosstab(df: DataFrame, by: str, row: str, column: str, weight: str | None = None) -> DataFrame:
     """A two-way table for each value of `by`, in long form: the count `n` and its `percent` of the row.
@@ -94,18 +96,17 @@ def histogram(df: DataFrame, value: Column, by: str, bins: int) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson's correlation of every two columns `x` and `y`, each over the `n` rows that have both.
 
-    One triangle of the matrix is aggregated, in a single pass, and then mirrored.
+    One triangle of the matrix is aggregated and then mirrored. The pairs are aggregated as columns, in groups small
+    enough for their code to be compiled, each reading only its own columns of a working table.
     """
-    triangle = list(combinations_with_replacement(range(len(columns)), 2))
-    cells = F.expr(f"inline(array({', '.join(f'struct({i} AS i, {j} AS j)' for i, j in triangle)}))")
-    x, y = F.get("values", "i"), F.get("values", "j")
-    half = (
-        df.select(*by, F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
-        .select("*", cells)
-        .select(*by, "i", "j", x.alias("x"), y.alias("y"))
-        .groupBy(*by, "i", "j")
-        .agg(F.regr_count("x", "y").alias("n"), pearson("x", "y").alias("correlation"))
-    )
-    names = constant_array(columns)
-    mirrored = [F.struct(F.get(names, a).alias("x"), F.get(names, b).alias("y")) for a, b in ("ij", "ji")]
-    return half.select(*by, F.inline(F.array_distinct(F.array(*mirrored))), "n", "correlation")
+    values = materialize(df.select(*by, *[F.col(name).cast("double") for name in columns]))
+    triangle = list(combinations_with_replacement(columns, 2))
+
+    def cell(x: str, y: str) -> Column:
+        names = [F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in dict.fromkeys([(x, y), (y, x)])]
+        measures = F.regr_count(x, y).alias("n"), pearson(x, y).alias("correlation")
+        return F.struct(F.array(*names).alias("names"), *measures)
+
+    groups = [triangle[start : start + _PAIRS_AT_ONCE] for start in range(0, len(triangle), _PAIRS_AT_ONCE)]
+    half = stack(values.groupBy(*by).agg(F.array(*starmap(cell, group)).alias("cells")) for group in groups)
+    return half.select(*by, F.inline("cells")).select(*by, F.inline("names"), "n", "correlation")

@@ -16,7 +16,7 @@ from holdfast.plans.interviews.vocabulary import (
     TERM_CORRECTIONS,
     TITLE_VARIANTS,
 )
-from holdfast.sources.tables import Inputs, read_records
+from holdfast.sources.tables import Inputs, read_records, read_table
 
 _ATTEMPT_IDS = ["attempt_id", "interview_id"]
 
@@ -46,18 +46,24 @@ def validate(corrected: DataFrame) -> DataFrame:
 
 
 def choose_answers(attempts: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """Per interview and question: the first valid attempt, which is `accepted`, or else the last one."""
+    """Per interview and question: the first valid attempt, which is `accepted`, or else the last one.
+
+    Copies change neither choice, so the texts are shuffled only once, and only the ids are made distinct to be counted.
+    """
+    question = ["interview_id", "question_no"]
+    counted = attempts.where(F.col("attempt_no") <= max_attempts)
     is_closing = F.col("question_id") == CLOSING_QUESTION
     order = F.struct("attempt_no", "attempt_id")
     answer = F.when(is_closing, COMPLETED).otherwise(F.coalesce("corrected", F.lit(NO_AUDIO)))
     attempt = F.struct("attempt_id", "question_id", "category", "question_text", "answer", "accepted")
     first_accepted = F.min_by(attempt, F.when(F.col("accepted"), order))
     return (
-        validate(correct_terms(attempts.where(F.col("attempt_no") <= max_attempts)))
+        validate(correct_terms(counted))
         .withColumns({"answer": answer, "accepted": F.col("is_valid") | is_closing})
-        .groupBy("interview_id", "question_no")
-        .agg(F.coalesce(first_accepted, F.max_by(attempt, order)).alias("chosen"), F.count("*").alias("attempts"))
-        .select("interview_id", "question_no", "chosen.*", "attempts")
+        .groupBy(question)
+        .agg(F.coalesce(first_accepted, F.max_by(attempt, order)).alias("chosen"))
+        .join(counted.groupBy(question).agg(F.count_distinct("attempt_id").alias("attempts")), question)
+        .select(*question, "chosen.*", "attempts")
     )
 
 
@@ -85,8 +91,8 @@ def extract_names(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("_name", name).select(*df.columns, *parts, "_name.rule")
 
 
-def _attempts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return read_records(spark, inputs, "interview_attempts")
+def _attempts(spark: SparkSession, inputs: Inputs, where: Column | None = None) -> DataFrame:
+    return read_records(spark, inputs, "interview_attempts", where)
 
 
 def answer_text_normalization(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -105,18 +111,18 @@ def answer_term_correction(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def answer_validation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which answers are usable, and why the others are not. The closing message expects none."""
-    attempts = _attempts(spark, inputs).where(F.col("question_id") != CLOSING_QUESTION)
+    attempts = _attempts(spark, inputs, F.col("question_id") != CLOSING_QUESTION)
     return validate(correct_terms(attempts)).select(*_ATTEMPT_IDS, "question_id", "reason", "is_valid")
 
 
 def interview_final_answers(spark: SparkSession, inputs: Inputs, max_attempts: int = 3) -> DataFrame:
     """The answer that goes on record for each question of each interview."""
-    return choose_answers(_attempts(spark, inputs), max_attempts)
+    return choose_answers(read_table(spark, inputs, "interview_attempts"), max_attempts)
 
 
 def candidate_name_extraction(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A first and last name from each spoken introduction."""
-    introductions = _attempts(spark, inputs).where((F.col("question_id") == NAME_QUESTION) & F.isnotnull("answer_text"))
+    introductions = _attempts(spark, inputs, (F.col("question_id") == NAME_QUESTION) & F.isnotnull("answer_text"))
     names = extract_names(correct_terms(introductions), "corrected")
     return names.select(*_ATTEMPT_IDS, "first_name", "last_name", "rule")
 
@@ -126,7 +132,7 @@ def role_mention_flags(spark: SparkSession, inputs: Inputs) -> DataFrame:
     text = F.lower("corrected")
     flags = {"has_title": contains_any(text, SENIOR_TITLES), "has_variant": contains_any(text, TITLE_VARIANTS)}
     return (
-        correct_terms(_attempts(spark, inputs).where(_is_role_question()))
+        correct_terms(_attempts(spark, inputs, _is_role_question()))
         .withColumns(flags)
         .select(*_ATTEMPT_IDS, *flags, (F.col("has_title") | F.col("has_variant")).alias("likely_executive"))
     )

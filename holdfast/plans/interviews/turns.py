@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import whole_quotient
 from holdfast.operators.sequences import Sequenced
-from holdfast.sources.tables import Inputs, read_records
+from holdfast.operators.skew import HotKeys, hot_keys
+from holdfast.sources.tables import Inputs, read_records, read_table
 
 
-def pair_turns(turns: DataFrame) -> DataFrame:
+def pair_turns(turns: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Pair each conversation's turns by position: first with second, third with fourth, a last one with none."""
-    numbered = Sequenced.of(turns, ["conv_id"], ["turn", "role", "text"]).numbered("position").rows
+    numbered = Sequenced.of(turns, ["conv_id"], ["turn", "role", "text"], hot).numbered("position").rows
     sides = {"question": F.col("position") % 2 == 1, "answer": F.col("position") % 2 == 0}
     parts = [
         F.max(F.when(is_side, F.col(source))).alias(name)
@@ -29,5 +30,5 @@ def flatten_pairs(pairs: DataFrame) -> DataFrame:
 
 def conversation_turn_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each conversation as questions and answers, leaving out system messages and unnumbered turns."""
-    turns = read_records(spark, inputs, "conversations")
-    return pair_turns(turns.where(F.isnotnull("turn") & ~F.col("role").eqNullSafe("system")))
+    turns = read_records(spark, inputs, "conversations", F.isnotnull("turn") & ~F.col("role").eqNullSafe("system"))
+    return pair_turns(turns, hot_keys(read_table(spark, inputs, "conversations"), ["conv_id"]))

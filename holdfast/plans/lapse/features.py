@@ -10,8 +10,9 @@ from holdfast.operators.lookback import Lookback, change_flag, lag, period_delta
 from holdfast.operators.reshape import with_formulas
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.sequences import Sequenced
-from holdfast.plans.lapse.panel import dated, join_households, join_parties
-from holdfast.plans.lapse.statuses import read_event_panel, status_history
+from holdfast.operators.skew import hot_keys
+from holdfast.plans.lapse.panel import dated, join_households, join_parties, read_snapshots
+from holdfast.plans.lapse.statuses import hot_policies, read_event_panel, status_history
 from holdfast.plans.lapse.terms import (
     AGE_BANDS,
     BILLED_PAYMENT,
@@ -118,16 +119,16 @@ def with_household_size(panel: DataFrame) -> DataFrame:
 
 def build_features(labelled: DataFrame) -> DataFrame:
     """The model-ready table. Ineligible rows go last, because they still count in other rows' history."""
-    history = Sequenced.of(with_household_size(labelled), ["policy_id"], ["month", *PANEL_KEY])
+    hot = hot_keys(labelled, ["policy_id"])
+    history = Sequenced.of(with_household_size(labelled), ["policy_id"], ["month", *PANEL_KEY], hot)
     eligible = history.look_back(**history_features()).rows.where(is_eligible())
     bands = {"age_bucket": AGE_BANDS.label("attained_age"), "cash_bucket": CASH_BANDS.label("net")}
     return with_formulas(eligible, ROW_FEATURES).withColumns(bands)
 
 
 def _owner_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    snapshots, persons, households = (
-        read_records(spark, inputs, name) for name in ("policy_snapshots", "policy_persons", "households")
-    )
+    snapshots = read_snapshots(spark, inputs)
+    persons, households = (read_records(spark, inputs, name) for name in ("policy_persons", "households"))
     return with_formulas(join_parties(dated(snapshots), join_households(persons, households)), ROW_FEATURES)
 
 
@@ -165,7 +166,7 @@ def payment_gap_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     }
     panel = read_event_panel(spark, inputs).select(*EVENT_KEY, "policy_id", "month", *EVENT_PHRASES, paid, billed)
     return (
-        status_history(panel, paid_then=lag(paid, 3), billed_then=lag(billed, 3))
+        status_history(panel, hot_policies(spark, inputs), paid_then=lag(paid, 3), billed_then=lag(billed, 3))
         .look_back(**status_counts("prior_3_status", min_rows=3))
         .backward_fill(**{name: name for name in COUNTED_STATUSES})
         .derive(**gaps)

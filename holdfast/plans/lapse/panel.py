@@ -3,12 +3,21 @@
 Joins keep every partner, so several events, joint owners or tied requests multiply a snapshot's row.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_key
 from holdfast.operators.joins import left_join
+from holdfast.operators.reshape import present
 from holdfast.plans.lapse.terms import AGREEMENT_MONTH, HORIZON, event_flags
+from holdfast.sources.tables import Inputs, read_records
+
+
+def read_snapshots(spark: SparkSession, inputs: Inputs, optional: Collection[str] = ()) -> DataFrame:
+    """Each snapshot that has a valuation date, once."""
+    return read_records(spark, inputs, "policy_snapshots", F.isnotnull("val_dt"), optional)
 
 
 def dated(snapshots: DataFrame) -> DataFrame:
@@ -35,13 +44,15 @@ def join_households(persons: DataFrame, households: DataFrame) -> DataFrame:
 
 def join_parties(panel: DataFrame, parties: DataFrame) -> DataFrame:
     """Pair each panel row with every party record of its agreement and month."""
-    return left_join(panel, parties, AGREEMENT_MONTH, ["snapshot_id"], ["party_id"])
+    joined_ids = present(panel, ["event_id", "sr_category"])
+    return left_join(panel, parties, AGREEMENT_MONTH, ["snapshot_id"], ["party_id"], joined_ids)
 
 
 def join_requests(panel: DataFrame, rollup: DataFrame) -> DataFrame:
     """Pair each panel row with its policy's longest service requests of the month."""
     requests = rollup.withColumn("policy_id", F.col("policy_nbr"))
-    return left_join(panel, requests, ["policy_id", "month"], ["snapshot_id"], ["policy_nbr", "sr_category"])
+    request_id, joined_ids = ["policy_nbr", "sr_category"], present(panel, ["event_id"])
+    return left_join(panel, requests, ["policy_id", "month"], ["snapshot_id"], request_id, joined_ids)
 
 
 def curate(panel: DataFrame, parties: DataFrame, rollup: DataFrame) -> DataFrame:

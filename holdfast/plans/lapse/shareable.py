@@ -13,8 +13,9 @@ from holdfast.functions.dates import period_key
 from holdfast.operators.lookback import lag, pct_change, run_start
 from holdfast.operators.reshape import present
 from holdfast.operators.sequences import Sequenced
+from holdfast.operators.skew import HotKeys
 from holdfast.plans.lapse.panel import join_parties, with_party_months
-from holdfast.plans.lapse.statuses import read_event_panel, status_history
+from holdfast.plans.lapse.statuses import hot_policies, read_event_panel, status_history
 from holdfast.plans.lapse.terms import EVENT_KEY, EVENT_PHRASES, PERSON_KEY, POLICY_AGE, binary_targets, is_eligible
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, output_folder, write_document
@@ -69,10 +70,10 @@ _RISK_INPUTS = [
 ]
 
 
-def label_history(panel: DataFrame) -> DataFrame:
+def label_history(panel: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Label each row of the event panel with its own event status and that of three rows earlier."""
     return (
-        status_history(panel, prev_surrender=lag("surrender_ind"), prev_reinstate=lag("reinstate_ind"))
+        status_history(panel, hot, prev_surrender=lag("surrender_ind"), prev_reinstate=lag("reinstate_ind"))
         .rows.withColumnsRenamed({"cur_status": "future_status", "prior_3_status": "current_status"})
         .withColumns(binary_targets())
     )
@@ -161,7 +162,7 @@ def shareable_policy_dataset(
     """
     folder = output_folder(spark, output, "shareable")
     counts = Observation()
-    history = materialize(label_history(read_event_panel(spark, inputs)))
+    history = materialize(label_history(read_event_panel(spark, inputs), hot_policies(spark, inputs)))
     rows = join_owners(history, read_records(spark, inputs, "policy_persons"))
     rows = rows.observe(counts, F.count("*").alias("rows"), F.count_if(is_shareable()).alias("kept"))
     published = write_parquet(rows.where(is_shareable()).drop(*sensitive), f"{folder}/dataset")
@@ -174,12 +175,14 @@ def shareable_policy_dataset(
 
 def policy_risk_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cash, payment, stability and composite risk features for every eligible policy-month."""
-    used = ["policy_id", "month", "base_face_amt", *_RISK_INPUTS]
+    panel = read_event_panel(spark, inputs, optional=["tot_loan_prncpl", "unpd_loan_int_due"])
+    persons = read_records(spark, inputs, "policy_persons", optional=["subj_aum_amt"])
+    used = present(panel, ["policy_id", "month", "base_face_amt", *_RISK_INPUTS])
     placing = [*EVENT_KEY, "agmt_pkge_id", "val_year", "val_month", "val_dt", "issue_dt"]
-    panel = read_event_panel(spark, inputs).select(*placing, *used, *EVENT_PHRASES)
-    history = materialize(label_history(panel).select(*placing, *used, "current_status"))
-    dataset = join_owners(history, read_records(spark, inputs, "policy_persons")).where(is_shareable())
-    dataset = materialize(dataset.select(*PERSON_KEY, *used, "current_status", "policy_age", "subj_aum_amt"))
+    history = label_history(panel.select(*placing, *used, *EVENT_PHRASES), hot_policies(spark, inputs))
+    dataset = join_owners(materialize(history.select(*placing, *used, "current_status")), persons).where(is_shareable())
+    owner_facts = present(persons, ["subj_aum_amt"])
+    dataset = materialize(dataset.select(*PERSON_KEY, *used, "current_status", "policy_age", *owner_facts))
     ratios = ["cash_value_ratio", "cash_premium_ratio", "payment_burden", "mode_risk", "payment_stability"]
     others = [name for group in ("temporal", "risk", "interaction") for name in FEATURE_GROUPS[group]]
     return add_risk_features(dataset).select(*PERSON_KEY, *ratios, *others)

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.lookback import Lookback, lag
 from holdfast.operators.sequences import Sequenced
+from holdfast.operators.skew import HotKeys, hot_keys
 from holdfast.operators.summaries import crosstab
-from holdfast.plans.lapse.panel import curate, join_future_events, monthly_counts, with_party_months
+from holdfast.plans.lapse.panel import (
+    curate,
+    dated,
+    join_future_events,
+    monthly_counts,
+    read_snapshots,
+    with_party_months,
+)
 from holdfast.plans.lapse.requests import read_rollup
 from holdfast.plans.lapse.terms import (
     EVENT_KEY,
@@ -25,19 +33,31 @@ from holdfast.plans.lapse.terms import (
 from holdfast.session import concurrently
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, output_folder
-from holdfast.sources.tables import Inputs, read_parquet, read_records
+from holdfast.sources.tables import Inputs, read_parquet, read_records, read_table
 
 _LAGS = (1, 2, 3)
 _PRIOR_STATUSES = {f"prior_{rows}_status": lag("cur_status", rows, "current") for rows in _LAGS}
 _PRIOR_FLAGS = {name.replace("_ind", f"_lag{rows}"): lag(name, rows, 0) for name in EVENT_PHRASES for rows in _LAGS}
 
 
-def read_event_panel(spark: SparkSession, inputs: Inputs, horizon: int = HORIZON) -> DataFrame:
+def read_event_panel(
+    spark: SparkSession, inputs: Inputs, horizon: int = HORIZON, optional: Sequence[str] = ()
+) -> DataFrame:
     """The raw snapshots paired with their later events, or the stored `panel` if the inputs name one."""
-    if isinstance(inputs, Mapping) and "panel" in inputs:
+    if _names_panel(inputs):
         return read_parquet(spark, inputs["panel"])
-    snapshots, events = (read_records(spark, inputs, name) for name in ("policy_snapshots", "policy_events"))
-    return join_future_events(snapshots, events, horizon)
+    events = read_records(spark, inputs, "policy_events", F.isnotnull("agmt_pkge_id") & F.isnotnull("prcs_dt"))
+    return join_future_events(read_snapshots(spark, inputs, optional), events, horizon)
+
+
+def hot_policies(spark: SparkSession, inputs: Inputs) -> HotKeys:
+    """The policies with too many rows for one task, from a probe of that one column where it is stored."""
+    stored = read_event_panel(spark, inputs) if _names_panel(inputs) else read_table(spark, inputs, "policy_snapshots")
+    return hot_keys(stored, ["policy_id"])
+
+
+def _names_panel(inputs: Inputs) -> bool:
+    return isinstance(inputs, Mapping) and "panel" in inputs
 
 
 def read_curated(spark: SparkSession, inputs: Inputs, columns: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
@@ -72,10 +92,10 @@ def status_labels(curated: DataFrame, horizon: int = HORIZON) -> Sequenced:
     )
 
 
-def status_history(panel: DataFrame, **also: Lookback) -> Sequenced:
+def status_history(panel: DataFrame, hot: HotKeys | None = None, **also: Lookback) -> Sequenced:
     """Add each row's own `cur_status`, the statuses and flags of the three rows before it, and any other lookbacks."""
     return (
-        Sequenced.of(panel, ["policy_id"], ["month", *EVENT_KEY])
+        Sequenced.of(panel, ["policy_id"], ["month", *EVENT_KEY], hot)
         .derive(cur_status=event_status())
         .look_back(**_PRIOR_STATUSES, **_PRIOR_FLAGS, **also)
     )
@@ -96,7 +116,7 @@ def next_month_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One-month transition matrices in which a policy keeps the state of its last event."""
     panel = read_event_panel(spark, inputs, horizon=1).select(*EVENT_KEY, "policy_id", "month", "evnt_desc")
     states = (
-        Sequenced.of(panel, ["policy_id"], ["month", *EVENT_KEY])
+        Sequenced.of(panel, ["policy_id"], ["month", *EVENT_KEY], hot_policies(spark, inputs))
         .forward_fill(last_event="evnt_desc")
         .derive(**event_flags("last_event") | {"reinstate_ind": F.lit(0)})
         .derive(to_status=event_status())
@@ -107,11 +127,17 @@ def next_month_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def policy_status_history(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Store every policy-month with its event status and those of the three rows before it."""
-    history = status_history(read_event_panel(spark, inputs)).rows
+    history = status_history(read_event_panel(spark, inputs), hot_policies(spark, inputs)).rows
     stored = write_parquet(history, f"{output_folder(spark, output, 'status-history')}/history")
     return stored.select(*EVENT_KEY, "policy_id", "month", "cur_status", *_PRIOR_STATUSES, *_PRIOR_FLAGS)
 
 
 def monthly_event_counts(spark: SparkSession, inputs: Inputs, horizon: int = HORIZON) -> DataFrame:
-    """Snapshots per month and how many of them each kind of event follows, to spot short or doubled extracts."""
-    return monthly_counts(read_event_panel(spark, inputs, horizon))
+    """Snapshots per month and how many of them each kind of event follows, to spot short or doubled extracts.
+
+    `delivered_rows` counts the month's rows as they arrived, and `copies` those that were sent more than once.
+    """
+    delivered = dated(read_table(spark, inputs, "policy_snapshots")).groupBy("month")
+    counts = monthly_counts(read_event_panel(spark, inputs, horizon))
+    counts = counts.join(delivered.agg(F.count("*").alias("delivered_rows")), "month")
+    return counts.withColumn("copies", F.col("delivered_rows") - F.col("snapshots"))

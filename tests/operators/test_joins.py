@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.joins import left_join
 from holdfast.operators.ranking import keep_first, top_overall, top_per_group
-from holdfast.operators.skew import hot_keys
+from holdfast.operators.skew import MIN_SPLIT_ROWS, hot_keys
 from tests.support import assert_same_rows, rows_of
 
 
@@ -49,3 +49,11 @@ def test_rankings_break_ties_and_cut_before_the_shuffle(spark, capsys):
     for ranked in (keep_first(df, ["k"], ["name"]), top_per_group(df, ["k"], ["name"], 2)):
         ranked.explain()
         assert any("WindowGroupLimit" in line and "Partial" in line for line in capsys.readouterr().out.splitlines())
+
+
+def test_hundreds_of_hot_keys_are_all_split(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SPLIT_ROWS, "4")
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    hot = hot_keys(session.range(30_000, numPartitions=2).selectExpr("id % 300 AS key"), ["key"])
+    assert hot == {(str(key),): 4 for key in range(300)}

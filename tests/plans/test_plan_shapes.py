@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from holdfast.plans.interviews.answers import interview_final_answers
+from holdfast.operators import sequences
+from holdfast.plans.interviews.answers import candidate_name_extraction, interview_final_answers
+from holdfast.plans.lapse import statuses
 from holdfast.plans.lapse.baselines import lapse_mutual_information
 from holdfast.plans.lapse.features import payment_gap_features
 from holdfast.plans.lapse.reports import annualized_lapse_rates
@@ -24,7 +26,20 @@ def plan_of(spark, tiny_tables, capsys):
 def test_columns_and_filters_reach_the_scan(plan_of):
     plan = plan_of(annualized_lapse_rates)
     assert "ReadSchema: struct<snapshot_id:bigint,agmt_pkge_id:string,val_dt:date,issue_dt:date>" in plan
-    assert "StringContains(evnt_desc,Lapse)" in plan
+    assert "StringContains(evnt_desc,Lapse)" in plan and "PushedFilters: [IsNotNull(val_dt)]" in plan
+    assert "EqualTo(question_id,name)" in plan_of(candidate_name_extraction)
+
+
+def test_the_hot_key_probe_neither_deduplicates_nor_joins(spark, tiny_tables, monkeypatch, capsys):
+    def explain_probe(df, *_):
+        df.explain()
+        return {}
+
+    for module in (sequences, statuses):
+        monkeypatch.setattr(module, "hot_keys", explain_probe)
+    statuses.policy_status_history(spark, tiny_tables)
+    probed = capsys.readouterr().out
+    assert probed.count("FileScan") == 1 and not re.search("Join|Aggregate", probed)
 
 
 def test_all_windows_over_a_policy_share_one_shuffle(plan_of):
