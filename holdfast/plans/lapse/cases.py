@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import flag
 from holdfast.functions.dates import month_key
 from holdfast.operators.joins import left_join
-from holdfast.plans.lapse.panel import dated
+from holdfast.plans.lapse.panel import dated, read_snapshots
 from holdfast.plans.lapse.terms import AGREEMENT_MONTH, EVENT_PHRASES, HORIZON
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.storage import output_folder
-from holdfast.sources.tables import Inputs, read_records, read_table
+from holdfast.sources.storage import materialize, output_folder, working_scope
+from holdfast.sources.tables import Inputs, read_table
 
 
 def _losses(events: DataFrame, horizon: int) -> DataFrame:
@@ -35,23 +35,26 @@ def label_cases(snapshots: DataFrame, events: DataFrame, horizon: int = HORIZON)
 
 def read_cases(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cases of the raw extracts, with all snapshot columns."""
-    return label_cases(read_records(spark, inputs, "policy_snapshots"), read_table(spark, inputs, "policy_events"))
+    return label_cases(read_snapshots(spark, inputs), read_table(spark, inputs, "policy_events"))
 
 
-def store_first_labels(labels: KeyedTable, snapshots: DataFrame, events: DataFrame) -> None:
-    """Store every case with the target that the events so far give it, kept for good as `first_target`."""
+def store_new_cases(labels: KeyedTable, snapshots: DataFrame, events: DataFrame) -> None:
+    """Store each case that the table lacks, with the target that the events give it kept for good as `first_target`."""
+    if labels.versions():
+        snapshots = snapshots.join(labels.read(), "snapshot_id", "left_anti")
     cases = label_cases(snapshots, events).withColumn("first_target", F.col("target"))
-    labels.upsert(cases.select("snapshot_id", *AGREEMENT_MONTH, "first_target", "target", "known_at"), version=0)
+    labels.upsert(cases.select("snapshot_id", *AGREEMENT_MONTH, "first_target", "target", "known_at"))
 
 
 def merge_events(labels: KeyedTable, events: DataFrame) -> None:
     """Upsert the stored cases that new or late events change. Merging the same events again changes none."""
-    news = _losses(events, HORIZON).withColumnRenamed("known_at", "reported_at")
-    earliest = F.least("known_at", "reported_at")
-    changed = left_join(labels.read(), news, AGREEMENT_MONTH, ["snapshot_id"]).where(
-        F.isnotnull("reported_at") & ~earliest.eqNullSafe(F.col("known_at"))
-    )
-    labels.upsert(changed.withColumns({"target": F.lit(1), "known_at": earliest}).drop("reported_at"))
+    with working_scope(labels.spark):
+        news = materialize(_losses(events, HORIZON).withColumnRenamed("known_at", "reported_at"))
+        earliest = F.least("known_at", "reported_at")
+        changed = left_join(labels.read(near=news), news, AGREEMENT_MONTH, ["snapshot_id"]).where(
+            F.isnotnull("reported_at") & ~earliest.eqNullSafe(F.col("known_at"))
+        )
+        labels.upsert(changed.withColumns({"target": F.lit(1), "known_at": earliest}).drop("reported_at"))
 
 
 def lapse_target_refresh(
@@ -63,13 +66,14 @@ def lapse_target_refresh(
     """Keep stored lapse labels current without rebuilding them.
 
     The labels are first stored from the events loaded before the first cutoff. The events loaded between
-    cutoffs, and after the last, are then merged in turn. A rerun on the same output finishes what is missing.
+    cutoffs, and after the last, are then merged in turn, each reading only the months that it concerns. A rerun on
+    the same output finishes what is missing, and takes in snapshots and events that have arrived since.
     """
-    labels = KeyedTable(spark, f"{output_folder(spark, output, 'lapse-targets')}/targets", ["snapshot_id"])
+    labels = KeyedTable(spark, f"{output_folder(spark, output, 'lapse-targets')}/targets", ["snapshot_id"], ["month"])
     events = read_table(spark, inputs, "policy_events")
     loaded_before = [F.to_date("loaded_at") < F.lit(cutoff) for cutoff in cutoffs]
-    if not labels.versions():
-        store_first_labels(labels, read_records(spark, inputs, "policy_snapshots"), events.where(loaded_before[0]))
-    for earlier, so_far in pairwise([*loaded_before, F.lit(True)]):
+    nothing_yet = [F.lit(False)] if labels.versions() else []
+    store_new_cases(labels, read_snapshots(spark, inputs), events.where(loaded_before[0]))
+    for earlier, so_far in pairwise([*nothing_yet, *loaded_before, F.lit(True)]):
         merge_events(labels, events.where(so_far & ~earlier))
     return labels.read().select("snapshot_id", "first_target", "target", "known_at")

@@ -30,13 +30,14 @@ def clean_notes(notes: DataFrame) -> DataFrame:
 
 
 def request_lifecycles(notes: DataFrame) -> DataFrame:
-    """One row per policy and category over all history, from the first creation to the last closing.
+    """One row per policy and category over all history, from the first creation to the last closing."""
+    return merge_lifecycles(clean_notes(notes))
 
-    The notes may be a stream. Every measure is a minimum or a maximum, so repeated notes change nothing.
-    """
+
+def merge_lifecycles(parts: DataFrame) -> DataFrame:
+    """Merge cleaned notes or partial lifecycles. Every measure is a minimum or a maximum, so repeats change nothing."""
     return (
-        clean_notes(notes)
-        .groupBy(*LIFECYCLE_KEY)
+        parts.groupBy(*LIFECYCLE_KEY)
         .agg(
             F.min("create_dt").alias("create_dt"),
             F.max("close_dt").alias("close_dt"),

@@ -1,86 +1,101 @@
 """Upserts into plain Parquet, for the jobs that keep a stored table current."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from holdfast.functions.arithmetic import ColumnLike
+from holdfast.session import shuffle_partitions
 from holdfast.sources.sinks import write_parquet
-from holdfast.sources.storage import matching_paths
+from holdfast.sources.storage import matching_paths, materialize, read_document, write_document
 
-_VERSION, _REMOVED = "_version", "_removed"
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, stored as numbered folders of changed rows.
+    """A table whose rows are dealt into buckets, so that a change reads and rewrites only the buckets that it touches.
 
-    An upsert writes only its own rows, and counts once Spark has marked the folder complete. So a stop in
-    mid-write leaves the table as it was, and writing a version again changes nothing. Now and then all rows
-    are copied to one folder, which limits what a reader has to merge.
+    A bucket is a hash of `bucket_by`, which must be equal for rows of one non-null `key` and defaults to it. Choose
+    something that a batch has few values of, such as a day. There are as many buckets as the session that began the
+    table had shuffle partitions.
+
+    Each version is a folder of the buckets that it rewrote, and counts once it is marked complete. So a stop in
+    mid-write leaves the table as it was, and writing a version again changes nothing.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
-    versions_per_copy: int = 16
+    bucket_by: Sequence[ColumnLike] = ()
 
     def versions(self) -> list[int]:
         """The completely written versions, oldest first."""
-        return self._complete("changes")
-
-    def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> DataFrame:
-        """Insert or replace `rows` and drop the keys in `removed`, as the given or else the next version.
-
-        Returns the upserted rows as stored.
-        """
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            gone = removed.select(*self.key, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        folder = self._folder("changes", version)
-        stored = write_parquet(changes.withColumn(_VERSION, F.lit(version)), folder)
-        if version and version % self.versions_per_copy == 0:
-            write_parquet(self._merge([*self._folders(before=version), folder]), self._folder("copy", version))
-        return stored.where(~F.col(_REMOVED)).select(rows.columns)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
-        return self._merge(self._folders(before)).drop(_REMOVED, _VERSION)
+        markers = matching_paths(self.spark, f"{self.path}/version-*/_COMPLETE")
+        return [int(marker.split("/")[-2].removeprefix("version-")) for marker in markers]
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in the buckets that the rows of `near` fall into."""
+        layout = self._layout()
+        if layout is None:
+            raise FileNotFoundError(f"No complete version of the table at {self.path}")
+        return self._read(layout, layout["versions"] if near is None else self._touched(near, layout))
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Put `rows` in place of all stored rows with their keys. Returns the rewritten buckets."""
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new, list(self.key), "left_anti"))
+
+        return self._rewrite(rows, replace, version)
+
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], version: int | None = None) -> DataFrame:
+        """Fold `rows` in by `reduce`, which must accept its own result as input. Returns the rewritten buckets."""
+        return self._rewrite(reduce(rows), lambda stored, new: reduce(new.unionByName(stored)), version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last version needs, for housekeeping to expire."""
-        versions = self.versions()
-        copies = self._complete("copy")
-        base = max((copy for copy in copies if copy < versions[-1]), default=-1)
-        old_changes = [self._folder("changes", version) for version in versions if version <= base]
-        return old_changes + [self._folder("copy", copy) for copy in copies if copy < base]
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The latest full copy, if there is one, and the changes since."""
-        copied = max(self._complete("copy", before), default=-1)
-        folders = [self._folder("copy", copied)] if copied >= 0 else []
-        folders += [self._folder("changes", n) for n in self._complete("changes", before) if n > copied]
-        if not folders:
-            raise FileNotFoundError(f"No complete version of the table at {self.path}")
-        return folders
-
-    def _merge(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of the first folder, which is the large one, overlaid with those of the others."""
-        rows = self.spark.read.parquet(folders[0])
-        if len(folders) > 1:
-            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
-            newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row"))
-            rows = newest.select("row.*").unionByName(rows.join(changes, list(self.key), "left_anti"))
-        return rows.where(~F.col(_REMOVED))
-
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        numbers = [int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers]
-        return [number for number in numbers if before is None or number < before]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:010d}"
+        layouts = [self._layout(before=version + 1) for version in self.versions()[-2:]]
+        needed = tuple(self._place(layout, bucket) for layout in layouts for bucket in layout["versions"])
+        written = matching_paths(self.spark, f"{self.path}/version-*/{_BUCKET}=*")
+        return [folder for folder in written if not folder.endswith(needed)]
+
+    def _rewrite(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None
+    ) -> DataFrame:
+        version = max(self.versions(), default=-1) + 1 if version is None else version
+        if layout := self._layout(before=version):
+            rows = materialize(rows)
+            rows = combine(self._read(layout, self._touched(rows, layout)), rows)
+        else:
+            layout = {"buckets": shuffle_partitions(self.spark), "schema": rows.schema.jsonValue(), "versions": {}}
+        folder = f"{self.path}/version-{version:010d}"
+        write_parquet(rows.withColumn(_BUCKET, self._bucket(layout)).hint("rebalance", _BUCKET), folder, [_BUCKET])
+        written = [path.rpartition("=")[2] for path in matching_paths(self.spark, f"{folder}/{_BUCKET}=*")]
+        layout["versions"] |= dict.fromkeys(written, version)
+        write_document(self.spark, f"{folder}/_layout.json", layout)
+        write_document(self.spark, f"{folder}/_COMPLETE", version)
+        return self._read(layout, written)
+
+    def _layout(self, before: int | None = None) -> dict[str, Any] | None:
+        """The number of buckets, the schema, and for each filled bucket the version that holds it."""
+        versions = [version for version in self.versions() if before is None or version < before]
+        return read_document(self.spark, f"{self.path}/version-{versions[-1]:010d}/_layout.json") if versions else None
+
+    def _bucket(self, layout: dict[str, Any]) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.key)), F.lit(layout["buckets"]))
+
+    def _touched(self, rows: DataFrame, layout: dict[str, Any]) -> list[str]:
+        return [str(bucket) for (bucket,) in rows.select(self._bucket(layout)).distinct().collect()]
+
+    def _read(self, layout: dict[str, Any], buckets: Collection[str]) -> DataFrame:
+        folders = [f"{self.path}/{self._place(layout, bucket)}" for bucket in buckets if bucket in layout["versions"]]
+        return self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*folders)
+
+    @staticmethod
+    def _place(layout: dict[str, Any], bucket: str) -> str:
+        return f"version-{layout['versions'][bucket]:010d}/{_BUCKET}={bucket}"

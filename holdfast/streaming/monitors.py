@@ -5,68 +5,71 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_key
 from holdfast.operators.significance import in_arms
-from holdfast.plans.lapse.requests import LIFECYCLE_KEY, request_lifecycles
+from holdfast.plans.lapse.requests import clean_notes, merge_lifecycles
 from holdfast.plans.lapse.terms import event_flags
-from holdfast.sources.schemas import RECORD_KEYS
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import Inputs
-from holdfast.streaming.upserts import CATCH_UP, Pace, first_arrivals, keep_current, stream_table
+from holdfast.streaming.upserts import CATCH_UP, Pace, keep_counted, keep_reduced, stream_table
 
+_EVENT_COUNTS = {"lapse_ind": "lapses", "surrender_ind": "surrenders", "reinstate_ind": "reinstatements"}
 
-def count_events(events: DataFrame) -> DataFrame:
-    """Events of each kind per processing month, each event once. The events may be a stream."""
-    kinds = {"lapse_ind": "lapses", "surrender_ind": "surrenders", "reinstate_ind": "reinstatements"}
+
+def event_facts(events: DataFrame) -> DataFrame:
+    """What is counted of each dated event, beside its id."""
     return (
         events.where(F.isnotnull("prcs_dt"))
         .withColumns(event_flags() | {"month": month_key("prcs_dt"), "has_agreement": F.isnotnull("agmt_pkge_id")})
-        .select("event_id", "month", "has_agreement", *kinds)
-        .transform(first_arrivals, RECORD_KEYS["policy_events"])
-        .groupBy("month")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if("has_agreement").alias("with_agreement"),
-            *[F.sum(name).alias(count) for name, count in kinds.items()],
-        )
+        .select("event_id", "month", "has_agreement", *_EVENT_COUNTS)
+    )
+
+
+def count_events(facts: DataFrame) -> DataFrame:
+    """Events of each kind per processing month."""
+    return facts.groupBy("month").agg(
+        F.count("*").alias("n_events"),
+        F.count_if("has_agreement").alias("with_agreement"),
+        *[F.sum(name).alias(count) for name, count in _EVENT_COUNTS.items()],
     )
 
 
-def count_enrolment(subjects: DataFrame) -> DataFrame:
-    """Subjects, outcomes and successes per experiment, day and arm, each subject once. They may be a stream."""
+def enrolment_facts(subjects: DataFrame) -> DataFrame:
+    """What is counted of each subject that was assigned to an arm, beside its id."""
+    assigned = in_arms(subjects.where(F.isnotnull("assigned_at"))).withColumn("day", F.to_date("assigned_at"))
+    return assigned.select("experiment_id", "subject_id", "day", "test_group", "collection_success")
+
+
+def count_enrolment(facts: DataFrame) -> DataFrame:
+    """Subjects, outcomes and successes per experiment, day and arm."""
     outcome = F.col("collection_success")
-    return (
-        in_arms(subjects.where(F.isnotnull("assigned_at")))
-        .select("experiment_id", "subject_id", F.to_date("assigned_at").alias("day"), "test_group", outcome)
-        .transform(first_arrivals, RECORD_KEYS["experiment_subjects"])
-        .groupBy("experiment_id", "day", "test_group")
-        .agg(
-            F.count("*").alias("subjects"),
-            F.count_if(outcome.isin(0, 1)).alias("outcomes"),
-            F.count_if(outcome == 1).alias("successes"),
-        )
-        .withColumn("success_rate", F.try_divide("successes", "outcomes"))
+    counts = facts.groupBy("experiment_id", "day", "test_group").agg(
+        F.count("*").alias("subjects"),
+        F.count_if(outcome.isin(0, 1)).alias("outcomes"),
+        F.count_if(outcome == 1).alias("successes"),
     )
+    return counts.withColumn("success_rate", F.try_divide("successes", "outcomes"))
 
 
 def policy_event_counts_stream(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep monthly counts of lapses, surrenders and reinstatements current as policy events arrive."""
-    counts = count_events(stream_table(spark, inputs, "policy_events", pace))
-    return keep_current(counts, ["month"], f"{output_folder(spark, output, 'stream')}/event_counts", pace)
+    facts = event_facts(stream_table(spark, inputs, "policy_events", pace))
+    return keep_counted(facts, count_events, ["month"], f"{output_folder(spark, output, 'stream')}/event_counts", pace)
 
 
 def experiment_monitor_stream(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily enrolment and success counts of running experiments current as subjects arrive."""
-    counts = count_enrolment(stream_table(spark, inputs, "experiment_subjects", pace))
+    facts = enrolment_facts(stream_table(spark, inputs, "experiment_subjects", pace))
     folder = f"{output_folder(spark, output, 'stream')}/enrolment"
-    return keep_current(counts, ["experiment_id", "day", "test_group"], folder, pace)
+    return keep_counted(facts, count_enrolment, ["experiment_id", "day"], folder, pace)
 
 
 def request_lifecycle_stream(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each policy's request lifecycles current as service notes arrive."""
-    lifecycles = request_lifecycles(stream_table(spark, inputs, "service_requests", pace)).drop("is_complaint")
-    return keep_current(lifecycles, LIFECYCLE_KEY, f"{output_folder(spark, output, 'stream')}/lifecycles", pace)
+    notes = clean_notes(stream_table(spark, inputs, "service_requests", pace))
+    folder = f"{output_folder(spark, output, 'stream')}/lifecycles"
+    return keep_reduced(notes, merge_lifecycles, ["policy_nbr"], folder, pace).drop("is_complaint")

@@ -1,9 +1,9 @@
 """Cutting audio levels into speech segments that end after about two seconds of silence.
 
 A late recording can join two stored segments, which session windows allow only up to a watermark. So the
-stream keeps each interview's active frames in fixed slots of time, and every batch rebuilds the segments of
-the interviews that it touched from their slots. A slot is no wider than the longest pause, so it never holds
-parts of two segments, and no state key grows with the length of an interview.
+stream stores each interview's active frames in fixed slots of time, and every batch rebuilds the segments in
+the buckets that it touched from their slots. A slot is no wider than the longest pause, so it never holds
+parts of two segments, and no row grows with the length of an interview.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,20 +15,19 @@ from holdfast.operators.sequences import Sequenced
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import Inputs
-from holdfast.streaming.upserts import CATCH_UP, Pace, current_rows, run_updates, stream_table
+from holdfast.streaming.upserts import CATCH_UP, Pace, current_rows, run_batches, stream_table
 
 FRAME_MICROS = 30_000
 PAUSE_MICROS = 66 * FRAME_MICROS
 FULL_SCALE = 32768
 SILENCE_DECIBELS = -50
 
-SEGMENT_KEY = ["interview_id", "segment_start"]
 _SEGMENT_SCHEMA = "interview_id long, segment_start timestamp_ntz, segment_end timestamp_ntz, active_frames long"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
-def active_slots(attempts: DataFrame) -> DataFrame:
-    """Per interview and slot: the first and last start, in microseconds, and the number of distinct active frames.
+def active_frames(attempts: DataFrame) -> DataFrame:
+    """Each active frame's interview and `slot`, and its start in microseconds as the only one of its `starts`.
 
     A frame is active if it is flagged as speech or is louder than silence. The attempts may be a stream.
     """
@@ -38,24 +37,27 @@ def active_slots(attempts: DataFrame) -> DataFrame:
         attempts.select("interview_id", recorded, "frame_speech", F.posexplode("frame_rms").alias("frame", "level"))
         .where(is_loud | F.get("frame_speech", "frame"))
         .withColumn("start", F.col("recorded") + F.col("frame").cast("long") * FRAME_MICROS)
-        .groupBy("interview_id", (F.col("start") - F.pmod("start", F.lit(PAUSE_MICROS))).alias("slot"))
-        .agg(
-            F.min("start").alias("first"),
-            F.max("start").alias("last"),
-            F.size(F.collect_set("start")).alias("frames"),
-        )
+        .withColumn("slot", F.col("start") - F.pmod("start", F.lit(PAUSE_MICROS)))
+        .select("interview_id", "slot", F.array("start").alias("starts"))
     )
 
 
+def merge_slots(slots: DataFrame) -> DataFrame:
+    """One row per interview and slot, with its distinct `starts`."""
+    frames = slots.withColumn("start", F.explode("starts"))
+    return frames.groupBy("interview_id", "slot").agg(F.collect_set("start").alias("starts"))
+
+
 def join_slots(slots: DataFrame) -> DataFrame:
     """Speech segments: runs of slots with no long pause between them."""
 
     def moment(micros: Column) -> Column:
         return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
+    extents = {"first": F.array_min("starts"), "last": F.array_max("starts"), "frames": F.size("starts")}
     continues = is_true(F.col("first") - F.col("previous") <= PAUSE_MICROS)
     return (
-        Sequenced.of(slots, ["interview_id"], ["slot"])
+        Sequenced.of(slots.withColumns(extents).drop("starts"), ["interview_id"], ["slot"])
         .look_back(previous=lag("last"))
         .running_sums({"segment": flag(~continues)})
         .rows.groupBy("interview_id", "segment")
@@ -73,17 +75,10 @@ def speech_segment_stream(
 ) -> DataFrame:
     """Keep a stored table of each interview's speech segments current as recordings arrive."""
     folder = f"{output_folder(spark, output, 'stream')}/speech"
-    slots = KeyedTable(spark, f"{folder}/slots", ["interview_id", "slot"])
-    segments = KeyedTable(spark, f"{folder}/table", SEGMENT_KEY)
-
-    def apply(changed_slots: DataFrame, batch: int) -> None:
-        touched = slots.upsert(changed_slots, batch).select("interview_id").distinct()
-        rebuilt = join_slots(slots.read(before=batch + 1).join(touched, "interview_id", "left_semi"))
-        absorbed = None
-        if batch:
-            stored = segments.read(before=batch).join(touched, "interview_id", "left_semi")
-            absorbed = stored.join(rebuilt, SEGMENT_KEY, "left_anti")
-        segments.upsert(rebuilt, batch, removed=absorbed)
-
-    run_updates(active_slots(stream_table(spark, inputs, "interview_attempts", pace)), folder, apply, pace)
+    slots, segments = (KeyedTable(spark, f"{folder}/{name}", ["interview_id"]) for name in ("slots", "table"))
+
+    def apply(frames: DataFrame, number: int) -> None:
+        segments.upsert(join_slots(slots.merge(frames, merge_slots, number)), number)
+
+    run_batches(active_frames(stream_table(spark, inputs, "interview_attempts", pace)), folder, apply, pace)
     return current_rows(segments, _SEGMENT_SCHEMA)

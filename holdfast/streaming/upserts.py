@@ -1,16 +1,19 @@
-"""From arriving files, through a streaming aggregation, into a stored table."""
+"""From arriving files, batch by batch, into a stored table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.arithmetic import ColumnLike
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.storage import working_scope
 from holdfast.sources.tables import Inputs, nan_to_null, table_path
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,26 +45,19 @@ def stream_table(spark: SparkSession, inputs: Inputs, name: str, pace: Pace = CA
     return stream_files(spark, table_path(spark, inputs, name), SCHEMAS[name], pace)
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each record once, whichever batches its exact copies arrive in.
+def run_batches(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], object], pace: Pace) -> None:
+    """Hand each batch of a stream and its number to `apply`, keeping the stream's progress in the folder.
 
-    Streaming deduplication shuffles every copy to its key's task. Merging the copies within each Arrow batch
-    first keeps a flood of one record from swamping that task.
+    With the number as its version of a `KeyedTable`, a batch that is replayed after a stop changes nothing.
     """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from merged.cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema).dropDuplicates(list(key))
-
+    def in_scope(batch: DataFrame, number: int) -> None:
+        with working_scope(batch.sparkSession):
+            apply(batch, number)
 
-def run_updates(updates: DataFrame, folder: str, apply: Callable[[DataFrame, int], object], pace: Pace) -> None:
-    """Hand each batch's changed rows and its number to `apply`, keeping the stream's progress in the folder."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    writer.foreachBatch(apply).trigger(**trigger).start().awaitTermination()
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress")
+    writer.foreachBatch(in_scope).trigger(**trigger).start().awaitTermination()
 
 
 def current_rows(table: KeyedTable, schema: StructType | str) -> DataFrame:
@@ -69,11 +65,26 @@ def current_rows(table: KeyedTable, schema: StructType | str) -> DataFrame:
     return table.read() if table.versions() else table.spark.createDataFrame([], schema)
 
 
-def keep_current(updates: DataFrame, key: Sequence[str], folder: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Upsert a streaming aggregation into a stored table, and return that table.
+def keep_reduced(rows: DataFrame, reduce: Step, bucket_by: Sequence[ColumnLike], folder: str, pace: Pace) -> DataFrame:
+    """Keep `reduce` of a stream in a stored table, and return that.
 
-    A batch's number is its version of the table, so a batch that is replayed after a stop changes nothing.
+    `reduce` must be unmoved by repeated rows and accept its own result, as minima and maxima do.
     """
-    table = KeyedTable(updates.sparkSession, f"{folder}/table", key)
-    run_updates(updates, folder, table.upsert, pace)
-    return current_rows(table, updates.schema)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", (), bucket_by)
+    run_batches(rows, folder, lambda batch, number: table.merge(batch, reduce, number), pace)
+    return current_rows(table, reduce(rows).schema)
+
+
+def keep_counted(records: DataFrame, count: Step, by: Sequence[str], folder: str, pace: Pace) -> DataFrame:
+    """Keep `count` of a stream's distinct records, which groups them at least `by` some columns, in a stored table.
+
+    The records seen so far are stored in buckets by those columns, and a batch counts anew only the buckets that it
+    touches.
+    """
+    seen, counts = (KeyedTable(records.sparkSession, f"{folder}/{name}", by) for name in ("records", "table"))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        counts.upsert(count(seen.merge(batch, lambda rows: rows.distinct(), number)), number)
+
+    run_batches(records, folder, apply, pace)
+    return current_rows(counts, count(records).schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import Inputs
-from holdfast.streaming.upserts import CATCH_UP, Pace, keep_current, stream_table
+from holdfast.streaming.upserts import CATCH_UP, Pace, keep_reduced, stream_table
 
 ALERT_SCORE = 70
 
@@ -23,23 +23,22 @@ def risk_bands() -> dict[str, Column]:
 
 
 def band_latest_readings(readings: DataFrame, every: str = "5 minutes") -> DataFrame:
-    """The bands of each site's latest reading in each clock-aligned interval. The readings may be a stream."""
+    """Each site's latest reading in each clock-aligned interval, with its bands."""
     reading = F.struct("ts", "event_id", "score", "temperature", "humidity", "wind")
-    bands = risk_bands()
     return (
         readings.dropna(subset=["site", "ts", "score"])
         .groupBy("site", F.window("ts", every))
         .agg(F.max(reading).alias("latest"))
         .select("site", F.col("window.start").alias("window_start"), "latest.*")
-        .withColumns(bands)
-        .select("site", "window_start", "event_id", "score", *bands)
+        .withColumns(risk_bands())
     )
 
 
 def keep_alerts_current(readings: DataFrame, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep a stored table of each site's five-minute risk bands current from a stream of readings."""
     folder = f"{output_folder(readings.sparkSession, output, 'stream')}/risk_alerts"
-    return keep_current(band_latest_readings(readings), ["site", "window_start"], folder, pace)
+    alerts = keep_reduced(readings, band_latest_readings, [F.to_date("window_start")], folder, pace)
+    return alerts.select("site", "window_start", "event_id", "score", *risk_bands())
 
 
 def weather_alert_stream(

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from holdfast.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows
@@ -9,13 +10,14 @@ def rows(spark, ids, value):
     return spark.range(*ids, numPartitions=1).selectExpr("id", f"{value} AS value")
 
 
-def test_upserts_replace_remove_and_can_be_replayed(spark, tmp_path):
+def test_upserts_replace_and_merges_can_be_replayed(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.upsert(rows(spark, (0, 3), 0))
+    table.upsert(rows(spark, (0, 0), "0L"))
+    table.upsert(rows(spark, (0, 3), "5L"))
+    table.upsert(rows(spark, (2, 4), "1L"))
     for _ in range(2):
-        table.upsert(rows(spark, (2, 4), 1), version=1, removed=rows(spark, (0, 1), 0))
-    assert_same_rows(table.read(), [(1, 0), (2, 1), (3, 1)])
-    assert_same_rows(table.read(before=1), [(0, 0), (1, 0), (2, 0)])
+        table.merge(rows(spark, (3, 5), "1L"), lambda df: df.groupBy("id").agg(F.sum("value").alias("value")), 3)
+    assert_same_rows(table.read(), [(0, 5), (1, 5), (2, 1), (3, 2), (4, 1)])
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -28,10 +30,13 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [(0, 0), (1, 2)])
 
 
-def test_full_copies_limit_what_a_reader_merges(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], versions_per_copy=3)
-    for version in (0, 1, 2, 3, 3, 4, 5, 6, 7):
-        table.upsert(rows(spark, (version, version + 2), version), version, spark.range(1) if version == 5 else None)
-    assert_same_rows(table.read(), [(key, min(key, 7)) for key in range(1, 9)])
-    assert len(list(tmp_path.iterdir())) - len(table.superseded_folders()) == 2
-    assert not any(old in path for old in table.superseded_folders() for path in table.read().inputFiles())
+def test_a_change_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(rows(spark, (0, 100), 0))
+    assert len(table.read().inputFiles()) == 8 and len(table.read(near=rows(spark, (7, 8), 0)).inputFiles()) == 1
+    for value in (1, 2):
+        assert len(table.upsert(rows(spark, (7, 8), value)).inputFiles()) == 1
+    assert_same_rows(table.read(), [(key, 2 * (key == 7)) for key in range(100)])
+    (old,) = table.superseded_folders()
+    assert "version-0000000000" in old
+    assert not any(old.removeprefix("file:") in path for path in table.read().inputFiles())

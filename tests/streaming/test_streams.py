@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.plans.statements import sql_statements
+from holdfast.sources.keyed_table import KeyedTable
 from holdfast.streaming.monitors import experiment_monitor_stream, policy_event_counts_stream, request_lifecycle_stream
 from holdfast.streaming.speech import speech_segment_stream
 from holdfast.streaming.upserts import Pace
@@ -46,6 +47,22 @@ def test_late_rows_copies_restarts_and_replays_change_nothing(spark, tiny_tables
     assert_matches_sql(result.toArrow(), tiny_tables, sql_statements()[stream.__name__])
 
 
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_small_late_batch_reads_and_rewrites_only_its_own_buckets(spark, tiny_tables, tmp_path, table, monkeypatch):
+    rows = pq.read_table(f"{tiny_tables}/{table}.parquet").to_pylist()
+    write_table(tmp_path / table / "history.parquet", table, rows)
+    STREAMS[table](spark, str(tmp_path), f"{tmp_path}/output")
+
+    buckets_read, read = [], KeyedTable._read
+    monkeypatch.setattr(KeyedTable, "_read", lambda *call: buckets_read.append(len(call[2])) or read(*call))
+    write_table(tmp_path / table / "late.parquet", table, [next(row for row in rows if None not in row.values())])
+    STREAMS[table](spark, str(tmp_path), f"{tmp_path}/output")
+    assert set(buckets_read[:-1]) == {1} < set(buckets_read)
+    for stored in tmp_path.glob("output/*/*/version-0000000001"):
+        assert len(list(stored.glob("bucket=*"))) == 1
+    assert not list(tmp_path.glob("output/*/progress/state/*"))
+
+
 def test_a_late_recording_joins_two_stored_segments(strained, tmp_path):
     def at(milliseconds):
         return NOON + timedelta(milliseconds=milliseconds)
