@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from holdfast.functions.arithmetic import constant_array, finite
+from holdfast.functions.arithmetic import finite
 from holdfast.functions.draws import uniform
 from holdfast.operators.joins import every_piece, left_join, piece_number
 from holdfast.operators.ranking import top_per_group
+from holdfast.operators.skew import pieces_of
 from holdfast.sources.storage import materialize
 
 METRICS = ("l2", "cosine")
@@ -27,8 +28,9 @@ METRICS = ("l2", "cosine")
 # The most numbers, of 8 bytes each, in a broadcast set of queries or in one side of a tile.
 BLOCK_NUMBERS = 1 << 22
 _WORKING_NUMBERS = 1 << 21
-_MOST_CELLS = 1 << 14
-_TRAINING_VECTORS_PER_CELL = 32
+_CENTRE_ROUNDS = 10
+# A vector looks for its cells in this many of the nearest regions.
+_REGION_PROBES = 6
 
 
 def is_usable(vector: str, dimensions: int) -> Column:
@@ -48,23 +50,32 @@ def nearest_exact(
         raise ValueError(f"Unknown metric {metric!r}; use one of {METRICS}")
     takes_part = F.exists("vector", lambda element: element != 0) if metric == "cosine" else F.lit(True)
     queries, corpus = (side.where(takes_part).select("id", "vector") for side in (queries, corpus))
-    queries = materialize(queries)
+    # Ids can be long texts, so queries travel under numbers, and a block's size follows from its vectors alone.
+    named = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()))
+    queries = named.selectExpr("query_id AS id", "vector")
     count, dimensions = queries.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     block_rows = max(1, block_numbers // (dimensions or 1))
     if count <= block_rows:
         found = _scan_corpus(queries, corpus, k, metric)
     else:
         found = _search_cells(*(side.withColumn("cell", F.lit(0)) for side in (queries, corpus)), k, metric, block_rows)
-    return _best(found, k)
+    best = _best(found, k).join(named.drop("vector"), "query_id")
+    return best.selectExpr("id AS query_id", "rank", "neighbor_id", "distance")
 
 
 def nearest_approximate(
-    vectors: DataFrame, k: int, probes: int | None = None, block_numbers: int = BLOCK_NUMBERS
+    vectors: DataFrame,
+    k: int,
+    probes: int = 16,
+    cell_rows: int = 256,
+    samples_per_cell: int = 64,
+    block_numbers: int = BLOCK_NUMBERS,
 ) -> DataFrame:
     """`k` close other vectors for every vector, with true distances.
 
-    K-means divides the vectors into about as many cells as the square root of their number. Each vector is
-    compared with those of its `probes` nearest cells; more probes find closer neighbours. Equal vectors are
+    K-means divides the vectors into regions, and each region into cells of about `cell_rows`, learning the centres
+    from about `samples_per_cell` vectors each. A vector is compared with those of its `probes` nearest cells, so
+    with about as many others however large the corpus is; more probes find closer neighbours. Equal vectors are
     searched for once. A vector whose cells hold too few others is searched for exactly.
     """
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
@@ -72,14 +83,15 @@ def nearest_approximate(
     # Ties go to the lower id, so of equal vectors only the first k + 1 can be anybody's neighbour.
     corpus = materialize(top_per_group(vectors, ["query_id"], ["id"], k + 1))
     count, dimensions = corpus.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-    placed = materialize(corpus.withColumn("cells", _nearest_cells(corpus, count, probes)))
+    block_rows = max(1, block_numbers // (dimensions or 1))
+    placed = materialize(_with_cells(corpus, count, probes, cell_rows, samples_per_cell, block_rows))
     queries = placed.where(F.col("rank") == 1).select(F.col("query_id").alias("id"), "vector", "cells")
     found = _search_cells(
         queries.select("id", "vector", F.explode("cells").alias("cell")),
         placed.select("id", "vector", F.col("cells")[0].alias("cell")),
         k + 1,
         "l2",
-        max(1, block_numbers // (dimensions or 1)),
+        block_rows,
     )
     lists = materialize(_as_lists(_best(found, k + 1)))
     is_short = F.size("nearest") < min(k + 1, count)
@@ -104,36 +116,69 @@ def _as_lists(best: DataFrame) -> DataFrame:
     return best.groupBy("query_id").agg(F.sort_array(entries).alias("nearest"))
 
 
-def _nearest_cells(corpus: DataFrame, count: int, probes: int | None) -> Column:
-    """Each vector's nearest cells, its own first."""
-    cells = min(math.isqrt(count), _MOST_CELLS)
-    if cells < 2:
-        return F.array(F.lit(0))
-    # Only the centres come from a sample. It is drawn and laid out by id, so that reruns find the same ones.
-    training = (
-        corpus.where(uniform(["id"], 0, "centres") * count < _TRAINING_VECTORS_PER_CELL * cells)
-        .repartition(math.isqrt(cells), "id")
-        .sortWithinPartitions("id")
-        .select(array_to_vector(F.col("vector")).alias("features"))
-    )
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(training)
-    centres = corpus.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
-    probes = min(probes or max(8, math.isqrt(cells)), len(centres.value))
+def _with_cells(corpus: DataFrame, count: int, probes: int, cell_rows: int, samples: int, block_rows: int) -> DataFrame:
+    """Add each vector's nearest `cells`, its own first. Only the centres come from a sample, which is drawn by id."""
+    if count <= probes * cell_rows:
+        return corpus.withColumn("cells", F.array(F.lit(0)))
+    draw, regions = uniform(["id"], 0, "centres"), math.ceil(math.sqrt(count / cell_rows))
+    nearest_regions = _nearest_regions(corpus.where(draw * count < samples * regions), regions)
+    located = materialize(corpus.withColumn("regions", nearest_regions))
+    # No region's sample may outgrow a task, however crowded the region is.
+    sample = located.where(draw * cell_rows < samples).select("id", "vector", F.col("regions")[0].alias("cell"))
+    sample = top_per_group(sample, ["cell"], [draw, "id"], 8 * samples * regions)
+
+    def fit_centres(region: pa.Table) -> pa.Table:
+        vectors = _matrix(region.sort_by("rank")["vector"].combine_chunks())
+        centres = _k_means(vectors, math.ceil(len(vectors) / min(samples, cell_rows)))
+        numbers = np.full(len(centres), region["cell"][0].as_py())
+        return pa.table({"id": numbers << 32 | np.arange(len(centres)), "vector": centres.tolist(), "cell": numbers})
+
+    centres = materialize(sample.groupBy("cell").applyInArrow(fit_centres, "id long, vector array<double>, cell long"))
+    seekers = located.select("id", "vector", F.explode(F.col("regions").cast("array<long>")).alias("cell"))
+    nearest = _as_lists(_best(_search_cells(seekers, centres, probes, "l2", block_rows), probes))
+    placed = corpus.join(nearest.selectExpr("query_id AS id", "nearest.neighbor_id AS cells"), "id", "left")
+    return placed.withColumn("cells", F.coalesce("cells", F.array(F.lit(-1))))
+
+
+def _nearest_regions(sample: DataFrame, regions: int) -> Column:
+    """Each vector's nearest regions, its own first. The sample is laid out by id, so that reruns find the same ones."""
+    ordered = sample.repartition(math.isqrt(regions), "id").sortWithinPartitions("id")
+    training = ordered.select(array_to_vector(F.col("vector")).alias("features"))
+    model = KMeans(k=regions, initMode="random", maxIter=_CENTRE_ROUNDS, seed=0).fit(training)
+    centres = np.array(model.clusterCenters())
+    probes = min(_REGION_PROBES, len(centres))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def closest(batch: pa.Array) -> pa.Array:
-        _, positions, _ = _nearest(_matrix(batch), centres.value, probes)
+        _, positions, _ = _nearest(_matrix(batch), centres, probes)
         return pa.FixedSizeListArray.from_arrays(positions.astype(np.int32), probes).cast(pa.list_(pa.int32()))
 
     return closest("vector")
 
 
+def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Centres by Lloyd's rounds, starting from the first vectors. A centre that loses all its vectors is dropped."""
+    centres = vectors[:count]
+    for _ in range(_CENTRE_ROUNDS):
+        _, nearest, _ = _nearest(vectors, centres, 1)
+        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
+        np.add.at(sums, nearest, vectors)
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
 def _scan_corpus(queries: DataFrame, corpus: DataFrame, k: int, metric: str) -> DataFrame:
     block = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
         for batch in batches:
-            yield from _search_block(block.value, pa.table(batch), k, metric).to_batches()
+            found = pa.concat_tables([*best, _search_block(block.value, pa.table(batch), k, metric)])
+            found = found.sort_by([(name, "ascending") for name in ("query_id", "distance", "neighbor_id")])
+            ids = found["query_id"].to_numpy()
+            best = [found.filter(np.arange(len(ids)) - ids.searchsorted(ids) < k)]
+        for found in best:
+            yield from found.to_batches()
 
     return corpus.mapInArrow(search, _found_schema(queries, corpus))
 
@@ -142,12 +187,9 @@ def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, metric: str, bl
     """Search within each `cell`, cutting both sides of a crowded cell into tiles of about `block_rows` rows."""
 
     def pieces(side: DataFrame) -> Column:
-        # At most one row per cell, and the number of cells is capped.
+        # Cells are made far smaller than a block, so few are crowded: at most one for each block of rows.
         crowded = side.groupBy("cell").count().where(F.col("count") > block_rows).collect()
-        by_cell = [1] * (max((cell for cell, _ in crowded), default=0) + 1)
-        for cell, rows in crowded:
-            by_cell[cell] = math.ceil(rows / block_rows)
-        return F.coalesce(F.get(constant_array(by_cell), "cell"), F.lit(1))
+        return pieces_of(["cell"], {(str(cell),): math.ceil(rows / block_rows) for cell, rows in crowded})
 
     query_pieces = pieces(queries)
     corpus_pieces = pieces(corpus)

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.operators.neighbours import BLOCK_NUMBERS, is_usable, nearest_approximate, nearest_exact
@@ -50,18 +51,29 @@ def check_neighbours(result, vectors, k):
 
 def test_approximate_search_is_close_to_exact(strained):
     vectors = corpus_with_copies(900, 32)
-    assert check_neighbours(nearest_approximate(table(strained, vectors), 5, block_numbers=32 * 30), vectors, 5) < 1.03
+    found = nearest_approximate(table(strained, vectors), 5, probes=8, cell_rows=25, block_numbers=32 * 30)
+    assert check_neighbours(found, vectors, 5) < 1.03
+
+
+def test_fifty_thousand_vectors_stay_within_five_percent_of_the_exact_distances(spark):
+    vectors = np.random.default_rng(4).normal(size=(50_000, 64)).astype(np.float32)
+    corpus = spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}))
+    found = nearest_approximate(corpus, 5).toPandas()
+    lengths = np.square(vectors).sum(axis=1)
+    squares = np.sort(lengths[::100, None] + lengths - 2 * vectors[::100] @ vectors.T)[:, 1:6]
+    assert len(found) == 250_000 and found.distance[found.query_id % 100 == 0].sum() < 1.05 * np.sqrt(squares).sum()
 
 
 def test_approximate_search_does_not_depend_on_the_layout(spark, strained):
     vectors = np.random.default_rng(3).normal(size=(300, 16))
-    found = nearest_approximate(table(spark, vectors).coalesce(1), 3, probes=2)
-    assert_same_rows(nearest_approximate(table(strained, vectors), 3, probes=2), rows_of(found))
+    found = nearest_approximate(table(spark, vectors).coalesce(1), 3, probes=2, cell_rows=17)
+    assert_same_rows(nearest_approximate(table(strained, vectors), 3, probes=2, cell_rows=17), rows_of(found))
 
 
 def test_vectors_with_sparse_cells_are_searched_exactly(spark):
     vectors = np.random.default_rng(2).normal(size=(36, 3))
-    assert check_neighbours(nearest_approximate(table(spark, vectors), 20, probes=1), vectors, 20) == pytest.approx(1)
+    found = nearest_approximate(table(spark, vectors), 20, probes=1, cell_rows=6)
+    assert check_neighbours(found, vectors, 20) == pytest.approx(1)
 
 
 def test_tiny_corpora(spark):
