@@ -1,39 +1,57 @@
 """Putting a table of prompts to a caller's language model."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import exists, materialize
 
 # A prompt in, the reply out. It runs on the executors, from several threads, and must be picklable.
 LanguageModel = Callable[[str], str]
 
+_REPLIES = "digest string, reply string, error string"
 
-def complete(prompts: DataFrame, model: LanguageModel, calls_per_task: int = 8) -> DataFrame:
-    """Replace the column `prompt` by the model's `reply`, or by an `error` where the call failed.
 
-    Calls cost money and need not repeat, so the replies are stored before anything reads them.
+def complete(
+    prompts: DataFrame, model: LanguageModel, store: str, prompts_per_task: int = 200, calls_at_once: int = 8
+) -> DataFrame:
+    """Replace the column `prompt` by the model's `reply`, or by an `error` where the call failed or gave no text.
+
+    Calls cost money, so replies are kept in the folder `store`, which must serve one model only. A prompt that has a
+    reply there is not asked again, and a null prompt not at all. A lost task repeats about `prompts_per_task` calls.
     """
+    spark = prompts.sparkSession
 
     def ask(prompt: str) -> tuple[str | None, str | None]:
         try:
-            return model(prompt), None
+            reply = model(prompt)
+            if not isinstance(reply, str):
+                raise TypeError(f"the reply is {type(reply).__name__}, not text")
+            return _as_utf8(reply), None
         except Exception as failure:
-            return None, f"{type(failure).__name__}: {failure}"
+            return None, _as_utf8(f"{type(failure).__name__}: {failure}")
 
-    @F.pandas_udf(StructType().add("reply", StringType()).add("error", StringType()))
-    def answer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(calls_per_task) as pool:
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(calls_at_once) as pool:
             for batch in batches:
-                yield pd.DataFrame(pool.map(ask, batch), columns=["reply", "error"])
+                yield pd.DataFrame(pool.map(ask, batch.prompt), columns=["reply", "error"]).assign(digest=batch.digest)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(_REPLIES).parquet(*([store] if exists(spark, store) else []))
+
+    prompts = materialize(prompts.withColumn("digest", F.sha2("prompt", 256)))
+    unanswered = prompts.join(stored().dropna(subset="reply"), "digest", "left_anti")
+    unanswered = materialize(unanswered.select("digest", "prompt").dropna().distinct())
+    if tasks := math.ceil(unanswered.count() / prompts_per_task):
+        unanswered.repartition(tasks, "digest").mapInPandas(answer, _REPLIES).write.parquet(store, mode="append")
+    error = F.when(F.count("reply") == 0, F.max("error"))
+    outcomes = stored().groupBy("digest").agg(F.max("reply").alias("reply"), error.alias("error"))
+    return prompts.drop("prompt").join(outcomes, "digest", "left").drop("digest")
+
 
-    others = [name for name in prompts.columns if name != "prompt"]
-    # Spark sizes tasks by bytes, but here the time goes into the calls.
-    tasks = prompts.sparkSession.sparkContext.defaultParallelism
-    answered = prompts.repartition(tasks).withColumn("_answer", answer.asNondeterministic()("prompt"))
-    return materialize(answered.select(*others, "_answer.*"))
+def _as_utf8(text: str) -> str:
+    return text.encode(errors="replace").decode()

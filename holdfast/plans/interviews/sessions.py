@@ -4,8 +4,6 @@ Attempts are reduced to one answer per question first, so an interview's list is
 however many attempts it has.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from holdfast.plans.interviews.answers import extract_names, interview_final_ans
 from holdfast.plans.interviews.vocabulary import CLOSING_QUESTION, NAME_QUESTION, NO_AUDIO
 from holdfast.sources.documents import read_json_records
 from holdfast.sources.sinks import write_json_records
-from holdfast.sources.storage import output_folder
+from holdfast.sources.storage import materialize, output_folder
 from holdfast.sources.tables import Inputs, read_table
 
 SESSION_SCHEMA = """
@@ -34,11 +32,16 @@ def _in_question_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("question_no", value.alias("value"))))["value"]
 
 
+def is_unclear() -> Column:
+    """Whether a recorded answer is missing or at most two words, where one was expected."""
+    says_little = (F.lower("answer") == NO_AUDIO.lower()) | (word_count("answer") <= 2)
+    return says_little & (F.col("question_id") != CLOSING_QUESTION)
+
+
 def assemble_transcripts(answers: DataFrame) -> DataFrame:
-    """Each interview's `Q:` and `A:` lines, and the questions whose answer is missing or at most two words."""
+    """Each interview's `Q:` and `A:` lines, and the questions whose answer is unclear."""
     exchange = F.concat(F.lit("Q: "), "question_text", F.lit("\nA: "), "answer")
-    says_little = (F.lower("answer") == NO_AUDIO.lower()) | (word_count("answer") <= 2)
-    unclear = F.when(says_little & (F.col("question_id") != CLOSING_QUESTION), F.col("question_text"))
+    unclear = F.when(is_unclear(), F.col("question_text"))
     return (
         answers.groupBy("interview_id")
         .agg(
@@ -72,10 +75,11 @@ def session_records(answers: DataFrame, attempts: DataFrame) -> DataFrame:
     return named.select("interview_id", participant.alias("participant_info"), "transcript")
 
 
-def opening_sentences(prompt: str) -> str:
-    """An offline baseline in place of a language model: the first sentence of every substantial answer."""
-    answers = [answer for answer in re.findall(r"^A: (.+)", prompt, re.MULTILINE) if len(answer.split()) > 3]
-    return " ".join(re.split(r"(?<=[.!?])\s", answer, maxsplit=1)[0] for answer in answers) or "No substantial answers."
+def opening_sentences(answers: DataFrame) -> DataFrame:
+    """An offline baseline in place of a language model: as `reply`, the first sentence of every substantial answer."""
+    sentence = F.when(word_count("answer") > 3, F.split("answer", r"(?<=[.!?])\p{IsWhite_Space}", 2)[0])
+    summary = F.nullif(F.array_join(_in_question_order(sentence), " "), F.lit(""))
+    return answers.groupBy("interview_id").agg(F.coalesce(summary, F.lit("No substantial answers.")).alias("reply"))
 
 
 def interview_transcripts(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -84,14 +88,26 @@ def interview_transcripts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def interview_summaries(
-    spark: SparkSession, inputs: Inputs, model: LanguageModel = opening_sentences, template: str = SUMMARY_PROMPT
+    spark: SparkSession,
+    inputs: Inputs,
+    model: LanguageModel | None = None,
+    template: str = SUMMARY_PROMPT,
+    output: str | None = None,
 ) -> DataFrame:
     """A language model's summary of each `$transcript`, followed by the questions that need clarifying.
 
-    Where the call fails, the summary is null and the row names the `error`.
+    Without a model, the answers' opening sentences stand in. A model's replies are kept in the output folder, so no
+    transcript is put to it twice. Where the call fails, the summary is null and the row names the `error`.
     """
-    prompt = fill_template(template, {"transcript": "transcript"})
-    replies = complete(interview_transcripts(spark, inputs).withColumn("prompt", prompt).drop("transcript"), model)
+    answers = materialize(interview_final_answers(spark, inputs))
+    transcripts = assemble_transcripts(answers)
+    if model is None:
+        replies = transcripts.join(opening_sentences(answers), "interview_id")
+        replies = replies.withColumn("error", F.lit(None).cast("string"))
+    else:
+        prompts = transcripts.withColumn("prompt", fill_template(template, {"transcript": "transcript"}))
+        store = f"{output_folder(spark, output, 'interviews')}/summary_replies"
+        replies = complete(prompts.drop("transcript"), model, store)
     questions = F.concat_ws("\n- ", F.lit(f"\n\n{CLARIFICATIONS_HEADING}"), "unclear_questions")
     summary = F.concat("reply", F.when(F.col("unclear_count") > 0, questions).otherwise(""))
     return replies.select("interview_id", summary.alias("summary"), "unclear_count", "error")

@@ -31,7 +31,7 @@ TEXT_FIELDS = {
     "reasoning": "",
 }
 REPLY_FIELDS = [*list(TEXT_FIELDS)[:-1], "match_score", "reasoning"]
-_SHORTLIST_FIELDS = ["match_score", "candidate_name", "current_title", "current_company", "reasoning"]
+SHORTLIST_FIELDS = ["match_score", "candidate_name", "current_title", "current_company", "reasoning"]
 
 
 def reply_key(field: str) -> str:
@@ -85,8 +85,8 @@ def match_rerank_top5(spark: SparkSession, inputs: Inputs, top: int = 5) -> Data
     usable = parse_replies(read_table(spark, inputs, "scorer_replies")).where(F.isnull("problem"))
     latest = (
         usable.groupBy("search_id", "profile_id")
-        .agg(F.max_by(F.struct("reply_id", *_SHORTLIST_FIELDS), "reply_id").alias("latest"))
+        .agg(F.max_by(F.struct("reply_id", *SHORTLIST_FIELDS), "reply_id").alias("latest"))
         .select("search_id", "profile_id", "latest.*")
     )
     ranked = top_per_group(latest, ["search_id"], [F.desc("match_score"), "profile_id"], top)
-    return ranked.select("search_id", "rank", "profile_id", "reply_id", *_SHORTLIST_FIELDS)
+    return ranked.select("search_id", "rank", "profile_id", "reply_id", *SHORTLIST_FIELDS)

@@ -1,7 +1,5 @@
 """Answering hiring searches: retrieve, score, and keep the best."""
 
-import json
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +12,8 @@ from holdfast.operators.joins import left_join
 from holdfast.operators.prompting import LanguageModel, complete
 from holdfast.operators.ranking import top_per_group
 from holdfast.plans.matching.profiles import ProfileIndex, build_index, flatten_profiles
-from holdfast.plans.matching.replies import REPLY_FIELDS, parse_replies, reply_key
-from holdfast.sources.storage import materialize
+from holdfast.plans.matching.replies import REPLY_FIELDS, TEXT_FIELDS, parse_replies, reply_key
+from holdfast.sources.storage import materialize, output_folder
 from holdfast.sources.tables import Inputs, read_table
 
 # A score from the columns of a search's text and a profile's text: any Spark expression or pandas UDF.
@@ -34,16 +32,18 @@ def word_coverage(search: Column, profile: Column) -> Column:
     return whole_quotient(100 * F.size(F.array_intersect(wanted, words(profile))), F.size(wanted)).cast("int")
 
 
-def keyword_judge(prompt: str) -> str:
-    """An offline baseline for `MATCH_PROMPT`, in place of a language model: it scores shared words."""
-    search, _, profile = prompt.removesuffix("</profile>").partition("<search>")[2].partition("</search>\n<profile>")
-    wanted, offered = (set(re.findall(r"[^\W_]+", text.lower())) for text in (search, profile))
-    facts = re.findall(r"^(Candidate Name|Current Title|Current Company): (.*)", profile, re.MULTILINE)
-    judgement = {
-        "MatchScore": 100 * len(wanted & offered) // max(len(wanted), 1),
-        "Reasoning": f"Words in common: {', '.join(sorted(wanted & offered)) or 'none'}.",
+def keyword_judgement(search: Column, profile: Column) -> dict[str, Column]:
+    """The reply fields of an offline baseline, in place of a language model: it scores shared words."""
+    shared = F.array_join(F.sort_array(F.array_intersect(words(search), words(profile))), ", ")
+    facts = {
+        name: F.regexp_extract(profile, f"(?dm)^{name.replace('_', ' ').title()}: (.*)", 1)
+        for name in ("candidate_name", "current_title", "current_company")
     }
-    return json.dumps({label.replace(" ", ""): value for label, value in reversed(facts)} | judgement)
+    verdict = {
+        "match_score": F.zeroifnull(word_coverage(search, profile)).cast("long"),
+        "reasoning": F.format_string("Words in common: %s.", F.coalesce(F.nullif(shared, F.lit("")), F.lit("none"))),
+    }
+    return {name: F.lit(default) for name, default in TEXT_FIELDS.items()} | facts | verdict
 
 
 def _logged_searches(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -79,21 +79,36 @@ def candidate_search(
     return search_index(build_index(spark, inputs, output, embedder), searches, scorer)
 
 
-def model_judged_matches(
-    spark: SparkSession, inputs: Inputs, model: LanguageModel = keyword_judge, template: str = MATCH_PROMPT
+def judge_pairs(
+    pairs: DataFrame, profiles: DataFrame, folder: str, model: LanguageModel | None = None, template: str = MATCH_PROMPT
 ) -> DataFrame:
-    """A language model's judgement of every search and shown profile; `$search` and `$profile` fill the template.
+    """The judgement of each distinct `query_text` and `profile_id`; `$search` and `$profile` fill the template.
 
-    A pair is put to the model once, however often it was shown. Where a call fails or its reply is unusable,
-    the row stays and names the `problem`.
+    Without a model, the keyword baseline judges. A model's replies are kept in the folder, so no pair is put to it
+    twice. Where the profile is missing, the call fails or the reply is unusable, the row stays and names the `problem`.
     """
+    pairs = _with_profile_text(pairs, profiles)
+    pairs = pairs.withColumn("no_profile", F.when(F.isnull("flat_text"), "missing or unreadable profile"))
+    if model is None:
+        judgement = keyword_judgement(F.col("query_text"), F.col("flat_text"))
+        judged = pairs.withColumns(judgement | {"problem": F.col("no_profile")})
+    else:
+        prompt = fill_template(template, {"search": "query_text", "profile": "flat_text"})
+        prompts = pairs.withColumn("prompt", F.when(F.isnull("no_profile"), prompt)).drop("flat_text")
+        replies = complete(prompts, model, f"{folder}/judge_replies")
+        judged = parse_replies(replies).withColumn("problem", F.coalesce("no_profile", "error", "problem"))
+    fields = [F.when(F.isnull("problem"), F.col(name)).alias(name) for name in REPLY_FIELDS]
+    return judged.select("query_text", "profile_id", *fields, "problem")
+
+
+def model_judged_matches(
+    spark: SparkSession,
+    inputs: Inputs,
+    model: LanguageModel | None = None,
+    template: str = MATCH_PROMPT,
+    output: str | None = None,
+) -> DataFrame:
+    """A language model's judgement of every search and shown profile: one row per pair, however often it was shown."""
     profiles = flatten_profiles(read_table(spark, inputs, "candidate_profiles"))
-    pairs = _with_profile_text(_logged_searches(spark, inputs).distinct(), profiles).where(F.isnotnull("flat_text"))
-    prompt = fill_template(template, {"search": "query_text", "profile": "flat_text"})
-    judged = parse_replies(complete(pairs.select("query_text", "profile_id", prompt.alias("prompt")), model))
-    return judged.select(
-        "query_text",
-        "profile_id",
-        *[F.when(F.isnull("problem"), F.col(name)).alias(name) for name in REPLY_FIELDS],
-        F.coalesce("error", "problem").alias("problem"),
-    )
+    pairs = _logged_searches(spark, inputs).distinct()
+    return judge_pairs(pairs, profiles, output_folder(spark, output, "profiles"), model, template)

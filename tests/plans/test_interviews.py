@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from holdfast.plans.interviews.answers import correct_terms, extract_names, interview_final_answers
+from holdfast.plans.interviews.coverage import question_coverage
 from holdfast.plans.interviews.sessions import interview_session_export, interview_summaries
 from holdfast.plans.interviews.turns import flatten_pairs, pair_turns
 from tests.support import assert_same_rows, write_inputs
@@ -81,6 +82,22 @@ def test_summaries_end_with_the_questions_to_clarify(spark, inputs):
     assert_same_rows(failed, [(1, None, 2, "KeyError: 'quota'")])
 
 
+def test_a_model_that_returns_nothing_gives_an_error(spark, inputs):
+    silent = interview_summaries(spark, inputs, lambda prompt: None)
+    assert_same_rows(silent, [(1, None, 2, "TypeError: the reply is NoneType, not text")])
+
+
+def test_coverage_follows_a_callers_question_bank(spark, inputs, tmp_path):
+    bank = [{"id": "setback", "text": "Quel échec ?"}, {"id": "Name", "text": "Who?", "category": "intro"}]
+    (tmp_path / "bank.json").write_text(json.dumps(bank, indent=2, ensure_ascii=False), encoding="utf-8")
+    assert_same_rows(
+        question_coverage(spark, inputs, f"{tmp_path}/bank.json"),
+        [(1, "setback", "Quel échec ?", None, 1, 1, 0, 1, 1, 100.0), (2, "Name", "Who?", "intro", 0, 0, 0, 0, 0, 0.0)],
+    )
+    with pytest.raises(FileNotFoundError):
+        question_coverage(spark, inputs, f"{tmp_path}/absent.json")
+
+
 def test_flattening_the_pairs_gives_the_turns_back(strained):
     turns = [(1, turn, "user", None if turn == 4 else f"line {turn}") for turn in range(41)]
     df = strained.createDataFrame(turns, "conv_id long, turn long, role string, text string")
