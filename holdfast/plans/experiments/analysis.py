@@ -10,12 +10,11 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField
 from holdfast.functions.arithmetic import finite, is_true
 from holdfast.functions.text import fill_template
 from holdfast.operators.significance import balance_tests, mean_test, rank_test, rate_test, ratio_test
+from holdfast.plans.experiments.arms import EXPERIMENT, arm_profile, nested_arms
 from holdfast.session import concurrently
 from holdfast.sources.sinks import write_json_records, write_text
 from holdfast.sources.storage import materialize
 
-EXPERIMENT = "experiment_id"
-
 
 @dataclass(frozen=True)
 class AnalysisSettings:
@@ -54,13 +53,16 @@ def nested(results: DataFrame, name: str) -> DataFrame:
 
 
 def analyse(subjects: DataFrame, settings: AnalysisSettings) -> DataFrame:
-    """One record per experiment: its `test`, `ratio` check and `balance` checks, a verdict and warnings.
+    """One record per experiment: its `arms`, `test`, `ratio` check and `balance` checks, a verdict and warnings.
 
     The arms are well balanced if more than four fifths of the covariates are. Warnings never change the verdict.
     """
     records = nested(_test_outcome(subjects, settings), "test").join(
         nested(ratio_test(subjects, [EXPERIMENT], settings.ratio), "ratio"), EXPERIMENT
     )
+    binary = [settings.outcome] if settings.outcome_type == "binary" else []
+    variables = [name for name in dict.fromkeys([*settings.covariates, settings.outcome]) if name not in binary]
+    records = records.join(nested_arms(arm_profile(subjects, variables, binary)), EXPERIMENT, "left")
     checks = nested(balance_tests(subjects, settings.covariates, [EXPERIMENT]), "check")
     balance = checks.groupBy(EXPERIMENT).agg(
         F.sort_array(F.collect_list("check")).alias("balance"),

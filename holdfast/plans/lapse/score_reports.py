@@ -1,10 +1,10 @@
 """How well the score that comes with the extracts, `prior_prob`, predicts lapses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.metrics import classification_report, threshold_curves
-from holdfast.operators.quantiles import approximate_deciles, decile_table
+from holdfast.operators.metrics import classification_report, roc_auc, threshold_curves
+from holdfast.operators.quantiles import approximate_deciles, decile_edges, decile_name, decile_table
 from holdfast.plans.lapse.cases import read_cases
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Inputs, read_records
@@ -38,3 +38,32 @@ def score_classification_report(spark: SparkSession, inputs: Inputs, threshold:
     """Confusion counts, precision, recall, F1 and accuracy of the score cut at a threshold."""
     predicted = read_cases(spark, inputs).withColumn("predict", (F.col(SCORE) > threshold).cast("int"))
     return classification_report(predicted, "predict", "target")
+
+
+def lapse_score_monitoring(spark: SparkSession, inputs: Inputs, smallest_share: float = 0.0001) -> DataFrame:
+    """Month by month: how well the score ranks, what its top decile captures, and how far its distribution drifts.
+
+    The deciles are those of all months together. `drift` is the population stability index of a month's shares of them
+    against the overall shares, each raised to `smallest_share`.
+    """
+    cases = materialize(read_cases(spark, inputs).where(F.isnotnull(SCORE)).select("month", SCORE, "target"))
+    cases = cases.withColumn("decile", decile_name(SCORE, decile_edges(cases, SCORE)))
+    overall = dict(cases.groupBy("decile").count().collect())
+
+    def shift(decile: str) -> Column:
+        share = F.greatest(F.count_if(F.col("decile") == decile) / F.count("*"), F.lit(smallest_share))
+        usual = max(overall[decile] / sum(overall.values()), smallest_share)
+        return (share - usual) * F.log(share / usual)
+
+    is_lapse = F.col("target") == 1
+    is_top = F.col("decile") == max(overall, key=lambda decile: int(decile[1:]), default="")
+    capture = F.try_divide(F.count_if(is_top & is_lapse), F.count_if(is_lapse))
+    sizes = {"cases": F.count("*"), "lapses": F.count_if(is_lapse), "mean_score": F.avg(SCORE)}
+    health = {
+        "top_cases": F.count_if(is_top),
+        "top_capture": capture,
+        "top_lift": F.try_divide(capture * F.count("*"), F.count_if(is_top)),
+        "drift": sum(map(shift, sorted(overall)), F.lit(0.0)),
+    }
+    months = cases.groupBy("month").agg(*[value.alias(name) for name, value in (sizes | health).items()])
+    return months.join(roc_auc(cases, SCORE, "target", ["month"]), "month").select("month", *sizes, "roc_auc", *health)
