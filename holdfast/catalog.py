@@ -11,7 +11,7 @@ from holdfast import plans, streaming
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every job and report: the public functions, other than readers, that need only `(spark, inputs)`."""
+    """Every job and report: the public functions, other than readers, that take `(spark, inputs)` to a table."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -21,5 +21,11 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_entry_point(function: Callable) -> bool:
-    required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-    return required == ["spark", "inputs"] and not function.__name__.startswith(("_", "read_"))
+    """Any further required parameter must be a path, such as that of a stored model."""
+    signature = inspect.signature(function)
+    required = [p for p in signature.parameters.values() if p.default is p.empty]
+    return (
+        [p.name for p in required if p.annotation is not str] == ["spark", "inputs"]
+        and signature.return_annotation is DataFrame
+        and not function.__name__.startswith(("_", "read_"))
+    )

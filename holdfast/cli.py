@@ -52,7 +52,10 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation in _OPTIONS:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
+                if parameter.default is parameter.empty:
+                    command.add_argument(flag, required=True, metavar="PATH")
+                else:
+                    command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
     return parser
 
 

@@ -89,7 +89,6 @@ def metrics_by_split(scored: DataFrame) -> dict[str, dict[str, float | None]]:
 def evaluate_and_save(classifier: Classifier, scores: DataFrame, path: str) -> None:
     """Measure stored scores by split, report the result, and save the model along with it."""
     metrics = {**classifier.metrics, **metrics_by_split(scores.where(F.isnotnull("target")))}
-    for split, measures in metrics.items():
-        log.info("Model quality on %s: %s", split, measures)
+    log.info("Model quality: %s", {name: found for name, found in metrics.items() if name != "valid_by_tree"})
     log.info("Most important features: %s", list(classifier.importances().items())[:15])
     replace(classifier, metrics=metrics).save(scores.sparkSession, path)

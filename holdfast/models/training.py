@@ -6,14 +6,21 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier, Model
 from holdfast.models.preparation import Preparation
+from holdfast.models.stopping import stopping_point, validation_curve
+from holdfast.operators.sampling import sample_rows
 from holdfast.sources.storage import checkpoint
 
+# The default bound on the labelled rows that a model is fitted on. Every row is still scored.
+MAX_TRAINING_ROWS = 5_000_000
+# MLlib can't grow a tree deeper than this.
+DEEPEST_TREE = 30
+
 _MOST_ROWS_PER_TASK = 1_000_000
 _ROWS_WORTH_A_TASK = 2_500
 
@@ -22,20 +29,21 @@ _ROWS_WORTH_A_TASK = 2_500
 class BoostSettings:
     """Settings of boosted trees.
 
-    Given validation rows, `trees` is an upper limit: boosting stops at the first tree that lowers the validation
-    loss by less than the fraction `min_improvement`.
+    All `trees` are fitted, unless there are validation rows and a `patience`. Boosting then stops once that many
+    successive trees haven't bettered the validation `loss` or `roc_auc`, as `stop_on` says, and the model keeps the
+    trees through the earliest best round.
     """
 
     learning_rate: float = 0.05
-    trees: int = 40
-    max_depth: int = 3
-    max_leaves: int = 1024
+    trees: int = 100
+    max_depth: int = 5
     min_leaf_rows: int = 20
     row_share: float = 0.8
     feature_share: float = 0.9
     positive_weight: float = 1.0
     min_gain: float = 0.0
-    min_improvement: float = 0.0
+    patience: int | None = None
+    stop_on: str = "loss"
     seed: int = 42
 
 
@@ -53,10 +61,15 @@ class TrainingSet:
     has_validation: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], preparation: Preparation) -> Self:
-        """Prepare and checkpoint the rows; those of other splits are left out."""
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], preparation: Preparation, max_training_rows: int = MAX_TRAINING_ROWS
+    ) -> Self:
+        """Prepare and checkpoint the rows, or a random `max_training_rows` of them; other splits are left out."""
         rows = rows.where(F.col("split").isin("train", "valid"))
         sizes = {(split, target): n for split, target, n in rows.groupBy("split", "target").count().collect()}
+        if sum(sizes.values()) > max_training_rows:
+            drawn = sample_rows(rows, key, max_training_rows, seed=0, population=sum(sizes.values()))
+            return cls.of(drawn, key, preparation, max_training_rows)
         class_sizes = (sizes.get(("train", 0), 0), sizes.get(("train", 1), 0))
         total = sum(sizes.values())
         if not any(class_sizes):
@@ -76,30 +89,28 @@ class TrainingSet:
         return classifier.score_vectors(self.vectors.where("is_valid")).select("target", "prob", "predict")
 
     def fit_boosted(self, settings: BoostSettings) -> Classifier:
-        """Boosted trees."""
-        # Without a floor under each leaf's share of the rows, a deep tree would grow with the data.
-        min_leaf_share = 1 / settings.max_leaves if 2**settings.max_depth > settings.max_leaves else 0.0
-        estimator = GBTClassifier(
-            labelCol="target",
-            weightCol="weight",
-            stepSize=settings.learning_rate,
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minWeightFractionPerNode=min_leaf_share,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInfoGain=settings.min_gain,
-            validationTol=settings.min_improvement,
-            seed=settings.seed,
+        """Boosted trees. The parameters record `trees_kept`, and as `trees_fitted` the round that ended it."""
+        if not (self.has_validation and settings.patience):
+            counts = dict.fromkeys(["trees_fitted", "trees_kept"], settings.trees)
+            return Classifier(self.preparation, self._grow(settings, settings.trees), asdict(settings) | counts)
+
+        # MLlib can neither continue nor shorten a model, but with one seed a longer fit begins with the same trees.
+        trees = kept = fitted = 0
+        while trees < settings.trees and fitted - kept < settings.patience:
+            trees = min(settings.trees, 3 * trees or 2 * settings.patience)
+            model = self._grow(settings, trees)
+            valid = self._weighted(1.0, settings.positive_weight).where("is_valid")
+            curve = validation_curve(model, valid, settings.stop_on)
+            kept, fitted = stopping_point(curve, settings.patience, lower_is_better=settings.stop_on == "loss")
+        return Classifier(
+            self.preparation,
+            model if kept == trees else self._grow(settings, kept),
+            asdict(settings) | {"trees_fitted": fitted, "trees_kept": kept},
+            {"valid_by_tree": {settings.stop_on: curve[:fitted]}},
         )
-        if self.has_validation:
-            estimator.setValidationIndicatorCol("is_valid")
-        model = estimator.fit(self._weighted(1.0, settings.positive_weight))
-        return Classifier(self.preparation, model, asdict(settings) | {"fitted_trees": model.getNumTrees})
 
-    def fit_forest(self, trees: int = 100, max_depth: int = 8, seed: int = 42) -> Classifier:
-        """A random forest."""
+    def fit_forest(self, trees: int = 100, max_depth: int = DEEPEST_TREE, seed: int = 42) -> Classifier:
+        """A random forest, by default of fully grown trees."""
         estimator = RandomForestClassifier(labelCol="target", numTrees=trees, maxDepth=max_depth, seed=seed)
         model = _without_summary(estimator.fit(self.vectors.where("NOT is_valid")))
         return Classifier(self.preparation, model, {"trees": trees, "max_depth": max_depth, "seed": seed})
@@ -117,6 +128,21 @@ class TrainingSet:
         model = _without_summary(estimator.setTol(1e-8).setMaxIter(500).fit(balanced.where("NOT is_valid")))
         return Classifier(self.preparation, model, {"loss_weight": loss_weight})
 
+    def _grow(self, settings: BoostSettings, trees: int) -> GBTClassificationModel:
+        estimator = GBTClassifier(
+            labelCol="target",
+            weightCol="weight",
+            stepSize=settings.learning_rate,
+            maxIter=trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            minInfoGain=settings.min_gain,
+            seed=settings.seed,
+        )
+        return estimator.fit(self._weighted(1.0, settings.positive_weight).where("NOT is_valid"))
+
     def _weighted(self, negative: float, positive: float) -> DataFrame:
         return self.vectors.withColumn("weight", F.when(F.col("target") == 1, positive).otherwise(negative))
 

@@ -20,6 +20,7 @@ NULL_LABEL, RARE_LABEL = "nan", "Other"
 # A column's entries are written into the query itself if they take no more than this: some 300 short values.
 INLINE_BYTES = 16 << 10
 _BYTES_PER_ENTRY = 48
+_UNSEEN = "struct<column_name: string, value: string>"
 
 
 @dataclass(frozen=True)
@@ -130,16 +131,26 @@ class FoldedCodes:
         """
         added = {}
         for name, labels in self.labels.items():
-            value = F.col(name).cast("string")
-            if name in self.kept:
-                grouped = F.when(value.isin(*self.kept[name]), value).otherwise(RARE_LABEL)
-            else:
-                grouped = F.coalesce(value, F.lit(NULL_LABEL))
+            grouped = self._grouped(name)
             code = decode(grouped, {label: code for code, label in enumerate(labels)}).cast("int")
             added |= {f"{name}_grouped": grouped, f"{name}_code": F.coalesce(code, _unseen_error(name, grouped))}
         wide = {name: F.col(name).cast("string") for name in self.kept}
         return self.frequencies.look_up(df, wide, "_frequency", row_id).withColumns(added)
 
+    def unseen(self) -> Column:
+        """A list of the `column_name` and `value` of each of a row's categories that `transform` has no code for."""
+        found = [
+            F.when(~self._grouped(name).isin(*labels), F.struct(F.lit(name), self._grouped(name))).cast(_UNSEEN)
+            for name, labels in self.labels.items()
+        ]
+        return F.array_compact(F.array(*found).cast(f"array<{_UNSEEN}>"))
+
+    def _grouped(self, name: str) -> Column:
+        value = F.col(name).cast("string")
+        if name in self.kept:
+            return F.when(value.isin(*self.kept[name]), value).otherwise(RARE_LABEL)
+        return F.coalesce(value, F.lit(NULL_LABEL))
+
     def save(self, path: str) -> None:
         """Store the codes and frequencies in a folder."""
         spark = write_parquet(self.frequencies.entries, f"{path}/frequencies").sparkSession

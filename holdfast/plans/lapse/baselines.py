@@ -10,7 +10,7 @@ from holdfast.functions.draws import split_out_of_time, split_random
 from holdfast.models.classifier import evaluate_and_save
 from holdfast.models.contributions import feature_contributions
 from holdfast.models.preparation import Preparation
-from holdfast.models.training import BoostSettings, TrainingSet
+from holdfast.models.training import DEEPEST_TREE, BoostSettings, TrainingSet
 from holdfast.operators.ranking import top_overall
 from holdfast.operators.relevance import mutual_information, target_correlations
 from holdfast.operators.reshape import with_formulas
@@ -18,6 +18,7 @@ from holdfast.operators.sequences import Sequenced
 from holdfast.plans.lapse.cases import read_cases
 from holdfast.plans.lapse.features import VALUE_FEATURES, change_features
 from holdfast.plans.lapse.modelling import BOOST_SETTINGS, SEED, prepare
+from holdfast.plans.lapse.statuses import hot_policies
 from holdfast.session import concurrently
 from holdfast.sources.schemas import POLICY_AGES, POLICY_AMOUNTS
 from holdfast.sources.sinks import write_parquet
@@ -44,9 +45,9 @@ def lapse_out_of_time_model(
     changes = change_features()
     numbers = [*SNAPSHOT_NUMBERS, *VALUE_FEATURES, *changes]
     is_test = F.col("val_dt") >= F.lit(test_from)
-    history = Sequenced.of(read_cases(spark, inputs), ["policy_id"], ["val_dt", *CASE_KEY]).look_back(**changes)
+    history = Sequenced.of(read_cases(spark, inputs), ["policy_id"], ["val_dt", *CASE_KEY], hot_policies(spark, inputs))
     cases = materialize(
-        with_formulas(history.rows, VALUE_FEATURES)
+        with_formulas(history.look_back(**changes).rows, VALUE_FEATURES)
         .withColumns({"is_test": is_test, "split": split_out_of_time(CASE_KEY, is_test, SEED)})
         .select(*CASE_KEY, "target", "is_test", "split", *numbers, *_BACKTEST_CATEGORIES)
     )
@@ -90,16 +91,26 @@ def lapse_mutual_information(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return mutual_information(read_cases(spark, inputs), SNAPSHOT_NUMBERS, "target")
 
 
-def lapse_feature_ranking(spark: SparkSession, inputs: Inputs, min_present: float = 0.7) -> DataFrame:
-    """Rank the well-filled snapshot columns by the mean of forest importance, mutual information and correlation."""
+def lapse_feature_ranking(
+    spark: SparkSession,
+    inputs: Inputs,
+    min_present: float = 0.7,
+    max_depth: int = DEEPEST_TREE,
+    max_training_rows: int = 250_000,
+) -> DataFrame:
+    """Rank the well-filled snapshot columns by the mean of forest importance, mutual information and correlation.
+
+    Fully grown trees grow with their rows, so the forest is fitted on at most `max_training_rows` random cases.
+    """
     cases = materialize(read_cases(spark, inputs).select(*CASE_KEY, "target", *SNAPSHOT_NUMBERS))
     measured = target_correlations(cases, SNAPSHOT_NUMBERS, "target").where(F.col("present") > min_present)
     correlations = dict(measured.select("feature", "correlation").collect())
     kept = [name for name in SNAPSHOT_NUMBERS if name in correlations]
 
     def forest_importances() -> dict[str, float]:
-        training = TrainingSet.of(cases.withColumn("split", F.lit("train")), CASE_KEY, Preparation.zero_filled(kept))
-        return training.fit_forest().importances()
+        train = cases.withColumn("split", F.lit("train"))
+        training = TrainingSet.of(train, CASE_KEY, Preparation.zero_filled(kept), max_training_rows)
+        return training.fit_forest(max_depth=max_depth).importances()
 
     information, importances = concurrently(
         spark, [lambda: mutual_information(cases, SNAPSHOT_NUMBERS, "target"), forest_importances if kept else dict]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import split_random
 from holdfast.models.preparation import Preparation
-from holdfast.models.training import BoostSettings, TrainingSet
+from holdfast.models.training import MAX_TRAINING_ROWS, BoostSettings, TrainingSet
 from holdfast.plans.lapse.features import ROW_FEATURES, history_features
 from holdfast.plans.lapse.terms import PANEL_KEY
 from holdfast.sources.schemas import HOUSEHOLD_ASSETS, POLICY_AGES, POLICY_AMOUNTS, POLICY_CATEGORIES
@@ -16,7 +16,7 @@ SEED = 101
 SPLIT_CHANCES = {"train": 75, "valid": 12.5, "test": 12.5}
 
 # MLlib steps along the gradient, which is small for a rare event. Up to 0.5, a step never overshoots.
-BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=100, max_depth=4, min_improvement=0.005, seed=SEED)
+BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=300, max_depth=5, patience=10, seed=SEED)
 
 # The model sees only what is listed here and in `number_features`: never record ids, the valuation period,
 # the earlier model's score, or anything about the events that it predicts.
@@ -38,13 +38,20 @@ def with_split(features: DataFrame) -> DataFrame:
 
 
 def prepare(
-    rows: DataFrame, key: Sequence[str], numbers: Sequence[str], categories: Sequence[str] = ()
+    rows: DataFrame,
+    key: Sequence[str],
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> TrainingSet:
     """The training set of rows with a `split`, with scales and codes learned from `train` alone."""
     train = rows.where(F.col("split") == "train")
-    return TrainingSet.of(rows, key, Preparation.unit_scaled(train, numbers, categories))
+    return TrainingSet.of(rows, key, Preparation.unit_scaled(train, numbers, categories), max_training_rows)
 
 
-def prepare_features(features: DataFrame, extra_numbers: Sequence[str] = ()) -> TrainingSet:
+def prepare_features(
+    features: DataFrame, extra_numbers: Sequence[str] = (), max_training_rows: int = MAX_TRAINING_ROWS
+) -> TrainingSet:
     """The training set of the feature table."""
-    return prepare(with_split(features), PANEL_KEY, [*number_features(), *extra_numbers], CATEGORY_FEATURES)
+    numbers = [*number_features(), *extra_numbers]
+    return prepare(with_split(features), PANEL_KEY, numbers, CATEGORY_FEATURES, max_training_rows)

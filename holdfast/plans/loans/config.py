@@ -5,12 +5,22 @@ from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import date
 from typing import Any, Self
 
-from holdfast.models.training import BoostSettings
+from holdfast.models.training import MAX_TRAINING_ROWS, BoostSettings
 from holdfast.plans.experiments.analysis import AnalysisSettings
 
-_NAMES_IN_A = ("acc_id", "loan_num", "amt_due", "last_pay")
-_NAMES_IN_B = ("account", "loan", "balance", "payment_date")
-_STANDARD_NAMES = ("account_id", "loan_number", "amount_due", "last_payment_date")
+# The standard names of the two servicing systems' columns, and the standard types.
+_NAMES_IN_A = {
+    "acc_id": "account_id",
+    "loan_num": "loan_number",
+    "amt_due": "amount_due",
+    "last_pay": "last_payment_date",
+}
+_NAMES_IN_B = {
+    "account": "account_id",
+    "loan": "loan_number",
+    "balance": "amount_due",
+    "payment_date": "last_payment_date",
+}
 _STANDARD_TYPES = {
     "account_id": "str",
     "loan_number": "str",
@@ -43,8 +53,8 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
-SYSTEM_A = Source("system_a", "loans_a", renames=dict(zip(_NAMES_IN_A, _STANDARD_NAMES)))
-SYSTEM_B = Source("system_b", "loans_b", renames=dict(zip(_NAMES_IN_B, _STANDARD_NAMES)))
+SYSTEM_A = Source("system_a", "loans_a", renames=_NAMES_IN_A)
+SYSTEM_B = Source("system_b", "loans_b", renames=_NAMES_IN_B)
 
 
 @dataclass(frozen=True)
@@ -76,13 +86,21 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How the model is fitted. With `tune`, a search of `trials` settings starts from `boosting`."""
+    """How the model is fitted: with `boosting`, on at most `max_training_rows` labelled loans.
+
+    With `tune`, `trials` other settings are searched first, each growing up to `max_trees` until the validation loss
+    hasn't fallen for `trial_patience` trees. The best then grows until the ROC area hasn't risen for `patience`.
+    """
 
     seed: int = 42
     test_size: float = 0.2
     boosting: BoostSettings = BoostSettings()
+    max_training_rows: int = MAX_TRAINING_ROWS
     tune: bool = False
     trials: int = 100
+    max_trees: int = 1000
+    trial_patience: int = 15
+    patience: int = 50
     cross_validate: bool = False
     folds: int = 5
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.models.classifier import Classifier, metrics_by_split
 from holdfast.models.contributions import feature_contributions
 from holdfast.models.preparation import Preparation
+from holdfast.models.stopping import stopping_point
 from holdfast.models.training import BoostSettings, TrainingSet
 from holdfast.models.tuning import Trial, best_trial, pareto_front
 from holdfast.sources.storage import materialize
@@ -66,9 +67,30 @@ def test_a_reloaded_model_scores_alike_even_without_metadata(spark, classifier,
     assert_same_rows(scores(reloaded, rows.drop("target")), rows_of(scores(classifier, rows)), tolerance=0)
 
 
-def test_boosting_stops_when_validation_stops_improving(rows):
+def test_without_patience_every_tree_is_fitted_however_little_it_gains(rows):
     training = TrainingSet.of(rows.replace("test", "valid"), ["id"], Preparation.zero_filled(NUMBERS))
-    assert training.fit_boosted(replace(SETTINGS, trees=60)).parameters["fitted_trees"] < 60
+    assert training.fit_boosted(replace(SETTINGS, learning_rate=0.0001, trees=8, max_depth=1)).model.getNumTrees == 8
+
+
+def test_patience_outlasts_flat_rounds_and_keeps_the_earliest_best():
+    curve = [0.5, 0.5, 0.4, 0.7, 0.7, 0.6, 0.7, 0.9]
+    assert [stopping_point(curve, patience, False) for patience in (2, 3, 4)] == [(1, 3), (4, 7), (8, 8)]
+    assert stopping_point(curve, 3, True) == (3, 6) and stopping_point([None] * 5, 2, False) == (5, 5)
+
+
+def test_the_training_rows_are_bounded(rows):
+    assert sum(TrainingSet.of(rows, ["id"], Preparation.zero_filled(NUMBERS), max_training_rows=100).class_sizes) == 100
+
+
+@pytest.mark.parametrize("stop_on", ["loss", "roc_auc"])
+def test_boosting_stops_when_validation_stops_improving(rows, stop_on):
+    training = TrainingSet.of(rows.replace("test", "valid"), ["id"], Preparation.zero_filled(NUMBERS))
+    stopped = training.fit_boosted(replace(SETTINGS, trees=60, patience=3, stop_on=stop_on))
+    curve, kept = stopped.metrics["valid_by_tree"][stop_on], stopped.model.getNumTrees
+    assert 1 < kept == stopped.parameters["trees_kept"] == (np.argmin if stop_on == "loss" else np.argmax)(curve) + 1
+    assert len(curve) == stopped.parameters["trees_fitted"] == kept + 3 < 60
+    if stop_on == "roc_auc":
+        assert area_by_pairs(training.validation_scores(stopped).toPandas()) == pytest.approx(curve[kept - 1])
     with pytest.raises(ValueError, match="no training rows"):
         TrainingSet.of(rows.where("split = 'test'"), ["id"], training.preparation)
 
@@ -132,6 +154,7 @@ def test_contributions_are_shapley_values_over_all_coalitions(spark, rows, tmp_p
 
 def test_the_front_keeps_equal_trials_and_the_best_is_the_earliest():
     results = [(0.5, 0.5), (0.6, 0.3), (0.6, 0.4), (0.6, 0.4), (0.4, 0.5)]
-    trials = [Trial(n, SETTINGS, 1, {"f1": f1, "precision": p, "area": None}) for n, (f1, p) in enumerate(results, 1)]
+    measures = [{"f1": f1, "precision": precision, "area": None} for f1, precision in results]
+    trials = [Trial(number, SETTINGS, None, found) for number, found in enumerate(measures, 1)]
     assert [trial.number for trial in pareto_front(trials, ["f1", "precision"])] == [1, 3, 4]
     assert (best_trial(trials, ["f1", "precision"]).number, best_trial(trials, ["area"]).number) == (3, 1)

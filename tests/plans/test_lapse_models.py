@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from holdfast.models.classifier import Classifier
-from holdfast.plans.lapse import baselines, retention, studies
+from holdfast.models.training import TrainingSet
+from holdfast.plans.lapse import baselines, retention, studies, work_list
+from holdfast.plans.lapse.campaign import CodeTable
 from holdfast.plans.lapse.terms import PANEL_KEY
 from holdfast.plans.statements import sql_statements
 from tests.support import area_by_pairs, assert_same_rows, read_json, rows_of, run_sql
@@ -48,7 +50,8 @@ def test_the_campaign_ranks_the_lapsing_rows_by_their_own_score(spark, small_tab
     assert (ordered["rank"] == ordered.groupby("val_dt").cumcount() + 1).all()
     edges = np.unique(np.quantile(scores.prob, np.arange(11) / 10))
     assert campaign.decile.tolist() == [f"D{max(1, (edges < prob).sum())}" for prob in campaign.prob]
-    assert list(finished.glob("campaign_csv/*/*.csv"))
+    exported = pd.read_csv(next(finished.glob("campaign_csv/*/*.csv")))
+    assert {"gndr_cd", "incm_rng_cd", "num_policies_hh", "mom_paid", "num_sr_6m"} <= set(exported.columns)
 
 
 def test_a_job_stopped_in_mid_stage_resumes_to_the_same_rows(spark, small_tables, finished, tmp_path, monkeypatch):
@@ -84,14 +87,45 @@ def test_tuning_measures_every_trial_on_the_validation_rows(spark, small_tables,
     assert set(trials.tp + trials.fn) == {scores.target[scores.split == "valid"].sum()}
     (chosen,) = trials[trials.is_chosen].itertuples()
     assert chosen.on_front and chosen.f1 == trials.f1.max()
-    assert Classifier.load(spark, f"{finished}/tuned_model").parameters["learning_rate"] == chosen.learning_rate
+    tuned = Classifier.load(spark, f"{finished}/tuned_model")
+    assert (tuned.parameters["learning_rate"], tuned.model.getNumTrees) == (chosen.learning_rate, chosen.trees)
+
+
+def test_the_stored_model_is_explained_without_fitting(spark, small_tables, finished, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "of")
+    parts = studies.lapse_model_explanations(spark, small_tables, str(finished)).toPandas()
+    scores = pd.read_parquet(finished / "scores").query("split == 'test'")
+    importances = read_json(finished / "model" / "metadata.json")["importances"]
+    assert np.allclose(np.sort(parts.prob), np.repeat(np.sort(scores.prob), len(importances)))
+    total = parts.base_value + parts.groupby(PANEL_KEY, dropna=False).contribution.transform("sum")
+    assert np.allclose(total, np.log(parts.prob / (1 - parts.prob)))
+    assert (parts.contribution[parts.feature.map(importances) == 0] == 0).all()
+
+
+def test_new_months_are_ranked_by_the_stored_model_without_fitting(spark, small_tables, finished, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "of")
+    codes = {"marital": CodeTable("mrtl_stat_cd", {"M": "married"})}
+    listed = work_list.score_new_months(spark, small_tables, f"{finished}/model", str(finished), code_tables=codes)
+    earlier = spark.read.parquet(f"{finished}/scores").where("val_dt >= '2022-10-01'")
+    assert_same_rows(listed.select(*PANEL_KEY, "prob"), rows_of(earlier.select(*PANEL_KEY, "prob")))
+    export = pd.concat(map(pd.read_csv, sorted(finished.glob("work_list_csv/date=2022-12-31/*.csv"))))
+    assert export["rank"].tolist() == list(range(1, len(export) + 1)) and export.prob_pct.is_monotonic_decreasing
+    assert ((export.marital == "married") == (export.mrtl_stat_cd == "M")).all() and export.num_sr_catg.notna().all()
+    with pytest.raises(FileNotFoundError):
+        work_list.score_new_months(spark, small_tables, f"{finished}/absent")
+
+
+def test_a_model_of_the_earlier_months_ranks_the_new_ones_well(spark, small_tables, finished):
+    listed = work_list.new_month_work_list(spark, small_tables, str(finished)).toPandas()
+    targets = pd.read_parquet(finished / "features", columns=[*PANEL_KEY, "target"])
+    assert area_by_pairs(listed.merge(targets, on=PANEL_KEY)) > 0.7
 
 
 def test_the_backtest_holds_the_later_months_out(spark, small_tables, cases, tmp_path):
     scores = baselines.lapse_out_of_time_model(spark, small_tables, str(tmp_path)).toPandas()
     late = cases.snapshot_id[cases.val_dt >= baselines.BACKTEST_START]
     assert len(scores) == len(cases) and set(scores.snapshot_id[scores.split == "test"]) == set(late)
-    assert area_by_pairs(pd.read_parquet(tmp_path / "test_scores")) > 0.55
+    assert area_by_pairs(pd.read_parquet(tmp_path / "test_scores")) > 0.6
 
 
 def test_the_logistic_baseline_weighs_the_classes_alike(spark, small_tables, cases, tmp_path):

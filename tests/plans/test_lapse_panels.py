@@ -1,6 +1,7 @@
 import csv
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.plans.lapse.campaign import CODE_TABLES, CodeTable, retention_campaign_list
@@ -22,6 +23,8 @@ from holdfast.sources.sinks import write_csv
 from holdfast.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, read_json, rows_of, run_sql, write_inputs, write_table
 
+LABEL_TABLES = ("policy_snapshots", "policy_events")
+
 # A policy's events row by row (Lapse, Surrender, Reinstatement or none), and the future statuses they give.
 HISTORIES = {
     "-L-R-": "current lapse lapse reinstated current",
@@ -91,12 +94,20 @@ def test_the_shared_dataset_drops_the_deceased_and_sensitive_columns(spark, two_
 def test_a_late_event_updates_its_old_month_once(spark, two_months, tmp_path):
     expected = [(1, 0, 0, None), (2, 0, 0, None), (3, 0, 1, datetime(2022, 7, 1))]
     assert_same_rows(lapse_target_refresh(spark, two_months, str(tmp_path)), expected)
-    for marker in sorted(tmp_path.glob("targets/*/_SUCCESS"))[1:]:
+    for marker in sorted(tmp_path.glob("targets/*/_COMPLETE"))[1:]:
         marker.unlink()
     for _ in range(2):
         assert_same_rows(lapse_target_refresh(spark, two_months, str(tmp_path)), expected)
 
 
+def test_a_refresh_after_new_snapshots_and_events_equals_a_rebuild(spark, tiny_tables, tmp_path):
+    earlier = {name: pq.read_table(f"{tiny_tables}/{name}.parquet").to_pylist()[::2] for name in LABEL_TABLES}
+    lapse_target_refresh(spark, write_inputs(tmp_path, **earlier), str(tmp_path))
+    refreshed = lapse_target_refresh(spark, tiny_tables, str(tmp_path)).drop("first_target")
+    rebuilt = run_sql(tiny_tables, sql_statements()["lapse_target_refresh"]).drop_columns("first_target")
+    assert_same_rows(refreshed, rows_of(rebuilt))
+
+
 def test_csv_extracts_give_the_same_panel_as_parquet(spark, tiny_tables, tmp_path):
     names = ["policy_snapshots", "policy_events", "policy_persons", "households", "service_requests"]
     paths = {name: f"{tmp_path}/{name}" for name in names}
@@ -138,6 +149,7 @@ def test_the_campaign_export_is_in_rank_order_with_the_callers_codes(strained, s
         files = sorted(tmp_path.glob(f"campaign_csv/date={day}/*.csv"))
         lines = [line for path in files for line in csv.DictReader(path.read_text().splitlines())]
         assert [int(line["rank"]) for line in lines] == list(range(1, len(listed) + 1))
+        assert {"attained_age", "mrtl_stat_cd", "net_wrth_cd", "num_sr_catg"} <= set(lines[0])
         assert all(line["prob_pct"] == "" or line["prob_pct"][-3] == "." for line in lines)
 
 
