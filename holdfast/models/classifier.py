@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import zip_longest
 from typing import Any, Self
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
@@ -48,7 +49,8 @@ class Classifier:
         """Features by falling importance, then name: shares of impurity reduction, or absolute coefficients."""
         is_linear = isinstance(self.model, LogisticRegressionModel)
         weights = abs((self.model.coefficients if is_linear else self.model.featureImportances).toArray())
-        return dict(sorted(zip(self.preparation.names, weights.tolist()), key=lambda item: (-item[1], item[0])))
+        named = zip_longest(self.preparation.names, weights.tolist(), fillvalue=0.0)
+        return dict(sorted(named, key=lambda item: (-item[1], item[0])))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model and its preparation, with parameters, metrics and importances in `metadata.json`."""

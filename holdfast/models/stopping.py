@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,13 @@ def stopping_point(curve: Sequence[float | None], patience: int, lower_is_better
     return best + 1, len(curve)
 
 
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model cut after `count` trees. MLlib offers the constructor for this in Scala only."""
+    assemble = getattr(SparkContext._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+    whole = model._java_obj
+    return GBTClassificationModel(assemble(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
+
+
 def _margins_by_tree(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """Each row's `target` with its `margin` after each `tree`, from one pass that finds the row's leaves."""
     # A model's description lists each tree's leaves in the order in which `leafCol` numbers them.

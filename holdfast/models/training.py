@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier, Model
 from holdfast.models.preparation import Preparation
-from holdfast.models.stopping import stopping_point, validation_curve
+from holdfast.models.stopping import first_trees, stopping_point, validation_curve
 from holdfast.operators.sampling import sample_rows
 from holdfast.sources.storage import checkpoint
 
@@ -94,17 +94,19 @@ class TrainingSet:
             counts = dict.fromkeys(["trees_fitted", "trees_kept"], settings.trees)
             return Classifier(self.preparation, self._grow(settings, settings.trees), asdict(settings) | counts)
 
-        # MLlib can neither continue nor shorten a model, but with one seed a longer fit begins with the same trees.
+        # MLlib can't continue a fit, but with one seed a longer fit begins with the same trees.
+        # So the fit is doubled until patience runs out within it, or the limit is too near for that to pay.
         trees = kept = fitted = 0
         while trees < settings.trees and fitted - kept < settings.patience:
-            trees = min(settings.trees, 3 * trees or 2 * settings.patience)
+            doubled = 2 * (trees or settings.patience)
+            trees = doubled if 3 * doubled <= settings.trees else settings.trees
             model = self._grow(settings, trees)
             valid = self._weighted(1.0, settings.positive_weight).where("is_valid")
             curve = validation_curve(model, valid, settings.stop_on)
             kept, fitted = stopping_point(curve, settings.patience, lower_is_better=settings.stop_on == "loss")
         return Classifier(
             self.preparation,
-            model if kept == trees else self._grow(settings, kept),
+            first_trees(model, kept),
             asdict(settings) | {"trees_fitted": fitted, "trees_kept": kept},
             {"valid_by_tree": {settings.stop_on: curve[:fitted]}},
         )

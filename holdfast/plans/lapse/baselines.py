@@ -1,5 +1,6 @@
 """Lapse models and feature rankings that need only the snapshots and their 0/1 target."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from holdfast.sources.tables import Inputs
 CASE_KEY = ["snapshot_id"]
 BACKTEST_START = date(2022, 6, 1)
 SNAPSHOT_NUMBERS = [*POLICY_AGES, *POLICY_AMOUNTS]
+# Snapshots alone say little about a lapse, and small leaves would learn single policies by heart.
+BACKTEST_SETTINGS = replace(BOOST_SETTINGS, max_depth=4, min_leaf_rows=200)
 EXPLAINED_SETTINGS = BoostSettings(learning_rate=0.5, trees=15, max_depth=4, row_share=1.0, seed=SEED)
 
 _CORE_AMOUNTS = ["base_face_amt", "mpt_tot_act_val", "tot_loan_prncpl", "modal_prem_bld", "accum_actual_prem_paid"]
@@ -51,7 +54,7 @@ def lapse_out_of_time_model(
         .withColumns({"is_test": is_test, "split": split_out_of_time(CASE_KEY, is_test, SEED)})
         .select(*CASE_KEY, "target", "is_test", "split", *numbers, *_BACKTEST_CATEGORIES)
     )
-    classifier = prepare(cases, CASE_KEY, numbers, _BACKTEST_CATEGORIES).fit_boosted(BOOST_SETTINGS)
+    classifier = prepare(cases, CASE_KEY, numbers, _BACKTEST_CATEGORIES).fit_boosted(BACKTEST_SETTINGS)
     scores = materialize(classifier.score(cases, CASE_KEY).drop(*classifier.preparation.names))
     write_parquet(scores.where("is_test"), f"{folder}/test_scores")
     evaluate_and_save(classifier, scores, f"{folder}/backtest_model")

@@ -16,7 +16,7 @@ SEED = 101
 SPLIT_CHANCES = {"train": 75, "valid": 12.5, "test": 12.5}
 
 # MLlib steps along the gradient, which is small for a rare event. Up to 0.5, a step never overshoots.
-BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=300, max_depth=5, patience=10, seed=SEED)
+BOOST_SETTINGS = BoostSettings(learning_rate=0.5, trees=100, max_depth=5, patience=10, seed=SEED)
 
 # The model sees only what is listed here and in `number_features`: never record ids, the valuation period,
 # the earlier model's score, or anything about the events that it predicts.

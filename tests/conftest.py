@@ -57,3 +57,8 @@ def tiny_tables() -> str:
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"

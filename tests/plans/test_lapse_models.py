@@ -121,8 +121,10 @@ def test_a_model_of_the_earlier_months_ranks_the_new_ones_well(spark, small_tabl
     assert area_by_pairs(listed.merge(targets, on=PANEL_KEY)) > 0.7
 
 
-def test_the_backtest_holds_the_later_months_out(spark, small_tables, cases, tmp_path):
-    scores = baselines.lapse_out_of_time_model(spark, small_tables, str(tmp_path)).toPandas()
+def test_the_backtest_holds_the_later_months_out(spark, large_tables, tmp_path):
+    """Only the large tables have the 200 later lapses that make the area a steady figure."""
+    cases = run_sql(large_tables, sql_statements()["lapse_cases"]).to_pandas()
+    scores = baselines.lapse_out_of_time_model(spark, large_tables, str(tmp_path)).toPandas()
     late = cases.snapshot_id[cases.val_dt >= baselines.BACKTEST_START]
     assert len(scores) == len(cases) and set(scores.snapshot_id[scores.split == "test"]) == set(late)
     assert area_by_pairs(pd.read_parquet(tmp_path / "test_scores")) > 0.6
