@@ -9,6 +9,7 @@ language's texts. See Escalera, Pujol and Radeva, "Loss-weighted decoding for er
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 from typing import Self
 
 import numpy as np
@@ -62,30 +63,26 @@ class LanguageIdentifier:
         alone, and more than `max_languages` are an error.
         """
         examples = docs.where(F.col("lang") != UNDETERMINED).select("lang", whole_text().alias("text"))
-        examples = examples.where(F.col("text").rlike(r"\p{L}"))
-        languages = sorted(row.lang for row in examples.select("lang").distinct().limit(max_languages + 1).collect())
-        if len(languages) > max_languages:
+        labels = sorted(row.lang for row in examples.select("lang").distinct().limit(max_languages + 1).collect())
+        if len(labels) > max_languages:
             raise ValueError(f"There are more than {max_languages} languages")
-        code = codewords(len(languages))
-        if len(languages) < 2:
-            return cls(languages, code, np.zeros((0, _NO_NGRAM + 1)), np.zeros(code.shape))
-
-        def by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, arrays.Words]]:
-            for language in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                yield languages.index(language.as_py()), arrays.letter_words(texts)
 
         def count_ngrams(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            for language, words in by_language(batch):
+            for label, words in _by_language(batch, labels):
                 buckets, offsets = _ngrams(words.distinct)
                 uses = np.repeat(np.bincount(words.numbers), np.diff(offsets)).astype(float)
-                yield language, sum(np.bincount(row, uses, _NO_NGRAM + 1) for row in buckets)[:_NO_NGRAM]
+                yield label, sum(np.bincount(row, uses, _NO_NGRAM + 1) for row in buckets)[:_NO_NGRAM]
 
-        counts = sum_over_partitions(examples, count_ngrams, (len(languages), _NO_NGRAM))
-        model = cls(languages, code, _bit_weights(counts, code), np.ones(code.shape))
+        counts = sum_over_partitions(examples, count_ngrams, (len(labels), _NO_NGRAM))
+        has_text = counts.any(axis=1)
+        languages = list(compress(labels, has_text))
+        code = codewords(len(languages))
+        if len(languages) < 2:
+            return cls(languages, code, np.zeros((0, _NO_NGRAM + 1)), np.zeros(code.shape))
+        model = cls(languages, code, _bit_weights(counts[has_text], code), np.ones(code.shape))
 
         def count_right_bits(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            for language, words in by_language(batch):
+            for language, words in _by_language(batch, languages):
                 yield language, (model.margins(words) * code[language] > 0).sum(axis=0)
 
         right = sum_over_partitions(examples, count_right_bits, code.shape) + 1
@@ -130,6 +127,12 @@ class LanguageIdentifier:
         return distances.argmin(axis=1), 1 / np.exp(-_SCORE_SHARPNESS * behind).sum(axis=1), np.sort(behind)[:, 1]
 
 
+def _by_language(batch: pa.RecordBatch, languages: Sequence[str]) -> Iterator[tuple[int, arrays.Words]]:
+    """For each of the languages that the batch has: its position, and the words of its texts."""
+    for language in set(batch["lang"].unique().to_pylist()) & set(languages):
+        yield languages.index(language), arrays.letter_words(batch["text"].filter(pc.equal(batch["lang"], language)))
+
+
 def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram of each order at each position of the blank-padded words, and the words' offsets."""
     points, offsets = arrays.code_points(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", ""))

@@ -25,7 +25,7 @@ from holdfast.sources.storage import materialize
 Source = str | None
 Weigher = Callable[[Sequence[Source]], Mapping[Source, float]]
 
-# Several ranges go to each task, so that hashing them to tasks evens out.
+# A range holds this fraction of a task's rows, so the one range that is sorted for each source always fits.
 _RANGES_PER_PARTITION = 8
 
 
