@@ -46,10 +46,11 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str, optional: Collect
     if name == "candidate_profiles" and _holds(spark, path, ".json"):
         return read_document_texts(spark, path, "profile_id")
     if not _holds(spark, path, ".csv"):
-        absent = _absent_from_parquet(spark, path, [*keys, *optional])
+        rows = spark.read.schema(schema).parquet(path).selectExpr(schema.names)
+        absent = _absent_from_parquet(spark, path, [*keys, *optional]) if rows.inputFiles() else []
         if missing := [key for key in keys if key in absent]:
             raise ValueError(f"{path} lacks the key columns {missing}")
-        return nan_to_null(spark.read.schema(schema).parquet(path).selectExpr(schema.names)).drop(*absent)
+        return nan_to_null(rows).drop(*absent)
     if name == "service_requests":
         # The headers of service exports are unreliable; the order of their columns isn't.
         return read_csv_by_position(spark, path, schema)
