@@ -83,14 +83,19 @@ def test_the_training_rows_are_bounded(rows):
 
 
 @pytest.mark.parametrize("stop_on", ["loss", "roc_auc"])
-def test_boosting_stops_when_validation_stops_improving(rows, stop_on):
+def test_boosting_stops_when_validation_stops_improving(spark, rows, stop_on, tmp_path):
     training = TrainingSet.of(rows.replace("test", "valid"), ["id"], Preparation.zero_filled(NUMBERS))
     stopped = training.fit_boosted(replace(SETTINGS, trees=60, patience=3, stop_on=stop_on))
     curve, kept = stopped.metrics["valid_by_tree"][stop_on], stopped.model.getNumTrees
     assert 1 < kept == stopped.parameters["trees_kept"] == (np.argmin if stop_on == "loss" else np.argmax)(curve) + 1
     assert len(curve) == stopped.parameters["trees_fitted"] == kept + 3 < 60
+    stopped.save(spark, str(tmp_path))
+    reloaded = Classifier.load(spark, str(tmp_path))
+    assert reloaded.importances() == stopped.importances() and set(reloaded.importances()) == set(NUMBERS)
+    parts = feature_contributions(reloaded, rows.where("id = 5"), ["id"]).toPandas()
+    assert parts.base_value[0] + parts.contribution.sum() == pytest.approx(math.log(1 / (1 / parts.prob[0] - 1)))
     if stop_on == "roc_auc":
-        assert area_by_pairs(training.validation_scores(stopped).toPandas()) == pytest.approx(curve[kept - 1])
+        assert area_by_pairs(training.validation_scores(reloaded).toPandas()) == pytest.approx(curve[kept - 1])
     with pytest.raises(ValueError, match="no training rows"):
         TrainingSet.of(rows.where("split = 'test'"), ["id"], training.preparation)
 
