@@ -17,7 +17,7 @@ _SLICE_BYTES = arrays.SLICE_BYTES // 2
 
 
 class Candidates(NamedTuple):
-    """The index lists that each `node` probes and is a member of, and the cost of its probes: its `crowd`."""
+    """The lists that each `node` probes and is a member of, its probes' `cost`, and as `crowd` that in its own band."""
 
     probes: DataFrame
     members: DataFrame
@@ -70,7 +70,8 @@ def find_candidates(nodes: DataFrame, holes: Pigeonholes) -> Candidates:
     lookups = shared.selectExpr(*place, own_lists).union(near.selectExpr(*place, "2", "signature", "equal"))
     probes = materialize(_allot(lookups.where("cost > 0")))
 
-    crowds = materialize(probes.groupBy("node").agg(F.expr("sum(if(guest, 0, price))").alias("crowd")))
+    prices = F.sum("price").alias("cost"), F.expr("sum(if(guest, 0, price))").alias("crowd")
+    crowds = materialize(probes.groupBy("node").agg(*prices))
     members = shared.selectExpr("node", "signature AS list").union(near.selectExpr("node", "~signature"))
     return Candidates(probes.select("node", "list"), members, crowds)
 

@@ -45,16 +45,25 @@ def place_by_anchor(nodes: DataFrame, candidates: Candidates, holes: Pigeonholes
 def candidate_tiles(placed: DataFrame, candidates: Candidates, within_families: bool) -> DataFrame:
     """The unordered pairs of blocks, `left` and `right`, of which one probes a list that the other is in.
 
-    Unless `within_families`, pairs linked to the same anchor are left out before they are formed.
+    Either set of a similar pair finds the other, so only the one with the cheaper probes has to. That clears the long
+    lists of all sets that could avoid them. Unless `within_families`, pairs linked to the same anchor are left out
+    too, before they are formed.
     """
-    probing = candidates.probes.join(placed, "node").select("list", F.struct("team", "piece").alias("prober"))
-    holding = materialize(candidates.members.join(placed, "node").select("list", "team", "piece").distinct())
-    meetings = materialize(probing.distinct()).join(holding.select("list", "team").distinct(), "list")
+    blocks = materialize(placed.join(candidates.crowds, "node").drop("crowd"))
+    probing = candidates.probes.join(blocks, "node").groupBy("list", F.struct("team", "piece").alias("prober"))
+    probing = materialize(probing.agg(F.min("cost").alias("cheapest")))
+    holding = candidates.members.join(blocks, "node").groupBy("list", "team", "piece")
+    holding = holding.agg(F.max("cost").alias("dearest"))
+    floors = probing.groupBy("list").agg(F.min("cheapest").alias("floor"))
+    holding = materialize(holding.join(floors, "list").where("dearest >= floor").drop("floor"))
+
+    teams = holding.groupBy("list", "team").agg(F.max("dearest").alias("dearest"))
+    meetings = probing.join(teams, "list").where("cheapest <= dearest").drop("dearest")
     if not within_families:
         meetings = meetings.where("NOT (team.anchored AND team = prober.team)")
-    blocks = F.col("prober"), F.struct("team", "piece")
-    pairs = meetings.join(holding, ["list", "team"])
-    return pairs.select(F.least(*blocks).alias("left"), F.greatest(*blocks).alias("right")).distinct()
+    pairs = meetings.join(holding, ["list", "team"]).where("cheapest <= dearest")
+    ends = F.col("prober"), F.struct("team", "piece")
+    return pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
 
 
 def verify_tiles(nodes: DataFrame, placed: DataFrame, tiles: DataFrame, holes: Pigeonholes) -> DataFrame:
