@@ -27,5 +27,5 @@ def _is_entry_point(function: Callable) -> bool:
     return (
         [p.name for p in required if p.annotation is not str] == ["spark", "inputs"]
         and signature.return_annotation is DataFrame
-        and not function.__name__.startswith(("_", "read_"))
+        and not function.__name__.startswith(("_", "read_", "stream_"))
     )
