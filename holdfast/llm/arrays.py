@@ -28,9 +28,10 @@ def slices(batch: Batch, most_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
 
 
 def all_slices(batches: Iterable[Batch], most_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
-    """The `slices` of all of a task's batches."""
+    """The `slices` of all of a task's batches. Workers outlive tasks, so Arrow's spare memory is handed back."""
     for batch in batches:
         yield from slices(batch, most_bytes)
+        pa.default_memory_pool().release_unused()
 
 
 def prefix_sums(sizes: np.ndarray) -> np.ndarray:

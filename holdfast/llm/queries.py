@@ -10,7 +10,7 @@ from holdfast.llm.language_model import LanguageModel
 from holdfast.llm.mixing import Mix
 from holdfast.llm.quality import QualityFilter
 from holdfast.llm.search import SearchIndex
-from holdfast.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from holdfast.llm.sentence_pieces import PieceModel, encode_pieces
 from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.toxicity import ClassifierChain
 from holdfast.llm.vocabulary_files import BYTE_PAIR_MODEL, PIECE_MODEL, vocabulary_file
@@ -36,7 +36,7 @@ def fold(folds: int) -> Column:
 def sentencepiece_round_trip(spark: SparkSession, inputs: Inputs, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of pieces, and digests of its ids and of the text that they decode to."""
     model = PieceModel(vocabulary_file(PIECE_MODEL, tokenizers))
-    return decode_pieces(encode_pieces(read_documents(spark, inputs), model), model).select(
+    return encode_pieces(read_documents(spark, inputs), model, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.btrim(F.to_json("piece_ids"), F.lit("[]")), 256).alias("ids_sha256"),
