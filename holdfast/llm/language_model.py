@@ -100,7 +100,8 @@ class LanguageModel:
             sequences = materialize(sequences.sortWithinPartitions(F.length("symbols")))
             for iteration in range(iterations):
                 log.info("Baum-Welch iteration %d of %d", iteration + 1, iterations)
-                markov = HiddenMarkovModel.from_counts(_expected_counts(sequences, markov), shares)
+                counts = _expected_counts(sequences, markov.in_single_precision())
+                markov = HiddenMarkovModel.from_counts(counts, shares)
         return cls(vocabulary, train_tokens, distinct_tokens, markov, lexicon)
 
     def score(self, docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from holdfast.llm import arrays
 
 # The symbols worked on at once, to which a single longer sequence adds its own.
 _SYMBOLS_AT_ONCE = 200_000
+_SYMBOLS_IN_CACHE = 1024
 # Pseudo-counts: one per transition, and for each state this many per symbol, spread like the overall shares.
 _EMISSION_PRIOR = 0.25
 # Lasting states soon tell languages and topics apart, so training starts with this chance of staying put.
@@ -45,6 +46,10 @@ class HiddenMarkovModel:
         start, transitions, emissions = (part / part.sum(axis=1, keepdims=True) for part in parts)
         return cls(start[0], transitions, np.ascontiguousarray(emissions.T))
 
+    def in_single_precision(self) -> Self:
+        """A copy that computes in 32 bits, which is faster and ample for `expected_counts`; they are summed in 64."""
+        return HiddenMarkovModel(*(part.astype(np.float32) for part in (self.start, self.transitions, self.emissions)))
+
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each non-empty sequence, summed over all paths through the states."""
         likelihoods = np.zeros(len(offsets) - 1)
@@ -55,21 +60,23 @@ class HiddenMarkovModel:
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Baum-Welch counts, a row per state: how often it starts, goes on to each state, and emits each symbol."""
-        starts, moves, emitted = (np.zeros_like(part) for part in (self.start, self.transitions, self.emissions))
+        starts, moves, emitted = (np.zeros(part.shape) for part in (self.start, self.transitions, self.emissions))
+        cells = np.arange(emitted.size).reshape(emitted.shape)
         for _, positions, steps in _by_time_step(offsets):
             seen = symbols[positions]
-            beliefs, scales = self._forward(seen, steps)
-            moves += self._backward(seen, steps, beliefs, scales)
+            beliefs, _ = self._forward(seen, steps)
+            moves += self._backward(steps, beliefs)
             starts += beliefs[: steps[1]].sum(axis=0)
-            cells = seen[:, None].astype(np.intp) * len(starts) + np.arange(len(starts))
-            emitted += np.bincount(cells.ravel(), beliefs.ravel(), emitted.size).reshape(emitted.shape)
+            for first in range(0, len(seen), _SYMBOLS_IN_CACHE):
+                run = slice(first, first + _SYMBOLS_IN_CACHE)
+                np.add.at(emitted.ravel(), cells.take(seen[run], axis=0).ravel(), beliefs[run].astype(float).ravel())
         return np.column_stack([starts, moves, emitted.T])
 
     def _forward(self, seen: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol: the chances of the states given the symbols so far, and its own given the earlier ones."""
         beliefs = self.emissions.take(seen, axis=0)
-        scales = np.empty((len(seen), 1))
-        expected, ones = self.start[None], np.ones((len(self.start), 1))
+        scales = np.empty((len(seen), 1), beliefs.dtype)
+        expected, ones = self.start[None], np.ones((len(self.start), 1), beliefs.dtype)
         for first, end in pairwise(steps):
             now = beliefs[first:end]
             now *= expected[: end - first]
@@ -77,20 +84,15 @@ class HiddenMarkovModel:
             expected = now.dot(self.transitions)
         return beliefs, scales[:, 0]
 
-    def _backward(self, seen: np.ndarray, steps: list[int], beliefs: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    def _backward(self, steps: list[int], beliefs: np.ndarray) -> np.ndarray:
         """Condition `beliefs` on the later symbols too, in place, and return the expected transitions."""
-        evidence = self.emissions.take(seen, axis=0)
-        evidence /= scales[:, None]
-        hindsight = np.ones_like(beliefs)
-        reverse = np.ascontiguousarray(self.transitions.T)
+        reverse, moves = np.ascontiguousarray(self.transitions.T), np.zeros_like(self.transitions)
         for before, first, end in reversed(list(zip(steps, steps[1:], steps[2:]))):
-            now = evidence[first:end]
-            now *= hindsight[first:end]
-            now.dot(reverse, out=hindsight[before : before + end - first])
-        previous = arrays.spans(np.array(steps[:-2], np.int64), np.diff(steps[1:]))
-        moves = beliefs.take(previous, axis=0).T @ evidence[steps[1] :] * self.transitions
-        beliefs *= hindsight
-        return moves
+            earlier = beliefs[before : before + end - first]
+            surprise = beliefs[first:end] / earlier.dot(self.transitions)
+            moves += earlier.T.dot(surprise)
+            earlier *= surprise.dot(reverse)
+        return moves * self.transitions
 
 
 def _by_time_step(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
