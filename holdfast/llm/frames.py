@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.llm.arrays import all_slices
+from holdfast.llm.arrays import SLICE_BYTES, all_slices
 
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -20,6 +20,10 @@ WORD = f"{NON_SPACE}+"
 MAX_BROADCAST_ROWS = "spark.holdfast.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
+# Spark closes a batch after the row that crosses this size, so most batches make exactly one slice.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_ARROW_BATCH_BYTES = SLICE_BYTES * 15 // 16
+
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
@@ -44,19 +48,30 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return df.select(*others, fields)
 
 
-def with_computed(df: DataFrame, argument: Column, kernel: Kernel, schema: str | StructType) -> DataFrame:
-    """Add the columns that a kernel computes from `argument`, which it is given a few megabytes at a time."""
+def with_computed(
+    df: DataFrame, argument: Column, kernel: Kernel, schema: str | StructType, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Add the columns that a kernel computes from `argument`, of which it is given about `slice_bytes` at a time."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = list(to_arrow_schema(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in all_slices(batches):
+        for part in all_slices(batches, slice_bytes):
             columns = [pa.array(values).cast(field.type) for values, field in zip(kernel(part), fields)]
             yield pa.StructArray.from_arrays(columns, fields=fields)
 
+    _bound_batches(df.sparkSession)
     return with_fields(df, F.arrow_udf(compute, schema)(argument))
 
 
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` over batches of a few megabytes."""
+    _bound_batches(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def sum_over_partitions(
     df: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]], shape: tuple[int, int]
 ) -> np.ndarray:
@@ -74,7 +89,7 @@ def sum_over_partitions(
             filled = np.flatnonzero(values)
             yield pa.record_batch({"cell": row * shape[1] + filled, "value": values[filled]})
 
-    cells = df.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    cells = map_batches(df, add_up, "cell long, value double").groupBy("cell").sum("value").toArrow()
     total = np.zeros(shape)
     total.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     return total
@@ -84,3 +99,12 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of a few fixed-width columns for broadcast if its rows are few; else joins shuffle it."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
     return F.broadcast(stored) if stored.count() <= limit else stored
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep the batches sent to Python small, unless the session already sets their size.
+
+    A task holds several copies of its batch outside the heap, where Spark can neither count nor spill them.
+    """
+    if not spark.conf.get(ARROW_BATCH_BYTES, None):
+        spark.conf.set(ARROW_BATCH_BYTES, _DEFAULT_ARROW_BATCH_BYTES)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
+from holdfast.llm.frames import map_batches
 from holdfast.llm.shingles import Pigeonholes, Sets
 from holdfast.sources.storage import materialize
 
@@ -44,7 +45,7 @@ def crowded_texts(texts: DataFrame, width: int, holes: Pigeonholes) -> DataFrame
                 }
             )
 
-    signatures = texts.drop("doc_id").mapInArrow(sign, "signature long, visitor long, needed long")
+    signatures = map_batches(texts.drop("doc_id"), sign, "signature long, visitor long, needed long")
     holders = signatures.groupBy("signature").agg(
         F.min("visitor").alias("visitor"), F.max("visitor").alias("last"), F.max("needed").alias("needed")
     )
@@ -92,7 +93,7 @@ def _index_entries(nodes: DataFrame, holes: Pigeonholes, deletions: bool) -> Dat
                 }
             )
 
-    return nodes.mapInArrow(sign, "node long, guest boolean, spare long, segment long, signature long")
+    return map_batches(nodes, sign, "node long, guest boolean, spare long, segment long, signature long")
 
 
 def _allot(lookups: DataFrame) -> DataFrame:

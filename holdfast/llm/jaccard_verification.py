@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.components import spanning_stars
+from holdfast.llm.frames import map_batches
 from holdfast.llm.jaccard_candidates import Candidates
 from holdfast.llm.shingles import Pigeonholes, Sets
 from holdfast.sources.storage import materialize
@@ -78,7 +79,7 @@ def verify_tiles(nodes: DataFrame, placed: DataFrame, tiles: DataFrame, holes: P
     blocks = nodes.join(placed, "node").groupBy(F.struct("team", "piece")).agg(F.collect_list(member))
     filled = tiles.join(blocks.toDF("left", "left_sets"), "left").join(blocks.toDF("right", "right_sets"), "right")
     schema = "edges array<struct<a long, b long>>, degrees array<struct<node long, links long>>"
-    return filled.select("left_sets", "right_sets").mapInArrow(verify, schema)
+    return map_batches(filled.select("left_sets", "right_sets"), verify, schema)
 
 
 def _verify(left: pa.StructArray, right: pa.StructArray, holes: Pigeonholes) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
-from holdfast.llm.frames import sum_over_partitions, whole_text, with_computed
+from holdfast.llm.frames import map_batches, sum_over_partitions, whole_text, with_computed
 from holdfast.llm.markov import HiddenMarkovModel
 from holdfast.sources.storage import materialize, working_scope
 
@@ -84,7 +84,7 @@ class LanguageModel:
         symbols of their own; every other token keeps its exact count in the table.
         """
         texts = docs.select(whole_text().alias("text"))
-        counted = texts.mapInArrow(_count_tokens, "token string, symbol int, count long")
+        counted = map_batches(texts, _count_tokens, "token string, symbol int, count long")
         vocabulary = materialize(counted.groupBy("token", "symbol").agg(F.sum("count").alias("count")))
         lexicon, train_tokens, distinct_tokens = _summarize(vocabulary, frequent_tokens)
         shares = lexicon.symbol_totals / lexicon.symbol_totals.sum()

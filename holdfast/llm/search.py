@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
-from holdfast.llm.frames import whole_text, with_computed
+from holdfast.llm.frames import map_batches, whole_text, with_computed
 from holdfast.llm.wand import Hits, Shard
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, read_document, working_folder, working_scope, write_document
@@ -80,7 +80,7 @@ class SearchIndex:
         spark = docs.sparkSession
         path = path or working_folder(spark)
         rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), whole_text())
-        shards = rows.toDF("doc_id", "text").mapInArrow(partial(_invert, most=shard_postings), _SHARD_SCHEMA)
+        shards = map_batches(rows.toDF("doc_id", "text"), partial(_invert, most=shard_postings), _SHARD_SCHEMA)
         task = F.spark_partition_id() + 1
         wave = -sum((task % _WAVE_GROWTH**power == 0).cast("int") for power in range(1, 8))
         shards = write_parquet(shards.withColumn("wave", wave), f"{path}/shards")
@@ -151,7 +151,7 @@ class SearchIndex:
             floors = np.zeros(len(block.queries))
             floors[block.queries.searchsorted(last["query"].to_numpy())] = last["score"].to_numpy()
             search = partial(_search_shards, block=block, floors=floors)
-            hits = self.shards.where(F.col("wave") == wave).mapInArrow(search, _HITS_SCHEMA).union(best.drop("rank"))
+            hits = map_batches(self.shards.where(F.col("wave") == wave), search, _HITS_SCHEMA).union(best.drop("rank"))
             best = materialize(hits.withColumn("rank", rank).where(F.col("rank") <= block.k))
         return best
 

@@ -19,6 +19,8 @@ from holdfast.llm import arrays
 from holdfast.llm.frames import whole_text, with_computed
 from holdfast.llm.merging import PairMerger
 
+# Encoding and decoding take some twenty times the memory of their text.
+_SLICE_BYTES = arrays.SLICE_BYTES // 2
 _SPACE_MARK = "▁"
 # Python decodes each stray byte to one of these surrogates; SentencePiece shows each as a replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -122,7 +124,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, decode: bool = False, audi
         return [ids, pc.list_value_length(ids), *([model.decode(ids)] if decode else [])]
 
     schema = "piece_ids array<int>, n_tokens long"
-    return with_computed(docs, whole_text(), encode, f"{schema}, decoded string" if decode else schema)
+    return with_computed(docs, whole_text(), encode, f"{schema}, decoded string" if decode else schema, _SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

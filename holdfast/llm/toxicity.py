@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from holdfast.functions.draws import uniform
 from holdfast.llm import arrays
-from holdfast.llm.frames import whole_text, with_computed
+from holdfast.llm.frames import map_batches, whole_text, with_computed
 from holdfast.llm.logistic import SparseRows, fit_logistic, sigmoid
 from holdfast.sources.storage import materialize, working_scope
 
@@ -173,7 +173,7 @@ def _choose_words(examples: DataFrame, categories: int, folds: int, most: int) -
 
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names.values()]
     schema = ", ".join(["word string", *(f"{name} long" for name in names.values())])
-    counts = materialize(examples.mapInArrow(count, schema).groupBy("word").agg(*sums))
+    counts = materialize(map_batches(examples, count, schema).groupBy("word").agg(*sums))
     totals = counts.agg(*sums).first()
 
     def strongest(category: int, left_out: int) -> dict[str, float]:
