@@ -17,7 +17,7 @@ from holdfast.sources.csv_files import read_csv_by_name
 from holdfast.sources.database import read_sql
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.sinks import write_csv, write_parquet
-from holdfast.sources.storage import fingerprint, write_document
+from holdfast.sources.storage import fingerprint, materialize, write_document
 from holdfast.sources.tables import Inputs, nan_to_null, read_parquet, read_table, table_fingerprints
 
 log = logging.getLogger(__name__)
@@ -87,11 +87,15 @@ def read_loans(spark: SparkSession, inputs: Inputs, config: CollectionsConfig =
 def store_consolidated(spark: SparkSession, inputs: Inputs, settings: ConsolidationSettings, path: str) -> None:
     """Store the consolidated loans, with a report of each source's quality and of the duplicates removed.
 
-    Later steps need the types, so the Parquet table is always written; the `csv` format adds an export.
+    Later steps need the types, so the Parquet table is always written; the `csv` format adds an export. CSV and
+    database sources are fetched and converted once, so the report and the table see the same rows.
     """
     if settings.output_format not in OUTPUT_FORMATS:
         raise ValueError(f"Unsupported output format {settings.output_format!r}; use one of {OUTPUT_FORMATS}")
     sources = load_sources(spark, inputs, settings)
+    for source in settings.sources:
+        if source.type in ("csv", "sql"):
+            sources[source.name] = materialize(sources[source.name])
     quality = {
         row.data_source: {name: row[name] for name in ("total_records", "duplicate_records", "quality_score")}
         for row in source_quality(sources, settings).collect()
