@@ -9,6 +9,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.session import concurrently
 from holdfast.sources.storage import exists, fingerprint, read_document, working_scope, write_document
@@ -22,7 +23,8 @@ class Stage:
     """`write` stores the stage's table, along with any side outputs.
 
     It is called with the table's path and then the tables of the earlier stages that `reads` names.
-    `settings` is whatever else decides the result, including a fingerprint of any raw input.
+    `settings` is whatever else decides the result, including a fingerprint of any raw input. A stage that partitions
+    its table returns it, so that the schema is kept: the files lack the partition columns, and no rows give no files.
     """
 
     write: Callable[..., object]
@@ -92,11 +94,15 @@ class StagedJob:
         stage = self.stages[name]
         self._write_receipt(name, {})
         with working_scope(self.spark):
-            stage.write(f"{self.folder}/{name}", *map(self._read, stage.reads))
-        self._write_receipt(name, {"id": uuid.uuid4().hex, "basis": self._basis(name)})
+            stored = stage.write(f"{self.folder}/{name}", *map(self._read, stage.reads))
+        schema = stored.schema.jsonValue() if isinstance(stored, DataFrame) else None
+        self._write_receipt(name, {"id": uuid.uuid4().hex, "basis": self._basis(name), "schema": schema})
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.given.get(name, f"{self.folder}/{name}"))
+        reader = self.spark.read
+        if schema := self._receipt(name).get("schema"):
+            reader = reader.schema(StructType.fromJson(schema))
+        return reader.parquet(self.given.get(name, f"{self.folder}/{name}"))
 
     def _basis(self, name: str) -> str:
         """A digest of all that the stage's result depends on. Settings may hold secrets, so they aren't stored."""
@@ -112,5 +118,5 @@ class StagedJob:
         except (FileNotFoundError, ValueError):
             return {}
 
-    def _write_receipt(self, name: str, receipt: Mapping[str, str]) -> None:
+    def _write_receipt(self, name: str, receipt: Mapping[str, Any]) -> None:
         write_document(self.spark, f"{self.folder}/_receipts/{name}.json", receipt)

@@ -1,6 +1,7 @@
 """The plans read only what they need, and never send a table through one task."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -10,7 +11,9 @@ from holdfast.plans.lapse import statuses
 from holdfast.plans.lapse.baselines import lapse_mutual_information
 from holdfast.plans.lapse.features import payment_gap_features
 from holdfast.plans.lapse.reports import annualized_lapse_rates
+from holdfast.plans.lapse.retention import retention_stages
 from holdfast.plans.lapse.score_reports import score_threshold_curves
+from holdfast.plans.lapse.work_list import valued_since
 from holdfast.plans.loans.assignment import stratified_arm_assignment
 
 
@@ -30,6 +33,14 @@ def test_columns_and_filters_reach_the_scan(plan_of):
     assert "EqualTo(question_id,name)" in plan_of(candidate_name_extraction)
 
 
+def test_new_months_are_read_without_the_files_of_earlier_ones(spark, tiny_tables, tmp_path, capsys):
+    features = retention_stages(spark, tiny_tables, str(tmp_path)).table("features")
+    new = valued_since(features, date(2022, 10, 15))
+    new.explain("formatted")
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2022-10", capsys.readouterr().out)
+    assert 0 < new.count() == features.where("val_dt >= '2022-10-15'").count()
+
+
 def test_the_hot_key_probe_neither_deduplicates_nor_joins(spark, tiny_tables, monkeypatch, capsys):
     def explain_probe(df, *_):
         df.explain()

@@ -43,3 +43,12 @@ def test_a_cut_off_receipt_or_an_unknown_stage(spark, tmp_path):
     assert not staged.is_complete("a")
     with pytest.raises(ValueError, match="Unknown stages"):
         staged.run(["z"])
+
+
+@pytest.mark.parametrize("rows", [0, 3])
+def test_a_partitioned_table_keeps_its_types_even_without_rows(spark, tmp_path, rows):
+    table = spark.range(rows).selectExpr("id", "concat('0', id) AS code")
+    stages = {"a": Stage(lambda path: write_parquet(table, path, ["code"]))}
+    StagedJob(spark, str(tmp_path), stages).run()
+    stored = StagedJob(spark, str(tmp_path), stages).table("a")
+    assert stored.dtypes == table.dtypes and sorted(stored.collect()) == table.collect()
