@@ -15,11 +15,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.frames import sum_over_partitions, whole_text, with_computed
+from holdfast.llm.parameters import load_parameters, save_parameters
 
 UNDETERMINED = "und"
 
@@ -105,6 +106,17 @@ class LanguageIdentifier:
 
         return with_computed(docs, whole_text(), identify, "lang_pred string, score double, ambiguous boolean")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder."""
+        languages = pa.array(self.languages, pa.string())
+        save_parameters(spark, f"{path}/parameters", **vars(self) | {"languages": languages})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` stored."""
+        stored = load_parameters(spark, f"{path}/parameters")
+        return cls(stored.pop("languages").to_pylist(), **stored)
+
     def margins(self, words: arrays.Words) -> np.ndarray:
         """Each text's margin on each bit: about 1 or -1 for a long text in one language."""
         buckets, offsets = _ngrams(words.distinct)

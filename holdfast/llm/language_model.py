@@ -19,13 +19,15 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.frames import map_batches, sum_over_partitions, whole_text, with_computed
 from holdfast.llm.markov import HiddenMarkovModel
-from holdfast.sources.storage import materialize, working_scope
+from holdfast.llm.parameters import load_parameters, save_parameters
+from holdfast.sources.sinks import write_parquet
+from holdfast.sources.storage import materialize, read_document, working_scope, write_document
 
 log = logging.getLogger(__name__)
 
@@ -146,6 +148,24 @@ class LanguageModel:
             )
             return scope.keep(scores)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder. Without this, its vocabulary lasts only as long as a working table."""
+        write_parquet(self.vocabulary, f"{path}/vocabulary")
+        save_parameters(spark, f"{path}/markov", **vars(self.markov))
+        save_parameters(spark, f"{path}/lexicon", **vars(self._lexicon))
+        totals = {"train_tokens": self.train_tokens, "distinct_tokens": self.distinct_tokens}
+        write_document(spark, f"{path}/totals.json", totals)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` stored. The vocabulary stays in the folder."""
+        return cls(
+            spark.read.parquet(f"{path}/vocabulary"),
+            markov=HiddenMarkovModel(**load_parameters(spark, f"{path}/markov")),
+            _lexicon=_Lexicon(**load_parameters(spark, f"{path}/lexicon")),
+            **read_document(spark, f"{path}/totals.json"),
+        )
+
 
 def _tokenize(texts: pa.Array) -> arrays.Words:
     distinct, numbers, offsets = arrays.split_words(texts)

@@ -8,14 +8,15 @@ among the strata (Bonferroni). See Angelopoulos et al., "Learn then Test", 2021.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import NON_SPACE, WORD, broadcast_if_small, whole_text, with_fields
-from holdfast.sources.storage import materialize, working_scope
+from holdfast.sources.sinks import write_parquet
+from holdfast.sources.storage import materialize, read_document, working_scope, write_document
 
 LEVELS = 12
 MIN_WORDS = 10
@@ -150,6 +151,17 @@ class QualityFilter:
         judged = measured.withColumn("failed_rules", _failed_rules(self.rules, F.col("rule_level")))
         return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the rules, and the levels with the evidence for them, in a folder."""
+        write_parquet(self.levels, f"{path}/levels")
+        write_document(spark, f"{path}/rules.json", {"stratum": self.stratum, "rules": list(map(asdict, self.rules))})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` stored. The guarantee carries over to corpora whose good texts are like the holdout's."""
+        stored = read_document(spark, f"{path}/rules.json")
+        return cls([Rule(**rule) for rule in stored["rules"]], stored["stratum"], spark.read.parquet(f"{path}/levels"))
+
 
 def binomial_tail(events: Column, trials: Column, chance: float) -> Column:
     """The exact chance of at most `events` in `trials`. Terms are summed as logarithms, so none underflows."""

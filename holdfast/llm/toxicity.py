@@ -14,7 +14,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -22,6 +22,7 @@ from holdfast.functions.draws import uniform
 from holdfast.llm import arrays
 from holdfast.llm.frames import map_batches, whole_text, with_computed
 from holdfast.llm.logistic import SparseRows, fit_logistic, sigmoid
+from holdfast.llm.parameters import load_parameters, save_parameters
 from holdfast.sources.storage import materialize, working_scope
 
 # The G statistic that chance alone exceeds for one word in a thousand.
@@ -114,6 +115,24 @@ class ClassifierChain:
         scored = with_computed(docs, whole_text(), classify, schema)
         return scored.withColumns({name: F.col(f"{name}_probability") > threshold for name in self.categories})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the chain in a folder."""
+        save_parameters(
+            spark,
+            f"{path}/parameters",
+            categories=pa.array(self.categories, pa.string()),
+            vocabulary=self.vocabulary,
+            word_scales=np.array([link.word_scales for link in self.links]),
+            **{f"weights_{place}": link.weights for place, link in enumerate(self.links)},
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what `save` stored."""
+        stored = load_parameters(spark, f"{path}/parameters")
+        links = [Link(scales, stored[f"weights_{place}"]) for place, scales in enumerate(stored["word_scales"])]
+        return cls(stored["categories"].to_pylist(), stored["vocabulary"], links)
+
 
 def _encode(texts: pa.Array, vocabulary: pa.Array) -> _Texts:
     words = arrays.letter_words(texts)
