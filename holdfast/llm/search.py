@@ -26,6 +26,7 @@ _SHARD_SCHEMA = (
     "doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<long>, postings binary, counts binary"
 )
 _HITS_SCHEMA = "query long, doc_id long, score double"
+_RANKED_SCHEMA = f"{_HITS_SCHEMA}, rank int"
 # Terms are runs of letters, marks and numbers.
 _TERM_CATEGORIES = "LMN"
 _SHARD_DOCUMENTS = 1 << 16
@@ -119,13 +120,8 @@ class SearchIndex:
         with working_scope(queries.sparkSession) as scope:
             parsed = with_computed(queries, whole_text(), distinct_terms, "terms array<long>")
             parsed = materialize(parsed.select("query_id", "terms", F.monotonically_increasing_id().alias("query")))
-            blocks = math.ceil((parsed.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / block_terms)
-            block_of_query = F.pmod(F.xxhash64("query"), F.lit(blocks))
-            found = (
-                self._search_block(self._block(parsed.where(block_of_query == number), k, k1, b))
-                for number in range(blocks)
-            )
-            hits = reduce(DataFrame.union, found).join(parsed.drop("terms"), "query")
+            blocks = (self._block(part, k, k1, b) for part in _in_blocks(parsed.drop("query_id"), k, block_terms))
+            hits = self._search_blocks(blocks).join(parsed.drop("terms"), "query")
             doc_id = F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")
             return scope.keep(hits.select("query_id", "rank", doc_id, "score"))
 
@@ -142,9 +138,18 @@ class SearchIndex:
         mean_length = self.words / self.documents if self.words else 1.0
         return _QueryBlock(queries, numbers.astype(np.int32), offsets, terms, idf, mean_length, k, k1, b)
 
+    def _search_blocks(self, blocks: Iterable[_QueryBlock]) -> DataFrame:
+        """All blocks' hits as one table, so that neither the plan nor the working tables grow with their number."""
+        spark = self.shards.sparkSession
+        folder = working_folder(spark)
+        for number, block in enumerate(blocks):
+            with working_scope(spark):
+                write_parquet(self._search_block(block), f"{folder}/block={number}")
+        return spark.read.schema(_RANKED_SCHEMA).parquet(folder)
+
     def _search_block(self, block: _QueryBlock) -> DataFrame:
         """Search wave after wave. Later shards report only the few hits that reach the k-th of all earlier ones."""
-        best = self.shards.sparkSession.createDataFrame([], f"{_HITS_SCHEMA}, rank int").limit(0)
+        best = self.shards.sparkSession.createDataFrame([], _RANKED_SCHEMA).limit(0)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
         for wave in self.waves:
             last = best.where(F.col("rank") == block.k).toArrow()
@@ -156,6 +161,14 @@ class SearchIndex:
         return best
 
 
+def _in_blocks(parsed: DataFrame, k: int, block_terms: int) -> Iterator[DataFrame]:
+    """The queries in blocks of about `block_terms` terms and hits. Each block reads only files of its own."""
+    blocks = math.ceil((parsed.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / block_terms)
+    dealt = parsed.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks))).repartitionByRange("block", "query")
+    stored = write_parquet(dealt, f"{working_folder(parsed.sparkSession)}/queries", ["block"])
+    return (stored.where(F.col("block") == number) for number in range(blocks))
+
+
 def _postings(doc_ids: np.ndarray, texts: pa.Array) -> _Postings:
     words = arrays.letter_words(texts, _TERM_CATEGORIES)
     documents, numbers, counts = words.bags()
