@@ -4,6 +4,9 @@ Every stage takes the session, the documents that the stage before it kept, and
 the last return the columns that they were given, and an empty table passes through all of them.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from holdfast.llm.queries import read_documents, read_labels
 from holdfast.llm.sentence_pieces import PieceModel, encode_pieces
 from holdfast.llm.vocabulary_files import PIECE_MODEL, vocabulary_file
 from holdfast.sources.sinks import write_parquet
-from holdfast.sources.storage import output_folder, working_scope
+from holdfast.sources.stages import Stage, StagedJob
+from holdfast.sources.storage import output_folder
+from holdfast.sources.tables import table_fingerprints
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,13 +80,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, writing each one's result as Parquet under `output` for the next to read."""
-    folder = output_folder(spark, output, "corpus")
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        with working_scope(spark):
-            docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    """Apply the stages to `documents`, writing each one's result as Parquet under `output` for the next to read.
+
+    Given the `output` of an earlier run, it resumes after the last complete stage, unless the input files have changed.
+    """
+
+    def write(function: Callable[..., DataFrame], path: str, kept: DataFrame | None = None) -> DataFrame:
+        docs = read_documents(spark, sf_dir) if kept is None else kept
+        return write_parquet(function(spark, docs, sf_dir), path)
+
+    input_files = table_fingerprints(spark, sf_dir, "documents", "labels")
+    stages: dict[str, Stage] = {}
+    for name, function in STAGES:
+        stages[name] = Stage(partial(write, function), reads=list(stages)[-1:], settings=input_files)
+    job = StagedJob(spark, output_folder(spark, output, "corpus"), stages)
+    return job.table(job.run())
 
 
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
