@@ -54,3 +54,31 @@ def test_the_mix_takes_effect_and_all_of_it_is_encoded(finished):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert [len(stage) for stage in run(spark, tmp_path, [], 0)[1]] == [0] * 5
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_it_afresh(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def drop_the_least_id(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise ConnectionError("a failure made up for the test")
+            return docs.orderBy("doc_id").offset(1)
+
+        return name, drop_the_least_id
+
+    def add_rows(name, *span):
+        spark.range(*span).toDF("doc_id").write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+
+    def kept_ids():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    add_rows("documents", 4)
+    add_rows("labels", 4)
+    with pytest.raises(ConnectionError):
+        kept_ids()
+    assert kept_ids() == kept_ids() == [2, 3] and started == ["first", "second", "second"]
+    add_rows("documents", 4, 5)
+    assert kept_ids() == [2, 3, 4] and started[3:] == ["first", "second"]
