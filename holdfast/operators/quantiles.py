@@ -77,18 +77,20 @@ def _full_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
     return dict(steps.groupBy("column_name").agg(quantile(HALF)).collect())
 
 
-def percentile_rank(
-    df: DataFrame, column: str, name: str, row_id: Sequence[str], population: DataFrame
-) -> DataFrame:
-    """Add a value's rank among a population's `value_counts`, over the population's size.
+def ladder_with_values(population: DataFrame, df: DataFrame, column: str) -> DataFrame:
+    """The ladder of a population's `value_counts`, with a step of count 0 for each further value in a column."""
+    wanted = df.select(F.col(column).alias("value"), F.lit(0).alias("n"))
+    return ladder(population.select("value", "n").unionByName(wanted).groupBy("value").agg(F.sum("n").alias("n")))
+
+
+def percentile_rank(df: DataFrame, column: str, name: str, row_id: Sequence[str], steps: DataFrame) -> DataFrame:
+    """Add a value's rank in a population, over the population's size, from a ladder that has a step for each value.
 
     Ranks count from 1 and ties take their mean rank. A value that the population lacks ranks half-way
     between its neighbours.
     """
-    wanted = df.select(F.col(column).alias("value"), F.lit(0).alias("n"))
-    counts = population.select("value", "n").unionByName(wanted).groupBy("value").agg(F.sum("n").alias("n"))
     mean_rank = F.least(F.col("n_upto") - (F.col("n") - 1) / 2, F.col("n_total"))
-    ranks = ladder(counts).select(F.col("value").alias(column), F.try_divide(mean_rank, "n_total").alias(name))
+    ranks = steps.select(F.col("value").alias(column), F.try_divide(mean_rank, "n_total").alias(name))
     return left_join(df, ranks, [column], row_id).select(*df.columns, name)
 
 

@@ -10,6 +10,7 @@ from holdfast.operators.quantiles import (
     approximate_deciles,
     decile_table,
     exact_quantiles,
+    ladder_with_values,
     medians,
     percentile_rank,
     value_counts,
@@ -42,7 +43,8 @@ def test_medians_are_exact_whether_or_not_the_sketch_brackets_them(spark, margin
 
 def test_ties_share_a_rank_and_new_values_fall_between(strained):
     population = value_counts(table(strained, [1.0, 1.0, 2.0, None]), "x")
-    ranked = percentile_rank(table(strained, [1.0, 2.0, None, 0.0, 1.5, 9.0]), "x", "rank", ["id"], population)
+    rows = table(strained, [1.0, 2.0, None, 0.0, 1.5, 9.0])
+    ranked = percentile_rank(rows, "x", "rank", ["id"], ladder_with_values(population, rows, "x"))
     assert_same_rows(ranked.select("id", "rank"), enumerate([0.5, 1.0, None, 0.5 / 3, 2.5 / 3, 1.0]))
 
 
