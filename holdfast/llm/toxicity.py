@@ -6,7 +6,7 @@ probabilities: each from a model that chose its words and weights without that r
 for multi-label classification", 2011.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple, Self
@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from holdfast.functions.draws import uniform
 from holdfast.llm import arrays
-from holdfast.llm.frames import map_batches, whole_text, with_computed
+from holdfast.llm.frames import broadcast_if_small, map_batches, whole_text, with_computed
 from holdfast.llm.logistic import SparseRows, fit_logistic, sigmoid
 from holdfast.llm.parameters import load_parameters, save_parameters
 from holdfast.sources.storage import materialize, working_scope
@@ -68,33 +68,27 @@ class ClassifierChain:
         categories: Sequence[str],
         folds: int = 3,
         max_training_rows: int = 50_000,
-        max_words: int = 2_000,
         penalty: float = 0.5,
         seed: int = 0,
     ) -> Self:
-        """Learn from at most `max_training_rows` labelled documents, drawn at random, and `max_words` per model.
+        """Learn from at most `max_training_rows` distinct labelled texts, drawn at random.
 
         `labels` has `doc_id` and a 0/1 column per category. A null label leaves the document out of that category
-        alone. Of repeated labels the highest counts, and of texts under one id the first by code point. A category
-        without a positive example gets probability 0.
+        alone. Copies are no new evidence, so a text counts once. Of the labels of one id or one text the highest
+        counts, and of texts under one id the first by code point. A category without a positive example gets
+        probability 0.
         """
-        targets = F.array(*[F.coalesce(F.max(F.col(name).cast("int")), F.lit(-1)) for name in categories])
-        labelled = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(targets.alias("targets"))
-        drawn = F.broadcast(labelled.orderBy(uniform(["doc_id"], seed, "chain"), "doc_id").limit(max_training_rows))
         fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(folds))
         with working_scope(docs.sparkSession):
-            joined = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
-            # The fold follows from the text, so that no model sees a copy of a row that it must not see.
-            examples = joined.groupBy("doc_id", "targets").agg(F.min("text").alias("text")).withColumn("fold", fold)
-            examples = materialize(examples)
-            vocabulary, scales = _choose_words(examples, len(categories), folds, max_words)
+            examples = _draw_examples(docs, labels, categories, max_training_rows, seed).withColumn("fold", fold)
+            vocabulary, scales = _choose_words(examples, len(categories), folds)
 
             def encode(part: pa.Array) -> list[pa.Array | np.ndarray]:
                 words, offsets, sizes = _encode(part, vocabulary)
                 return [arrays.to_lists(words, offsets), sizes]
 
             rows = with_computed(examples, F.col("text"), encode, "words array<int>, size long").drop("text")
-            rows = rows.toArrow().sort_by("doc_id")
+            rows = rows.toArrow().sort_by("digest")
         return cls(categories, vocabulary, _fit_links(rows, scales, penalty))
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -134,6 +128,24 @@ class ClassifierChain:
         return cls(stored["categories"].to_pylist(), stored["vocabulary"], links)
 
 
+def _draw_examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, seed: int) -> DataFrame:
+    """At most `most` distinct labelled texts, each with its `digest` and its `targets`, in which -1 is no label."""
+
+    def highest(marks: Iterable[Column]) -> Column:
+        return F.array(*[F.coalesce(F.max(mark), F.lit(-1)) for mark in marks]).alias("targets")
+
+    by_id = labels.where(F.isnotnull("doc_id")).groupBy("doc_id")
+    labelled = materialize(by_id.agg(highest(F.col(name).cast("int") for name in categories)))
+    joined = docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(labelled), "doc_id")
+    texts = joined.groupBy("doc_id", "targets").agg(F.min("text").alias("text"))
+    texts = materialize(texts.withColumn("digest", F.sha2("text", 256)))
+    # Copies are merged before the draw, so they take no other text's place. Only digests pass through its one task.
+    targets = highest(F.col("targets")[place] for place in range(len(categories)))
+    distinct = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), targets)
+    drawn = materialize(distinct.orderBy(uniform(["digest"], seed, "chain"), "digest").limit(most))
+    return texts.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id").drop("doc_id")
+
+
 def _encode(texts: pa.Array, vocabulary: pa.Array) -> _Texts:
     words = arrays.letter_words(texts)
     owners, numbers, _ = words.bags()
@@ -173,10 +185,10 @@ def _fit_links(rows: pa.Table, scales: np.ndarray, penalty: float) -> list[Link]
     return links
 
 
-def _choose_words(examples: DataFrame, categories: int, folds: int, most: int) -> tuple[pa.Array, np.ndarray]:
+def _choose_words(examples: DataFrame, categories: int, folds: int) -> tuple[pa.Array, np.ndarray]:
     """The words that any model uses, and their scales by category and left-out fold.
 
-    A model uses those words, at most `most`, that its own rows tie most significantly to its category.
+    A model uses every word that its own rows tie significantly to its category.
     """
     cells = list(product(range(categories), range(folds), (0, 1)))
     names = {cell: "n_{}_{}_{}".format(*cell) for cell in cells}
@@ -195,16 +207,15 @@ def _choose_words(examples: DataFrame, categories: int, folds: int, most: int) -
     counts = materialize(map_batches(examples, count, schema).groupBy("word").agg(*sums))
     totals = counts.agg(*sums).first()
 
-    def strongest(category: int, left_out: int) -> dict[str, float]:
+    def significant(category: int, left_out: int) -> dict[str, float]:
         sides = [[names[category, fold, label] for fold in range(folds) if fold != left_out] for label in (0, 1)]
         sizes = [sum(totals[name] for name in side) for side in sides]
         if not all(sizes):
             return {}
         strength, scale = _association([sum(map(F.col, side)) for side in sides], [n / sum(sizes) for n in sizes])
-        best = counts.where(strength > _SIGNIFICANT).orderBy(strength.desc(), "word").limit(most)
-        return dict(best.select("word", scale).collect())
+        return dict(counts.where(strength > _SIGNIFICANT).select("word", scale).collect())
 
-    chosen = [strongest(category, left_out) for category, left_out in product(range(categories), range(folds + 1))]
+    chosen = [significant(category, left_out) for category, left_out in product(range(categories), range(folds + 1))]
     vocabulary = sorted(set().union(*chosen))
     scales = np.array([[model.get(word, 0.0) for word in vocabulary] for model in chosen])
     return pa.array(vocabulary, pa.string()), scales.reshape(categories, folds + 1, len(vocabulary))

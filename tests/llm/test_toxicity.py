@@ -1,6 +1,7 @@
 """The abusive words here are made up: "grumk" stands for an insult and "zarrow" for a threat."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -55,15 +56,58 @@ def test_the_last_model_leans_on_the_earlier_probabilities(chain):
 
 
 def test_an_earlier_model_that_only_memorised_its_rows_earns_no_trust(spark):
-    """Labels are random, but each text comes 20 times, so a model can learn them by heart and no more."""
+    """Labels are random, but each word is in 20 texts of one fold, so a model can learn them by heart and no more."""
     generator = random.Random(2)
-    originals = [("".join(generator.choices("abcdefgh", k=12)), generator.randint(0, 1)) for _ in range(60)] * 20
+    marks = {"".join(generator.choices("abcdefgh", k=12)): generator.randint(0, 1) for _ in range(60)}
+    numbered = table(spark, [(n, f"{word} {number}") for n, word in enumerate(marks) for number in range(150)])
+    in_one_fold = numbered.where("pmod(xxhash64(0, text), 3) = doc_id % 3").toPandas().groupby("doc_id").head(20)
+    originals = [(text, marks[text.split()[0]]) for text in in_one_fold.text]
     docs = table(spark, [(n, text) for n, (text, _) in enumerate(originals)])
     labels = spark.createDataFrame([(n, mark, 0, mark) for n, (_, mark) in enumerate(originals)], LABELS).coalesce(1)
     chain = ClassifierChain.fit(docs, labels, ["insult", "toxic"])
     assert len(chain.vocabulary) > 50 and chain.links[1].weights[-1] < 0.5
 
 
+def test_copies_of_a_long_toxic_text_change_nothing(spark):
+    """The row bound fits the distinct texts exactly, so a copy that entered the draw would displace one."""
+    texts, labels = planted(400, 0)
+    long_text = f"{prose(random.Random(4), 12_000, 'cc')} {prose(random.Random(5), 12_000)} grumk"
+    new_texts, new_labels = planted(200, 1)
+
+    def scores(copies):
+        docs = table(spark, enumerate(texts + [long_text] * copies))
+        marks = spark.createDataFrame(labels + [(400 + n, 1, 0, 1) for n in range(copies)], LABELS).coalesce(1)
+        chain = ClassifierChain.fit(docs, marks, ["toxic"], max_training_rows=401)
+        return chain.classify(table(spark, enumerate(new_texts))).toPandas().sort_values("doc_id")
+
+    once, often = scores(1), scores(300)
+    assert (often.toxic == np.array(new_labels)[:, -1]).mean() >= 0.99
+    assert often.toxic_probability.tolist() == pytest.approx(once.toxic_probability.tolist())
+
+
+def test_every_significant_word_is_used(spark):
+    """Each of 2,401 made-up insults is in 12 toxic texts and in no other."""
+    generator = random.Random(6)
+    insults = ["grumk" + "".join(ending) for ending in product("abcdefg", repeat=4)]
+    toxic = [f"{' '.join(insults[n % 10 :: 10])} {prose(generator, 9)}" for n in range(120)]
+    texts = toxic + [prose(generator, 240) for _ in range(400)]
+    labels = spark.createDataFrame([(n, 0, 0, int(n < len(toxic))) for n in range(len(texts))], LABELS).coalesce(1)
+    chain = ClassifierChain.fit(table(spark, enumerate(texts)), labels, ["toxic"])
+    weights = dict(zip(chain.vocabulary.to_pylist(), chain.links[0].weights))
+    assert sum(weights.get(word, 0) > 0 for word in insults) == len(insults)
+
+
+def test_copies_pool_their_labels_and_the_highest_counts(spark):
+    texts, labels = planted(400, 0)
+    first = [(n, insult, None, 0) for n, insult, _, _ in labels]
+    second = [(400 + n, 0, threat, 0) for n, _, threat, _ in labels]
+    marks = spark.createDataFrame(first + second, LABELS).coalesce(1)
+    chain = ClassifierChain.fit(table(spark, enumerate(texts * 2)), marks, ["insult", "threat"])
+    scored = chain.classify(table(spark, enumerate(texts))).toPandas().sort_values("doc_id")
+    chances = scored[["insult_probability", "threat_probability"]].to_numpy()
+    assert np.abs(chances - np.array(labels)[:, 1:3]).max() < 0.1
+
+
 def test_odd_rows_and_a_threat_at_the_end_of_a_very_long_text(spark, chain):
     rows = with_odd_rows([prose(random.Random(3), 30) * 5_000 + " zarrow"])
     scored = chain.classify(table(spark, rows, "toxic", "toxic_probability")).toPandas()
