@@ -21,7 +21,7 @@ from holdfast.functions.draws import uniform
 from holdfast.operators.joins import every_piece, left_join, piece_number
 from holdfast.operators.ranking import top_per_group
 from holdfast.operators.skew import pieces_of
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import materialize, working_scope
 
 METRICS = ("l2", "cosine")
 
@@ -29,8 +29,10 @@ METRICS = ("l2", "cosine")
 BLOCK_NUMBERS = 1 << 22
 _WORKING_NUMBERS = 1 << 21
 _CENTRE_ROUNDS = 10
-# A vector looks for its cells in this many of the nearest regions.
+# At first, a vector looks for its cells in this many of the nearest regions.
 _REGION_PROBES = 6
+# About this many vectors are also searched for exactly, to measure how close their cells' neighbours are.
+_AUDITED_ROWS = 1_000
 
 
 def is_usable(vector: str, dimensions: int) -> Column:
@@ -70,12 +72,14 @@ def nearest_approximate(
     cell_rows: int = 256,
     samples_per_cell: int = 64,
     block_numbers: int = BLOCK_NUMBERS,
+    max_ratio: float = 1.05,
 ) -> DataFrame:
     """`k` close other vectors for every vector, with true distances.
 
     K-means divides the vectors into regions, and each region into cells of about `cell_rows`, learning the centres
-    from about `samples_per_cell` vectors each. A vector is compared with those of its `probes` nearest cells, so
-    with about as many others however large the corpus is; more probes find closer neighbours. Equal vectors are
+    from about `samples_per_cell` vectors each. A vector is compared with those of its `probes` nearest cells. Those
+    miss more as the corpus grows, so the probes are doubled until a sample shows that the distances add up to at most
+    `max_ratio` times the exact ones. Once they would cover the corpus, the search is exact. Equal vectors are
     searched for once. A vector whose cells hold too few others is searched for exactly.
     """
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
@@ -84,16 +88,9 @@ def nearest_approximate(
     corpus = materialize(top_per_group(vectors, ["query_id"], ["id"], k + 1))
     count, dimensions = corpus.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     block_rows = max(1, block_numbers // (dimensions or 1))
-    placed = materialize(_with_cells(corpus, count, probes, cell_rows, samples_per_cell, block_rows))
+    placed = _place(corpus, count, k + 1, probes, cell_rows, samples_per_cell, block_rows, max_ratio)
     queries = placed.where(F.col("rank") == 1).select(F.col("query_id").alias("id"), "vector", "cells")
-    found = _search_cells(
-        queries.select("id", "vector", F.explode("cells").alias("cell")),
-        placed.select("id", "vector", F.col("cells")[0].alias("cell")),
-        k + 1,
-        "l2",
-        block_rows,
-    )
-    lists = materialize(_as_lists(_best(found, k + 1)))
+    lists = materialize(_as_lists(_probe(queries, placed, k + 1, block_rows)))
     is_short = F.size("nearest") < min(k + 1, count)
     if not lists.where(is_short).isEmpty():
         lonely = queries.join(lists.where(is_short).select(F.col("query_id").alias("id")), "id", "left_semi")
@@ -116,12 +113,45 @@ def _as_lists(best: DataFrame) -> DataFrame:
     return best.groupBy("query_id").agg(F.sort_array(entries).alias("nearest"))
 
 
-def _with_cells(corpus: DataFrame, count: int, probes: int, cell_rows: int, samples: int, block_rows: int) -> DataFrame:
+def _place(
+    corpus: DataFrame, count: int, k: int, probes: int, cell_rows: int, samples: int, block_rows: int, max_ratio: float
+) -> DataFrame:
+    """Store the corpus with enough `cells` for each vector to stay within `max_ratio`, or else all in one cell."""
+    region_probes = _REGION_PROBES
+    while probes * cell_rows < count:
+        placed = materialize(_with_cells(corpus, count, probes, region_probes, cell_rows, samples, block_rows))
+        if _is_within(placed, count, k, block_rows, max_ratio):
+            return placed
+        probes, region_probes = 2 * probes, 2 * region_probes
+    return materialize(corpus.withColumn("cells", F.array(F.lit(0))))
+
+
+def _is_within(placed: DataFrame, count: int, k: int, block_rows: int, max_ratio: float) -> bool:
+    """Whether a sample's distances stay within `max_ratio` of the exact ones, with three standard errors to spare."""
+    with working_scope(placed.sparkSession):
+        audited = materialize(placed.where(uniform(["id"], 0, "audit") * count < _AUDITED_ROWS))
+        exact = nearest_exact(audited, placed, k).groupBy("query_id").agg(F.sum("distance").alias("exact"))
+        # A list that is too short is replaced by the exact one later.
+        total = F.when(F.count("*") == min(k, count), F.sum("distance"))
+        found = _probe(audited, placed, k, block_rows).groupBy("query_id").agg(total.alias("found"))
+        excess = F.coalesce("found", "exact") - max_ratio * F.col("exact")
+        error = F.zeroifnull(F.try_divide(F.stddev(excess), F.sqrt(F.count("*"))))
+        return exact.join(found, "query_id", "left").agg(F.zeroifnull(F.avg(excess)) + 3 * error).first()[0] <= 0
+
+
+def _probe(queries: DataFrame, placed: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The `k` nearest vectors in each query's `cells`."""
+    seekers = queries.select("id", "vector", F.explode("cells").alias("cell"))
+    members = placed.select("id", "vector", F.col("cells")[0].alias("cell"))
+    return _best(_search_cells(seekers, members, k, "l2", block_rows), k)
+
+
+def _with_cells(
+    corpus: DataFrame, count: int, probes: int, region_probes: int, cell_rows: int, samples: int, block_rows: int
+) -> DataFrame:
     """Add each vector's nearest `cells`, its own first. Only the centres come from a sample, which is drawn by id."""
-    if count <= probes * cell_rows:
-        return corpus.withColumn("cells", F.array(F.lit(0)))
     draw, regions = uniform(["id"], 0, "centres"), math.ceil(math.sqrt(count / cell_rows))
-    nearest_regions = _nearest_regions(corpus.where(draw * count < samples * regions), regions)
+    nearest_regions = _nearest_regions(corpus.where(draw * count < samples * regions), regions, region_probes)
     located = materialize(corpus.withColumn("regions", nearest_regions))
     # No region's sample may outgrow a task, however crowded the region is.
     sample = located.where(draw * cell_rows < samples).select("id", "vector", F.col("regions")[0].alias("cell"))
@@ -140,13 +170,13 @@ def _with_cells(corpus: DataFrame, count: int, probes: int, cell_rows: int, samp
     return placed.withColumn("cells", F.coalesce("cells", F.array(F.lit(-1))))
 
 
-def _nearest_regions(sample: DataFrame, regions: int) -> Column:
+def _nearest_regions(sample: DataFrame, regions: int, probes: int) -> Column:
     """Each vector's nearest regions, its own first. The sample is laid out by id, so that reruns find the same ones."""
     ordered = sample.repartition(math.isqrt(regions), "id").sortWithinPartitions("id")
     training = ordered.select(array_to_vector(F.col("vector")).alias("features"))
     model = KMeans(k=regions, initMode="random", maxIter=_CENTRE_ROUNDS, seed=0).fit(training)
     centres = np.array(model.clusterCenters())
-    probes = min(_REGION_PROBES, len(centres))
+    probes = min(probes, len(centres))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def closest(batch: pa.Array) -> pa.Array:

@@ -64,6 +64,12 @@ def test_fifty_thousand_vectors_stay_within_five_percent_of_the_exact_distances(
     assert len(found) == 250_000 and found.distance[found.query_id % 100 == 0].sum() < 1.05 * np.sqrt(squares).sum()
 
 
+def test_too_few_probes_are_widened_until_the_distances_are_within_five_percent(spark):
+    vectors = np.random.default_rng(5).normal(size=(1_200, 32))
+    found = nearest_approximate(table(spark, vectors), 5, probes=2, cell_rows=25)
+    assert 1 < check_neighbours(found, vectors, 5) <= 1.05
+
+
 def test_approximate_search_does_not_depend_on_the_layout(spark, strained):
     vectors = np.random.default_rng(3).normal(size=(300, 16))
     found = nearest_approximate(table(spark, vectors).coalesce(1), 3, probes=2, cell_rows=17)
