@@ -37,6 +37,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute `value` once. Written out inside a lambda, it would be computed again for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any columns of the same names.
 

@@ -7,14 +7,14 @@ testing stops at the first that fails, which needs no correction (fixed-sequence
 among the strata (Bonferroni). See Angelopoulos et al., "Learn then Test", 2021.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import NON_SPACE, WORD, broadcast_if_small, whole_text, with_fields
+from holdfast.llm.frames import NON_SPACE, WORD, broadcast_if_small, let, whole_text, with_fields
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, read_document, working_scope, write_document
 
@@ -82,7 +82,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
-    measured = with_fields(docs, _let(all_words, lambda words: _let(all_lines, lambda lines: counts(words, lines))))
+    measured = with_fields(docs, let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines))))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
@@ -186,11 +186,6 @@ def _failed_rules(rules: Sequence[Rule], level: Column) -> Column:
     return F.array_compact(F.array(*[F.when(rule.rejects(level), rule.name) for rule in rules]))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once. Written out inside a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeat_words(words: Column) -> Column:
     """The words covered by repeated windows. Most texts have all window hashes different, and so skip the sort."""
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
@@ -212,7 +207,7 @@ def _repeat_words(words: Column) -> Column:
         def entry(hashed: Column, start: Column) -> Column:
             return F.struct(hashed.alias("hash"), F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-        exact = _let(_let(F.sort_array(F.transform(hashes, entry)), repeated_starts), covered)
+        exact = let(let(F.sort_array(F.transform(hashes, entry)), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
 
-    return _let(F.transform(starts, lambda start: F.xxhash64(*window(start))), count)
+    return let(F.transform(starts, lambda start: F.xxhash64(*window(start))), count)
