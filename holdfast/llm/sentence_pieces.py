@@ -47,7 +47,7 @@ class PieceModel:
         surfaces = {number: piece.encode() for piece, number in spelled.items()}
         surfaces |= {number: bytes([value]) for value, number in byte_ids.items()}
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
-        self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(pieces))], pa.large_binary())
+        self.strings = pa.array([surfaces.get(number, b"") for number in range(len(pieces))], pa.large_binary())
         self._is_control = np.array([library.is_control(number) for number in range(len(pieces))])
         self._starts_word = np.array([piece.startswith(_SPACE_MARK) for piece in pieces])
         self._byte_ids = np.array([byte_ids[value] for value in range(256)], np.int32)
@@ -68,7 +68,7 @@ class PieceModel:
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control ids show as nothing, and each stray byte as U+FFFD."""
         ids, offsets = id_lists.flatten().to_numpy(), arrays.list_offsets(id_lists)
-        data, byte_offsets = arrays.to_bytes(self._surfaces.take(ids))
+        data, byte_offsets = arrays.to_bytes(self.strings.take(ids))
         # A control id ends a run of bytes, so the stretches between control ids are decoded separately.
         cuts = np.union1d(offsets, np.flatnonzero(self._is_control[ids]))
         stretches = [_to_text(raw) for raw in arrays.from_bytes(data, byte_offsets[cuts]).to_pylist()]
@@ -86,7 +86,7 @@ class PieceModel:
 
     def _symbol(self, character: str) -> int:
         """A character's piece id, or a number beyond all ids that still tells the character."""
-        return self._characters.get(character, len(self._surfaces) + ord(character))
+        return self._characters.get(character, len(self.strings) + ord(character))
 
     def _rules(self, spelled: dict[str, int]) -> Iterator[tuple[int, int, int, int]]:
         """A rule for every way to cut a piece into two symbols. Equal scores get equal priorities."""
@@ -100,8 +100,8 @@ class PieceModel:
 
     def _with_byte_fallback(self, symbols: np.ndarray) -> pa.ListArray:
         """For each symbol its id or, if it is a character outside the vocabulary, the ids of its bytes."""
-        unknown = symbols >= len(self._surfaces)
-        characters = [chr(point) for point in (symbols[unknown] - len(self._surfaces)).tolist()]
+        unknown = symbols >= len(self.strings)
+        characters = [chr(point) for point in (symbols[unknown] - len(self.strings)).tolist()]
         data, offsets = arrays.to_bytes(pa.array(characters, pa.string()))
         sizes = np.ones(len(symbols), np.int64)
         sizes[unknown] = np.diff(offsets)
