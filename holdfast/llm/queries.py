@@ -1,12 +1,16 @@
-"""Reports that apply one operator, with its production settings, to the whole `documents` table."""
+"""Reports that apply one operator, with its production settings, to a whole table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import constant_array
+from holdfast.llm.alignment import Aligner
 from holdfast.llm.byte_pairs import BytePairModel
+from holdfast.llm.exact_duplicates import exact_duplicates
 from holdfast.llm.jaccard import similarity_groups
 from holdfast.llm.language_id import LanguageIdentifier
 from holdfast.llm.language_model import LanguageModel
+from holdfast.llm.link_counts import LinkCounts
 from holdfast.llm.mixing import Mix
 from holdfast.llm.quality import QualityFilter
 from holdfast.llm.search import SearchIndex
@@ -14,7 +18,8 @@ from holdfast.llm.sentence_pieces import PieceModel, encode_pieces
 from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.toxicity import ClassifierChain
 from holdfast.llm.vocabulary_files import BYTE_PAIR_MODEL, PIECE_MODEL, vocabulary_file
-from holdfast.sources.storage import working_scope
+from holdfast.llm.whitening import Whitening, on_grid
+from holdfast.sources.storage import materialize, working_scope
 from holdfast.sources.tables import Inputs, table_path
 
 
@@ -100,3 +105,40 @@ def related_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each document's group under links between three-word shingle sets with a Jaccard similarity of at least 0.9."""
     return similarity_groups(read_documents(spark, inputs), width=3, threshold=0.9)
+
+
+def exact_duplicate_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each document's group of texts that differ in white space at most, and whether it is the one that stays."""
+    return exact_duplicates(read_documents(spark, inputs))
+
+
+def tokenizer_alignment(spark: SparkSession, inputs: Inputs, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = read_documents(spark, inputs)
+    byte_pairs, pieces = (vocabulary_file(name, tokenizers) for name in (BYTE_PAIR_MODEL, PIECE_MODEL))
+    counts = LinkCounts.fit(docs, Aligner(BytePairModel(byte_pairs), PieceModel(pieces)))
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    scored = counts.score(docs, keep=[*sizes, digest, "n_group_links"])
+    return scored.select(*sizes, "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def whitened_embeddings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the 32 leading components, after rounding down to 64ths.
+
+    `deviation` is null should it outgrow a long, which takes tens of millions of vectors.
+    """
+    embeddings = spark.read.parquet(table_path(spark, inputs, "embeddings"))
+    with working_scope(spark) as scope:
+        points = materialize(embeddings.select("vec_id", on_grid("embedding", 64, 1_000_000).alias("vector")))
+        fitted = Whitening.fit(points, components=32)
+        rows = scope.keep(fitted.whiten(points).drop("vector"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(constant_array(fitted.explained.tolist()), "pos").cast("double").alias("explained"),
+        F.lit(fitted.identity_error(rows)).alias("identity_error"),
+    )
