@@ -78,11 +78,14 @@ class PieceModel:
         has_prefix = np.append(self._starts_word[ids], False)[first_shown]
         return pc.if_else(has_prefix, pc.utf8_slice_codeunits(texts, 1), texts)
 
-    def audit(self, texts: pa.Array, id_lists: pa.ListArray) -> None:
-        """Raise a `ValueError` unless the library gives the same ids for the texts."""
-        for text, ids in zip(texts.to_pylist(), id_lists):
-            if self._library.encode(text) != ids.values.to_numpy().tolist():
+    def audit(self, texts: pa.Array, id_lists: pa.ListArray, decoded: pa.Array | None = None) -> None:
+        """Raise a `ValueError` unless the library gives every text the same ids, and those the same `decoded` text."""
+        for row, text in enumerate(texts.to_pylist()):
+            ids = self._library.encode(text)
+            if ids != id_lists[row].values.to_numpy().tolist():
                 raise ValueError(f"The sentencepiece library encodes this text differently: {text[:200]!r}")
+            if decoded is not None and self._library.decode(ids) != decoded[row].as_py():
+                raise ValueError(f"The sentencepiece library decodes this text's ids differently: {text[:200]!r}")
 
     def _symbol(self, character: str) -> int:
         """A character's piece id, or a number beyond all ids that still tells the character."""
@@ -110,18 +113,18 @@ class PieceModel:
         return arrays.to_lists(ids, arrays.prefix_sums(sizes))
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, decode: bool = False, audit_every: int = 16) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:
     """Add `piece_ids`, the encoding of each whole text, `n_tokens`, their number, and with `decode` also `decoded`.
 
-    A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay repeated and an empty table
-    stays empty. In every batch, the first text and each `audit_every`-th after it is also encoded by the library,
-    and a difference fails the job; 1 audits all of them.
+    A null or empty text has no ids. Rows are encoded one by one, however long, so repeated rows stay repeated and an
+    empty table stays empty. The library encodes, and decodes, every text too, and a difference fails the job.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids = model.encode(texts)
-        model.audit(texts[::audit_every], ids[::audit_every])
-        return [ids, pc.list_value_length(ids), *([model.decode(ids)] if decode else [])]
+        decoded = [model.decode(ids)] if decode else []
+        model.audit(texts, ids, *decoded)
+        return [ids, pc.list_value_length(ids), *decoded]
 
     schema = "piece_ids array<int>, n_tokens long"
     return with_computed(docs, whole_text(), encode, f"{schema}, decoded string" if decode else schema, _SLICE_BYTES)

@@ -2,9 +2,11 @@ import hashlib
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 
 from holdfast.llm.queries import sentencepiece_round_trip
@@ -54,10 +56,18 @@ def test_the_audit_notices_a_wrong_id(model):
         model.audit(pa.array(["one"]), model.encode(pa.array(["two"])))
 
 
+def test_the_audit_reaches_the_decoding_of_every_text(spark, model, monkeypatch):
+    """The decoder is broken on purpose, for one text in the middle of a batch."""
+    decode = PieceModel.decode
+    monkeypatch.setattr(PieceModel, "decode", lambda *call: pc.replace_substring(decode(*call), "21", "12"))
+    with pytest.raises(PythonException, match="decodes this text's ids differently: 'text 21'"):
+        encode_pieces(table(spark, [(n, f"text {n}") for n in range(40)]), model, decode=True).collect()
+
+
 def test_odd_rows_keep_their_place_and_clashing_columns_are_replaced(spark, model, library):
     rows = with_odd_rows(["A plain sentence.", "long text " * 100_000])
     docs = table(spark, rows, "piece_ids", "decoded", "a.b")
-    result = decode_pieces(encode_pieces(docs, model, audit_every=1), model)
+    result = decode_pieces(encode_pieces(docs, model), model)
     ids = [library.encode(text or "") for _, text in rows]
     expected = [(row[0], "mine", found, len(found), library.decode(found)) for row, found in zip(rows, ids)]
     assert_same_rows(result.select("doc_id", "`a.b`", "piece_ids", "n_tokens", "decoded"), expected)
