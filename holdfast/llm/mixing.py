@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import NON_SPACE, SPACE, whole_text, word_count
+from holdfast.operators.sequences import Sequenced
 from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import materialize
 
@@ -53,8 +54,8 @@ class Mix:
     """How much of each document a mixture takes. It depends on the rows and the seed, not on their order.
 
     A null source is a source of its own. A null or blank text has size 0 and is never taken. Repeated rows each
-    count; should the cut fall on rows equal in id and text, they share the words that fit equally, rounded down.
-    Otherwise each source gives exactly its target, rounded to a whole word. An empty table gives an empty mixture.
+    count; should the cut fall on rows equal in id and text, whole ones are taken and only the last is shortened. So
+    each source gives exactly its target, rounded to a whole word. An empty table gives an empty mixture.
     """
 
     sizes: DataFrame
@@ -100,7 +101,7 @@ class Mix:
     def allotments(self) -> DataFrame:
         """Each row's `doc_id`, `size`, `source_size`, `target`, `taken` (words, repeats counted) and `source`."""
         taken = F.col("epochs") * F.col("size") + F.coalesce(_last_epoch_words(), "size")
-        rows = _join_on_source(self.sizes, self.cuts)
+        rows = self._beside_cuts(self.sizes)
         return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
     def mixture(self, docs: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ class Mix:
             F.struct("*").alias("row"), "source", _key(self.seed).alias("key")
         )
         copies = F.col("epochs") + (~_last_epoch_words().eqNullSafe(0)).cast("long")
-        rows = _join_on_source(keyed, self.cuts).where(copies > 0)
+        rows = self._beside_cuts(keyed).where(copies > 0)
         rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
 
         spaced_words = F.split("row.text", f"(?<={NON_SPACE})(?={SPACE})")
@@ -124,6 +125,21 @@ class Mix:
         row = F.when(is_cut, shortened).otherwise(F.col("row")).withField("epoch", F.col("epoch"))
         return rows.select(row.alias("row")).select("row.*")
 
+    def _beside_cuts(self, keyed: DataFrame) -> DataFrame:
+        """Add the source's cut, and to the rows at it `cut_words`, unless all their words fit.
+
+        Only if a cut falls on repeated rows are those read a second time, to number them.
+        """
+        rows = _join_on_source(keyed, self.cuts).withColumn("copy", F.lit(1))
+        if not self.cuts.where("cut_rows > 1").isEmpty():
+            is_repeated = F.expr("key <=> cut_key AND cut_rows > 1")
+            places = F.struct(F.xxhash64(F.to_json(F.struct(*keyed.columns))), F.monotonically_increasing_id())
+            repeated = materialize(rows.where(is_repeated).withColumn("place", places))
+            numbered = Sequenced.in_ranges(repeated, ["source"], ["place"]).numbered("copy").rows.drop("place")
+            rows = rows.where(~is_repeated).unionByName(numbered)
+        left = F.greatest(F.col("cut_rest") - (F.col("copy") - 1) * F.col("cut_size"), F.lit(0))
+        return rows.withColumn("cut_words", F.when(left < F.col("cut_size"), left))
+
 
 def _key(seed: int) -> Column:
     return F.xxhash64(F.lit(f"mix:{seed}"), "doc_id", "text")
@@ -147,7 +163,7 @@ def _join_on_source(rows: DataFrame, per_source: DataFrame, *also_on: str, how:
 
 
 def _with_cuts(budgets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add `cut_key`, at which a source's prefix sum reaches `rest`, and `cut_words` unless all its words fit.
+    """Add `cut_key`, at which a source's prefix sum reaches `rest`, and what is left there for how many rows.
 
     Keys are uniform, so equal stretches of them are equally full, and a hot source just has more of them. A prefix
     sum is the total of the earlier ranges plus a running sum inside one. Only the range that holds the cut needs the
@@ -167,6 +183,5 @@ def _with_cuts(budgets: DataFrame, sizes: DataFrame) -> DataFrame:
     last_ranges = crossing(ranged.groupBy("source", "rest", "range").agg(size), "range").drop("size")
     inside = _join_on_source(ranged.drop("rest"), last_ranges, "range")
     last_keys = crossing(inside.groupBy("source", "rest", "key").agg(size, F.count("*").alias("rows")), "key")
-    cut_words = F.when(F.col("rest") < F.col("size"), F.expr("rest div rows"))
-    cuts = last_keys.select("source", F.col("key").alias("cut_key"), cut_words.alias("cut_words"))
+    cuts = last_keys.selectExpr("source", "key cut_key", "rest cut_rest", "rows cut_rows", "size div rows cut_size")
     return _join_on_source(budgets, cuts, how="left")

@@ -76,10 +76,16 @@ def test_the_seed_decides_and_the_layout_does_not(docs, mix):
     assert set(rows_of(Mix.plan(docs, seed=1).allotments())) != set(allotted)
 
 
-def test_equal_rows_at_the_cut_share_the_rest_and_unweighted_sources_give_nothing(spark):
-    docs = table(spark, [(1, "a b c d e", None, "x")] * 2 + [(2, "f g", None, "y")])
-    mixture = Mix.plan(docs, {"x": 0.5}, total_words=16).mixture(docs)
-    assert_same_rows(mixture.select("text", "epoch"), [("a b c d e", 0), ("a b c", 1)] * 2)
+def test_of_equal_rows_at_the_cut_only_the_last_is_shortened_and_unweighted_sources_give_nothing(spark):
+    docs = table(spark, [(1, "a b c d e", None, "x")] * 3 + [(2, "f g", None, "y")], "copy", "place")
+    mixture = Mix.plan(docs, {"x": 0.5}, total_words=22).mixture(docs)
+    assert_same_rows(mixture.select("text", "epoch"), [("a b c d e", 0)] * 3 + [("a b c d e", 1), ("a b", 1)])
+
+
+def test_a_source_of_nine_hundred_repeated_rows_meets_its_target(strained):
+    docs = table(strained, [(1, "word", None, None)] * 900).repartition(4)
+    allotted = Mix.plan(docs, {None: 1}, total_words=600).allotments()
+    assert_same_rows(allotted.select("taken"), [(1,)] * 600 + [(0,)] * 300)
 
 
 def test_an_empty_table_and_too_many_sources(spark, docs):
