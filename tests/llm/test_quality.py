@@ -71,6 +71,17 @@ def test_each_stratum_gets_the_strictest_level_that_its_holdout_proves(shuffling
     assert_same_rows(judged, [(n, *verdict, "mine") for n, verdict in enumerate(verdicts)] * 2)
 
 
+def test_near_copies_prove_no_level(spark):
+    generator = random.Random(2)
+    originals = [prose(generator, 100) + " #" * 4 + "#" * 16 * number for number in range(3)]
+    found = originals[0].split()
+    variants = [originals[0] + " " * n for n in range(300)]
+    variants += [" ".join([*found[: n % 100], f"extra{n}", *found[n % 100 :]]) for n in range(900)]
+    holdout = table(spark, enumerate(originals + variants))
+    rules = QualityFilter.calibrate(holdout, holdout)
+    assert rows_of(rules.levels) == [] and rules.judge(holdout).where("NOT kept").isEmpty()
+
+
 def test_empty_tables(spark):
     rules = QualityFilter.calibrate(table(spark, []), table(spark, []))
     assert rows_of(rules.levels) == rows_of(rules.judge(table(spark, []))) == []
