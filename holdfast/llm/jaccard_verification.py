@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.components import spanning_stars
-from holdfast.llm.frames import map_batches
+from holdfast.llm.frames import broadcast_if_small, map_batches
 from holdfast.llm.jaccard_candidates import Candidates
 from holdfast.llm.shingles import Pigeonholes, Sets
 from holdfast.sources.storage import materialize
@@ -19,22 +19,26 @@ _BLOCK_SHINGLES, _LEAST_SET_SHINGLES = 1 << 17, 1 << 9
 
 
 def place_by_anchor(nodes: DataFrame, candidates: Candidates, holes: Pigeonholes) -> DataFrame:
-    """Give each node with candidates a block: its `team` (its anchor, and whether they link) and a `piece` of that.
+    """Give each node with candidates a block: its `team` and a `piece` of that.
 
     A node's anchor is the one with the largest crowd among itself and its candidates, which in a family of near copies
-    is the text closest to all the others.
+    is the text closest to all the others. A team has one anchor, and all of it link to that or not, and are `lone` or
+    not.
     """
     central = F.struct("crowd", "node").alias("central")
     leaders = candidates.members.join(candidates.crowds, "node").groupBy("list").agg(F.max(central).alias("central"))
     met = candidates.probes.join(materialize(leaders), "list").select("node", "central")
     met = met.union(candidates.crowds.select("node", central))
-    anchors = met.groupBy("node").agg(F.max("central")["node"].alias("anchor"))
+    anchors = materialize(met.groupBy("node").agg(F.max("central")["node"].alias("anchor")))
+    anchors = anchors.join(_own_shingles(nodes.join(broadcast_if_small(anchors), "node", "left_semi")), "node", "left")
     pairs = anchors.join(nodes, "node").join(nodes.selectExpr("node AS anchor", "shingles AS others"), "anchor")
 
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     both_sizes = F.size("shingles").cast("long") + F.size("others")
     above, below = holes.threshold.as_integer_ratio()
-    team = F.struct("anchor", (common * (above + below) >= both_sizes * above).alias("anchored"))
+    # Linked sets share a fixed part of their mean size, so the smaller must be able to share that part of its own.
+    is_lone = (F.size("shingles") - F.zeroifnull("own")) * (above + below) < F.size("shingles").cast("long") * 2 * above
+    team = F.struct("anchor", (common * (above + below) >= both_sizes * above).alias("anchored"), is_lone.alias("lone"))
     weight = F.greatest(F.size("shingles"), F.lit(_LEAST_SET_SHINGLES))
     teams = materialize(pairs.select("node", team.alias("team"), weight.alias("weight")))
 
@@ -43,12 +47,19 @@ def place_by_anchor(nodes: DataFrame, candidates: Candidates, holes: Pigeonholes
     return materialize(teams.join(pieces, "team").select("node", "team", piece))
 
 
+def _own_shingles(nodes: DataFrame) -> DataFrame:
+    """For each `node`, as `own`, the number of its shingles that no other has."""
+    holders = nodes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unshared = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    return unshared.groupBy("node").agg(F.count("*").alias("own"))
+
+
 def candidate_tiles(placed: DataFrame, candidates: Candidates, within_families: bool) -> DataFrame:
     """The unordered pairs of blocks, `left` and `right`, of which one probes a list that the other is in.
 
     Either set of a similar pair finds the other, so only the one with the cheaper probes has to. That clears the long
     lists of all sets that could avoid them. Unless `within_families`, pairs linked to the same anchor are left out
-    too, before they are formed.
+    too, before they are formed. So are pairs of lone sets, such as a template's, which have too much of their own.
     """
     blocks = materialize(placed.join(candidates.crowds, "node").drop("crowd"))
     probing = candidates.probes.join(blocks, "node").groupBy("list", F.struct("team", "piece").alias("prober"))
@@ -60,6 +71,7 @@ def candidate_tiles(placed: DataFrame, candidates: Candidates, within_families:
 
     teams = holding.groupBy("list", "team").agg(F.max("dearest").alias("dearest"))
     meetings = probing.join(teams, "list").where("cheapest <= dearest").drop("dearest")
+    meetings = meetings.where("NOT (team.lone AND prober.team.lone)")
     if not within_families:
         meetings = meetings.where("NOT (team.anchored AND team = prober.team)")
     pairs = meetings.join(holding, ["list", "team"]).where("cheapest <= dearest")
@@ -76,7 +88,8 @@ def verify_tiles(nodes: DataFrame, placed: DataFrame, tiles: DataFrame, holes: P
                 yield from _verify(left.values, right.values, holes)
 
     member = F.struct("node", "copies", "shingles")
-    blocks = nodes.join(placed, "node").groupBy(F.struct("team", "piece")).agg(F.collect_list(member))
+    grouped = nodes.join(placed, "node").groupBy(F.struct("team", "piece").alias("block"))
+    blocks = materialize(grouped.agg(F.collect_list(member).alias("sets")))
     filled = tiles.join(blocks.toDF("left", "left_sets"), "left").join(blocks.toDF("right", "right_sets"), "right")
     schema = "edges array<struct<a long, b long>>, degrees array<struct<node long, links long>>"
     return map_batches(filled.select("left_sets", "right_sets"), verify, schema)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import jaccard_verification
+from holdfast.llm import jaccard, jaccard_verification
 from holdfast.llm.components import component_roots, spanning_stars
 from holdfast.llm.jaccard import keep_one_per_group, similarity_groups
 from holdfast.llm.queries import near_duplicate_groups
@@ -101,6 +101,23 @@ def test_no_link_is_lost_or_counted_twice(shuffling, rows, monkeypatch):
     assert_same_rows(found, by_comparing_all_pairs(rows, 2, Fraction(9, 10)))
 
 
+def test_the_tiles_of_a_template_grow_like_its_rows_and_a_near_copy_among_them_is_found(spark, monkeypatch):
+    template = prose(random.Random(1), 100).split()
+
+    def filled(row, last_field):
+        fields = {20: f"a{row}", 50: f"b{row}", 80: f"c{last_field}"}
+        return " ".join(fields.get(place, word) for place, word in enumerate(template))
+
+    tiles, verify = [], jaccard.verify_tiles
+    monkeypatch.setattr(jaccard, "verify_tiles", lambda *call: tiles.append(call[2].count()) or verify(*call))
+    monkeypatch.setattr(jaccard_verification, "_BLOCK_SHINGLES", 20 * 512)
+    docs = table(spark, [*((row, filled(row, row)) for row in range(1_000)), (1_000, filled(7, "other"))])
+    linked = similarity_groups(docs, 3, 0.9).where("group_size > 1")
+    # The rows fill 50 blocks, which make 1,275 pairs.
+    assert_same_rows(linked.select("doc_id", "component_id"), [(7, 7), (1_000, 7)])
+    assert 0 < tiles[0] <= 110
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     nine, other = "a b c d e f g h i", "k l m n o p"
     rows = [(5, nine), (4, nine[:-2]), (None, nine), (6, nine[:-4])]
