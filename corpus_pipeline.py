@@ -4,6 +4,7 @@ Every stage takes the session, the documents that the stage before it kept, and
 the last return the columns that they were given, and an empty table passes through all of them.
 """
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
 
@@ -14,60 +15,75 @@ from holdfast.llm.frames import whole_text
 from holdfast.llm.jaccard import keep_one_per_group
 from holdfast.llm.language_id import LanguageIdentifier
 from holdfast.llm.mixing import Mix
-from holdfast.llm.quality import QualityFilter
+from holdfast.llm.quality import RULES, QualityFilter
 from holdfast.llm.queries import read_documents, read_labels
 from holdfast.llm.sentence_pieces import PieceModel, encode_pieces
 from holdfast.llm.vocabulary_files import PIECE_MODEL, vocabulary_file
+from holdfast.operators.reshape import present
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.stages import Stage, StagedJob
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import table_fingerprints
 
+NEAR_DUPLICATES = {"width": 5, "threshold": 0.8}
+QUALITY = {"max_false_rejection": 0.05, "confidence": 0.95, "rules": RULES}
+MIX = {"max_epochs": 3, "seed": 0}
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are clearly in one of the languages that the documents are labelled with.
 
-    Null and empty texts go, as do those without a letter and those too short or too mixed to tell. A null `lang` only
-    keeps a row out of the training; if no row has one, no language is known and all go. Repeated rows fare alike.
+    Null and empty texts go, as do those without a letter and those too short or too mixed to tell. A row with a null
+    `lang` isn't learned from, and gets the predicted one; if no row has one, no language is known and all go. Long
+    texts are read whole, and repeated rows fare alike.
     """
-    return _originals(LanguageIdentifier.fit(docs).identify(_packed(docs, "text")).where("NOT ambiguous"))
+    identified = LanguageIdentifier.fit(docs).identify(_packed(docs, "text")).where("NOT ambiguous")
+    labelled = F.col("original").withField("lang", F.coalesce("original.lang", "lang_pred"))
+    return _originals(identified.withColumn("original", labelled))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that pass the quality rules, at cutoffs calibrated on the good documents of their language.
 
-    Null and empty texts go. A null `lang` is a stratum of its own. Repeated rows fare alike.
+    Null and empty texts go. A null `lang` is a stratum of its own. Long texts are measured whole, and repeated rows
+    fare alike.
     """
-    rules = QualityFilter.calibrate(docs, read_labels(spark, sf_dir).where("quality = 1"))
+    rules = QualityFilter.calibrate(docs, read_labels(spark, sf_dir).where("quality = 1"), **QUALITY)
     return _originals(rules.judge(_packed(docs, "text", "lang")).where("kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group linked by five-word shingles at a similarity of 0.8.
 
-    Repeated rows are one group. Null and empty texts resemble nothing, and stay.
+    Repeated rows are one group. Null and empty texts resemble nothing, and stay. Long texts are compared whole.
     """
-    return keep_one_per_group(docs, width=5, threshold=0.8)
+    return keep_one_per_group(docs, **NEAR_DUPLICATES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources weigh 1, 2, 3, 1, ...; each source's last is cut to fit its budget.
 
-    Null and empty texts go. A null source is a source of its own, and repeated rows each count.
+    Null and empty texts go. A null source is a source of its own, and repeated rows each count. No other text is
+    cut, however long. A column `n_chars`, if there is one, follows the cut text.
     """
-    packed = _packed(docs, "doc_id", "source", "text", "n_chars")
-    mixed = Mix.plan(packed).mixture(packed)
-    as_taken = F.col("original").withField("text", F.col("text")).withField("n_chars", F.col("n_chars"))
+    as_taken, following = F.col("original"), present(docs, ["text", "n_chars"])
+    packed = _packed(docs, "doc_id", "source", *following)
+    mixed = Mix.plan(packed, **MIX).mixture(packed)
+    for name in following:
+        as_taken = as_taken.withField(name, F.col(name))
     return _originals(mixed.withColumn("original", as_taken))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by `piece_ids`, `n_tokens`, and `lossless`: whether the ids decode to the very text.
 
-    Null and empty texts have no ids. Repeated rows stay repeated, and columns of those names are replaced.
+    Null and empty texts have no ids, and long ones are encoded whole. Repeated rows stay repeated, and columns of
+    those three names are replaced.
     """
-    encoded = encode_pieces(docs, PieceModel(vocabulary_file(PIECE_MODEL)), decode=True)
-    return encoded.withColumn("lossless", F.col("decoded") == whole_text()).drop("text", "decoded")
+    packed = docs.select(F.struct("*").dropFields("text").alias("original"), "text")
+    encoded = encode_pieces(packed, PieceModel(vocabulary_file(PIECE_MODEL)), decode=True)
+    row = F.col("original").withField("piece_ids", F.col("piece_ids")).withField("n_tokens", F.col("n_tokens"))
+    return _originals(encoded.withColumn("original", row.withField("lossless", F.col("decoded") == whole_text())))
 
 
 STAGES = [
@@ -82,7 +98,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each one's result as Parquet under `output` for the next to read.
 
-    Given the `output` of an earlier run, it resumes after the last complete stage, unless the input files have changed.
+    Given the `output` of an earlier run, it resumes at the first stage that is incomplete, or whose input files,
+    settings or vocabulary have changed.
     """
 
     def write(function: Callable[..., DataFrame], path: str, kept: DataFrame | None = None) -> DataFrame:
@@ -90,9 +107,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         return write_parquet(function(spark, docs, sf_dir), path)
 
     input_files = table_fingerprints(spark, sf_dir, "documents", "labels")
+    vocabulary = hashlib.sha256(vocabulary_file(PIECE_MODEL).read_bytes()).hexdigest()
+    own = {"quality_rules": QUALITY, "near_duplicates": NEAR_DUPLICATES, "source_mix": MIX, "sentencepiece": vocabulary}
     stages: dict[str, Stage] = {}
     for name, function in STAGES:
-        stages[name] = Stage(partial(write, function), reads=list(stages)[-1:], settings=input_files)
+        stages[name] = Stage(partial(write, function), reads=list(stages)[-1:], settings=(input_files, own.get(name)))
     job = StagedJob(spark, output_folder(spark, output, "corpus"), stages)
     return job.table(job.run())
 

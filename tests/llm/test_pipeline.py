@@ -9,7 +9,7 @@ import corpus_pipeline
 from holdfast.llm.vocabulary_files import PIECE_MODEL, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, prose, table, words
 
-CLASHING = ("score", "ambiguous", "kept", "n_words", "original", "row", "epoch", "key")
+CLASHING = ("score", "ambiguous", "kept", "n_words", "original", "row", "epoch", "key", "decoded", "lossless")
 
 
 def run(spark, folder, rows, good_ids):
@@ -29,13 +29,15 @@ def finished(spark, tmp_path_factory):
     rows[199] = (199, prose(generator, 20_000), None, None)
     rows += [(200 + n, text, None, "x") for n, text in enumerate(ODD_TEXTS)]
     rows += [(300, prose(generator, 80).replace(" ", " | "), "aa", "x"), (301, prose(generator, 80).upper(), "aa", "x")]
+    rows += [(302, prose(generator, 80).replace(" ", " | "), None, "x")]
     rows += [rows[0], (400, *rows[1][1:]), (401, rows[2][1] + " kalo", "aa", "y"), (None, *rows[3][1:])]
     return run(spark, tmp_path_factory.mktemp("corpus"), rows, 200)
 
 
 def test_each_filter_removes_its_own_kind_and_the_clean_documents_stay(finished):
     columns, (identified, good, distinct, mixed, _) = finished
-    assert set(identified.doc_id).isdisjoint({200, 201, 202, 207}) and {300, 301} <= set(identified.doc_id)
+    assert set(identified.doc_id).isdisjoint({200, 201, 202, 207}) and {300, 301, 302} <= set(identified.doc_id)
+    assert identified.set_index("doc_id").lang[[199, 302]].tolist() == ["aa", "aa"]
     assert set(good.doc_id.dropna()) == {*range(200), 400, 401}
     assert sorted(distinct.doc_id) == list(range(200))
     for stage in (identified, good, distinct, mixed):
@@ -49,7 +51,7 @@ def test_the_mix_takes_effect_and_all_of_it_is_encoded(finished):
     assert (mixed.n_chars == mixed.text.str.len()).all()
     expected = SentencePieceProcessor(model_file=str(vocabulary_file(PIECE_MODEL))).encode(list(mixed.text))
     assert sorted(zip(encoded.doc_id, encoded.piece_ids.map(list))) == sorted(zip(mixed.doc_id, expected))
-    assert encoded.lossless.all()
+    assert set(encoded.lossless) == {True} and set(encoded.decoded) == {"mine"} and "text" not in encoded
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
@@ -62,7 +64,7 @@ def test_a_stopped_run_resumes_and_new_input_starts_it_afresh(spark, tmp_path, m
     def stage(name):
         def drop_the_least_id(spark, docs, sf_dir):
             started.append(name)
-            if started == ["first", "second"]:
+            if started == ["first", "sentencepiece"]:
                 raise ConnectionError("a failure made up for the test")
             return docs.orderBy("doc_id").offset(1)
 
@@ -74,11 +76,14 @@ def test_a_stopped_run_resumes_and_new_input_starts_it_afresh(spark, tmp_path, m
     def kept_ids():
         return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect())
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("sentencepiece")])
     add_rows("documents", 4)
     add_rows("labels", 4)
     with pytest.raises(ConnectionError):
         kept_ids()
-    assert kept_ids() == kept_ids() == [2, 3] and started == ["first", "second", "second"]
+    assert kept_ids() == kept_ids() == [2, 3] and started == ["first", "sentencepiece", "sentencepiece"]
     add_rows("documents", 4, 5)
-    assert kept_ids() == [2, 3, 4] and started[3:] == ["first", "second"]
+    assert kept_ids() == [2, 3, 4] and started[3:] == ["first", "sentencepiece"]
+    (tmp_path / PIECE_MODEL).write_text("a made-up file in place of another vocabulary")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert kept_ids() == [2, 3, 4] and started[5:] == ["sentencepiece"]
