@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple, Self
 
@@ -36,8 +37,7 @@ SMOOTHING = 0.1
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_SHARED_SYMBOLS = 4096
-_OWN_SYMBOLS = 4096
+_MOST_SYMBOLS = 1 << 16
 _LONGEST_FREQUENT_BYTES = 64
 
 
@@ -56,12 +56,13 @@ class _Lexicon:
     frequent: pa.Array
     counts: np.ndarray
     symbol_totals: np.ndarray
+    shared_symbols: int
 
     def look_up(self, texts: pa.Array) -> _Tokens:
         words = _tokenize(texts)
         rank = pc.index_in(words.distinct, self.frequent).fill_null(-1).to_numpy()
-        has_own = (rank >= 0) & (rank < _OWN_SYMBOLS)
-        symbols = np.where(has_own, _SHARED_SYMBOLS + rank, _shared_symbols(words.distinct))
+        has_own = (rank >= 0) & (rank < len(self.symbol_totals) - self.shared_symbols)
+        symbols = np.where(has_own, self.shared_symbols + rank, _shared_symbols(words.distinct, self.shared_symbols))
         return _Tokens(words, symbols.astype(np.uint16), np.append(self.counts, 0)[rank])
 
 
@@ -77,18 +78,29 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, states: int = 12, iterations: int = 5, frequent_tokens: int = 200_000, seed: int = 0
+        cls,
+        docs: DataFrame,
+        states: int = 12,
+        iterations: int = 5,
+        frequent_tokens: int = 200_000,
+        seed: int = 0,
+        own_symbols: int = 4096,
+        shared_symbols: int = 4096,
     ) -> Self:
         """Count all tokens of all rows, then run Baum-Welch `iterations` times over all whole texts.
 
         A null text is empty: it has just its end. Repeated rows count each time. Without rows, the model knows no
-        token. `frequent_tokens` bounds the part of the vocabulary that is sent to tasks, of which the first 4,096 get
-        symbols of their own; every other token keeps its exact count in the table.
+        token. `frequent_tokens` bounds the part of the vocabulary that is sent to tasks, of which the first
+        `own_symbols` get a symbol each. All other tokens are dealt to `shared_symbols`, and keep their exact counts in
+        the table. More symbols let the states tell more words apart, and take more text to learn.
         """
+        if own_symbols < 0 or not 0 < shared_symbols <= _MOST_SYMBOLS - own_symbols:
+            raise ValueError(f"There must be a shared symbol, and no more than {_MOST_SYMBOLS} symbols in all")
         texts = docs.select(whole_text().alias("text"))
-        counted = map_batches(texts, _count_tokens, "token string, symbol int, count long")
+        count = partial(_count_tokens, shared_symbols=shared_symbols)
+        counted = map_batches(texts, count, "token string, symbol int, count long")
         vocabulary = materialize(counted.groupBy("token", "symbol").agg(F.sum("count").alias("count")))
-        lexicon, train_tokens, distinct_tokens = _summarize(vocabulary, frequent_tokens)
+        lexicon, train_tokens, distinct_tokens = _summarize(vocabulary, frequent_tokens, own_symbols, shared_symbols)
         shares = lexicon.symbol_totals / lexicon.symbol_totals.sum()
 
         def to_symbols(part: pa.Array) -> list[pa.Array]:
@@ -152,17 +164,19 @@ class LanguageModel:
         """Store the model in a folder. Without this, its vocabulary lasts only as long as a working table."""
         write_parquet(self.vocabulary, f"{path}/vocabulary")
         save_parameters(spark, f"{path}/markov", **vars(self.markov))
-        save_parameters(spark, f"{path}/lexicon", **vars(self._lexicon))
+        shared = {"shared_symbols": np.array([self._lexicon.shared_symbols])}
+        save_parameters(spark, f"{path}/lexicon", **vars(self._lexicon) | shared)
         totals = {"train_tokens": self.train_tokens, "distinct_tokens": self.distinct_tokens}
         write_document(spark, f"{path}/totals.json", totals)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what `save` stored. The vocabulary stays in the folder."""
+        lexicon = load_parameters(spark, f"{path}/lexicon")
         return cls(
             spark.read.parquet(f"{path}/vocabulary"),
             markov=HiddenMarkovModel(**load_parameters(spark, f"{path}/markov")),
-            _lexicon=_Lexicon(**load_parameters(spark, f"{path}/lexicon")),
+            _lexicon=_Lexicon(**lexicon | {"shared_symbols": lexicon["shared_symbols"].item()}),
             **read_document(spark, f"{path}/totals.json"),
         )
 
@@ -173,22 +187,23 @@ def _tokenize(texts: pa.Array) -> arrays.Words:
     return arrays.Words(with_end, np.insert(numbers, offsets[1:], len(distinct)), offsets + np.arange(len(offsets)))
 
 
-def _shared_symbols(tokens: pa.Array) -> np.ndarray:
+def _shared_symbols(tokens: pa.Array, symbols: int) -> np.ndarray:
     """A hash of each token's first byte and last two, which tell much of its language and part of speech."""
     data, offsets = arrays.to_bytes(tokens)
     padded, lengths = np.append(data, [0, 0]).astype(np.uint64), np.diff(offsets)
     first, last, before_last = padded[offsets[:-1]], padded[offsets[1:] - 1], padded[offsets[1:] - 2]
     shape = (first << 16 | last << 8) * (lengths > 0) | before_last * (lengths > 1)
-    return (arrays.scramble(shape) % _SHARED_SYMBOLS).astype(np.int32)
+    return (arrays.scramble(shape) % symbols).astype(np.int32)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(batches: Iterator[pa.RecordBatch], shared_symbols: int) -> Iterator[pa.RecordBatch]:
     for part in arrays.all_slices(batches):
         distinct, numbers, _ = _tokenize(part["text"])
-        yield pa.record_batch({"token": distinct, "symbol": _shared_symbols(distinct), "count": np.bincount(numbers)})
+        symbols = _shared_symbols(distinct, shared_symbols)
+        yield pa.record_batch({"token": distinct, "symbol": symbols, "count": np.bincount(numbers)})
 
 
-def _summarize(vocabulary: DataFrame, most: int) -> tuple[_Lexicon, int, int]:
+def _summarize(vocabulary: DataFrame, most: int, own_symbols: int, shared_symbols: int) -> tuple[_Lexicon, int, int]:
     """The lexicon with at most `most` frequent tokens, the number of tokens, and the number of distinct ones."""
     # Whole count levels are taken from the top, which needs no sort and bounds the rows before any is fetched.
     short = vocabulary.where(F.octet_length("token") <= _LONGEST_FREQUENT_BYTES)
@@ -201,11 +216,11 @@ def _summarize(vocabulary: DataFrame, most: int) -> tuple[_Lexicon, int, int]:
 
     shared = vocabulary.groupBy("symbol").agg(F.sum("count"), F.count("*")).toArrow()
     symbols, tokens, distinct = (column.to_numpy() for column in shared.columns)
-    own = counts[:_OWN_SYMBOLS] + SMOOTHING
+    own = counts[:own_symbols] + SMOOTHING
     # A shared symbol also stands for one unseen token, and no longer for those with symbols of their own.
-    totals = np.bincount(symbols, tokens + SMOOTHING * distinct, _SHARED_SYMBOLS) + SMOOTHING
-    totals -= np.bincount(frequent["symbol"].to_numpy()[:_OWN_SYMBOLS], own, _SHARED_SYMBOLS)
-    lexicon = _Lexicon(frequent["token"].combine_chunks(), counts, np.append(totals, own))
+    totals = np.bincount(symbols, tokens + SMOOTHING * distinct, shared_symbols) + SMOOTHING
+    totals -= np.bincount(frequent["symbol"].to_numpy()[:own_symbols], own, shared_symbols)
+    lexicon = _Lexicon(frequent["token"].combine_chunks(), counts, np.append(totals, own), shared_symbols)
     return lexicon, int(tokens.sum()), int(distinct.sum())
 
 

@@ -3,19 +3,23 @@
 Sequences are sorted by length and laid out by time step, so that each step is one matrix product over all sequences
 that are still running. Every step is rescaled to sum to 1, which keeps any length from underflowing; the scales
 multiply to the exact likelihood. See Rabiner, "A tutorial on hidden Markov models", 1989.
+
+A long sequence would run on alone, a step per symbol. It is cut into chunks instead, whose transfer matrices tell each
+chunk exactly what the symbols before and after it imply. The chunks then run side by side like short sequences.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from holdfast.llm import arrays
 
-# The symbols worked on at once, to which a single longer sequence adds its own.
 _SYMBOLS_AT_ONCE = 200_000
+# A sequence longer than the first number is cut into chunks of the second.
+_LONGEST_UNCUT, _CHUNK_SYMBOLS = 4096, 256
 _SYMBOLS_IN_CACHE = 1024
 # Pseudo-counts: one per transition, and for each state this many per symbol, spread like the overall shares.
 _EMISSION_PRIOR = 0.25
@@ -23,6 +27,20 @@ _EMISSION_PRIOR = 0.25
 _STAY = 0.95
 
 
+class _Chunks(NamedTuple):
+    """The chunks of some sequences: their `offsets`, and the offsets of the sequences among them.
+
+    `priors` are the chances of a chunk's first state given the earlier symbols, and `futures` are proportional to those
+    of the later symbols given its last state. `moves` are the expected transitions from one chunk to the next.
+    """
+
+    offsets: np.ndarray
+    per_sequence: np.ndarray
+    priors: np.ndarray
+    futures: np.ndarray
+    moves: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """The chances of the first state, of `transitions[state, next state]` and of `emissions[symbol, state]`."""
@@ -52,31 +70,66 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each non-empty sequence, summed over all paths through the states."""
-        likelihoods = np.zeros(len(offsets) - 1)
-        for sequences, positions, steps in _by_time_step(offsets):
-            _, scales = self._forward(symbols[positions], steps)
-            likelihoods += np.bincount(sequences, np.log10(scales), len(likelihoods))
-        return likelihoods
+        chunks = self._cut(symbols, offsets)
+        likelihoods = np.zeros(len(chunks.priors))
+        for numbers, positions, steps in _by_time_step(chunks.offsets):
+            _, scales = self._forward(symbols[positions], steps, chunks.priors[numbers[: steps[1]]])
+            likelihoods += np.bincount(numbers, np.log10(scales), len(likelihoods))
+        return arrays.list_sums(likelihoods, chunks.per_sequence)
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Baum-Welch counts, a row per state: how often it starts, goes on to each state, and emits each symbol."""
-        starts, moves, emitted = (np.zeros(part.shape) for part in (self.start, self.transitions, self.emissions))
+        chunks = self._cut(symbols, offsets)
+        starts, moves, emitted = np.zeros(self.start.shape), chunks.moves, np.zeros(self.emissions.shape)
         cells = np.arange(emitted.size).reshape(emitted.shape)
-        for _, positions, steps in _by_time_step(offsets):
-            seen = symbols[positions]
-            beliefs, _ = self._forward(seen, steps)
+        for numbers, positions, steps in _by_time_step(chunks.offsets):
+            seen, group = symbols[positions], numbers[: steps[1]]
+            beliefs, _ = self._forward(seen, steps, chunks.priors[group])
+            ends = np.array(steps)[np.diff(chunks.offsets)[group] - 1] + np.arange(len(group))
+            beliefs[ends] = _normalised(beliefs[ends] * chunks.futures[group])
             moves += self._backward(steps, beliefs)
-            starts += beliefs[: steps[1]].sum(axis=0)
+            starts += beliefs[: steps[1]][np.isin(group, chunks.per_sequence)].sum(axis=0)
             for first in range(0, len(seen), _SYMBOLS_IN_CACHE):
                 run = slice(first, first + _SYMBOLS_IN_CACHE)
                 np.add.at(emitted.ravel(), cells.take(seen[run], axis=0).ravel(), beliefs[run].astype(float).ravel())
         return np.column_stack([starts, moves, emitted.T])
 
-    def _forward(self, seen: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _cut(self, symbols: np.ndarray, offsets: np.ndarray) -> _Chunks:
+        lengths = np.diff(offsets)
+        counts = np.where(lengths > _LONGEST_UNCUT, -(-lengths // _CHUNK_SYMBOLS), 1)
+        per_sequence = arrays.prefix_sums(counts)
+        starts = np.repeat(offsets[:-1], counts) + _CHUNK_SYMBOLS * arrays.spans(np.zeros_like(counts), counts)
+        priors = np.tile(self.start, (len(starts), 1))
+        futures, moves = np.ones_like(priors), np.zeros(self.transitions.shape)
+        for sequence in np.flatnonzero(counts > 1):
+            first, lasts = per_sequence[sequence], []
+            transfers = self._transfers(symbols[offsets[sequence] : offsets[sequence + 1]])
+            for chunk, transfer in enumerate(transfers[:-1], first):
+                lasts.append(_normalised(priors[chunk] @ transfer))
+                priors[chunk + 1] = lasts[-1] @ self.transitions
+            for place in reversed(range(len(lasts))):
+                ahead = _normalised(transfers[place + 1] @ futures[first + place + 1])
+                futures[first + place] = self.transitions @ ahead
+                joint = np.outer(lasts[place], ahead) * self.transitions
+                moves += joint / joint.sum()
+        return _Chunks(np.append(starts, offsets[-1]), per_sequence, priors, futures, moves)
+
+    def _transfers(self, sequence: np.ndarray) -> np.ndarray:
+        """For each chunk, up to a factor: the chance of its symbols and of each last state, given each first state."""
+        states = len(self.start)
+        transfers = self.emissions[sequence[::_CHUNK_SYMBOLS], None] * np.eye(states, dtype=self.start.dtype)
+        for step in range(1, _CHUNK_SYMBOLS):
+            emitted = self.emissions[sequence[step::_CHUNK_SYMBOLS], None]
+            running = transfers[: len(emitted)]
+            emitted /= np.einsum("cij->c", running)[:, None, None]
+            np.multiply((running.reshape(-1, states) @ self.transitions).reshape(running.shape), emitted, out=running)
+        return transfers
+
+    def _forward(self, seen: np.ndarray, steps: list[int], priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol: the chances of the states given the symbols so far, and its own given the earlier ones."""
         beliefs = self.emissions.take(seen, axis=0)
         scales = np.empty((len(seen), 1), beliefs.dtype)
-        expected, ones = self.start[None], np.ones((len(self.start), 1), beliefs.dtype)
+        expected, ones = priors, np.ones((len(self.start), 1), beliefs.dtype)
         for first, end in pairwise(steps):
             now = beliefs[first:end]
             now *= expected[: end - first]
@@ -95,6 +148,10 @@ class HiddenMarkovModel:
         return moves * self.transitions
 
 
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
 def _by_time_step(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
     """For each group of sequences, step by step: each symbol's sequence and position, and where the steps begin."""
     lengths = np.diff(offsets)

@@ -6,6 +6,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from holdfast.llm.arrays import prefix_sums
@@ -19,8 +20,10 @@ SEQUENCES = [[0], [2, 1, 1, 3, 0], [3, 0], [1, 1, 2, 0], [2, 0]]
 FLAT = np.concatenate(SEQUENCES), prefix_sums(np.array([len(sequence) for sequence in SEQUENCES]))
 
 
-@pytest.fixture
-def markov():
+@pytest.fixture(params=[100, 1, 2, 3], ids=lambda symbols: f"chunks of {symbols}")
+def markov(request, monkeypatch):
+    for name in ("_LONGEST_UNCUT", "_CHUNK_SYMBOLS"):
+        monkeypatch.setattr(f"holdfast.llm.markov.{name}", request.param)
     draw = np.random.default_rng(0).dirichlet
     return HiddenMarkovModel(draw(np.ones(3)), draw(np.ones(3), 3), np.ascontiguousarray(draw(np.ones(4), 3).T))
 
@@ -86,6 +89,30 @@ def test_with_one_state_the_chances_of_all_tokens_add_up_to_one(spark):
     assert 10 ** scores[0] + chances[1:41].sum() + 4096 * chances[41:].mean() == pytest.approx(1, abs=0.005)
 
 
+def test_a_fit_with_several_states_on_a_very_long_text_scores_as_a_token_by_token_recursion_does(spark):
+    generator = random.Random(1)
+    texts = [prose(generator, 40, lang) for lang in ["aa", "bb"] * 5]
+    texts.append(f"{prose(generator, 15_000, 'aa')} {prose(generator, 15_000, 'bb')}")
+    model = LanguageModel.fit(table(spark, enumerate(texts[2:])), 3, 2, 80, own_symbols=50, shared_symbols=16)
+    counts = Counter(token for text in texts[2:] for token in [*lower_words(text), ""])
+    words, symbols, _ = model._lexicon.look_up(pa.array(texts))
+    symbol_of, totals = dict(zip(words.distinct.to_pylist(), symbols)), Counter(dict.fromkeys(range(16), 0.1))
+    for token, count in counts.items():
+        totals[symbol_of[token]] += count + 0.1
+
+    def by_recursion(text):
+        expected, score = model.markov.start, 0.0
+        for token in [*lower_words(text), ""]:
+            symbol = symbol_of[token]
+            joint = expected * model.markov.emissions[symbol] * (counts[token] + 0.1) / totals[symbol]
+            expected, score = joint / joint.sum() @ model.markov.transitions, score + math.log10(joint.sum())
+        return score
+
+    assert model.markov.emissions.shape == (66, 3)
+    scores = model.score(table(spark, enumerate(texts))).select("doc_id", "score")
+    assert_same_rows(scores, enumerate(map(by_recursion, texts)))
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(table(spark, []), iterations=1)
     assert (model.train_tokens, model.distinct_tokens) == (0, 0)
