@@ -75,7 +75,7 @@ class ClassifierChain:
 
         `labels` has `doc_id` and a 0/1 column per category. A null label leaves the document out of that category
         alone. Copies are no new evidence, so a text counts once. Of the labels of one id or one text the highest
-        counts, and of texts under one id the first by code point. A category without a positive example gets
+        counts, and of texts under one id that with the lowest digest. A category without a positive example gets
         probability 0.
         """
         fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(folds))
@@ -136,14 +136,16 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
 
     by_id = labels.where(F.isnotnull("doc_id")).groupBy("doc_id")
     labelled = materialize(by_id.agg(highest(F.col(name).cast("int") for name in categories)))
-    joined = docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(labelled), "doc_id")
-    texts = joined.groupBy("doc_id", "targets").agg(F.min("text").alias("text"))
-    texts = materialize(texts.withColumn("digest", F.sha2("text", 256)))
-    # Copies are merged before the draw, so they take no other text's place. Only digests pass through its one task.
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    joined = texts.join(broadcast_if_small(labelled), "doc_id")
+    digests = joined.groupBy("doc_id", "targets").agg(F.min(F.sha2("text", 256)).alias("digest"))
+    # Copies are merged before the draw, so they take no other text's place. No text is moved until it has been drawn.
     targets = highest(F.col("targets")[place] for place in range(len(categories)))
-    distinct = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), targets)
+    distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), targets)
     drawn = materialize(distinct.orderBy(uniform(["digest"], seed, "chain"), "digest").limit(most))
-    return texts.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id").drop("doc_id")
+    found = texts.join(broadcast_if_small(drawn), "doc_id").withColumn("own_digest", F.sha2("text", 256))
+    found = materialize(found.dropDuplicates(["doc_id", "own_digest"]))
+    return found.where("own_digest = digest").drop("doc_id", "own_digest")
 
 
 def _encode(texts: pa.Array, vocabulary: pa.Array) -> _Texts:

@@ -1,6 +1,8 @@
 """The abusive words here are made up: "grumk" stands for an insult and "zarrow" for a threat."""
 
+import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -11,7 +13,7 @@ from holdfast.llm.logistic import SparseRows, fit_logistic, sigmoid
 from holdfast.llm.queries import read_documents, read_labels, toxicity_scores
 from holdfast.llm.toxicity import ClassifierChain
 from tests.llm.corpus import prose, table, with_odd_rows
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -50,6 +52,19 @@ def test_every_category_is_predicted_on_new_texts(spark, chain):
     assert (np.array(found) == np.array(labels)).mean(axis=0).min() >= 0.99
 
 
+def test_scores_equal_the_chain_worked_out_word_by_word(spark, chain):
+    def by_hand(text):
+        found, chances = set(re.findall("[a-z]+", text.lower())), []
+        for link in chain.links:
+            present = [scale * (word in found) for word, scale in zip(chain.vocabulary.to_pylist(), link.word_scales)]
+            chances.append(1 / (1 + math.exp(-np.dot([*present, 1, math.log1p(len(found)), *chances], link.weights))))
+        return chances
+
+    texts, _ = planted(40, 2)
+    scored = chain.classify(table(spark, enumerate(texts))).select("text", *[f"{c}_probability" for c in CATEGORIES])
+    assert_same_rows(scored, [(text, *by_hand(text)) for text in texts])
+
+
 def test_the_last_model_leans_on_the_earlier_probabilities(chain):
     assert [len(link.weights) - len(chain.vocabulary) for link in chain.links] == [2, 3, 4]
     assert (chain.links[-1].weights[-2:] > 0).all()
@@ -122,11 +137,11 @@ def test_without_labels_nothing_is_toxic(spark):
     assert rows_of(chain.classify(docs).select("toxic", "toxic_probability")) == [(False, 0.0)]
 
 
-def test_held_out_sample_documents(spark, small_tables, tmp_path):
-    read_labels(spark, small_tables).where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels")
-    inputs = {"documents": f"{small_tables}/documents.parquet", "labels": f"{tmp_path}/labels"}
+def test_held_out_sample_documents(spark, large_tables, tmp_path):
+    read_labels(spark, large_tables).where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels")
+    inputs = {"documents": f"{large_tables}/documents.parquet", "labels": f"{tmp_path}/labels"}
     scores = toxicity_scores(spark, inputs).toPandas().set_index("doc_id")
-    truth = pd.read_parquet(f"{small_tables}/labels.parquet").query("doc_id % 4 == 0").set_index("doc_id").toxic
+    truth = pd.read_parquet(f"{large_tables}/labels.parquet").query("doc_id % 4 == 0").set_index("doc_id").toxic
     flagged = scores.toxic[truth.index].groupby(truth).mean()
-    assert len(scores) == read_documents(spark, small_tables).count()
-    assert flagged[0] < 0.05 and flagged[1] > 0.4
+    assert len(scores) == read_documents(spark, large_tables).count()
+    assert flagged[0] < 0.01 and flagged[1] > 0.85
