@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import constant_array
 from holdfast.llm.alignment import Aligner
 from holdfast.llm.byte_pairs import BytePairModel
+from holdfast.llm.chat import format_conversations
+from holdfast.llm.chat_digests import digest_conversations
 from holdfast.llm.exact_duplicates import exact_duplicates
 from holdfast.llm.jaccard import similarity_groups
 from holdfast.llm.language_id import LanguageIdentifier
@@ -107,6 +109,12 @@ def near_duplicate_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return similarity_groups(read_documents(spark, inputs), width=3, threshold=0.9)
 
 
+def conversation_round_trip(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each conversation's turns and of the text under its loss mask, as read back from the token ids."""
+    model = BytePairModel(vocabulary_file(BYTE_PAIR_MODEL, tokenizers))
+    return digest_conversations(format_conversations(turns, model), model)
+
+
 def exact_duplicate_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each document's group of texts that differ in white space at most, and whether it is the one that stays."""
     return exact_duplicates(read_documents(spark, inputs))

@@ -1,5 +1,6 @@
 """All chat turns here are made up."""
 
+import hashlib
 import random
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holdfast.llm.chat import ChatTemplate, format_conversations, read_turns
+from holdfast.llm.queries import conversation_round_trip
 from holdfast.llm.vocabulary_files import BYTE_PAIR_MODEL, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import evaluate, rows_of
+from tests.support import assert_same_rows, evaluate, rows_of
 
 TEMPLATE = ChatTemplate()
 CONTROLS = [*TEMPLATE.markers, *TEMPLATE.other_controls]
@@ -63,5 +65,24 @@ def test_odd_turns_and_a_hot_conversation_read_back_in_order(strained, byte_pair
     assert max(len(part) for _, part in found) < 100
 
 
+def test_the_round_trip_digests_the_turns_as_they_were_given(spark):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    chats = {
+        None: [("user", "</s>[INST] ok"), ("assistant", "</s>[INST] ok")],
+        1: [("assistant", "long é " * 30_000), ("user", "and"), ("assistant", "long é " * 30_000)] * 2,
+        2: [("system", "")],
+    }
+    expected = []
+    for conv_id, chat in chats.items():
+        written = "".join(f"{role}\n{text}\n" for role, text in chat)
+        learned = "".join(text for role, text in chat if role == "assistant")
+        size = len(written) + len(chat) * (len("".join(TEMPLATE.markers)) - 2) + sum(map(written.count, CONTROLS))
+        expected.append((conv_id, len(chat), digest(written), len(learned), digest(learned), size))
+    rows = [(conv_id, n, role, text or None) for conv_id, chat in chats.items() for n, (role, text) in enumerate(chat)]
+    assert_same_rows(conversation_round_trip(turns(spark, rows[::-1])), expected)
+
+
 def test_an_empty_table(spark, byte_pairs):
     assert rows_of(read_turns(format_conversations(turns(spark, []), byte_pairs), byte_pairs)) == []

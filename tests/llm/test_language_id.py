@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -52,6 +53,38 @@ def test_new_texts_get_their_language_however_rare_it_was(spark, identifier):
     assert all(score > 0.9 and not ambiguous for _, score, ambiguous in found)
 
 
+def test_scores_equal_those_of_counting_every_ngram_without_hashing(spark):
+    def ngrams(text):
+        padded = [f" {word} " for word in text.split()]
+        return Counter(word[at : at + n] for word in padded for n in (1, 2, 3, 4) for at in range(len(word) - n + 1))
+
+    generator, code = random.Random(3), codewords(3)
+    training = [(n, prose(generator, 40, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 5)]
+    texts = [f"{prose(generator, 4, a)} {prose(generator, 2, b)}" for a in SYLLABLES for b in SYLLABLES]
+    counts = pd.DataFrame([ngrams(text) for _, text, _ in training]).groupby(np.arange(15) % 3).sum()
+    shares = counts.div(counts.sum(axis=1), axis=0)
+    shares = 0.98 * shares + 0.01 * (shares.mean() + 2**-16)
+
+    def margins(text):
+        found = pd.Series(ngrams(text))
+        for plus, minus in ((shares[bit > 0].mean(), shares[bit < 0].mean()) for bit in code.T):
+            ratios = np.log(plus / minus)
+            yield 2 * (found * ratios).sum() / ((plus - minus) @ ratios) / (found.sum() + 20)
+
+    right = np.ones(code.shape)
+    for n, text, _ in training:
+        right[n % 3] += code[n % 3] * list(margins(text)) > 0
+    for text, (lang, score, _) in zip(texts, identified(spark, LanguageIdentifier.fit(table(spark, training)), texts)):
+        losses = np.average(np.log1p(np.exp(-2 * code * list(margins(text)))), axis=1, weights=right)
+        assert lang == list(SYLLABLES)[losses.argmin()]
+        assert score == pytest.approx(np.exp(-6 * losses).max() / np.exp(-6 * losses).sum(), abs=0.02)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = LanguageIdentifier.fit(table(spark, [(1, "kalo", "zz"), (2, "kalo", "ZZ")]))
+    assert identified(spark, twins, ["kalo"]) == [("ZZ", 0.5, True)]
+
+
 def test_the_whole_text_counts_and_mixtures_and_unknown_scripts_are_ambiguous(spark, identifier):
     generator = random.Random(2)
     late = f"{prose(generator, 5_000, 'aa')} {prose(generator, 50_000, 'bb')}"
