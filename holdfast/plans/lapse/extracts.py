@@ -20,16 +20,16 @@ log = logging.getLogger(__name__)
 
 
 def ingest_snapshots(
-    spark: SparkSession, folder: str, output: str | None = None, name_pattern: str = "*.csv", line_breaks: bool = False
+    spark: SparkSession, folder: str, output: str | None = None, name_pattern: str = "*.csv"
 ) -> DataFrame:
     """Load a folder of monthly ISO-8859-1 extracts, whose columns drift, into one Parquet table.
 
-    Large files are split among tasks, unless their fields may hold `line_breaks`. Values of the wrong type become null,
+    Large files are split among tasks, even if their fields hold line breaks. Values of the wrong type become null,
     and `failed_conversions.json` counts them by column. A file without `snapshot_id` is an error.
     """
     schema, key = SCHEMAS["policy_snapshots"], RECORD_KEYS["policy_snapshots"]
     output, failures = output_folder(spark, output, "ingest"), Observation()
-    texts = read_csv_texts(spark, folder, name_pattern, line_breaks=line_breaks, required=key)
+    texts = read_csv_texts(spark, folder, name_pattern, required=key)
     loaded = nan_to_null(convert(texts.observe(failures, *failed_conversions(texts, schema)), schema))
     stored = write_parquet(loaded, f"{output}/policy_snapshots.parquet")
     if lost := {name: count for name, count in failures.get.items() if count}:
@@ -43,12 +43,9 @@ def count_copies(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(*snapshots.columns).agg(F.count("*").alias("copies"))
 
 
-def read_request_exports(spark: SparkSession, prefix: str, line_breaks: bool = True) -> DataFrame:
-    """Every service note in the ISO-8859-1 exports under a prefix, with the columns named by position.
-
-    Only exports whose notes hold no `line_breaks` can be split among tasks.
-    """
-    return read_csv_by_position(spark, prefix, SCHEMAS["service_requests"], line_breaks=line_breaks)
+def read_request_exports(spark: SparkSession, prefix: str) -> DataFrame:
+    """Every service note in the ISO-8859-1 exports under a prefix, with the columns named by position."""
+    return read_csv_by_position(spark, prefix, SCHEMAS["service_requests"])
 
 
 def snapshot_value_frequencies(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,7 +1,8 @@
 """Starting a session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -40,6 +41,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that steer plans for the jobs run in the block, and put the earlier values back after it."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def tune_for_wide_rows(spark: SparkSession) -> None:
     """Keep the session's generated methods small enough to be compiled, unless it already sets a limit."""
     if not spark.conf.get(_METHOD_LIMIT, None):

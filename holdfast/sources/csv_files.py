@@ -1,45 +1,48 @@
-"""CSV extracts, matched to a schema by header name or by position."""
+"""CSV extracts, matched to a schema by header name or by position.
+
+Quoted fields may hold line breaks, and no caller needs to say whether they do: a quick first scan finds the files in
+which a line ends inside quotes. All others are split among tasks at any line end. These are split at the record ends
+that `csv_records` finds, unless they fit one task anyway.
+"""
 
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from holdfast.sources.storage import first_line
+from holdfast.sources.csv_records import files_with_open_lines, whole_records
+from holdfast.sources.storage import first_match, plain_path
 
 LATIN_1 = "ISO-8859-1"
 
 _HEADERS_AT_ONCE = 32
+_DIALECT = {"escape": '"', "nullValue": " ", "emptyValue": " "}
+_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n])\x{{FEFF}}?{_FIELD}(?:,{_FIELD})*+\r?\n?"
 
 
 def read_csv_texts(
-    spark: SparkSession,
-    path: str,
-    name_pattern: str = "*.csv",
-    encoding: str = LATIN_1,
-    line_breaks: bool = True,
-    required: Collection[str] = (),
+    spark: SparkSession, path: str, name_pattern: str = "*.csv", encoding: str = LATIN_1, required: Collection[str] = ()
 ) -> DataFrame:
     """Stack files whose columns drift, as text, matching them by header name in any letter case.
 
-    Spark lines files up by position, so they are grouped by their first line and each layout gets its own scan. A
+    Spark lines files up by position, so they are grouped by their header and each layout gets its own scan. A
     column that a file lacks is null, or an error if it is `required`. Empty fields and a single blank read as null.
-    If no field holds a line break, pass `line_breaks=False` so that Spark can split large files.
     """
-    layouts = _files_by_header(spark, path, name_pattern, encoding)
+    lines = spark.read.text(path, pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    layouts = _files_by_header(spark, _files(lines), encoding)
     if not layouts:
         raise FileNotFoundError(f"No file under {path} matches {name_pattern} and has a header")
     names = {name.lower(): name for header in layouts for name in header}
-    scans = []
+    open_files, scans = _survey(lines, encoding), []
     for header, files in layouts.items():
-        raw = _scan(spark, [_literal(file) for file in files], len(header), encoding, line_breaks)
+        raw = _scan(spark, files, len(header), encoding, open_files)
         fields = dict(zip(map(str.lower, header), map(F.col, raw.columns)))
         if missing := [name for name in required if name.lower() not in fields]:
             raise ValueError(f"{files[0]} lacks the key columns {missing}")
@@ -70,11 +73,11 @@ def read_csv_by_name(
     return texts if schema is None else convert(texts, schema)
 
 
-def read_csv_by_position(
-    spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1, line_breaks: bool = True
-) -> DataFrame:
+def read_csv_by_position(spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1) -> DataFrame:
     """Read every file under a path, skipping its header and naming the columns in the schema's order."""
-    return convert(_scan(spark, [path], len(schema), encoding, line_breaks).toDF(*schema.names), schema)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    raw = _scan(spark, _files(lines), len(schema), encoding, _survey(lines, encoding))
+    return convert(raw.toDF(*schema.names), schema)
 
 
 def _text(texts: DataFrame, name: str) -> Column:
@@ -88,30 +91,53 @@ def _converted(texts: DataFrame, column: StructField) -> Column:
     return text.try_cast(column.dataType)
 
 
-def _files_by_header(spark: SparkSession, path: str, name_pattern: str, encoding: str) -> dict[tuple, list[str]]:
-    """Each distinct header with the files that have it, from Spark's own listing and one line of each file."""
-    listed = spark.read.text(path, pathGlobFilter=name_pattern, recursiveFileLookup=True).inputFiles()
-    files, layouts = sorted(map(unquote, listed)), defaultdict(list)
+def _files(lines: DataFrame) -> list[str]:
+    return sorted(map(plain_path, lines.inputFiles()))
+
+
+def _headers(spark: SparkSession, files: Sequence[str], encoding: str) -> dict[str, str]:
+    """The first record, with its line end, of each file that has one."""
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        for file, line in zip(files, pool.map(partial(first_line, spark, encoding=encoding), files)):
-            if line:
-                layouts[tuple(next(csv.reader([line.removeprefix("\ufeff")])))].append(file)
+        headers = pool.map(partial(first_match, spark, pattern=_RECORD, encoding=encoding), files)
+        return {file: header for file, header in zip(files, headers) if header}
+
+
+def _files_by_header(spark: SparkSession, files: Sequence[str], encoding: str) -> dict[tuple, list[str]]:
+    layouts = defaultdict(list)
+    for file, header in _headers(spark, files, encoding).items():
+        layouts[tuple(next(csv.reader([header.removeprefix("\ufeff")])))].append(file)
     return layouts
 
 
-def _literal(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _literals(files: Sequence[str]) -> list[str]:
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], fields: int, encoding: str, line_breaks: bool) -> DataFrame:
-    return spark.read.csv(
-        list(paths),
-        schema=StructType([StructField(f"field_{i}", StringType()) for i in range(fields)]),
-        header=True,
-        encoding=encoding,
-        escape='"',
-        nullValue=" ",
-        emptyValue=" ",
-        multiLine=line_breaks,
-        recursiveFileLookup=True,
-    )
+def _survey(lines: DataFrame, encoding: str) -> dict[str, bool] | None:
+    """The `files_with_open_lines`, or None in an encoding whose line ends aren't single bytes and can't be found."""
+    return files_with_open_lines(lines, encoding) if "\n".encode(encoding) == b"\n" else None
+
+
+def _scan(
+    spark: SparkSession, files: Sequence[str], fields: int, encoding: str, open_files: Mapping[str, bool] | None
+) -> DataFrame:
+    """The fields of the files as text, each file being read in the cheapest way that is safe for it."""
+    schema = ", ".join(f"field_{position} string" for position in range(fields))
+
+    def parsed(chosen: Sequence[str], is_whole: bool) -> DataFrame:
+        reader = spark.read.options(header=True, encoding=encoding, recursiveFileLookup=True, **_DIALECT)
+        return reader.csv(_literals(chosen), schema, multiLine=is_whole)
+
+    def stitched(chosen: Sequence[str], line_end: str) -> DataFrame:
+        records = whole_records(spark, _literals(chosen), encoding, line_end)
+        return records.select(F.inline(F.array(F.from_csv("record", schema, _DIALECT))))
+
+    if open_files is None:
+        return parsed(files, is_whole=True)
+    by_line_end = defaultdict(list)
+    for file, header in _headers(spark, [file for file in files if file in open_files], encoding).items():
+        # Parsing a file as a whole would turn its own kind of line end into a line feed, even inside quotes.
+        is_plain = not (open_files[file] or header.endswith(("\r", "\r\n")))
+        by_line_end[None if is_plain else "\r" if header.endswith("\r") else "\n"].append(file)
+    scans = [stitched(chosen, end) if end else parsed(chosen, is_whole=True) for end, chosen in by_line_end.items()]
+    return reduce(DataFrame.union, scans, parsed([file for file in files if file not in open_files], is_whole=False))

@@ -165,13 +165,3 @@ RECORD_KEYS = {
     "interview_attempts": ["attempt_id"],
     "conversations": ["conv_id", "turn", "role", "text"],
 }
-
-# The tables whose fields may hold line breaks, so that a CSV file of theirs can't be split among tasks.
-FREE_TEXT_TABLES = {
-    "policy_events",
-    "service_requests",
-    "candidate_profiles",
-    "scorer_replies",
-    "interview_attempts",
-    "conversations",
-}

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from the root if it was relative."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def plain_path(uri: str) -> str:
+    """One spelling, without escapes, for the different ones in which Spark reports a file."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -128,16 +140,15 @@ def fingerprint(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]
     return [(path.toString(), changed, file_system.getContentSummary(path).getLength()) for path, changed in found]
 
 
-def first_line(spark: SparkSession, path: str, encoding: str) -> str | None:
-    """A text file's first line that isn't empty, without reading on; the file may be compressed."""
+def first_match(spark: SparkSession, path: str, pattern: str, encoding: str, within: int = 1 << 20) -> str | None:
+    """A pattern's first match `within` a text file's first characters, without reading on; it may be compressed."""
     file_system, location = _locate(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
     stream = file_system.open(location)
     try:
         if codec := codecs.getCodec(location):
             stream = codec.createInputStream(stream)
-        lines = getattr(spark._jvm, "java.util.Scanner")(stream, encoding).useDelimiter(r"[\r\n]+")
-        return lines.next() if lines.hasNext() else None
+        return getattr(spark._jvm, "java.util.Scanner")(stream, encoding).findWithinHorizon(pattern, within)
     finally:
         stream.close()
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from holdfast.sources.csv_files import convert, read_csv_by_position, read_csv_texts
 from holdfast.sources.documents import read_document_texts
-from holdfast.sources.schemas import FREE_TEXT_TABLES, RECORD_KEYS, SCHEMAS
+from holdfast.sources.schemas import RECORD_KEYS, SCHEMAS
 from holdfast.sources.storage import exists, fingerprint
 
 Inputs = str | Mapping[str, str]
@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str, optional: Collect
     if name == "service_requests":
         # The headers of service exports are unreliable; the order of their columns isn't.
         return read_csv_by_position(spark, path, schema)
-    texts = read_csv_texts(spark, path, line_breaks=name in FREE_TEXT_TABLES, required=keys)
+    texts = read_csv_texts(spark, path, required=keys)
     return nan_to_null(convert(texts, schema)).drop(*_absent(texts, optional))
 
 
