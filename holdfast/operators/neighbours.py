@@ -1,4 +1,4 @@
-"""Nearest-neighbour joins.
+"""Exact nearest-neighbour joins of dense vectors.
 
 Tables have the columns `id` and `vector`; results have `query_id`, `rank`, `neighbor_id` and `distance`, with
 ties going to the lower id. Tasks compare blocks of vectors by matrix product and emit only each query's best
@@ -10,29 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from holdfast.functions.arithmetic import finite
-from holdfast.functions.draws import uniform
-from holdfast.operators.joins import every_piece, left_join, piece_number
+from holdfast.operators.distances import as_matrix, nearest_rows
+from holdfast.operators.joins import every_piece, piece_number
 from holdfast.operators.ranking import top_per_group
-from holdfast.operators.skew import pieces_of
-from holdfast.sources.storage import materialize, working_scope
+from holdfast.sources.storage import materialize
 
 METRICS = ("l2", "cosine")
 
 # The most numbers, of 8 bytes each, in a broadcast set of queries or in one side of a tile.
 BLOCK_NUMBERS = 1 << 22
-_WORKING_NUMBERS = 1 << 21
-_CENTRE_ROUNDS = 10
-# At first, a vector looks for its cells in this many of the nearest regions.
-_REGION_PROBES = 6
-# About this many vectors are also searched for exactly, to measure how close their cells' neighbours are.
-_AUDITED_ROWS = 1_000
 
 
 def is_usable(vector: str, dimensions: int) -> Column:
@@ -60,141 +51,20 @@ def nearest_exact(
     if count <= block_rows:
         found = _scan_corpus(queries, corpus, k, metric)
     else:
-        found = _search_cells(*(side.withColumn("cell", F.lit(0)) for side in (queries, corpus)), k, metric, block_rows)
-    best = _best(found, k).join(named.drop("vector"), "query_id")
-    return best.selectExpr("id AS query_id", "rank", "neighbor_id", "distance")
+        rows, columns = (max(1, math.ceil(size / block_rows)) for size in (count, corpus.count()))
+        found = _search_tiles(queries, corpus, k, metric, F.lit(rows), F.lit(columns))
+    return with_query_ids(best_matches(found, k), named)
 
 
-def nearest_approximate(
-    vectors: DataFrame,
-    k: int,
-    probes: int = 16,
-    cell_rows: int = 256,
-    samples_per_cell: int = 64,
-    block_numbers: int = BLOCK_NUMBERS,
-    max_ratio: float = 1.05,
-) -> DataFrame:
-    """`k` close other vectors for every vector, with true distances.
-
-    K-means divides the vectors into regions, and each region into cells of about `cell_rows`, learning the centres
-    from about `samples_per_cell` vectors each. A vector is compared with those of its `probes` nearest cells. Those
-    miss more as the corpus grows, so the probes are doubled until a sample shows that the distances add up to at most
-    `max_ratio` times the exact ones. Once they would cover the corpus, the search is exact. Equal vectors are
-    searched for once. A vector whose cells hold too few others is searched for exactly.
-    """
-    fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
-    vectors = vectors.select("id", "vector", fingerprint.alias("query_id"))
-    # Ties go to the lower id, so of equal vectors only the first k + 1 can be anybody's neighbour.
-    corpus = materialize(top_per_group(vectors, ["query_id"], ["id"], k + 1))
-    count, dimensions = corpus.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-    block_rows = max(1, block_numbers // (dimensions or 1))
-    placed = _place(corpus, count, k + 1, probes, cell_rows, samples_per_cell, block_rows, max_ratio)
-    queries = placed.where(F.col("rank") == 1).select(F.col("query_id").alias("id"), "vector", "cells")
-    lists = materialize(_as_lists(_probe(queries, placed, k + 1, block_rows)))
-    is_short = F.size("nearest") < min(k + 1, count)
-    if not lists.where(is_short).isEmpty():
-        lonely = queries.join(lists.where(is_short).select(F.col("query_id").alias("id")), "id", "left_semi")
-        lists = lists.where(~is_short).unionByName(_as_lists(nearest_exact(lonely, corpus, k + 1)))
-    others = F.slice(F.filter("nearest", lambda entry: entry.neighbor_id != F.col("id")), 1, k)
-    return (
-        left_join(vectors.drop("vector"), lists, ["query_id"], ["id"])
-        .select(F.col("id").alias("query_id"), F.posexplode(others))
-        .select("query_id", (F.col("pos") + 1).alias("rank"), "col.neighbor_id", "col.distance")
-    )
-
-
-def _best(found: DataFrame, k: int) -> DataFrame:
-    ranked = top_per_group(found, ["query_id"], ["distance", "neighbor_id"], k)
-    return ranked.select("query_id", "rank", "neighbor_id", "distance")
-
-
-def _as_lists(best: DataFrame) -> DataFrame:
-    entries = F.collect_list(F.struct("rank", "neighbor_id", "distance"))
-    return best.groupBy("query_id").agg(F.sort_array(entries).alias("nearest"))
-
-
-def _place(
-    corpus: DataFrame, count: int, k: int, probes: int, cell_rows: int, samples: int, block_rows: int, max_ratio: float
-) -> DataFrame:
-    """Store the corpus with enough `cells` for each vector to stay within `max_ratio`, or else all in one cell."""
-    region_probes = _REGION_PROBES
-    while probes * cell_rows < count:
-        placed = materialize(_with_cells(corpus, count, probes, region_probes, cell_rows, samples, block_rows))
-        if _is_within(placed, count, k, block_rows, max_ratio):
-            return placed
-        probes, region_probes = 2 * probes, 2 * region_probes
-    return materialize(corpus.withColumn("cells", F.array(F.lit(0))))
-
-
-def _is_within(placed: DataFrame, count: int, k: int, block_rows: int, max_ratio: float) -> bool:
-    """Whether a sample's distances stay within `max_ratio` of the exact ones, with three standard errors to spare."""
-    with working_scope(placed.sparkSession):
-        audited = materialize(placed.where(uniform(["id"], 0, "audit") * count < _AUDITED_ROWS))
-        exact = nearest_exact(audited, placed, k).groupBy("query_id").agg(F.sum("distance").alias("exact"))
-        # A list that is too short is replaced by the exact one later.
-        total = F.when(F.count("*") == min(k, count), F.sum("distance"))
-        found = _probe(audited, placed, k, block_rows).groupBy("query_id").agg(total.alias("found"))
-        excess = F.coalesce("found", "exact") - max_ratio * F.col("exact")
-        error = F.zeroifnull(F.try_divide(F.stddev(excess), F.sqrt(F.count("*"))))
-        return exact.join(found, "query_id", "left").agg(F.zeroifnull(F.avg(excess)) + 3 * error).first()[0] <= 0
-
-
-def _probe(queries: DataFrame, placed: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """The `k` nearest vectors in each query's `cells`."""
-    seekers = queries.select("id", "vector", F.explode("cells").alias("cell"))
-    members = placed.select("id", "vector", F.col("cells")[0].alias("cell"))
-    return _best(_search_cells(seekers, members, k, "l2", block_rows), k)
-
-
-def _with_cells(
-    corpus: DataFrame, count: int, probes: int, region_probes: int, cell_rows: int, samples: int, block_rows: int
-) -> DataFrame:
-    """Add each vector's nearest `cells`, its own first. Only the centres come from a sample, which is drawn by id."""
-    draw, regions = uniform(["id"], 0, "centres"), math.ceil(math.sqrt(count / cell_rows))
-    nearest_regions = _nearest_regions(corpus.where(draw * count < samples * regions), regions, region_probes)
-    located = materialize(corpus.withColumn("regions", nearest_regions))
-    # No region's sample may outgrow a task, however crowded the region is.
-    sample = located.where(draw * cell_rows < samples).select("id", "vector", F.col("regions")[0].alias("cell"))
-    sample = top_per_group(sample, ["cell"], [draw, "id"], 8 * samples * regions)
+def best_matches(found: DataFrame, k: int) -> DataFrame:
+    """The `k` nearest of all that was found for each `query_id`, with their `rank`."""
+    return top_per_group(found, ["query_id"], ["distance", "neighbor_id"], k)
 
-    def fit_centres(region: pa.Table) -> pa.Table:
-        vectors = _matrix(region.sort_by("rank")["vector"].combine_chunks())
-        centres = _k_means(vectors, math.ceil(len(vectors) / min(samples, cell_rows)))
-        numbers = np.full(len(centres), region["cell"][0].as_py())
-        return pa.table({"id": numbers << 32 | np.arange(len(centres)), "vector": centres.tolist(), "cell": numbers})
 
-    centres = materialize(sample.groupBy("cell").applyInArrow(fit_centres, "id long, vector array<double>, cell long"))
-    seekers = located.select("id", "vector", F.explode(F.col("regions").cast("array<long>")).alias("cell"))
-    nearest = _as_lists(_best(_search_cells(seekers, centres, probes, "l2", block_rows), probes))
-    placed = corpus.join(nearest.selectExpr("query_id AS id", "nearest.neighbor_id AS cells"), "id", "left")
-    return placed.withColumn("cells", F.coalesce("cells", F.array(F.lit(-1))))
-
-
-def _nearest_regions(sample: DataFrame, regions: int, probes: int) -> Column:
-    """Each vector's nearest regions, its own first. The sample is laid out by id, so that reruns find the same ones."""
-    ordered = sample.repartition(math.isqrt(regions), "id").sortWithinPartitions("id")
-    training = ordered.select(array_to_vector(F.col("vector")).alias("features"))
-    model = KMeans(k=regions, initMode="random", maxIter=_CENTRE_ROUNDS, seed=0).fit(training)
-    centres = np.array(model.clusterCenters())
-    probes = min(probes, len(centres))
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def closest(batch: pa.Array) -> pa.Array:
-        _, positions, _ = _nearest(_matrix(batch), centres, probes)
-        return pa.FixedSizeListArray.from_arrays(positions.astype(np.int32), probes).cast(pa.list_(pa.int32()))
-
-    return closest("vector")
-
-
-def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Centres by Lloyd's rounds, starting from the first vectors. A centre that loses all its vectors is dropped."""
-    centres = vectors[:count]
-    for _ in range(_CENTRE_ROUNDS):
-        _, nearest, _ = _nearest(vectors, centres, 1)
-        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
-        np.add.at(sums, nearest, vectors)
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
+def with_query_ids(best: DataFrame, named: DataFrame) -> DataFrame:
+    """Results under the `id` of the queries that travelled under the number `query_id`."""
+    ids = named.select("query_id", "id")
+    return best.join(ids, "query_id").selectExpr("id AS query_id", "rank", "neighbor_id", "distance")
 
 
 def _scan_corpus(queries: DataFrame, corpus: DataFrame, k: int, metric: str) -> DataFrame:
@@ -213,28 +83,18 @@ def _scan_corpus(queries: DataFrame, corpus: DataFrame, k: int, metric: str) ->
     return corpus.mapInArrow(search, _found_schema(queries, corpus))
 
 
-def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, metric: str, block_rows: int) -> DataFrame:
-    """Search within each `cell`, cutting both sides of a crowded cell into tiles of about `block_rows` rows."""
-
-    def pieces(side: DataFrame) -> Column:
-        # Cells are made far smaller than a block, so few are crowded: at most one for each block of rows.
-        crowded = side.groupBy("cell").count().where(F.col("count") > block_rows).collect()
-        return pieces_of(["cell"], {(str(cell),): math.ceil(rows / block_rows) for cell, rows in crowded})
-
-    query_pieces = pieces(queries)
-    corpus_pieces = pieces(corpus)
-    query_tiles = queries.select(
-        "*", piece_number(["id"], query_pieces).alias("row"), every_piece(corpus_pieces).alias("column")
-    )
-    corpus_tiles = corpus.select(
-        "*", every_piece(query_pieces).alias("row"), piece_number(["id"], corpus_pieces).alias("column")
-    )
+def _search_tiles(
+    queries: DataFrame, corpus: DataFrame, k: int, metric: str, rows: Column, columns: Column
+) -> DataFrame:
+    """Deal the queries into `rows` and the corpus into `columns`, and search each tile of that grid."""
+    query_tiles = queries.select("*", piece_number(["id"], rows).alias("row"), every_piece(columns).alias("column"))
+    corpus_tiles = corpus.select("*", every_piece(rows).alias("row"), piece_number(["id"], columns).alias("column"))
 
     def search(query_tile: pa.Table, corpus_tile: pa.Table) -> pa.Table:
         return _search_block(query_tile, corpus_tile, k, metric)
 
     # Naming the columns anew keeps them apart where both sides come from one table.
-    left, right = (tiles.toDF(*tiles.columns).groupBy("cell", "row", "column") for tiles in (query_tiles, corpus_tiles))
+    left, right = (tiles.toDF(*tiles.columns).groupBy("row", "column") for tiles in (query_tiles, corpus_tiles))
     return left.cogroup(right).applyInArrow(search, _found_schema(queries, corpus))
 
 
@@ -249,44 +109,12 @@ def _search_block(queries: pa.Table, corpus: pa.Table, k: int, metric: str) -> p
     positions = np.empty(0, int)
     squares = np.empty(0)
     if len(queries) and len(corpus):
-        sides = [_matrix(side["vector"].combine_chunks()) for side in (queries, corpus)]
+        sides = [as_matrix(side["vector"]) for side in (queries, corpus)]
         if metric == "cosine":
             sides = [side / np.linalg.norm(side, axis=1, keepdims=True) for side in sides]
-        rows, positions, squares = _nearest(*sides, k)
+        rows, positions, squares = nearest_rows(*sides, k)
     # Between unit vectors, 1 minus the cosine is half the squared distance.
     distances = squares / 2 if metric == "cosine" else np.sqrt(squares)
     return pa.table(
         {"query_id": queries["id"].take(rows), "neighbor_id": corpus["id"].take(positions), "distance": distances}
     )
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
-def _nearest(queries: np.ndarray, corpus: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query rows, corpus rows and squared distances of each query's `k` nearest, in order.
-
-    A matrix product shortlists them. It loses digits, so the shortlist is measured again by subtraction.
-    """
-    k = min(k, len(corpus))
-    lengths = np.einsum("ij,ij->i", corpus, corpus)
-    found = []
-    for block in _slices(len(queries), len(corpus)):
-        rough = queries[block] @ corpus.T
-        rough *= -2
-        rough += lengths
-        slack = 1e-12 * (np.einsum("ij,ij->i", queries[block], queries[block]) + lengths.max())
-        rows, positions = np.nonzero(rough <= (np.partition(rough, k - 1)[:, k - 1] + slack)[:, None])
-        rows, squares = rows + block.start, np.empty(len(rows))
-        for part in _slices(len(rows), corpus.shape[1]):
-            squares[part] = np.square(queries[rows[part]] - corpus[positions[part]]).sum(axis=1)
-        order = np.lexsort((positions, squares, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[best], positions[best], squares[best]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _slices(rows: int, numbers_per_row: int) -> Iterator[slice]:
-    step = max(1, _WORKING_NUMBERS // numbers_per_row)
-    return (slice(start, start + step) for start in range(0, rows, step))

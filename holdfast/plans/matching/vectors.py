@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.neighbours import METRICS, is_usable, nearest_approximate, nearest_exact
+from holdfast.operators.cell_index import nearest_approximate
+from holdfast.operators.neighbours import METRICS, best_matches, is_usable, nearest_exact
 from holdfast.operators.reshape import stack
 from holdfast.session import concurrently
 from holdfast.sources.storage import materialize
@@ -30,6 +31,25 @@ def nearest_vectors_exact(spark: SparkSession, inputs: Inputs, k: int = 20, dime
     return nearest.selectExpr("query_id AS label", "metric", "rank", "neighbor_id AS vec_id", "distance")
 
 
-def nearest_vectors_approx(spark: SparkSession, inputs: Inputs, k: int = 5, dimensions: int = 64) -> DataFrame:
-    """`k` close neighbours of every vector, without comparing all of them with each other."""
-    return nearest_approximate(_usable_vectors(spark, inputs, dimensions), k).withColumnRenamed("query_id", "vec_id")
+def nearest_vectors_approx(
+    spark: SparkSession, inputs: Inputs, k: int = 5, dimensions: int = 64, min_recall: float = 0.95
+) -> DataFrame:
+    """`k` close neighbours of every vector, among which are at least `min_recall` of the true ones."""
+    found = nearest_approximate(_usable_vectors(spark, inputs, dimensions), k, min_recall)
+    return found.withColumnRenamed("query_id", "vec_id")
+
+
+def nearest_vectors_recall(
+    spark: SparkSession, inputs: Inputs, k: int = 5, dimensions: int = 64, min_recall: float = 0.95
+) -> DataFrame:
+    """Audit the approximate search: for ids divisible by 100, its recall and distance ratio against brute force."""
+    corpus = _usable_vectors(spark, inputs, dimensions)
+    exact = nearest_exact(corpus.where("id % 100 = 0"), corpus, k + 1).where("neighbor_id != query_id")
+    totals = F.collect_list("neighbor_id"), F.sum("distance")
+    true = best_matches(exact, k).groupBy("query_id").agg(*totals).toDF("vec_id", "true_ids", "least")
+    found = nearest_approximate(corpus, k, min_recall).groupBy("query_id").agg(*totals).toDF("vec_id", "ids", "total")
+    return true.join(found, "vec_id").select(
+        "vec_id",
+        (F.size(F.array_intersect("ids", "true_ids")) / F.size("true_ids")).alias("recall"),
+        F.coalesce(F.try_divide("total", "least"), F.lit(1.0)).alias("distance_ratio"),
+    )

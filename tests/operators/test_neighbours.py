@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.operators.neighbours import BLOCK_NUMBERS, is_usable, nearest_approximate, nearest_exact
+from holdfast.operators import cell_index
+from holdfast.operators.cell_index import CellIndex, nearest_approximate
+from holdfast.operators.neighbours import BLOCK_NUMBERS, is_usable, nearest_exact
 from tests.support import assert_same_rows, evaluate, rows_of
 
 
@@ -51,34 +53,67 @@ def check_neighbours(result, vectors, k):
 
 def test_approximate_search_is_close_to_exact(strained):
     vectors = corpus_with_copies(900, 32)
-    found = nearest_approximate(table(strained, vectors), 5, probes=8, cell_rows=25, block_numbers=32 * 30)
+    found = nearest_approximate(table(strained, vectors), 5, audited_rows=150, cell_rows=25, block_numbers=32 * 30)
     assert check_neighbours(found, vectors, 5) < 1.03
 
 
-def test_fifty_thousand_vectors_stay_within_five_percent_of_the_exact_distances(spark):
-    vectors = np.random.default_rng(4).normal(size=(50_000, 64)).astype(np.float32)
-    corpus = spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}))
-    found = nearest_approximate(corpus, 5).toPandas()
+def large_table(spark, vectors):
+    return spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}))
+
+
+def against_brute_force(result, vectors):
+    """The recall and the distance ratio of five neighbours, for the ids divisible by 100."""
+    found = result.toArrow().to_pandas()
+    assert len(found) == 5 * len(vectors)
+    found = found[found.query_id % 100 == 0]
     lengths = np.square(vectors).sum(axis=1)
-    squares = np.sort(lengths[::100, None] + lengths - 2 * vectors[::100] @ vectors.T)[:, 1:6]
-    assert len(found) == 250_000 and found.distance[found.query_id % 100 == 0].sum() < 1.05 * np.sqrt(squares).sum()
+    squares = lengths[::100, None] + lengths - 2 * vectors[::100] @ vectors.T
+    true = squares.argpartition(range(6))[:, 1:6]
+    recall = (true[found.query_id // 100] == found.neighbor_id.to_numpy()[:, None]).any(axis=1).mean()
+    return recall, found.distance.sum() / np.sqrt(np.take_along_axis(squares, true, axis=1)).sum()
+
+
+def test_nine_tenths_of_the_true_neighbours_of_fifty_thousand_vectors_are_found(spark):
+    vectors = np.random.default_rng(4).normal(size=(50_000, 64)).astype(np.float32)
+    recall, ratio = against_brute_force(nearest_approximate(large_table(spark, vectors), 5), vectors)
+    assert 0.9 <= recall < 1 and ratio < 1.05
+
+
+def test_clustered_vectors_are_compared_with_a_small_share_of_the_corpus(spark, monkeypatch):
+    generator, compared = np.random.default_rng(6), spark.sparkContext.accumulator(0)
+    vectors = generator.choice(generator.normal(size=(60, 16)), 12_000) + generator.normal(0, 0.3, (12_000, 16))
+
+    def counted(queries, corpus, *options, search=cell_index.nearest_rows):
+        compared.add(len(queries) * len(corpus))
+        return search(queries, corpus, *options)
+
+    monkeypatch.setattr(cell_index, "nearest_rows", counted)
+    recall, _ = against_brute_force(nearest_approximate(large_table(spark, vectors), 5, cell_rows=32), vectors)
+    assert recall >= 0.9 and 0 < compared.value < 0.06 * len(vectors) ** 2
+
+
+def test_the_bounds_lose_no_neighbour_at_full_reach(spark):
+    vectors = table(spark, np.random.default_rng(7).integers(0, 12, (500, 3)).astype(float))
+    index = CellIndex.build(vectors, 4, cell_rows=8, block_numbers=3 * 40)
+    found = index.search(index.members()).select("query_id", "rank", "neighbor_id", "distance")
+    assert_same_rows(found, rows_of(nearest_exact(vectors, vectors, 4)))
 
 
-def test_too_few_probes_are_widened_until_the_distances_are_within_five_percent(spark):
+def test_the_reach_is_widened_until_the_distances_are_within_their_ratio(spark):
     vectors = np.random.default_rng(5).normal(size=(1_200, 32))
-    found = nearest_approximate(table(spark, vectors), 5, probes=2, cell_rows=25)
+    found = nearest_approximate(table(spark, vectors), 5, min_recall=0, audited_rows=200, cell_rows=10)
     assert 1 < check_neighbours(found, vectors, 5) <= 1.05
 
 
 def test_approximate_search_does_not_depend_on_the_layout(spark, strained):
-    vectors = np.random.default_rng(3).normal(size=(300, 16))
-    found = nearest_approximate(table(spark, vectors).coalesce(1), 3, probes=2, cell_rows=17)
-    assert_same_rows(nearest_approximate(table(strained, vectors), 3, probes=2, cell_rows=17), rows_of(found))
+    vectors, options = np.random.default_rng(3).normal(size=(300, 16)), {"audited_rows": 80, "cell_rows": 17}
+    found = nearest_approximate(table(spark, vectors).coalesce(1), 3, 0.6, **options)
+    assert_same_rows(nearest_approximate(table(strained, vectors), 3, 0.6, **options), rows_of(found))
 
 
 def test_vectors_with_sparse_cells_are_searched_exactly(spark):
     vectors = np.random.default_rng(2).normal(size=(36, 3))
-    found = nearest_approximate(table(spark, vectors), 20, probes=1, cell_rows=6)
+    found = nearest_approximate(table(spark, vectors), 20, audited_rows=10, cell_rows=2)
     assert check_neighbours(found, vectors, 20) == pytest.approx(1)
 
 
