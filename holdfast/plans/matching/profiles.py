@@ -11,8 +11,9 @@ from holdfast.functions.json_fields import json_fields
 from holdfast.functions.text import strip_to_null
 from holdfast.operators.embedding import Embedder, WordEmbedder
 from holdfast.operators.neighbours import nearest_exact
+from holdfast.operators.postings import nearest_in_postings, nonzero_terms, posting_lists
 from holdfast.sources.sinks import write_parquet
-from holdfast.sources.storage import materialize, output_folder, read_document, write_document
+from holdfast.sources.storage import exists, materialize, output_folder, read_document, write_document
 from holdfast.sources.tables import Inputs, read_table
 
 log = logging.getLogger(__name__)
@@ -65,31 +66,52 @@ def profile_flat_text(spark: SparkSession, inputs: Inputs, output: str | None =
 
 @dataclass(frozen=True)
 class ProfileIndex:
-    """A stored table of `profile_id`, `flat_text` and `vector`, with the embedder that made the vectors."""
+    """A stored table of `profile_id`, `flat_text` and `vector`, with the embedder that made the vectors.
+
+    The default embedder's vectors are sparse, and are also stored as `postings`, so that a search reads only the
+    profiles that share its words. A caller's vectors are taken to be dense, and are compared block by block.
+    """
 
     profiles: DataFrame
     embedder: Embedder
+    postings: DataFrame | None = None
 
     @classmethod
     def build(cls, texts: DataFrame, folder: str, embedder: Embedder | None = None) -> Self:
         """Embed the texts and overwrite the index. Without an embedder, word weights are learned and stored."""
-        write_document(texts.sparkSession, f"{folder}/index.json", {"own_embedder": embedder is None})
-        if embedder is None:
-            embedder = WordEmbedder.fit(texts, "flat_text")
+        is_own, postings = embedder is None, None
+        write_document(texts.sparkSession, f"{folder}/index.json", None)
+        embedder = embedder or WordEmbedder.fit(texts, "flat_text")
+        profiles = write_parquet(embedder.embed(texts, "flat_text"), f"{folder}/index")
+        if is_own:
             embedder.save(f"{folder}/embedder")
-        return cls(write_parquet(embedder.embed(texts, "flat_text"), f"{folder}/index"), embedder)
+            sparse = profiles.select(F.col("profile_id").alias("id"), nonzero_terms("vector"))
+            postings = write_parquet(posting_lists(sparse), f"{folder}/postings")
+        write_document(texts.sparkSession, f"{folder}/index.json", {"own_embedder": is_own})
+        return cls(profiles, embedder, postings)
+
+    @staticmethod
+    def is_stored(spark: SparkSession, folder: str) -> bool:
+        """Whether the folder holds an index that was written to its end."""
+        return exists(spark, f"{folder}/index.json") and bool(read_document(spark, f"{folder}/index.json"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, embedder: Embedder | None = None) -> Self:
         """Open a stored index. One that was built with a caller's embedder needs that embedder again."""
-        if read_document(spark, f"{folder}/index.json")["own_embedder"] != (embedder is None):
-            raise ValueError(f"The index in {folder} must be searched with the embedder that built it")
-        return cls(spark.read.parquet(f"{folder}/index"), embedder or WordEmbedder.load(f"{folder}/embedder"))
+        if read_document(spark, f"{folder}/index.json") != {"own_embedder": embedder is None}:
+            raise ValueError(f"The index in {folder} must be complete, and be searched with the embedder that built it")
+        profiles = spark.read.parquet(f"{folder}/index")
+        if embedder:
+            return cls(profiles, embedder)
+        return cls(profiles, WordEmbedder.load(f"{folder}/embedder"), spark.read.parquet(f"{folder}/postings"))
 
     def retrieve(self, searches: DataFrame, k: int) -> DataFrame:
         """`query_text` and `profile_id` of the `k` profiles nearest to each distinct search."""
         queries = self.embedder.embed(searches, "query_text").withColumnRenamed("query_text", "id")
-        nearest = nearest_exact(queries, self.profiles.withColumnRenamed("profile_id", "id"), k)
+        if self.postings is None:
+            nearest = nearest_exact(queries, self.profiles.withColumnRenamed("profile_id", "id"), k)
+        else:
+            nearest = nearest_in_postings(queries.select("id", nonzero_terms("vector")), self.postings, k)
         return nearest.selectExpr("query_id AS query_text", "neighbor_id AS profile_id")
 
 
