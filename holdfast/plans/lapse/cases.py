@@ -12,7 +12,7 @@ from holdfast.functions.dates import month_key
 from holdfast.operators.joins import left_join
 from holdfast.plans.lapse.panel import dated, read_snapshots
 from holdfast.plans.lapse.terms import AGREEMENT_MONTH, EVENT_PHRASES, HORIZON
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.period_tables import PeriodStore, PeriodTable, periods_of
 from holdfast.sources.storage import materialize, output_folder, working_scope
 from holdfast.sources.tables import Inputs, read_table
 
@@ -38,23 +38,26 @@ def read_cases(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return label_cases(read_snapshots(spark, inputs), read_table(spark, inputs, "policy_events"))
 
 
-def store_new_cases(labels: KeyedTable, snapshots: DataFrame, events: DataFrame) -> None:
+def store_new_cases(labels: PeriodTable, snapshots: DataFrame, events: DataFrame) -> None:
     """Store each case that the table lacks, with the target that the events give it kept for good as `first_target`."""
-    if labels.versions():
-        snapshots = snapshots.join(labels.read(), "snapshot_id", "left_anti")
-    cases = label_cases(snapshots, events).withColumn("first_target", F.col("target"))
-    labels.upsert(cases.select("snapshot_id", *AGREEMENT_MONTH, "first_target", "target", "known_at"))
+    with working_scope(labels.store.spark):
+        if not labels.store.is_empty:
+            snapshots = snapshots.join(labels.read(), "snapshot_id", "left_anti")
+        cases = label_cases(snapshots, events).withColumn("first_target", F.col("target"))
+        new = materialize(cases.select("snapshot_id", *AGREEMENT_MONTH, "first_target", "target", "known_at"))
+        labels.store.commit(labels.replacing(None, new))
 
 
-def merge_events(labels: KeyedTable, events: DataFrame) -> None:
+def merge_events(labels: PeriodTable, events: DataFrame) -> None:
     """Upsert the stored cases that new or late events change. Merging the same events again changes none."""
-    with working_scope(labels.spark):
-        news = materialize(_losses(events, HORIZON).withColumnRenamed("known_at", "reported_at"))
+    with working_scope(labels.store.spark):
+        news = materialize(_losses(events, HORIZON).dropna(subset="month").withColumnRenamed("known_at", "reported_at"))
         earliest = F.least("known_at", "reported_at")
-        changed = left_join(labels.read(near=news), news, AGREEMENT_MONTH, ["snapshot_id"]).where(
+        changed = left_join(labels.read(periods_of(news, "month")), news, AGREEMENT_MONTH, ["snapshot_id"]).where(
             F.isnotnull("reported_at") & ~earliest.eqNullSafe(F.col("known_at"))
         )
-        labels.upsert(changed.withColumns({"target": F.lit(1), "known_at": earliest}).drop("reported_at"))
+        corrected = changed.withColumns({"target": F.lit(1), "known_at": earliest})
+        labels.store.commit(labels.replacing(changed.drop("reported_at"), corrected.drop("reported_at")))
 
 
 def lapse_target_refresh(
@@ -69,10 +72,11 @@ def lapse_target_refresh(
     cutoffs, and after the last, are then merged in turn, each reading only the months that it concerns. A rerun on
     the same output finishes what is missing, and takes in snapshots and events that have arrived since.
     """
-    labels = KeyedTable(spark, f"{output_folder(spark, output, 'lapse-targets')}/targets", ["snapshot_id"], ["month"])
+    store = PeriodStore(spark, f"{output_folder(spark, output, 'lapse-targets')}/lapse_targets")
+    labels = store.table("targets", ["snapshot_id"], "month")
     events = read_table(spark, inputs, "policy_events")
     loaded_before = [F.to_date("loaded_at") < F.lit(cutoff) for cutoff in cutoffs]
-    nothing_yet = [F.lit(False)] if labels.versions() else []
+    nothing_yet = [] if store.is_empty else [F.lit(False)]
     store_new_cases(labels, read_snapshots(spark, inputs), events.where(loaded_before[0]))
     for earlier, so_far in pairwise([*nothing_yet, *loaded_before, F.lit(True)]):
         merge_events(labels, events.where(so_far & ~earlier))

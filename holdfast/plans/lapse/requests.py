@@ -47,6 +47,11 @@ def merge_lifecycles(parts: DataFrame) -> DataFrame:
     )
 
 
+def dated_lifecycles(parts: DataFrame) -> DataFrame:
+    """The merged lifecycles with the `month` in which each began, or `undated`. A late note can make that earlier."""
+    return merge_lifecycles(parts).withColumn("month", F.coalesce(month_key("create_dt"), F.lit("undated")))
+
+
 def longest_requests(lifecycles: DataFrame) -> DataFrame:
     """The longest lifecycles that each policy began in each month: all ties, or all if none is closed."""
     begun = lifecycles.where(F.isnotnull("create_dt")).withColumn("month", month_key("create_dt"))

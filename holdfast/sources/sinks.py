@@ -15,6 +15,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(df.columns) if partition_by else stored
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrite those partitions of a Parquet table that the rows fall into, and leave the others untouched."""
+    tune_for_wide_rows(df.sparkSession)
+    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), encoding: str = "UTF-8") -> None:
     """Overwrite a folder of CSV files with headers. Text keeps its padding, and inner quotes are doubled."""
     df.write.partitionBy(*partition_by).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(

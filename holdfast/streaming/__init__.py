@@ -2,6 +2,6 @@
 
 Each entry point works through the files that it hasn't seen yet and returns the table. Called again with the
 same `output` folder, it resumes where it stopped. The feeds deliver rows months late, and those must still
-count, so no job sets a watermark. Nor does any hold streaming state: what must be remembered lies in a bucketed
-table, of which a batch reads and rewrites only its own buckets.
+count, so no job sets a watermark. Nor does any hold streaming state: what must be remembered lies in tables that are
+stored by time. A batch first drops what is known already, and then writes only the periods that the rest changes.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_key
 from holdfast.operators.significance import in_arms
-from holdfast.plans.lapse.requests import clean_notes, merge_lifecycles
+from holdfast.plans.lapse.requests import LIFECYCLE_KEY, clean_notes, dated_lifecycles
 from holdfast.plans.lapse.terms import event_flags
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import Inputs
@@ -34,7 +34,8 @@ def count_events(facts: DataFrame) -> DataFrame:
 
 def enrolment_facts(subjects: DataFrame) -> DataFrame:
     """What is counted of each subject that was assigned to an arm, beside its id."""
-    assigned = in_arms(subjects.where(F.isnotnull("assigned_at"))).withColumn("day", F.to_date("assigned_at"))
+    day = F.to_date("assigned_at").cast("string")
+    assigned = in_arms(subjects.where(F.isnotnull("assigned_at"))).withColumn("day", day)
     return assigned.select("experiment_id", "subject_id", "day", "test_group", "collection_success")
 
 
@@ -54,7 +55,8 @@ def policy_event_counts_stream(
 ) -> DataFrame:
     """Keep monthly counts of lapses, surrenders and reinstatements current as policy events arrive."""
     facts = event_facts(stream_table(spark, inputs, "policy_events", pace))
-    return keep_counted(facts, count_events, ["month"], f"{output_folder(spark, output, 'stream')}/event_counts", pace)
+    folder = f"{output_folder(spark, output, 'stream')}/event_counts"
+    return keep_counted(facts, count_events, ["event_id"], "month", folder, pace)
 
 
 def experiment_monitor_stream(
@@ -63,7 +65,8 @@ def experiment_monitor_stream(
     """Keep daily enrolment and success counts of running experiments current as subjects arrive."""
     facts = enrolment_facts(stream_table(spark, inputs, "experiment_subjects", pace))
     folder = f"{output_folder(spark, output, 'stream')}/enrolment"
-    return keep_counted(facts, count_enrolment, ["experiment_id", "day"], folder, pace)
+    counts = keep_counted(facts, count_enrolment, ["experiment_id", "subject_id"], "day", folder, pace)
+    return counts.withColumn("day", F.col("day").cast("date"))
 
 
 def request_lifecycle_stream(
@@ -72,4 +75,5 @@ def request_lifecycle_stream(
     """Keep each policy's request lifecycles current as service notes arrive."""
     notes = clean_notes(stream_table(spark, inputs, "service_requests", pace))
     folder = f"{output_folder(spark, output, 'stream')}/lifecycles"
-    return keep_reduced(notes, merge_lifecycles, ["policy_nbr"], folder, pace).drop("is_complaint")
+    lifecycles = keep_reduced(notes, dated_lifecycles, LIFECYCLE_KEY, "month", folder, pace, keys_move=True)
+    return lifecycles.drop("is_complaint", "month")

@@ -1,5 +1,7 @@
 """Serving hiring searches as they arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from holdfast.operators.ranking import top_per_group
 from holdfast.plans.matching.profiles import ProfileIndex, build_index
 from holdfast.plans.matching.replies import SHORTLIST_FIELDS
 from holdfast.plans.matching.search import MATCH_PROMPT, judge_pairs
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.period_tables import Change, PeriodStore
 from holdfast.sources.sinks import write_parquet
-from holdfast.sources.storage import exists, materialize, output_folder
+from holdfast.sources.storage import materialize, output_folder
 from holdfast.sources.tables import Inputs
 from holdfast.streaming.upserts import CATCH_UP, Pace, current_rows, run_batches, stream_table
 
@@ -34,13 +36,21 @@ def serve_searches(
 ) -> DataFrame:
     """Keep the `top` best-judged of the `retrieved` nearest profiles for a stream of `search_id` and `query_text`.
 
-    No profile is embedded again, and a text is worked on once per batch however many searches have it. Failed calls and
+    No profile is embedded again, a search that has its list isn't served again, and a text is worked on once per batch
+    however many searches have it. New lists are appended under the day on which they were served. Failed calls and
     unusable replies are listed under `problems` in the folder.
     """
-    shortlists = KeyedTable(searches.sparkSession, f"{folder}/table", ["search_id", "query_text"])
+    store = PeriodStore(searches.sparkSession, folder)
+    shortlists = store.table("table", ["search_id", "query_text"], "served_on")
 
     def apply(batch: DataFrame, number: int) -> None:
         asked = materialize(batch.distinct())
+        if not store.is_empty:
+            # Ids rise with time, so their range lets Parquet skip the older lists.
+            in_range = F.col("search_id").between(*asked.agg(F.min("search_id"), F.max("search_id")).first())
+            asked = materialize(shortlists.by_key(asked, shortlists.read().where(in_range), "left_anti"))
+        if asked.isEmpty():
+            return
         pairs = index.retrieve(asked.select("query_text").distinct(), retrieved)
         judged = materialize(judge_pairs(pairs, index.profiles, folder, model, template))
         problems = judged.select("query_text", "profile_id", "problem").where(F.isnotnull("problem"))
@@ -48,7 +58,8 @@ def serve_searches(
         usable = judged.where(F.isnull("problem"))
         best = top_per_group(usable, ["query_text"], [F.desc("match_score"), "profile_id"], top)
         served = asked.join(best, "query_text").select(*asked.columns, "rank", "profile_id", *SHORTLIST_FIELDS)
-        shortlists.upsert(served, number)
+        dated = served.withColumn("served_on", F.lit(date.today().isoformat()))
+        store.commit(Change(shortlists, materialize(dated), is_append=True))
 
     stripped = searches.select("search_id", strip_to_null("query_text").alias("query_text"))
     run_batches(stripped.dropna(), folder, apply, pace)
@@ -66,7 +77,7 @@ def hiring_search_stream(
 ) -> DataFrame:
     """Serve the logged hiring searches as they arrive, from the index in `output`, which is built if there is none."""
     folder = output_folder(spark, output, "profiles")
-    if not exists(spark, f"{folder}/index/_SUCCESS"):
+    if not ProfileIndex.is_stored(spark, folder):
         build_index(spark, inputs, folder, embedder)
     index = ProfileIndex.load(spark, folder, embedder)
     searches = stream_table(spark, inputs, "scorer_replies", pace)

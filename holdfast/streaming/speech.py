@@ -1,19 +1,18 @@
 """Cutting audio levels into speech segments that end after about two seconds of silence.
 
-A late recording can join two stored segments, which session windows allow only up to a watermark. So the
-stream stores each interview's active frames in fixed slots of time, and every batch rebuilds the segments in
-the buckets that it touched from their slots. A slot is no wider than the longest pause, so it never holds
-parts of two segments, and no row grows with the length of an interview.
+A late recording can join two stored segments, which session windows allow only up to a watermark. So the stream
+remembers the active frames that it has seen, by day. A batch's new frames are gathered in fixed slots of time, each no
+wider than the longest pause and thus part of one segment. An interval-overlap join finds the stored segments within a
+pause of those slots, and only they are merged anew. Other days are neither read nor written.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import flag, is_true
-from holdfast.operators.lookback import lag
+from holdfast.functions.arithmetic import flag, whole_quotient
 from holdfast.operators.sequences import Sequenced
-from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.storage import output_folder
+from holdfast.sources.period_tables import Change, PeriodStore, PeriodTable, periods_of
+from holdfast.sources.storage import materialize, output_folder
 from holdfast.sources.tables import Inputs
 from holdfast.streaming.upserts import CATCH_UP, Pace, current_rows, run_batches, stream_table
 
@@ -22,49 +21,77 @@ PAUSE_MICROS = 66 * FRAME_MICROS
 FULL_SCALE = 32768
 SILENCE_DECIBELS = -50
 
+# The few segments that run past a midnight are stored together in place of a day, and every batch looks at them.
+OVERNIGHT = "overnight"
+
+# Intervals meet in bins of this width, so that a long interview's segments are never all compared with all its slots.
+_BIN_MICROS = 16 * PAUSE_MICROS
 _SEGMENT_SCHEMA = "interview_id long, segment_start timestamp_ntz, segment_end timestamp_ntz, active_frames long"
+_SLOT_KEY = ["interview_id", "slot"]
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def active_frames(attempts: DataFrame) -> DataFrame:
-    """Each active frame's interview and `slot`, and its start in microseconds as the only one of its `starts`.
+    """Each active frame's interview and its `start` in microseconds.
 
     A frame is active if it is flagged as speech or is louder than silence. The attempts may be a stream.
     """
     is_loud = F.col("level") > FULL_SCALE * 10 ** (SILENCE_DECIBELS / 20)
-    recorded = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), "recorded_at").alias("recorded")
+    recorded = _micros("recorded_at").alias("recorded")
     return (
-        attempts.select("interview_id", recorded, "frame_speech", F.posexplode("frame_rms").alias("frame", "level"))
+        attempts.where(F.isnotnull("recorded_at"))
+        .select("interview_id", recorded, "frame_speech", F.posexplode("frame_rms").alias("frame", "level"))
         .where(is_loud | F.get("frame_speech", "frame"))
-        .withColumn("start", F.col("recorded") + F.col("frame").cast("long") * FRAME_MICROS)
-        .withColumn("slot", F.col("start") - F.pmod("start", F.lit(PAUSE_MICROS)))
-        .select("interview_id", "slot", F.array("start").alias("starts"))
+        .select("interview_id", (F.col("recorded") + F.col("frame").cast("long") * FRAME_MICROS).alias("start"))
     )
 
 
-def merge_slots(slots: DataFrame) -> DataFrame:
-    """One row per interview and slot, with its distinct `starts`."""
-    frames = slots.withColumn("start", F.explode("starts"))
-    return frames.groupBy("interview_id", "slot").agg(F.collect_set("start").alias("starts"))
+def unseen_frames(frames: DataFrame, seen: PeriodTable) -> DataFrame:
+    """Per interview and `slot`, with its `day`: the distinct `starts` of the frames that the table lacks."""
+    slot = (F.col("start") - F.pmod("start", F.lit(PAUSE_MICROS))).alias("slot")
+    slots = frames.groupBy("interview_id", slot).agg(F.collect_set("start").alias("starts"))
+    slots = materialize(slots.withColumn("day", _day(F.col("slot"))))
+    if seen.store.is_empty:
+        return slots
+    known = seen.by_key(seen.read(periods_of(slots, "day")), slots, "left_semi")
+    known = known.groupBy(_SLOT_KEY).agg(F.flatten(F.collect_list("starts")).alias("known"))
+    new_starts = F.coalesce(F.array_except("starts", "known"), "starts")
+    new = slots.join(known, _SLOT_KEY, "left").withColumn("starts", new_starts)
+    return materialize(new.where(F.size("starts") > 0).drop("known"))
+
+
+def adjacent_segments(segments: PeriodTable, pieces: DataFrame) -> DataFrame:
+    """The stored segments that overlap some piece's `first` to `last` start, or come within a pause of it."""
+
+    def bins(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(*(whole_quotient(end, F.lit(_BIN_MICROS)) for end in (low, high))))
 
+    low, high, stored = F.col("first") - PAUSE_MICROS, F.col("last") + PAUSE_MICROS, _as_piece()
+    days = periods_of(pieces, F.explode(F.array(_day(low), _day(high))))
+    reaches = pieces.select(F.col("interview_id").alias("own"), "first", "last", bins(low, high).alias("own_bin"))
+    binned = segments.read([*days, OVERNIGHT]).withColumn("bin", bins(stored["first"], stored["last"]))
+    in_one_bin = (F.col("interview_id") == F.col("own")) & (F.col("bin") == F.col("own_bin"))
+    overlap = (stored["first"] <= high) & (stored["last"] >= low)
+    return binned.join(reaches, in_one_bin & overlap, "left_semi").drop("bin").distinct()
 
-def join_slots(slots: DataFrame) -> DataFrame:
-    """Speech segments: runs of slots with no long pause between them."""
 
-    def moment(micros: Column) -> Column:
-        return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Segments from pieces that have no frame in common, each with its `first` and `last` start and its `frames`.
 
-    extents = {"first": F.array_min("starts"), "last": F.array_max("starts"), "frames": F.size("starts")}
-    continues = is_true(F.col("first") - F.col("previous") <= PAUSE_MICROS)
+    A piece is open from its first start until a pause after its last, and a segment lasts while any piece is open.
+    """
+    ends = f"stack(2, first, 1, frames, last + {PAUSE_MICROS}, -1, 0L) AS (moment, step, frames)"
+    first, last = F.min("moment"), F.max("moment") - PAUSE_MICROS
     return (
-        Sequenced.of(slots.withColumns(extents).drop("starts"), ["interview_id"], ["slot"])
-        .look_back(previous=lag("last"))
-        .running_sums({"segment": flag(~continues)})
+        Sequenced.of(pieces.selectExpr("interview_id", ends), ["interview_id"], ["moment", -F.col("step")])
+        .running_sums({"open": "step"})
+        .running_sums({"segment": flag((F.col("step") == 1) & (F.col("open") == 1))})
         .rows.groupBy("interview_id", "segment")
         .agg(
-            moment(F.min("first")).alias("segment_start"),
-            moment(F.max("last") + FRAME_MICROS).alias("segment_end"),
+            _moment(first).alias("segment_start"),
+            _moment(last + FRAME_MICROS).alias("segment_end"),
             F.sum("frames").alias("active_frames"),
+            F.when(_day(first) == _day(last), _day(first)).otherwise(OVERNIGHT).alias("day"),
         )
         .drop("segment")
     )
@@ -74,11 +101,35 @@ def speech_segment_stream(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a stored table of each interview's speech segments current as recordings arrive."""
-    folder = f"{output_folder(spark, output, 'stream')}/speech"
-    slots, segments = (KeyedTable(spark, f"{folder}/{name}", ["interview_id"]) for name in ("slots", "table"))
+    store = PeriodStore(spark, f"{output_folder(spark, output, 'stream')}/speech")
+    seen = store.table("frames", _SLOT_KEY, "day")
+    segments = store.table("table", ["interview_id", "segment_start"], "day")
+
+    def apply(frames: DataFrame, _: int) -> None:
+        new, old = unseen_frames(frames, seen), None
+        extents = {"first": F.array_min("starts"), "last": F.array_max("starts"), "frames": F.size("starts")}
+        pieces = new.select("interview_id", *[value.cast("long").alias(name) for name, value in extents.items()])
+        if not store.is_empty:
+            old = materialize(adjacent_segments(segments, pieces))
+            pieces = pieces.unionByName(old.withColumns(_as_piece()).select(pieces.columns))
+        store.commit(Change(seen, new, is_append=True), segments.replacing(old, join_pieces(pieces)))
+
+    run_batches(active_frames(stream_table(spark, inputs, "interview_attempts", pace)), store.folder, apply, pace)
+    return current_rows(segments, _SEGMENT_SCHEMA)
 
-    def apply(frames: DataFrame, number: int) -> None:
-        segments.upsert(join_slots(slots.merge(frames, merge_slots, number)), number)
 
-    run_batches(active_frames(stream_table(spark, inputs, "interview_attempts", pace)), folder, apply, pace)
-    return current_rows(segments, _SEGMENT_SCHEMA)
+def _as_piece() -> dict[str, Column]:
+    last = _micros("segment_end") - FRAME_MICROS
+    return {"first": _micros("segment_start"), "last": last, "frames": F.col("active_frames")}
+
+
+def _micros(moment: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), moment)
+
+
+def _moment(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
+def _day(micros: Column) -> Column:
+    return _moment(micros).cast("date").cast("string")

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.functions.arithmetic import ColumnLike
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.period_tables import PeriodStore, PeriodTable
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.storage import working_scope
 from holdfast.sources.tables import Inputs, nan_to_null, table_path
@@ -48,7 +47,7 @@ def stream_table(spark: SparkSession, inputs: Inputs, name: str, pace: Pace = CA
 def run_batches(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], object], pace: Pace) -> None:
     """Hand each batch of a stream and its number to `apply`, keeping the stream's progress in the folder.
 
-    With the number as its version of a `KeyedTable`, a batch that is replayed after a stop changes nothing.
+    The last batch may be handed over again after a stop, so `apply` must make nothing of rows that it has had before.
     """
 
     def in_scope(batch: DataFrame, number: int) -> None:
@@ -60,31 +59,41 @@ def run_batches(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int],
     writer.foreachBatch(in_scope).trigger(**trigger).start().awaitTermination()
 
 
-def current_rows(table: KeyedTable, schema: StructType | str) -> DataFrame:
-    """The table's rows; none before the first file has arrived."""
-    return table.read() if table.versions() else table.spark.createDataFrame([], schema)
+def current_rows(table: PeriodTable, schema: StructType | str) -> DataFrame:
+    """The schema's columns of the table's rows; there are none before the first file has arrived."""
+    none = table.store.spark.createDataFrame([], schema)
+    return none if table.store.is_empty else table.read().select(none.columns)
 
 
-def keep_reduced(rows: DataFrame, reduce: Step, bucket_by: Sequence[ColumnLike], folder: str, pace: Pace) -> DataFrame:
-    """Keep `reduce` of a stream in a stored table, and return that.
+def keep_reduced(
+    rows: DataFrame, reduce: Step, key: Sequence[str], period: str, folder: str, pace: Pace, keys_move: bool = False
+) -> DataFrame:
+    """Keep `reduce` of a stream, with one row per `key`, in a table that is stored by `period`, and return that.
 
     `reduce` must be unmoved by repeated rows and accept its own result, as minima and maxima do.
     """
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", (), bucket_by)
-    run_batches(rows, folder, lambda batch, number: table.merge(batch, reduce, number), pace)
+    store = PeriodStore(rows.sparkSession, folder)
+    table = store.table("table", key, period)
+    run_batches(rows, folder, lambda batch, _: store.commit(table.merging(batch, reduce, keys_move)), pace)
     return current_rows(table, reduce(rows).schema)
 
 
-def keep_counted(records: DataFrame, count: Step, by: Sequence[str], folder: str, pace: Pace) -> DataFrame:
-    """Keep `count` of a stream's distinct records, which groups them at least `by` some columns, in a stored table.
+def keep_counted(
+    records: DataFrame, count: Step, key: Sequence[str], period: str, folder: str, pace: Pace
+) -> DataFrame:
+    """Keep `count` of a stream's records, which groups them by `period` at least, in a stored table, and return that.
 
-    The records seen so far are stored in buckets by those columns, and a batch counts anew only the buckets that it
-    touches.
+    Records with one `key` are copies. The new ones are appended to those seen so far, and their periods counted anew.
     """
-    seen, counts = (KeyedTable(records.sparkSession, f"{folder}/{name}", by) for name in ("records", "table"))
-
-    def apply(batch: DataFrame, number: int) -> None:
-        counts.upsert(count(seen.merge(batch, lambda rows: rows.distinct(), number)), number)
+    store = PeriodStore(records.sparkSession, folder)
+    seen, counts = store.table("records", key, period), store.table("table", count(records).columns, period)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        new = seen.appending(batch)
+        if store.is_empty:
+            store.commit(new, counts.replacing(None, count(new.added)))
+        elif new.periods:
+            store.commit(new, counts.replacing(counts.read(new.periods), count(new.rows_after(new.periods))))
 
     run_batches(records, folder, apply, pace)
     return current_rows(counts, count(records).schema)

@@ -9,6 +9,8 @@ from holdfast.streaming.upserts import CATCH_UP, Pace, keep_reduced, stream_tabl
 
 ALERT_SCORE = 70
 
+_MINUTES_PER_DAY = 24 * 60
+
 
 def risk_bands() -> dict[str, Column]:
     """Bands of a reading's risk score, temperature (°F), humidity (%) and wind (mph), and whether to alert."""
@@ -34,15 +36,31 @@ def band_latest_readings(readings: DataFrame, every: str = "5 minutes") -> DataF
     )
 
 
-def keep_alerts_current(readings: DataFrame, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep a stored table of each site's five-minute risk bands current from a stream of readings."""
+def keep_alerts_current(
+    readings: DataFrame, output: str | None = None, pace: Pace = CATCH_UP, period_minutes: int = 60
+) -> DataFrame:
+    """Keep a stored table of each site's five-minute risk bands current from a stream of readings.
+
+    The table has a folder for every `period_minutes` of each day, such as `period=2024-03-01T1200`. A batch reads only
+    the folders of its own intervals, and rewrites those in which a site's latest reading changes. With very many sites,
+    5 gives each interval a folder of its own.
+    """
+    if not 0 < period_minutes <= _MINUTES_PER_DAY:
+        raise ValueError(f"A period lasts from a minute to a day, not {period_minutes} minutes")
+    minute = F.hour("window_start") * 60 + F.minute("window_start")
+    start = minute - minute % period_minutes
+    period = F.format_string("%sT%02d%02d", F.to_date("window_start").cast("string"), F.floor(start / 60), start % 60)
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return band_latest_readings(rows).withColumn("period", period)
+
     folder = f"{output_folder(readings.sparkSession, output, 'stream')}/risk_alerts"
-    alerts = keep_reduced(readings, band_latest_readings, [F.to_date("window_start")], folder, pace)
+    alerts = keep_reduced(readings, reduce, ["site", "window_start"], "period", folder, pace)
     return alerts.select("site", "window_start", "event_id", "score", *risk_bands())
 
 
 def weather_alert_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP, period_minutes: int = 60
 ) -> DataFrame:
     """Band each site's latest weather reading every five minutes, and raise fire-risk alerts."""
-    return keep_alerts_current(stream_table(spark, inputs, "weather_readings", pace), output, pace)
+    return keep_alerts_current(stream_table(spark, inputs, "weather_readings", pace), output, pace, period_minutes)

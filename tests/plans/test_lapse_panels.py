@@ -91,11 +91,12 @@ def test_the_shared_dataset_drops_the_deceased_and_sensitive_columns(spark, two_
     assert {"agmt_pkge_id", "policy_id", "place_abbrev", "val_year"}.isdisjoint(published)
 
 
-def test_a_late_event_updates_its_old_month_once(spark, two_months, tmp_path):
+def test_a_late_event_updates_its_old_month_once(spark, two_months, tmp_path, monkeypatch):
     expected = [(1, 0, 0, None), (2, 0, 0, None), (3, 0, 1, datetime(2022, 7, 1))]
-    assert_same_rows(lapse_target_refresh(spark, two_months, str(tmp_path)), expected)
-    for marker in sorted(tmp_path.glob("targets/*/_COMPLETE"))[1:]:
-        marker.unlink()
+    assert_same_rows(lapse_target_refresh(spark, two_months), expected)
+    with monkeypatch.context() as stopped_before_merging:
+        stopped_before_merging.setattr("holdfast.plans.lapse.cases.merge_events", lambda *_: None)
+        lapse_target_refresh(spark, two_months, str(tmp_path))
     for _ in range(2):
         assert_same_rows(lapse_target_refresh(spark, two_months, str(tmp_path)), expected)
 

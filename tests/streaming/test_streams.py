@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.plans.statements import sql_statements
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.period_tables import PeriodTable
 from holdfast.streaming.monitors import experiment_monitor_stream, policy_event_counts_stream, request_lifecycle_stream
 from holdfast.streaming.speech import speech_segment_stream
 from holdfast.streaming.upserts import Pace
 from holdfast.streaming.weather import weather_alert_stream
-from tests.support import assert_matches_sql, assert_same_rows, write_table
+from tests.support import assert_matches_sql, assert_same_rows, changed_folders, stored_files, write_table
 
 STREAMS = {
     "policy_events": policy_event_counts_stream,
@@ -47,20 +47,73 @@ def test_late_rows_copies_restarts_and_replays_change_nothing(spark, tiny_tables
     assert_matches_sql(result.toArrow(), tiny_tables, sql_statements()[stream.__name__])
 
 
-@pytest.mark.parametrize("table", STREAMS)
-def test_a_small_late_batch_reads_and_rewrites_only_its_own_buckets(spark, tiny_tables, tmp_path, table, monkeypatch):
-    rows = pq.read_table(f"{tiny_tables}/{table}.parquet").to_pylist()
-    write_table(tmp_path / table / "history.parquet", table, rows)
-    STREAMS[table](spark, str(tmp_path), f"{tmp_path}/output")
-
-    buckets_read, read = [], KeyedTable._read
-    monkeypatch.setattr(KeyedTable, "_read", lambda *call: buckets_read.append(len(call[2])) or read(*call))
-    write_table(tmp_path / table / "late.parquet", table, [next(row for row in rows if None not in row.values())])
-    STREAMS[table](spark, str(tmp_path), f"{tmp_path}/output")
-    assert set(buckets_read[:-1]) == {1} < set(buckets_read)
-    for stored in tmp_path.glob("output/*/*/version-0000000001"):
-        assert len(list(stored.glob("bucket=*"))) == 1
-    assert not list(tmp_path.glob("output/*/progress/state/*"))
+def hundreds_of(moment, first_id):
+    """Three hundred rows with keys of their own, all of one moment, that fit any of the feeds."""
+    facts = {"test_group": "control", "experiment_id": "E", "sr_type_catg": "Loan", "frame_rms": [200, 0, 200]}
+    facts |= {"prcs_dt": moment.date(), "sr_create_dt": f"{moment:%Y-%m-%d-%H.%M.%S.%f}"}
+    facts |= {"assigned_at": moment, "recorded_at": moment, "ts": moment, "score": 50.0}
+    ids = ["event_id", "subject_id", "interview_id", "site"]
+    return [facts | dict.fromkeys(ids, n) | {"policy_nbr": str(n)} for n in range(first_id, first_id + 300)]
+
+
+@pytest.mark.parametrize(
+    ("table", "stream", "written"),
+    [
+        ("policy_events", policy_event_counts_stream, ["records/month=2024-03", "table/month=2024-03"]),
+        ("experiment_subjects", experiment_monitor_stream, ["records/day=2024-03-01", "table/day=2024-03-01"]),
+        ("service_requests", request_lifecycle_stream, ["table/month=2024-03"]),
+        ("interview_attempts", speech_segment_stream, ["frames/day=2024-03-01", "table/day=2024-03-01"]),
+        ("weather_readings", weather_alert_stream, ["table/period=2024-03-01T1200"]),
+    ],
+)
+def test_a_batch_writes_only_the_periods_of_its_new_rows_and_copies_write_nothing(
+    spark, tmp_path, table, stream, written
+):
+    def deliver(name, rows):
+        write_table(tmp_path / table / name, table, rows)
+        stream(spark, str(tmp_path), f"{tmp_path}/output")
+
+    history = [row for age in range(4) for row in hundreds_of(NOON - timedelta(days=40 * age), 1000 * age)]
+    deliver("history.parquet", history)
+    (folder,) = tmp_path.glob("output/*")
+    for name, rows, expected in ("late.parquet", hundreds_of(NOON, 9000), written), ("copies.parquet", [], []):
+        before = stored_files(folder)
+        deliver(name, rows + history)
+        assert changed_folders(before, folder) == expected
+    assert not list(folder.glob("progress/state/*"))
+
+
+def test_a_batch_over_many_interviews_reads_the_same_on_ten_times_the_history(spark, tmp_path, monkeypatch):
+    def rows_read(days):
+        folder, counts = tmp_path / str(days), []
+        history = [row for age in range(days) for row in hundreds_of(NOON - timedelta(days=age), 0)]
+        write_table(folder / "interview_attempts" / "history.parquet", "interview_attempts", history)
+        speech_segment_stream(spark, str(folder), str(folder))
+        late = hundreds_of(NOON + timedelta(seconds=1), 0)
+        write_table(folder / "interview_attempts" / "late.parquet", "interview_attempts", late)
+        with monkeypatch.context() as patch:
+            patch.setattr(PeriodTable, "read", lambda *call: counts.append(read(*call).count()) or read(*call))
+            assert speech_segment_stream(spark, str(folder), str(folder)).where("active_frames = 4").count() == 300
+        assert counts.pop() == 300 * days
+        return sum(counts)
+
+    read = PeriodTable.read
+    # On the batch's day, each interview has one segment and its two frames in a slot each.
+    assert rows_read(days=2) == rows_read(days=20) == 3 * 300
+
+
+def test_a_segment_that_runs_past_midnight_is_found_from_the_next_day(spark, tmp_path):
+    def deliver(name, seconds, frames):
+        attempt = {"interview_id": 1, "recorded_at": midnight + timedelta(seconds=seconds), "frame_rms": [200] * frames}
+        write_table(tmp_path / "interview_attempts" / name, "interview_attempts", [attempt])
+        return speech_segment_stream(spark, str(tmp_path), f"{tmp_path}/output")
+
+    midnight = NOON + timedelta(hours=12)
+    deliver("evening.parquet", -6, 100)
+    deliver("across.parquet", -3, 3_100)
+    # Half of these frames are known already.
+    joined = deliver("morning.parquet", 87, 200)
+    assert_same_rows(joined, [(1, midnight - timedelta(seconds=6), midnight + timedelta(seconds=93), 3_300)])
 
 
 def test_a_late_recording_joins_two_stored_segments(strained, tmp_path):

@@ -41,6 +41,16 @@ def read_json(path: Path) -> Any:
     return json.loads(path.read_text(encoding="utf-8"))
 
 
+def stored_files(folder: Path) -> set[Path]:
+    """The Parquet files in the partitions of the tables in a folder. Spark names every file that it writes anew."""
+    return {path.relative_to(folder) for path in folder.glob("*/*=*/**/*.parquet")}
+
+
+def changed_folders(before: set[Path], folder: Path) -> list[str]:
+    """The partitions, as `table/name=value`, that have gained or lost a file since `stored_files` was called."""
+    return sorted({"/".join(path.parts[:2]) for path in before ^ stored_files(folder)})
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
