@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import hot_keys, pieces_of
+from holdfast.operators.skew import HotKeys, hot_keys, pieces_of
 from holdfast.session import concurrently
 
 
@@ -53,6 +53,22 @@ def left_join(
     )
 
 
+def with_match(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: Sequence[str], name: str) -> DataFrame:
+    """Add whether any row on the right has a left row's key. Hot keys are spread as in `left_join`."""
+    joined = left_join(left, right.select(*on).distinct().withColumn(name, F.lit(True)), on, left_id)
+    return joined.selectExpr(*[f"`{column}`" for column in left.columns], f"`{name}` IS NOT NULL AS `{name}`")
+
+
+def matching(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: Sequence[str]) -> DataFrame:
+    """The left rows whose key some right row has."""
+    return with_match(left, right, on, left_id, "_found").where("_found").drop("_found")
+
+
+def not_matching(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: Sequence[str]) -> DataFrame:
+    """The left rows whose key no right row has."""
+    return with_match(left, right, on, left_id, "_found").where("NOT _found").drop("_found")
+
+
 def _will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's own size check, as `explain("cost")` shows it, spares the other side its shuffle."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -64,6 +80,12 @@ def piece_number(row_id: Sequence[str], pieces: Column) -> Column:
     return F.pmod(F.xxhash64(*row_id), pieces).cast("int")
 
 
+def with_pieces(df: DataFrame, key: Sequence[str], hot: HotKeys, row_id: Sequence[str], name: str) -> DataFrame:
+    """Add a column that spreads the rows of each `hot` key over pieces from 1, and is 0 for all other keys."""
+    pieces = pieces_of(key, hot)
+    return df.withColumn(name, F.when(pieces > 1, piece_number(row_id, pieces) + 1).otherwise(0))
+
+
 def every_piece(pieces: Column) -> Column:
     """One copy of the row for each piece."""
     return F.explode(F.sequence(F.lit(0), pieces.cast("int") - 1))

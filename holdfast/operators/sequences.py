@@ -51,6 +51,13 @@ class Sequenced:
         is_hot = pieces_of(key, hot) > 1
         return cls([_WholeGroups(df.where(~is_hot), key, order), _CutGroups.cut(df.where(is_hot), key, order)])
 
+    @classmethod
+    def of_pieces(cls, df: DataFrame, key: Sequence[str], piece: str, order: Sequence[ColumnLike]) -> Self:
+        """For rows that are bucketed by their key and a `piece` from `with_pieces`. Only the hot keys are shuffled."""
+        hot = df.where(F.col(piece) > 0)
+        whole = _WholeGroups(df.where(F.col(piece) == 0), [*key, piece], order)
+        return cls([whole] if hot.isEmpty() else [whole, _CutGroups.cut(hot, key, order)])
+
     @classmethod
     def in_ranges(cls, df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> Self:
         """For groups that grow with the data, or for the whole table if `key` is empty."""
@@ -59,7 +66,12 @@ class Sequenced:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return stack(part.df.drop(_GROUP, _RANGE) for part in self._parts)
+        return stack(self.parts)
+
+    @property
+    def parts(self) -> list[DataFrame]:
+        """The same rows as separate tables: those of whole groups first, if there are any, then those of cut ones."""
+        return [part.df.drop(_GROUP, _RANGE) for part in self._parts]
 
     def derive(self, **columns: Column) -> Self:
         """Add columns computed from the row alone."""

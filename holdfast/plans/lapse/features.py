@@ -9,10 +9,9 @@ from holdfast.operators.joins import left_join
 from holdfast.operators.lookback import Lookback, change_flag, lag, period_delta, rolling_sum
 from holdfast.operators.reshape import with_formulas
 from holdfast.operators.scaling import Scaler
-from holdfast.operators.sequences import Sequenced
 from holdfast.operators.skew import hot_keys
 from holdfast.plans.lapse.panel import dated, join_households, join_parties, read_snapshots
-from holdfast.plans.lapse.statuses import hot_policies, read_event_panel, status_history
+from holdfast.plans.lapse.statuses import hot_policies, in_policy_order, read_event_panel, status_history
 from holdfast.plans.lapse.terms import (
     AGE_BANDS,
     BILLED_PAYMENT,
@@ -23,14 +22,24 @@ from holdfast.plans.lapse.terms import (
     NET_VALUE,
     PANEL_KEY,
     POLICY_AGE,
+    POLICY_BUCKET,
+    POLICY_PIECE,
     UNLINKED_HOUSEHOLD,
     is_eligible,
 )
 from holdfast.session import concurrently
 from holdfast.sources.schemas import OTHER_FUNDS, POLICY_CATEGORIES, RIDERS
-from holdfast.sources.storage import output_folder
+from holdfast.sources.storage import materialize, output_folder
 from holdfast.sources.tables import Inputs, read_records, read_table
 
+HOUSEHOLD_DAY = ["household_id", "val_dt"]
+
+# The feature table's key, target, changes and rolling counts: what the jobs that store it show of its many columns.
+HISTORY_COLUMNS = """
+    snapshot_id event_id party_id sr_category policy_id month target policy_age net mom_net mom_paid
+    num_policies_hh mom_hh_policies mode_change num_current_3m num_lapse_3m num_reinstate_3m num_sr_6m
+""".split()
+
 _MATRIX_AMOUNTS = ["base_face_amt", "mpt_tot_act_val", "accum_actual_prem_paid", "trgt_7_pay"]
 
 # Features of the snapshot alone. A null input or a zero divisor gives null, also in sums.
@@ -108,22 +117,30 @@ def history_features() -> dict[str, Lookback]:
 
 
 def with_household_size(panel: DataFrame) -> DataFrame:
-    """Add `num_policies_hh`, the rows that share a household and valuation date; null without a real household."""
-    sizes = (
-        panel.where(F.col("household_id") != UNLINKED_HOUSEHOLD)
-        .groupBy("household_id", "val_dt")
-        .agg(F.count("*").alias("num_policies_hh"))
-    )
-    return left_join(panel, sizes, ["household_id", "val_dt"], PANEL_KEY)
+    """Add `num_policies_hh`, the rows that share a household and valuation date; null without a real household.
+
+    A panel that is stored in buckets stays in them: the sizes are brought to its policies instead.
+    """
+    linked = panel.where(F.col("household_id") != UNLINKED_HOUSEHOLD)
+    sizes = linked.groupBy(HOUSEHOLD_DAY).agg(F.count("*").alias("num_policies_hh"))
+    if POLICY_PIECE not in panel.columns:
+        return left_join(panel, sizes, HOUSEHOLD_DAY, PANEL_KEY)
+    members = [*POLICY_BUCKET, *HOUSEHOLD_DAY]
+    by_policy = left_join(linked.select(members).distinct(), sizes, HOUSEHOLD_DAY, POLICY_BUCKET)
+    return panel.join(materialize(by_policy), members, "left")
+
+
+def with_row_features(history: DataFrame) -> DataFrame:
+    """The eligible rows with the features and bands that need no other row."""
+    bands = {"age_bucket": AGE_BANDS.label("attained_age"), "cash_bucket": CASH_BANDS.label("net")}
+    return with_formulas(history.where(is_eligible()), ROW_FEATURES).withColumns(bands)
 
 
 def build_features(labelled: DataFrame) -> DataFrame:
     """The model-ready table. Ineligible rows go last, because they still count in other rows' history."""
-    hot = hot_keys(labelled, ["policy_id"])
-    history = Sequenced.of(with_household_size(labelled), ["policy_id"], ["month", *PANEL_KEY], hot)
-    eligible = history.look_back(**history_features()).rows.where(is_eligible())
-    bands = {"age_bucket": AGE_BANDS.label("attained_age"), "cash_bucket": CASH_BANDS.label("net")}
-    return with_formulas(eligible, ROW_FEATURES).withColumns(bands)
+    hot = None if POLICY_PIECE in labelled.columns else hot_keys(labelled, ["policy_id"])
+    history = in_policy_order(with_household_size(labelled), hot).look_back(**history_features())
+    return with_row_features(history.rows.drop(POLICY_PIECE))
 
 
 def _owner_features(spark: SparkSession, inputs: Inputs) -> DataFrame:

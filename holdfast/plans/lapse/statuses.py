@@ -26,6 +26,8 @@ from holdfast.plans.lapse.terms import (
     EVENT_PHRASES,
     HORIZON,
     PANEL_KEY,
+    POLICY_ORDER,
+    POLICY_PIECE,
     binary_targets,
     event_flags,
     event_status,
@@ -74,6 +76,13 @@ def read_curated(spark: SparkSession, inputs: Inputs, columns: Sequence[str] = (
     return materialize(curated.select(*PANEL_KEY, "policy_id", "month", *EVENT_PHRASES, *columns))
 
 
+def in_policy_order(panel: DataFrame, hot: HotKeys | None = None) -> Sequenced:
+    """Each policy's rows of a curated panel in order. One that is stored in buckets needs no shuffle for that."""
+    if POLICY_PIECE in panel.columns:
+        return Sequenced.of_pieces(panel, ["policy_id"], POLICY_PIECE, POLICY_ORDER)
+    return Sequenced.of(panel, ["policy_id"], POLICY_ORDER, hot)
+
+
 def status_labels(curated: DataFrame, horizon: int = HORIZON) -> Sequenced:
     """End each policy at its first surrender, and add `future_status`, `current_status` and the 0/1 targets.
 
@@ -82,7 +91,7 @@ def status_labels(curated: DataFrame, horizon: int = HORIZON) -> Sequenced:
     status is the future status of `horizon` rows earlier.
     """
     return (
-        Sequenced.of(curated, ["policy_id"], ["month", *PANEL_KEY])
+        in_policy_order(curated)
         .running_sums({"surrenders": "surrender_ind", "turns": F.col("lapse_ind") + F.col("reinstate_ind")})
         .where(F.col("surrenders") == F.col("surrender_ind"))
         .derive(future_status=F.when(F.col("turns") == 1, "lapse").otherwise(event_status()))

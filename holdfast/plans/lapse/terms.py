@@ -20,6 +20,12 @@ EVENT_KEY = ["snapshot_id", "event_id"]
 PERSON_KEY = [*EVENT_KEY, "party_id"]
 PANEL_KEY = [*PERSON_KEY, "sr_category"]
 AGREEMENT_MONTH = ["agmt_pkge_id", "month"]
+POLICY_MONTH = ["policy_id", "month"]
+
+# The stored panels are bucketed by policy and piece. The piece is 0 unless a policy is too large for one task.
+POLICY_PIECE = "policy_piece"
+POLICY_BUCKET = ["policy_id", POLICY_PIECE]
+POLICY_ORDER = ["month", *PANEL_KEY]
 
 # Each event flag with the phrase that sets it. Case matters: a "pre-lapse reminder" is no lapse.
 EVENT_PHRASES = {"lapse_ind": "Lapse", "surrender_ind": "Surrender", "reinstate_ind": "True Reinstatement"}

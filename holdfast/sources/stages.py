@@ -25,11 +25,13 @@ class Stage:
     It is called with the table's path and then the tables of the earlier stages that `reads` names.
     `settings` is whatever else decides the result, including a fingerprint of any raw input. A stage that partitions
     its table returns it, so that the schema is kept: the files lack the partition columns, and no rows give no files.
+    `read` opens a table that is more than plain Parquet.
     """
 
     write: Callable[..., object]
     reads: Sequence[str] = ()
     settings: object = None
+    read: Callable[[SparkSession, str], DataFrame] | None = None
 
 
 class StagedJob:
@@ -99,10 +101,12 @@ class StagedJob:
         self._write_receipt(name, {"id": uuid.uuid4().hex, "basis": self._basis(name), "schema": schema})
 
     def _read(self, name: str) -> DataFrame:
-        reader = self.spark.read
+        reader, path = self.spark.read, self.given.get(name, f"{self.folder}/{name}")
+        if read := self.stages[name].read:
+            return read(self.spark, path)
         if schema := self._receipt(name).get("schema"):
             reader = reader.schema(StructType.fromJson(schema))
-        return reader.parquet(self.given.get(name, f"{self.folder}/{name}"))
+        return reader.parquet(path)
 
     def _basis(self, name: str) -> str:
         """A digest of all that the stage's result depends on. Settings may hold secrets, so they aren't stored."""

@@ -9,12 +9,14 @@ from holdfast.operators import sequences
 from holdfast.plans.interviews.answers import candidate_name_extraction, interview_final_answers
 from holdfast.plans.lapse import statuses
 from holdfast.plans.lapse.baselines import lapse_mutual_information
-from holdfast.plans.lapse.features import payment_gap_features
+from holdfast.plans.lapse.features import build_features, payment_gap_features
 from holdfast.plans.lapse.reports import annualized_lapse_rates
 from holdfast.plans.lapse.retention import retention_stages
 from holdfast.plans.lapse.score_reports import score_threshold_curves
 from holdfast.plans.lapse.work_list import valued_since
 from holdfast.plans.loans.assignment import stratified_arm_assignment
+from holdfast.session import session_settings
+from holdfast.sources.bucketed import BUCKET_SETTINGS
 
 
 @pytest.fixture
@@ -41,6 +43,20 @@ def test_new_months_are_read_without_the_files_of_earlier_ones(spark, tiny_table
     assert 0 < new.count() == features.where("val_dt >= '2022-10-15'").count()
 
 
+def test_the_stored_wide_panel_is_not_shuffled_for_its_labels_or_its_features(spark, tiny_tables, tmp_path, capsys):
+    retention_stages(spark, tiny_tables, str(tmp_path)).run(["labels"])
+    later = spark.newSession()
+    job = retention_stages(later, tiny_tables, str(tmp_path))
+    with session_settings(later, BUCKET_SETTINGS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        statuses.status_labels(job.table("curated")).rows.explain()
+        plan = capsys.readouterr().out
+        assert "Window" in plan and "Bucketed: true" in plan and not re.search(r"Exchange|Sort \[", plan)
+        build_features(job.table("labels")).explain()
+        (shuffled,) = re.findall(r"(?s)Exchange.*?FileScan parquet [^\]]*", capsys.readouterr().out)
+        assert "num_policies_hh" in shuffled and "base_face_amt" not in shuffled
+    assert later.sql("SHOW TABLES").isEmpty()
+
+
 def test_the_hot_key_probe_neither_deduplicates_nor_joins(spark, tiny_tables, monkeypatch, capsys):
     def explain_probe(df, *_):
         df.explain()
