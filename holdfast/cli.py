@@ -29,6 +29,7 @@ def _read_config(path: str) -> CollectionsConfig:
 # How a parameter of each type is given. Others, such as models and scorers, can be passed from Python only.
 _OPTIONS: dict[Any, dict[str, Any]] = {
     int: {"type": int, "help": "default: %(default)s"},
+    int | None: {"type": int},
     float: {"type": float, "help": "default: %(default)s"},
     str: {"help": "default: %(default)r"},
     date: {"type": date.fromisoformat, "help": "default: %(default)s"},
