@@ -1,5 +1,7 @@
 """Forecasts for any number of monthly series, each from a single aggregation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,13 @@ def forecast_summary(series: DataFrame, key: str, horizon: int = 24) -> DataFram
     )
 
 
-def forecast_records(forecast: DataFrame, key: str) -> DataFrame:
+def forecast_records(
+    forecast: DataFrame, key: str | list[str], methods: Sequence[str] = ("trend", "seasonal")
+) -> DataFrame:
     """One row per series, with each method's points as (date, value) records rounded to two places."""
 
     def points(method: str) -> Column:
         point = F.struct(F.col("ds").alias("date"), F.bround(method, 2).alias("value"))
         return F.sort_array(F.collect_list(point)).alias(method)
 
-    return forecast.groupBy(key).agg(points("trend"), points("seasonal"))
+    return forecast.groupBy(key).agg(*map(points, methods))

@@ -4,30 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.forecast import forecast_records, forecast_series, forecast_summary
-from holdfast.operators.reshape import melt
+from holdfast.operators.reshape import melt, stack
+from holdfast.operators.smoothing import backtest_series, smoothing_forecast
 from holdfast.sources.schemas import MACRO_LEVELS
 from holdfast.sources.sinks import write_json_records, write_parquet
-from holdfast.sources.storage import output_folder
+from holdfast.sources.storage import materialize, output_folder
 from holdfast.sources.tables import Inputs, read_records, read_table
 
+_SERIES_KEY = ["source", "series"]
 
-def monthly_series_forecast(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, horizon: int = 24
-) -> DataFrame:
-    """Forecast every plan's total cash value by trend and by season, and store it as a table and as JSON records."""
-    folder = output_folder(spark, output, "forecast")
-    series = (
+
+def _plan_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return (
         read_records(spark, inputs, "policy_snapshots")
         .where(F.isnotnull("pln_id"))
         .groupBy("pln_id", F.trunc("val_dt", "month").alias("ds"))
         .agg(F.sum("mpt_tot_act_val").alias("y"))
     )
-    forecast = write_parquet(forecast_series(series, "pln_id", horizon), f"{folder}/forecast")
+
+
+def _indicator_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    levels = melt(read_table(spark, inputs, "macro_months"), MACRO_LEVELS, "double", keep=["macro_date"])
+    return levels.toDF("ds", "indicator", "y").select("indicator", "ds", "y")
+
+
+def _all_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    sources = {"plan": _plan_series(spark, inputs), "macro": _indicator_series(spark, inputs)}
+    return stack(rows.toDF("series", "ds", "y").withColumn("source", F.lit(name)) for name, rows in sources.items())
+
+
+def monthly_series_forecast(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, horizon: int = 24
+) -> DataFrame:
+    """Forecast every plan's total cash value by trend and by season, and store it as a table and as JSON records."""
+    folder = output_folder(spark, output, "forecast")
+    forecast = write_parquet(forecast_series(_plan_series(spark, inputs), "pln_id", horizon), f"{folder}/forecast")
     write_json_records(forecast_records(forecast, "pln_id"), f"{folder}/forecast_records")
     return forecast
 
 
 def macro_forecast_summary(spark: SparkSession, inputs: Inputs, horizon: int = 24) -> DataFrame:
     """Each economic indicator's trend, quarter by quarter, and the direction in which it is heading."""
-    levels = melt(read_table(spark, inputs, "macro_months"), MACRO_LEVELS, "double", keep=["macro_date"])
-    return forecast_summary(levels.toDF("ds", "indicator", "y"), "indicator", horizon)
+    return forecast_summary(_indicator_series(spark, inputs), "indicator", horizon)
+
+
+def forecast_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Replay every plan's and indicator's history to measure each forecasting method and to choose settings."""
+    return backtest_series(_all_series(spark, inputs), _SERIES_KEY)
+
+
+def seasonal_trend_forecast(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, horizon: int = 24
+) -> DataFrame:
+    """Forecast every plan's cash value and every indicator by level, trend and season, with back-tested settings.
+
+    The back-test and the forecast are stored as tables, and the forecast also as JSON records.
+    """
+    folder, series = output_folder(spark, output, "forecast"), materialize(_all_series(spark, inputs))
+    chosen = write_parquet(backtest_series(series, _SERIES_KEY), f"{folder}/backtest").where("is_chosen")
+    forecast = write_parquet(smoothing_forecast(series, _SERIES_KEY, chosen, horizon), f"{folder}/seasonal_forecast")
+    write_json_records(forecast_records(forecast, _SERIES_KEY, ["forecast"]), f"{folder}/seasonal_forecast_records")
+    return forecast
