@@ -46,7 +46,7 @@ def keyword_judgement(search: Column, profile: Column) -> dict[str, Column]:
     return {name: F.lit(default) for name, default in TEXT_FIELDS.items()} | facts | verdict
 
 
-def _logged_searches(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def read_searches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The log of shown profiles, with stripped search texts and without searches that have no word."""
     shown = read_table(spark, inputs, "scorer_replies").where(F.col("query_text").rlike(r"[\p{L}\p{N}]"))
     return shown.select(strip("query_text").alias("query_text"), "profile_id")
@@ -75,7 +75,7 @@ def candidate_search(
     scorer: Scorer = word_coverage,
 ) -> DataFrame:
     """Store the profile index, and answer every logged search from it with its five best candidates."""
-    searches = _logged_searches(spark, inputs).select("query_text").distinct()
+    searches = read_searches(spark, inputs).select("query_text").distinct()
     return search_index(build_index(spark, inputs, output, embedder), searches, scorer)
 
 
@@ -110,5 +110,5 @@ def model_judged_matches(
 ) -> DataFrame:
     """A language model's judgement of every search and shown profile: one row per pair, however often it was shown."""
     profiles = flatten_profiles(read_table(spark, inputs, "candidate_profiles"))
-    pairs = _logged_searches(spark, inputs).distinct()
+    pairs = read_searches(spark, inputs).distinct()
     return judge_pairs(pairs, profiles, output_folder(spark, output, "profiles"), model, template)
