@@ -1,14 +1,18 @@
-"""Tail probabilities, from the special functions of the Commons Math library that ships with Spark."""
+"""Tail probabilities and special functions, most of them from the Commons Math library that ships with Spark."""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import ColumnLike, as_column
+from holdfast.functions.arithmetic import ColumnLike, as_column, constant_array
 
 # Beyond this, the beta function's argument loses digits by lying so close to 1, and a normal form keeps them.
 _MANY_DEGREES = 1_000_000
+# Beyond this count, three terms of the digamma function's asymptotic series are exact to double precision.
+_TABULATED_COUNTS = 64
+_EULER_GAMMA = 0.5772156649015329
 
 
 def _special(function: str, *arguments: Column) -> Column:
@@ -41,3 +45,12 @@ def t_density(statistic: ColumnLike, freedom: ColumnLike) -> Column:
     t, freedom = as_column(statistic), as_column(freedom)
     log_scale = _special("Beta.logBeta", freedom / 2, F.lit(0.5)) + F.log(freedom) / 2
     return F.exp(-(freedom + 1) / 2 * F.log1p(F.try_divide(t * t, freedom)) - log_scale)
+
+
+def digamma(count: ColumnLike) -> Column:
+    """The digamma function of a positive whole number."""
+    count = as_column(count)
+    table = constant_array(accumulate((1 / n for n in range(1, _TABULATED_COUNTS)), initial=-_EULER_GAMMA))
+    small = F.pow(count, -2)
+    series = F.log(count) - 0.5 / count - small * (1 / 12 - small * (1 / 120 - small / 252))
+    return F.when(count <= _TABULATED_COUNTS, F.get(table, count.cast("int") - 1)).otherwise(series)

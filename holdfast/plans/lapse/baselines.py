@@ -12,6 +12,7 @@ from holdfast.models.classifier import evaluate_and_save
 from holdfast.models.contributions import feature_contributions
 from holdfast.models.preparation import Preparation
 from holdfast.models.training import DEEPEST_TREE, BoostSettings, TrainingSet
+from holdfast.operators.neighbour_information import neighbour_information
 from holdfast.operators.ranking import top_overall
 from holdfast.operators.relevance import mutual_information, target_correlations
 from holdfast.operators.reshape import with_formulas
@@ -31,7 +32,8 @@ BACKTEST_START = date(2022, 6, 1)
 SNAPSHOT_NUMBERS = [*POLICY_AGES, *POLICY_AMOUNTS]
 # Snapshots alone say little about a lapse, and small leaves would learn single policies by heart.
 BACKTEST_SETTINGS = replace(BOOST_SETTINGS, max_depth=4, min_leaf_rows=200)
-EXPLAINED_SETTINGS = BoostSettings(learning_rate=0.5, trees=15, max_depth=4, row_share=1.0, seed=SEED)
+# Contributions weigh each branch by its training rows, so every tree must have seen them all.
+EXPLAINED_SETTINGS = replace(BOOST_SETTINGS, row_share=1.0)
 
 _CORE_AMOUNTS = ["base_face_amt", "mpt_tot_act_val", "tot_loan_prncpl", "modal_prem_bld", "accum_actual_prem_paid"]
 _BACKTEST_CATEGORIES = ["prem_mode", "prod_grp", "smoking_habit"]
@@ -76,14 +78,18 @@ def lapse_logistic_model(spark: SparkSession, inputs: Inputs, output: str | None
 
 
 def lapse_score_contributions(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, test_from: date = BACKTEST_START
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    test_from: date = BACKTEST_START,
+    settings: BoostSettings = EXPLAINED_SETTINGS,
 ) -> DataFrame:
     """Fit boosted trees on the earlier months, and explain each later case's score feature by feature."""
     folder = output_folder(spark, output, "contributions")
     preparation = Preparation.zero_filled(["attained_age", *_CORE_AMOUNTS])
     split = F.when(F.col("val_dt") < F.lit(test_from), "train").otherwise("test").alias("split")
     cases = materialize(read_cases(spark, inputs).select(*CASE_KEY, "target", split, *preparation.names))
-    classifier = TrainingSet.of(cases, CASE_KEY, preparation).fit_boosted(EXPLAINED_SETTINGS)
+    classifier = TrainingSet.of(cases, CASE_KEY, preparation).fit_boosted(settings)
     held_out = cases.where(F.col("split") == "test").drop("split")
     write_parquet(preparation.inputs(held_out, CASE_KEY), f"{folder}/model_inputs")
     return write_parquet(feature_contributions(classifier, held_out, CASE_KEY), f"{folder}/contributions")
@@ -94,6 +100,12 @@ def lapse_mutual_information(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return mutual_information(read_cases(spark, inputs), SNAPSHOT_NUMBERS, "target")
 
 
+def lapse_neighbor_information(spark: SparkSession, inputs: Inputs, neighbours: int = 3) -> DataFrame:
+    """How much each numeric snapshot column tells about lapse, estimated from nearest neighbours instead of bins."""
+    cases = materialize(read_cases(spark, inputs).select("target", *SNAPSHOT_NUMBERS))
+    return neighbour_information(cases, SNAPSHOT_NUMBERS, "target", neighbours)
+
+
 def lapse_feature_ranking(
     spark: SparkSession,
     inputs: Inputs,
