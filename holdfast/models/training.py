@@ -16,7 +16,7 @@ from holdfast.models.stopping import first_trees, stopping_point, validation_cur
 from holdfast.operators.sampling import sample_rows
 from holdfast.sources.storage import checkpoint
 
-# The default bound on the labelled rows that a model is fitted on. Every row is still scored.
+# The default bound on the labelled rows that a model is fitted on. Every row is still measured and scored.
 MAX_TRAINING_ROWS = 5_000_000
 # MLlib can't grow a tree deeper than this.
 DEEPEST_TREE = 30
@@ -64,12 +64,12 @@ class TrainingSet:
     def of(
         cls, rows: DataFrame, key: Sequence[str], preparation: Preparation, max_training_rows: int = MAX_TRAINING_ROWS
     ) -> Self:
-        """Prepare and checkpoint the rows, or a random `max_training_rows` of them; other splits are left out."""
+        """Prepare and checkpoint at most `max_training_rows` random `train` rows, and every `valid` row."""
         rows = rows.where(F.col("split").isin("train", "valid"))
         sizes = {(split, target): n for split, target, n in rows.groupBy("split", "target").count().collect()}
-        if sum(sizes.values()) > max_training_rows:
-            drawn = sample_rows(rows, key, max_training_rows, seed=0, population=sum(sizes.values()))
-            return cls.of(drawn, key, preparation, max_training_rows)
+        if (population := sum(n for (split, _), n in sizes.items() if split == "train")) > max_training_rows:
+            drawn = sample_rows(rows.where("split = 'train'"), key, max_training_rows, seed=0, population=population)
+            return cls.of(drawn.unionByName(rows.where("split = 'valid'")), key, preparation, max_training_rows)
         class_sizes = (sizes.get(("train", 0), 0), sizes.get(("train", 1), 0))
         total = sum(sizes.values())
         if not any(class_sizes):
@@ -88,18 +88,20 @@ class TrainingSet:
         """`target`, `prob` and `predict` of the validation rows."""
         return classifier.score_vectors(self.vectors.where("is_valid")).select("target", "prob", "predict")
 
-    def fit_boosted(self, settings: BoostSettings) -> Classifier:
-        """Boosted trees. The parameters record `trees_kept`, and as `trees_fitted` the round that ended it."""
+    def fit_boosted(self, settings: BoostSettings, expected_trees: int = 0) -> Classifier:
+        """Boosted trees. The parameters record `trees_kept`, and as `trees_fitted` the round that ended it.
+
+        `expected_trees`, such as those that a trial kept, spares a fit with patience some restarts and changes nothing.
+        """
         if not (self.has_validation and settings.patience):
             counts = dict.fromkeys(["trees_fitted", "trees_kept"], settings.trees)
             return Classifier(self.preparation, self._grow(settings, settings.trees), asdict(settings) | counts)
 
         # MLlib can't continue a fit, but with one seed a longer fit begins with the same trees.
-        # So the fit is doubled until patience runs out within it, or the limit is too near for that to pay.
+        # So the fit is doubled until patience runs out within it. That grows under four times the trees needed.
         trees = kept = fitted = 0
         while trees < settings.trees and fitted - kept < settings.patience:
-            doubled = 2 * (trees or settings.patience)
-            trees = doubled if 3 * doubled <= settings.trees else settings.trees
+            trees = min(2 * trees or expected_trees + 2 * settings.patience, settings.trees)
             model = self._grow(settings, trees)
             valid = self._weighted(1.0, settings.positive_weight).where("is_valid")
             curve = validation_curve(model, valid, settings.stop_on)
@@ -127,7 +129,7 @@ class TrainingSet:
             labelCol="target", weightCol="weight", regParam=1 / (loss_weight * total), standardization=False
         )
         balanced = self._weighted(*[total / (2 * max(size, 1)) for size in self.class_sizes])
-        model = _without_summary(estimator.setTol(1e-8).setMaxIter(500).fit(balanced.where("NOT is_valid")))
+        model = _without_summary(estimator.setTol(1e-7).setMaxIter(500).fit(balanced.where("NOT is_valid")))
         return Classifier(self.preparation, model, {"loss_weight": loss_weight})
 
     def _grow(self, settings: BoostSettings, trees: int) -> GBTClassificationModel:

@@ -13,7 +13,7 @@ from holdfast.models.contributions import feature_contributions
 from holdfast.models.preparation import Preparation
 from holdfast.models.stopping import stopping_point
 from holdfast.models.training import BoostSettings, TrainingSet
-from holdfast.models.tuning import Trial, best_trial, pareto_front
+from holdfast.models.tuning import Span, Trial, best_trial, confusion_measures, pareto_front, random_search
 from holdfast.sources.storage import materialize
 from tests.support import area_by_pairs, assert_same_rows, read_json, rows_of
 
@@ -82,6 +82,34 @@ def test_the_training_rows_are_bounded(rows):
     assert sum(TrainingSet.of(rows, ["id"], Preparation.zero_filled(NUMBERS), max_training_rows=100).class_sizes) == 100
 
 
+def test_a_search_measures_every_validation_row_and_resumes_from_its_stored_trials(rows, tmp_path, monkeypatch):
+    def search(trials, bound):
+        training = TrainingSet.of(rows.replace("test", "valid"), ["id"], Preparation.zero_filled(NUMBERS), bound)
+        found = random_search(training, SETTINGS, {"trees": Span(1, 2)}, trials, confusion_measures, str(tmp_path))
+        assert sum(training.class_sizes) == bound
+        return [trial.measures for trial in found]
+
+    fits, grow = [], TrainingSet._grow
+    monkeypatch.setattr(TrainingSet, "_grow", lambda *call: fits.append(call) or grow(*call))
+    (first,) = search(1, bound=100)
+    assert first["tp"] + first["fn"] == rows.where("split = 'test' AND target = 1").count()
+    assert search(2, bound=100)[0] == first and len(fits) == 2
+    search(1, bound=90)
+    assert len(fits) == 3
+
+
+@pytest.mark.parametrize(("expected_trees", "grown"), [(0, [100, 200, 400]), (140, [240])])
+def test_a_stopped_fit_doubles_and_never_leaps_to_the_limit(rows, monkeypatch, expected_trees, grown):
+    """A model is stood in for by its number of trees, with a made-up loss that is lowest at tree 151."""
+    fits = []
+    monkeypatch.setattr(TrainingSet, "_grow", lambda _, settings, trees: fits.append(trees) or trees)
+    monkeypatch.setattr("holdfast.models.training.validation_curve", lambda n, *_: [abs(t - 150) for t in range(n)])
+    monkeypatch.setattr("holdfast.models.training.first_trees", min)
+    training = TrainingSet(Preparation.zero_filled(NUMBERS), rows.selectExpr("*", "true AS is_valid"), (1, 1), True)
+    stopped = training.fit_boosted(BoostSettings(trees=1_000, patience=50), expected_trees)
+    assert (fits, stopped.model, stopped.parameters["trees_fitted"]) == (grown, 151, 201)
+
+
 @pytest.mark.parametrize("stop_on", ["loss", "roc_auc"])
 def test_boosting_stops_when_validation_stops_improving(spark, rows, stop_on, tmp_path):
     training = TrainingSet.of(rows.replace("test", "valid"), ["id"], Preparation.zero_filled(NUMBERS))
