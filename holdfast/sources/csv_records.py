@@ -9,7 +9,7 @@ taken over the summaries of a file's splits first, and then over the lines of ea
 import codecs
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import flag, is_true
