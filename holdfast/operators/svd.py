@@ -43,7 +43,7 @@ class ShardedMatrix:
     uses: DataFrame
 
     @classmethod
-    def of(cls, entries: DataFrame, shard_entries: int = 50_000) -> Self:
+    def of(cls, entries: DataFrame, shard_entries: int = 200_000) -> Self:
         """Store a matrix that is given as one row per `id` and `column`, with its `value`."""
         path, shards = f"{working_folder(entries.sparkSession)}/rows", math.ceil(entries.count() / shard_entries)
         dealt = into_buckets(entries.withColumn("shard", piece_number(["id"], F.lit(shards or 1))), ["shard"])

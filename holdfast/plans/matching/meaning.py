@@ -62,14 +62,29 @@ class MeaningIndex:
 
         Nothing is learned and no profile is embedded again. A text without a known, telling word gets no rows.
         """
-        counts = _word_counts(searches.select("query_text").distinct(), "query_text", "query_text")
-        matrix = _weighted(counts, self.vocabulary.select("word", "rarity"))
-        queries = _projected(matrix, self.vocabulary.select(F.col("word").alias("column"), "vector"))
+        queries = self._project(searches.selectExpr("query_text AS id", "query_text AS text").distinct())
         nearest = nearest_exact(queries, self.profiles.withColumnRenamed("profile_id", "id"), k, "cosine")
         found = nearest.selectExpr("query_id AS query_text", "neighbor_id AS profile_id", "1 - distance AS similarity")
         ranked = top_per_group(found, ["query_text"], [F.desc("similarity"), "profile_id"], k)
         return ranked.select("query_text", "rank", "profile_id", "similarity")
 
+    def embed(self, df: DataFrame, text: str) -> DataFrame:
+        """Add the text's direction in the meaning space as `vector`, or zeros if it has none.
+
+        This makes the index an embedder for `candidate_search` and `hiring_search_stream`.
+        """
+        keyed = df.withColumn("_text", F.sha2(text, 256))
+        projected = self._project(keyed.select(F.col("_text").alias("id"), F.col(text).alias("text")).distinct())
+        unit = F.transform("vector", lambda element: (element / F.col("length")).cast("float")).alias("vector")
+        vectors = materialize(projected.select(F.col("id").alias("_text"), unit))
+        zeros = F.array_repeat(F.lit(0).cast("float"), max(1, len(self.singular_values)))
+        embedded = left_join(keyed, vectors, ["_text"], df.columns)
+        return embedded.select(*df.columns, F.coalesce("vector", zeros).alias("vector"))
+
+    def _project(self, texts: DataFrame) -> DataFrame:
+        matrix = _weighted(_word_counts(texts, "id", "text"), self.vocabulary.select("word", "rarity"))
+        return _projected(matrix, self.vocabulary.select(F.col("word").alias("column"), "vector"))
+
 
 def profile_meaning_search(
     spark: SparkSession, inputs: Inputs, output: str | None = None, dimensions: int = 100, top: int = 20
@@ -101,4 +116,4 @@ def _weighted(counts: DataFrame, rarities: DataFrame) -> ShardedMatrix:
 
 def _projected(matrix: ShardedMatrix, vectors: DataFrame) -> DataFrame:
     square = F.aggregate("vector", F.lit(0.0), lambda total, element: total + element * element)
-    return matrix.times(vectors).where(F.sqrt(square) >= MIN_PROJECTION)
+    return matrix.times(vectors).withColumn("length", F.sqrt(square)).where(F.col("length") >= MIN_PROJECTION)

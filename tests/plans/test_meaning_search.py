@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from holdfast.plans.matching.meaning import MeaningIndex, profile_meaning_search, search_by_meaning
+from holdfast.plans.matching.profiles import ProfileIndex
 from holdfast.plans.statements import sql_statements
 from tests.support import rows_of, run_sql, write_inputs
 
@@ -45,7 +46,7 @@ def test_the_logged_searches_get_what_an_exact_decomposition_gives(spark, small_
 def test_a_stored_index_finds_a_profile_through_words_that_occur_together(spark, tmp_path):
     texts = ["dentist clinic", "dentist clinic teeth", "clinic teeth", "clinic teeth", "truck load", "truck depot", ""]
     profiles = spark.createDataFrame([(n, f"the {text}") for n, text in enumerate(texts)], ["profile_id", "flat_text"])
-    MeaningIndex.build(profiles.coalesce(1), f"{tmp_path}/index", dimensions=2)
+    space = MeaningIndex.build(profiles.coalesce(1), f"{tmp_path}/index", dimensions=2)
     searches = ["Dentist", "depot DENTIST", " dentist, depot", "the", "unheard of", None]
     inputs = write_inputs(tmp_path, scorer_replies=[{"query_text": text} for text in searches])
     found = search_by_meaning(spark, inputs, f"{tmp_path}/index").toPandas()
@@ -54,6 +55,10 @@ def test_a_stored_index_finds_a_profile_through_words_that_occur_together(spark,
     assert similarities.loc["Dentist"].tolist() == pytest.approx([1, 1, 1, 1, 0, 0], abs=1e-9)
     assert similarities.iloc[1].tolist() == similarities.iloc[2].tolist() and similarities[2].equals(similarities[3])
 
+    index = ProfileIndex.build(profiles.coalesce(1), f"{tmp_path}/embedded", embedder=space)
+    retrieved = index.retrieve(spark.sql("SELECT 'dentist' AS query_text"), 4)
+    assert sorted(rows_of(retrieved)) == [("dentist", profile_id) for profile_id in range(4)]
+
 
 def test_a_single_profile_has_no_telling_word(spark, tmp_path):
     profile = {"profile_id": 1, "file_name": "p.json", "body": "{}"}
