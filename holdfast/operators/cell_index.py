@@ -20,8 +20,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +38,9 @@ EXACT_REACH = 1 + 1e-9
 
 _CENTRE_ROUNDS = 10
 _SAMPLES_PER_CENTRE = 64
+_LEAST_SAMPLES_PER_CENTRE = 16
 _RADIUS_CELLS = 8
+_RANDOM_ORDER = [("draw", "ascending"), ("id", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -60,19 +60,19 @@ class CellIndex:
     def build(cls, vectors: DataFrame, k: int, cell_rows: int = 256, block_numbers: int = BLOCK_NUMBERS) -> Self:
         """Index one or more rows of `id` and `vector` for searches of `k` neighbours. Members keep their columns.
 
-        Only the centres come from a sample, of about 64 vectors each, which is drawn by id.
+        Only the centres come from a sample, drawn by id: about 64 vectors each, and for all regions one block at most.
         """
         count, dimensions = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
         block_rows = max(1, block_numbers // dimensions)
         drawn = vectors.withColumn("draw", uniform(["id"], 0, "centres"))
-        regions = _region_centres(drawn, count, min(math.ceil(math.sqrt(count / cell_rows)), block_rows))
+        regions = _region_centres(drawn, count, math.ceil(math.sqrt(count / cell_rows)), BLOCK_NUMBERS // dimensions)
         region = F.arrow_udf(lambda batch: pa.array(_homes(as_matrix(batch), regions)), "long")("vector")
         located = materialize(drawn.withColumn("region", region))
         pieces = _pieces_per_region(located, len(regions), block_rows)
         columns = vectors.columns
 
         def divide(piece: pa.Table) -> pa.Table:
-            return _into_cells(piece.sort_by([("draw", "ascending"), ("id", "ascending")]), columns, k, cell_rows)
+            return _into_cells(piece.sort_by(_RANDOM_ORDER), columns, k, cell_rows)
 
         members = f"array<struct<{vectors.schema.toNullable().toDDL()}, radius double>>"
         dealt = located.withColumn("piece", piece_number(["id"], _of_region(pieces))).groupBy("region", "piece")
@@ -179,13 +179,11 @@ def _pieces_per_region(rows: DataFrame, regions: int, block_rows: int) -> list[i
     return [math.ceil(sizes.get(region, 1) / block_rows) for region in range(regions)]
 
 
-def _region_centres(drawn: DataFrame, count: int, regions: int) -> np.ndarray:
-    """The sample is laid out by id, so that reruns find the same centres."""
-    sample = drawn.where(F.col("draw") * count < _SAMPLES_PER_CENTRE * regions)
-    ordered = sample.repartition(math.isqrt(regions), "id").sortWithinPartitions("id")
-    training = ordered.select(array_to_vector(F.col("vector")).alias("features"))
-    model = KMeans(k=max(2, regions), initMode="random", maxIter=_CENTRE_ROUNDS, seed=0).fit(training)
-    return np.array(model.clusterCenters())
+def _region_centres(drawn: DataFrame, count: int, regions: int, most_samples: int) -> np.ndarray:
+    samples = min(_SAMPLES_PER_CENTRE * regions, most_samples)
+    sample = drawn.where(F.col("draw") * count < samples).select("draw", "id", "vector").toArrow()
+    vectors = as_matrix(sample.sort_by(_RANDOM_ORDER)["vector"])
+    return _k_means(vectors, min(regions, math.ceil(samples / _LEAST_SAMPLES_PER_CENTRE)))
 
 
 def _homes(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
