@@ -9,7 +9,7 @@ taken over the summaries of a file's splits first, and then over the lines of ea
 import codecs
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import flag, is_true
@@ -19,22 +19,25 @@ _START = Window.unboundedPreceding
 
 
 def files_with_open_lines(raw: DataFrame, encoding: str) -> dict[str, bool]:
-    """The files of a text scan in which some line leaves a quoted field open, and whether Spark splits each."""
-    is_split = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
-    quoted = _lines(raw.where(F.col("value").contains('"')), encoding, is_split.alias("is_split"))
-    found = quoted.where("flips").select("file", "is_split").distinct()
-    return {plain_path(row.file): row.is_split for row in found.collect()}
+    """The files of a text scan in which some line leaves a quoted field open, and whether Spark splits each.
+
+    A file that ends inside a quoted field is a `ValueError`, since it has been cut off or has lost a quote.
+    """
+    splits = _split_states(_lines(raw.where(F.col("value").contains('"')), encoding))
+    facts = F.max("is_split"), F.max("has_flips").alias("is_open"), F.max_by("ends_inside", "split")
+    found = splits.groupBy("file").agg(*facts).where("is_open").drop("is_open").collect()
+    if unclosed := sorted(plain_path(file) for file, _, ends_inside in found if ends_inside):
+        raise ValueError(f"{unclosed[0]} ends inside a quoted field")
+    return {plain_path(file): is_split for file, is_split, _ in found}
 
 
 def whole_records(spark: SparkSession, paths: Sequence[str], encoding: str, line_end: str = "\n") -> DataFrame:
     """Each `record` after the header of each file, unchanged but for its own line end. Blank lines aren't records.
 
-    Lines are shuffled once, each to the split in which its record begins. A file that ends inside a quoted field is a
-    `ValueError`, since it has been cut off or has lost a quote.
+    Lines are shuffled once, each to the split in which its record begins.
     """
     # Spark sizes splits anew for each job, by the executors that it has then. Storing the lines fixes them.
-    lines = _lines(spark.read.text(list(paths), lineSep=line_end), encoding)
-    lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
+    lines = materialize(_lines(spark.read.text(list(paths), lineSep=line_end), encoding))
     is_continuation = F.isnull("first_close") | (F.col("line") <= F.col("first_close"))
     part = F.coalesce(F.when(is_continuation, F.col("continues")), "split")
     in_part = Window.partitionBy("file", "part").orderBy("split", "line")
@@ -52,17 +55,22 @@ def whole_records(spark: SparkSession, paths: Sequence[str], encoding: str, line
     )
 
 
-def _lines(raw: DataFrame, encoding: str, *others: Column) -> DataFrame:
-    """Each line's `file`, `split` and `text`, whether it `resets` the state, and whether it `flips` it after that."""
+def _lines(raw: DataFrame, encoding: str) -> DataFrame:
+    """Each line's place and `text`, whether it `resets` the state, and whether it `flips` it after that."""
     is_utf8 = codecs.lookup(encoding).name == "utf-8"
     text = F.make_valid_utf8("value") if is_utf8 else F.decode(F.col("value").cast("binary"), encoding)
-    stretches = F.when(F.col("value").contains('"'), F.split(F.replace(text, F.lit('""')), '[^,]"'))
-    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split")
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("is_split"),
+        F.monotonically_increasing_id().alias("line"),
+        text.alias("text"),
+        F.when(F.col("value").contains('"'), F.split(F.replace(text, F.lit('""')), '[^,]"')).alias("stretches"),
+    )
     effects = {
         "resets": is_true(F.array_size("stretches") > 1),
         "flips": is_true(F.regexp_count(F.element_at("stretches", -1), F.lit('"')) % 2 == 1),
     }
-    lines = raw.select(*place, text.alias("text"), stretches.alias("stretches"), *others)
     return lines.withColumns(effects).drop("stretches")
 
 
@@ -74,23 +82,28 @@ def _with_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return counted.withColumn("ends_inside", (F.col("all_flips") - F.zeroifnull(at_last_reset)) % 2 == 1)
 
 
-def _continuing_splits(lines: DataFrame) -> DataFrame:
-    """The splits that begin inside a record, with the split that it `continues` and its last line, `first_close`."""
+def _split_states(lines: DataFrame) -> DataFrame:
+    """For each split, whether it `ends_inside`, and as `first_close` the line that would end a record begun earlier."""
     line = F.col("line")
-    summaries = lines.groupBy("file", "split").agg(
+    summaries = lines.groupBy("file", "split", "is_split").agg(
         F.max("resets").alias("resets"),
+        F.max("flips").alias("has_flips"),
         F.max(F.when(F.col("resets"), line)).alias("last_reset"),
         F.collect_list(F.when(F.col("flips"), line)).alias("flips"),
         F.min(F.when(F.col("resets") != F.col("flips"), line)).alias("first_close"),
     )
     flips = F.size(F.filter("flips", lambda flip: flip >= F.zeroifnull("last_reset"))) % 2 == 1
+    return _with_state(summaries.withColumn("flips", flips), Window.partitionBy("file").orderBy("split"))
+
+
+def _continuing_splits(lines: DataFrame) -> DataFrame:
+    """The splits that begin inside a record, with the split that it `continues` and its last line, `first_close`."""
     in_file = Window.partitionBy("file").orderBy("split")
     begins_record = ~F.col("starts_inside") | F.isnotnull("first_close")
-    splits = materialize(
-        _with_state(summaries.withColumn("flips", flips), in_file)
+    return materialize(
+        _split_states(lines)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
         .withColumn("continues", F.max(F.when(begins_record, F.col("split"))).over(in_file.rowsBetween(_START, -1)))
+        .where("starts_inside")
+        .select("file", "split", "first_close", "continues")
     )
-    if unclosed := splits.groupBy("file").agg(F.max_by("ends_inside", "split").alias("open")).where("open").first():
-        raise ValueError(f"{unclosed.file} ends inside a quoted field")
-    return splits.where("starts_inside").select("file", "split", "first_close", "continues")

@@ -75,8 +75,9 @@ def test_stray_quotes_and_blank_lines_do_not_shift_the_records(splitting, tmp_pa
     assert_same_rows(read_csv_by_position(splitting, str(tmp_path), SCHEMA), expected)
 
 
-def test_a_large_file_that_is_cut_off_inside_quotes_is_an_error(splitting, tmp_path):
-    (tmp_path / "cut.csv").write_text('a,b,c\n1,"never closed\n' + "2,3,4\n" * 500)
+@pytest.mark.parametrize("rows", [1, 500])
+def test_a_file_that_is_cut_off_inside_quotes_is_an_error(splitting, tmp_path, rows):
+    (tmp_path / "cut.csv").write_text('a,b,c\n1,"never closed\n' + "2,3,4\n" * rows)
     with pytest.raises(ValueError, match="cut.csv ends inside a quoted field"):
         read_csv_by_position(splitting, str(tmp_path), SCHEMA)
 
