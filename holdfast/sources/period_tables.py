@@ -112,11 +112,24 @@ class PeriodTable:
         reader = spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[folder for folder in folders if exists(spark, folder)]).selectExpr(schema.names)
 
+    def near(self, rows: DataFrame, in_any_period: bool = False) -> DataFrame:
+        """The stored rows that can have the keys of some rows: those of their periods, within the range of their keys.
+
+        Where keys rise with time, as ids and moments do, that range lets Parquet skip a period's earlier files.
+        """
+        ranges = [F.struct(F.min(name).cast("string"), F.max(name).cast("string")) for name in self.key]
+        periods, *ranges = rows.agg(F.collect_set(self.period), *ranges).first()
+        stored = self.read(None if in_any_period else periods)
+        for name, ends in zip(self.key, ranges):
+            low, high = (F.lit(end).cast(rows.schema[name].dataType) for end in ends)
+            stored = stored.where(F.col(name).between(low, high) | F.isnull(name))
+        return stored
+
     def appending(self, records: DataFrame) -> "Change":
         """Add each record whose key its period lacks so far, once. No stored file is rewritten."""
         new = materialize(records.dropDuplicates(list(self.key)))
         if not self.store.is_empty:
-            new = materialize(self.by_key(new, self.read(periods_of(new, self.period)), "left_anti"))
+            new = materialize(self.by_key(new, self.near(new), "left_anti"))
         return Change(self, new, is_append=True)
 
     def replacing(self, old: DataFrame | None, new: DataFrame) -> "Change":
@@ -135,8 +148,7 @@ class PeriodTable:
         news = materialize(reduce(rows))
         if self.store.is_empty:
             return Change(self, news)
-        stored = self.read(None if keys_move else periods_of(news, self.period))
-        old = materialize(self.by_key(stored, news, "left_semi"))
+        old = materialize(self.by_key(self.near(news, keys_move), news, "left_semi"))
         return self.replacing(old, reduce(news.unionByName(old)))
 
     def by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:

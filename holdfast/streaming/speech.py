@@ -53,7 +53,7 @@ def unseen_frames(frames: DataFrame, seen: PeriodTable) -> DataFrame:
     slots = materialize(slots.withColumn("day", _day(F.col("slot"))))
     if seen.store.is_empty:
         return slots
-    known = seen.by_key(seen.read(periods_of(slots, "day")), slots, "left_semi")
+    known = seen.by_key(seen.near(slots), slots, "left_semi")
     known = known.groupBy(_SLOT_KEY).agg(F.flatten(F.collect_list("starts")).alias("known"))
     new_starts = F.coalesce(F.array_except("starts", "known"), "starts")
     new = slots.join(known, _SLOT_KEY, "left").withColumn("starts", new_starts)

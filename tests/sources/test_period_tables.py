@@ -32,6 +32,15 @@ def test_a_merge_reads_its_own_periods_and_rewrites_those_that_change(spark, tmp
     assert_same_rows(table.read(), [(key, 5 if key < 38 else 6, f"0{key // 10}") for key in range(42)])
 
 
+def test_the_range_of_a_batchs_keys_reaches_the_scan(spark, tmp_path, capsys):
+    table = opened(spark, tmp_path)
+    table.store.commit(table.appending(rows(spark, (0, 20), 0)))
+    near = table.near(rows(spark, (17, 25), 0))
+    near.explain("formatted")
+    assert "GreaterThanOrEqual(id,17)" in capsys.readouterr().out and len(near.inputFiles()) == 1
+    assert_same_rows(near.select("id"), [(17,), (18,), (19,)])
+
+
 def test_a_key_that_moves_leaves_its_old_period_even_empty(spark, tmp_path):
     table = opened(spark, tmp_path)
     table.store.commit(table.merging(rows(spark, (0, 0), 0), highest))
