@@ -43,11 +43,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings that steer plans for the jobs run in the block, and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    """Change settings that steer plans for the jobs run in the block, and put the earlier values back after it.
+
+    Of blocks that overlap in time, only the one that changed a setting puts it back.
+    """
+    earlier = {name: current for name, value in settings.items() if (current := spark.conf.get(name)) != value}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in earlier:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in earlier.items():

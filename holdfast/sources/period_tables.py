@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.session import concurrently
+from holdfast.session import concurrently, session_settings
 from holdfast.sources.sinks import overwrite_partitions, write_parquet
 from holdfast.sources.storage import exists, materialize, read_document, write_document
 
 # Appended rows lie in a folder of their own within their period, under the number of the commit that brought them.
 _BATCH = "batch"
+# Opening a file costs more than filling a small one, so many small periods must not be gathered into one task.
+_SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 class PeriodStore:
@@ -54,7 +56,8 @@ class PeriodStore:
 
     def _create(self, change: "Change") -> None:
         rows = change.added.withColumn(_BATCH, F.lit(0)) if change.is_append else change.added
-        write_parquet(rows.hint("rebalance", change.table.period), change.table.path, change.partitioning)
+        with session_settings(rows.sparkSession, _SPREAD_WRITES):
+            write_parquet(rows.hint("rebalance", change.table.period), change.table.path, change.partitioning)
 
     def _stage(self, change: "Change") -> tuple[str, dict] | None:
         if not change.periods:
@@ -72,7 +75,8 @@ class PeriodStore:
                 write_parquet(staged.drop(period).limit(0), f"{self.folder}/{name}/{period}={emptied}")
 
         if pending := self._journal["pending"]:
-            concurrently(self.spark, [partial(publish, name, **change) for name, change in pending.items()])
+            with session_settings(self.spark, _SPREAD_WRITES):
+                concurrently(self.spark, [partial(publish, name, **change) for name, change in pending.items()])
             self._record(pending={})
 
     def _record(self, **facts: dict) -> None:
