@@ -1,8 +1,8 @@
 """CSV extracts, matched to a schema by header name or by position.
 
 Quoted fields may hold line breaks, and no caller needs to say whether they do: a quick first scan finds the files in
-which a line ends inside quotes. All others are split among tasks at any line end. These are split at the record ends
-that `csv_records` finds, unless they fit one task anyway.
+which a line ends inside quotes. Unless such a file fits one task, it is split at the record ends that `csv_records`
+finds. Any other file is split at its line ends.
 """
 
 import csv

@@ -44,11 +44,9 @@ def serve_searches(
     shortlists = store.table("table", ["search_id", "query_text"], "served_on")
 
     def apply(batch: DataFrame, number: int) -> None:
-        asked = materialize(batch.distinct())
+        asked = materialize(batch.distinct().withColumn("served_on", F.lit(date.today().isoformat())))
         if not store.is_empty:
-            # Ids rise with time, so their range lets Parquet skip the older lists.
-            in_range = F.col("search_id").between(*asked.agg(F.min("search_id"), F.max("search_id")).first())
-            asked = materialize(shortlists.by_key(asked, shortlists.read().where(in_range), "left_anti"))
+            asked = materialize(shortlists.by_key(asked, shortlists.near(asked, in_any_period=True), "left_anti"))
         if asked.isEmpty():
             return
         pairs = index.retrieve(asked.select("query_text").distinct(), retrieved)
@@ -58,8 +56,7 @@ def serve_searches(
         usable = judged.where(F.isnull("problem"))
         best = top_per_group(usable, ["query_text"], [F.desc("match_score"), "profile_id"], top)
         served = asked.join(best, "query_text").select(*asked.columns, "rank", "profile_id", *SHORTLIST_FIELDS)
-        dated = served.withColumn("served_on", F.lit(date.today().isoformat()))
-        store.commit(Change(shortlists, materialize(dated), is_append=True))
+        store.commit(Change(shortlists, materialize(served), is_append=True))
 
     stripped = searches.select("search_id", strip_to_null("query_text").alias("query_text"))
     run_batches(stripped.dropna(), folder, apply, pace)

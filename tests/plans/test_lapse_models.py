@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.models.classifier import Classifier
 from holdfast.models.training import TrainingSet
-from holdfast.plans.lapse import baselines, retention, studies, work_list
+from holdfast.plans.lapse import baselines, deliveries, retention, studies, work_list
 from holdfast.plans.lapse.campaign import CodeTable
 from holdfast.plans.lapse.terms import PANEL_KEY
 from holdfast.plans.statements import sql_statements
@@ -115,6 +115,13 @@ def test_new_months_are_ranked_by_the_stored_model_without_fitting(spark, small_
         work_list.score_new_months(spark, small_tables, f"{finished}/absent")
 
 
+def test_the_table_that_deliveries_keep_current_is_scored_like_a_rebuilt_one(spark, small_tables, finished, tmp_path):
+    deliveries.add_lapse_delivery(spark, small_tables, str(tmp_path))
+    listed = work_list.score_new_months(spark, {"features": f"{tmp_path}/features"}, f"{finished}/model")
+    earlier = spark.read.parquet(f"{finished}/scores").where("val_dt >= '2022-10-01'")
+    assert_same_rows(listed.select(*PANEL_KEY, "prob"), rows_of(earlier.select(*PANEL_KEY, "prob")))
+
+
 def test_a_model_of_the_earlier_months_ranks_the_new_ones_well(spark, small_tables, finished):
     listed = work_list.new_month_work_list(spark, small_tables, str(finished)).toPandas()
     targets = pd.read_parquet(finished / "features", columns=[*PANEL_KEY, "target"])
