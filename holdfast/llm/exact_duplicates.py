@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from holdfast.llm.frames import SPACE, broadcast_if_small, let, whole_text
 from holdfast.operators.joins import left_join
 from holdfast.operators.ranking import keep_first
-from holdfast.sources.storage import materialize, working_scope
+from holdfast.sources.bucketed import read_bucketed, write_bucketed
+from holdfast.sources.storage import materialize, working_folder, working_scope
 
 # Ranges are prefixes of this many leading bits of a digest.
 _PLACE_BITS = 60
@@ -46,8 +47,7 @@ def exact_duplicates(
     if fan_in < 2 or fan_in.bit_count() != 1:
         raise ValueError(f"fan_in must be a power of two, not {fan_in}")
     with working_scope(docs.sparkSession) as scope:
-        places = F.spark_partition_id().alias("node"), F.monotonically_increasing_id().alias("row")
-        rows = materialize(_with_digests(docs.select("doc_id", normalised_text().alias("text"), *places)).drop("text"))
+        rows = _digest_rows(docs)
         groups = materialize(_merge_tree(rows, fan_in, run_entries).where("group_size > 1"))
         is_alone = F.isnull("group_size")
         verdicts = left_join(rows, groups, ["text_sha256", "witness"], ["row"]).select(
@@ -105,6 +105,15 @@ def merge_round(runs: DataFrame, fan_in: int, range_bits: int) -> DataFrame:
     return gathered.agg(F.transform(verified, retained).alias("run"))
 
 
+def _digest_rows(docs: DataFrame) -> DataFrame:
+    """Each row's id, number, digest and witness, stored in buckets by `node` so that the leaves need no shuffle."""
+    path = f"{working_folder(docs.sparkSession)}/digests"
+    places = F.spark_partition_id().alias("node"), F.monotonically_increasing_id().alias("row")
+    digested = _with_digests(docs.select("doc_id", normalised_text().alias("text"), *places))
+    write_bucketed(digested.drop("text"), path, ["node"])
+    return read_bucketed(docs.sparkSession, path)
+
+
 def _merge_tree(rows: DataFrame, fan_in: int, run_entries: int) -> DataFrame:
     """The root's entries: each distinct text's digest and witness, its `keeper` and its `group_size`."""
     last_node, fullest = rows.groupBy("node").count().agg(F.max("node"), F.max("count")).first()
