@@ -40,7 +40,7 @@ def read_csv_texts(
     if not layouts:
         raise FileNotFoundError(f"No file under {path} matches {name_pattern} and has a header")
     names = {name.lower(): name for header in layouts for name in header}
-    open_files, scans = _survey(lines, encoding), []
+    open_files, scans = _find_open_files(lines, encoding), []
     for header, files in layouts.items():
         raw = _scan(spark, files, len(header), encoding, open_files)
         fields = dict(zip(map(str.lower, header), map(F.col, raw.columns)))
@@ -76,7 +76,7 @@ def read_csv_by_name(
 def read_csv_by_position(spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1) -> DataFrame:
     """Read every file under a path, skipping its header and naming the columns in the schema's order."""
     lines = spark.read.text(path, recursiveFileLookup=True)
-    raw = _scan(spark, _files(lines), len(schema), encoding, _survey(lines, encoding))
+    raw = _scan(spark, _files(lines), len(schema), encoding, _find_open_files(lines, encoding))
     return convert(raw.toDF(*schema.names), schema)
 
 
@@ -113,7 +113,7 @@ def _literals(files: Sequence[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
 
 
-def _survey(lines: DataFrame, encoding: str) -> dict[str, bool] | None:
+def _find_open_files(lines: DataFrame, encoding: str) -> dict[str, bool] | None:
     """The `files_with_open_lines`, or None in an encoding whose line ends aren't single bytes and can't be found."""
     return files_with_open_lines(lines, encoding) if "\n".encode(encoding) == b"\n" else None
 

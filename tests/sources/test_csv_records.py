@@ -93,8 +93,8 @@ def test_each_file_of_a_folder_is_read_in_its_own_way(splitting, tmp_path):
     assert_same_rows(
         read_csv_by_name(splitting, str(tmp_path), SCHEMA, "*.csv*"), as_loaded(sum(files.values(), broken))
     )
-    surveyed = files_with_open_lines(splitting.read.text(str(tmp_path), pathGlobFilter="*.{csv,gz}"), LATIN_1)
-    is_split = {file.rpartition("/")[2]: value for file, value in surveyed.items()}
+    open_files = files_with_open_lines(splitting.read.text(str(tmp_path), pathGlobFilter="*.{csv,gz}"), LATIN_1)
+    is_split = {file.rpartition("/")[2]: value for file, value in open_files.items()}
     assert is_split == {"broken.csv": True, "backwards.csv": True, "small.csv": False, "a.csv.gz": False}
 
 
