@@ -38,8 +38,8 @@ class PostingList(NamedTuple):
 
 def nonzero_terms(vector: str) -> Column:
     """The `terms` of a dense vector."""
-    terms = F.transform(vector, lambda weight, term: F.struct(term.alias("term"), weight.alias("weight")))
-    return F.filter(terms, lambda entry: entry.weight != 0).alias("terms")
+    filled = F.array_compact(F.transform(vector, lambda weight, term: F.when(weight != 0, term)))
+    return F.arrays_zip(filled.alias("term"), F.array_remove(vector, 0).alias("weight")).alias("terms")
 
 
 def posting_lists(corpus: DataFrame, shard_rows: int = 32_768) -> DataFrame:
