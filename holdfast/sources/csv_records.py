@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import flag, is_true
-from holdfast.sources.storage import materialize, plain_path
+from holdfast.sources.bucketed import read_bucketed, write_bucketed
+from holdfast.sources.storage import materialize, plain_path, working_folder
 
 _START = Window.unboundedPreceding
+_SPLIT = ["file", "split"]
 
 
 def files_with_open_lines(raw: DataFrame, encoding: str) -> dict[str, bool]:
@@ -34,24 +36,28 @@ def files_with_open_lines(raw: DataFrame, encoding: str) -> dict[str, bool]:
 def whole_records(spark: SparkSession, paths: Sequence[str], encoding: str, line_end: str = "\n") -> DataFrame:
     """Each `record` after the header of each file, unchanged but for its own line end. Blank lines aren't records.
 
-    Lines are shuffled once, each to the split in which its record begins.
+    Records are put together within their splits. Only a split's *overhang*, the lines by which its last record reaches
+    into later splits, is shuffled.
     """
     # Spark sizes splits anew for each job, by the executors that it has then. Storing the lines fixes them.
-    lines = materialize(_lines(spark.read.text(list(paths), lineSep=line_end), encoding))
-    is_continuation = F.isnull("first_close") | (F.col("line") <= F.col("first_close"))
-    part = F.coalesce(F.when(is_continuation, F.col("continues")), "split")
-    in_part = Window.partitionBy("file", "part").orderBy("split", "line")
-    placed = lines.join(_continuing_splits(lines), ["file", "split"], "left").withColumn("part", part)
-    number = F.count_if(~F.col("ends_inside")).over(in_part.rowsBetween(_START, -1))
+    path = f"{working_folder(spark)}/lines"
+    write_bucketed(_lines(spark.read.text(list(paths), lineSep=line_end), encoding), path, _SPLIT)
+    lines = read_bucketed(spark, path)
+    placed = lines.join(_continuing_splits(lines), _SPLIT, "left")
+    is_overhang = F.isnotnull("continues") & (F.isnull("first_close") | (F.col("line") <= F.col("first_close")))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"], line_end)
+    overhangs = materialize(placed.where(is_overhang).groupBy("file", "continues").agg(joined.alias("overhang")))
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    record = F.concat_ws(line_end, "beginning", F.when(F.col("is_open"), F.col("overhang")))
     return (
-        _with_state(placed, in_part)
+        _with_state(placed.where(~is_overhang), in_split)
         .where(F.col("ends_inside") | ~F.col("text").isin("", "\r"))
-        .withColumn("number", number)
-        .where("part > 0 OR number > 0")
-        .groupBy("file", "part", "number")
-        .agg(F.rtrim(joined, F.lit("\r")).alias("record"))
-        .select("record")
+        .withColumn("number", F.count_if(~F.col("ends_inside")).over(in_split.rowsBetween(_START, -1)))
+        .where("split > 0 OR number > 0")
+        .groupBy(*_SPLIT, "number")
+        .agg(joined.alias("beginning"), F.every("ends_inside").alias("is_open"))
+        .join(overhangs.withColumnRenamed("continues", "split"), _SPLIT, "left")
+        .select(F.rtrim(record, F.lit("\r")).alias("record"))
     )
 
 

@@ -5,6 +5,7 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ def test_one_large_file_with_quoted_line_breaks_loads_unchanged_in_several_tasks
     assert loaded.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_only_the_lines_that_reach_across_splits_are_shuffled(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (tmp_path / "all.csv").write_bytes(as_csv([SCHEMA.names, *notes(300)]).encode(LATIN_1))
+    loaded = read_csv_by_position(session, str(tmp_path), SCHEMA)
+    loaded.explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out))
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"file", "split", "first_close", "continues", "overhang"}
+    assert_same_rows(loaded, as_loaded(notes(300)))
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_a_small_file_loads_like_a_large_one(spark, tmp_path, line_end):
     (tmp_path / "all.csv").write_bytes(as_csv([SCHEMA.names, *notes(300)], line_end).encode(LATIN_1))
