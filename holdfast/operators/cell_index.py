@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours with a measured recall.
+"""Nearest neighbours from an index of cells, exactly or with a measured recall.
 
 K-means divides the vectors into regions, and each region into small cells. A vector belongs to its nearest centre, so
 by the triangle inequality it is at least as far from a query as the wall between that centre and the query's own. The
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import constant_array
@@ -30,7 +30,8 @@ from holdfast.operators.joins import every_piece, left_join, piece_number
 from holdfast.operators.neighbours import BLOCK_NUMBERS, best_matches
 from holdfast.operators.ranking import top_per_group
 from holdfast.session import shuffle_partitions
-from holdfast.sources.storage import materialize
+from holdfast.sources.sinks import write_parquet
+from holdfast.sources.storage import materialize, read_document, write_document
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,8 @@ _CENTRE_ROUNDS = 10
 _SAMPLES_PER_CENTRE = 64
 _LEAST_SAMPLES_PER_CENTRE = 16
 _RADIUS_CELLS = 8
+# A radius that holds every member. Unlike infinity, it leaves each wall some reach above 0.
+_ANY_DISTANCE = 1e100
 _RANDOM_ORDER = [("draw", "ascending"), ("id", "ascending")]
 
 
@@ -68,7 +71,7 @@ class CellIndex:
         regions = _region_centres(drawn, count, math.ceil(math.sqrt(count / cell_rows)), BLOCK_NUMBERS // dimensions)
         region = F.arrow_udf(lambda batch: pa.array(_homes(as_matrix(batch), regions)), "long")("vector")
         located = materialize(drawn.withColumn("region", region))
-        pieces = _pieces_per_region(located, len(regions), block_rows)
+        pieces = [max(1, needed) for needed in _pieces_per_region(located, len(regions), block_rows)]
         columns = vectors.columns
 
         def divide(piece: pa.Table) -> pa.Table:
@@ -79,14 +82,60 @@ class CellIndex:
         cells = dealt.applyInArrow(divide, f"region long, piece int, centre array<double>, members {members}")
         return cls(regions, pieces, materialize(cells), k, block_rows)
 
+    def save(self, folder: str) -> Self:
+        """Overwrite a stored index, and return this one as stored."""
+        spark = self.cells.sparkSession
+        write_document(spark, f"{folder}/regions.json", None)
+        write_parquet(self.cells, f"{folder}/cells")
+        layout = {"regions": self.regions.tolist(), "pieces": self.pieces, "k": self.k, "block_rows": self.block_rows}
+        write_document(spark, f"{folder}/regions.json", layout)
+        return self.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open a stored index."""
+        if (layout := read_document(spark, f"{folder}/regions.json")) is None:
+            raise ValueError(f"The index in {folder} was not stored to its end")
+        return cls(regions=np.array(layout.pop("regions")), cells=spark.read.parquet(f"{folder}/cells"), **layout)
+
     def members(self) -> DataFrame:
         """The indexed rows, each with a `radius` that holds `k` of them, itself included."""
         return self.cells.select(F.inline("members"))
 
+    def nearest(self, queries: DataFrame, min_recall: float = 1.0, audited_rows: int = 1_000) -> DataFrame:
+        """The `k` members nearest to each row's `vector`, as `query_id` (its `id`), `rank`, `neighbor_id`, `distance`.
+
+        The queries needn't be members: a first search of the cells around each one finds its radius. Equal queries are
+        searched for once. At a `min_recall` of 1 the result is exact, with ties going to the lower id.
+        """
+        queries = materialize(_fingerprinted(queries))
+        distinct = materialize(queries.dropDuplicates(["fingerprint"]).selectExpr("fingerprint AS id", "vector"))
+        around = self.search(distinct.withColumn("radius", F.lit(_ANY_DISTANCE)), reach=0.0)
+        radii = around.where(F.col("rank") == self.k).selectExpr("query_id AS id", "distance AS radius")
+        bounded = materialize(distinct.join(radii, "id", "left").fillna(math.inf, ["radius"]))
+        lists = _listed(self.search_to_recall(bounded, min_recall, audited_rows=audited_rows))
+        lists = materialize(lists.withColumnRenamed("query_id", "fingerprint"))
+        answered = left_join(queries.drop("vector"), lists, ["fingerprint"], ["id"])
+        return answered.select(F.col("id").alias("query_id"), F.inline("nearest"))
+
+    def search_to_recall(
+        self, queries: DataFrame, min_recall: float, max_ratio: float = 1.05, audited_rows: int = 1_000
+    ) -> DataFrame:
+        """`search` exactly for about `audited_rows` queries, and for the others at the `least_reach` that they show."""
+        if min_recall >= 1 or (count := queries.count()) <= audited_rows:
+            return self.search(queries)
+        is_audited = uniform(["id"], 0, "audit") * count < audited_rows
+        exact = materialize(self.search(queries.where(is_audited)))
+        sample = exact.where("distance > 0").select("query_id", "distance", "needs", "radius")
+        reach = least_reach(sample.toArrow().to_pandas(), min_recall, max_ratio)
+        log.info("Searching %d vectors at a reach of %.3f", count, reach)
+        return exact.unionByName(self.search(queries.where(~is_audited), reach))
+
     def search(self, queries: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
         """The `k` nearest members within reach of each `id`, `vector` and `radius`, and the reach that each `needs`.
 
-        A query travels once to each piece of a region within its reach, and picks the cells when it is there.
+        A query travels once to each piece of a region within its reach, and picks the cells when it is there. Regions
+        that no query reaches aren't shuffled.
         """
         regions, k = self.regions, self.k
 
@@ -104,7 +153,7 @@ class CellIndex:
         rows = _of_region(_pieces_per_region(seekers, len(regions), self.block_rows))
         sides = (
             seekers.withColumns({"piece": every_piece(_of_region(self.pieces)), "row": piece_number(["id"], rows)}),
-            self.cells.withColumn("row", every_piece(rows)),
+            self.cells.where(rows > 0).withColumn("row", every_piece(rows)),
         )
         # A tile's work is the product of its sides, so tiles must not be merged because their bytes are few.
         tile, tasks = ("region", "piece", "row"), shuffle_partitions(queries.sparkSession)
@@ -130,23 +179,14 @@ def nearest_approximate(
     most `max_ratio` times the exact ones. Clustered vectors need few cells for that, and evenly spread ones of many
     dimensions a large share of them. Equal vectors are searched for once.
     """
-    fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
-    vectors = vectors.select("id", "vector", fingerprint.alias("fingerprint"))
-    # Ties go to the lower id, so of equal vectors only the first k + 1 can be anybody's neighbour.
-    corpus = materialize(top_per_group(vectors, ["fingerprint"], ["id"], k + 1))
+    vectors, corpus = _fingerprinted(vectors), first_copies(vectors, k + 1)
     firsts = corpus.where("rank = 1").selectExpr("id AS query_id", "fingerprint")
-    if not (count := firsts.count()):
+    if firsts.isEmpty():
         return corpus.selectExpr("id AS query_id", "rank", "id AS neighbor_id", "0D AS distance")
 
     index = CellIndex.build(corpus.drop("fingerprint"), k + 1, cell_rows, block_numbers)
-    queries, is_audited = index.members().where("rank = 1"), uniform(["id"], 0, "audit") * count < audited_rows
-    found = materialize(index.search(queries.where(is_audited)))
-    if count > audited_rows:
-        reach = least_reach(found.where("distance > 0").toArrow().to_pandas(), min_recall, max_ratio)
-        log.info("Searching %d vectors at a reach of %.3f", count, reach)
-        found = found.unionByName(index.search(queries.where(~is_audited), reach))
-    entries = F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "distance")))
-    lists = materialize(found.groupBy("query_id").agg(entries.alias("nearest")).join(firsts, "query_id"))
+    found = index.search_to_recall(index.members().where("rank = 1"), min_recall, max_ratio, audited_rows)
+    lists = materialize(_listed(found).join(firsts, "query_id"))
     others = F.slice(F.filter("nearest", lambda entry: entry.neighbor_id != F.col("id")), 1, k)
     return (
         left_join(vectors.drop("vector"), lists, ["fingerprint"], ["id"])
@@ -155,6 +195,11 @@ def nearest_approximate(
     )
 
 
+def first_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anybody's `k` nearest: of equal vectors, the `k` of lowest id, with that `rank`."""
+    return materialize(top_per_group(_fingerprinted(vectors), ["fingerprint"], ["id"], k))
+
+
 def least_reach(exact: pd.DataFrame, min_recall: float, max_ratio: float) -> float:
     """The least reach that meets both goals on the results of exact searches.
 
@@ -170,13 +215,23 @@ def least_reach(exact: pd.DataFrame, min_recall: float, max_ratio: float) -> flo
     return next(filter(is_enough, exact.needs.quantile(np.linspace(min_recall, 1, 100))), EXACT_REACH)
 
 
+def _fingerprinted(vectors: DataFrame) -> DataFrame:
+    fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+    return vectors.select("id", "vector", fingerprint.alias("fingerprint"))
+
+
+def _listed(found: DataFrame) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "distance")))
+    return found.groupBy("query_id").agg(entries.alias("nearest"))
+
+
 def _of_region(values: Sequence[int]) -> Column:
     return F.get(constant_array(values), F.col("region").cast("int"))
 
 
 def _pieces_per_region(rows: DataFrame, regions: int, block_rows: int) -> list[int]:
     sizes = dict(rows.groupBy("region").count().collect())
-    return [math.ceil(sizes.get(region, 1) / block_rows) for region in range(regions)]
+    return [math.ceil(sizes.get(region, 0) / block_rows) for region in range(regions)]
 
 
 def _region_centres(drawn: DataFrame, count: int, regions: int, most_samples: int) -> np.ndarray:

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.cell_index import nearest_approximate
+from holdfast.operators.cell_index import CellIndex, first_copies, nearest_approximate
 from holdfast.operators.neighbours import METRICS, best_matches, is_usable, nearest_exact
 from holdfast.operators.reshape import stack
 from holdfast.session import concurrently
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import materialize, output_folder, working_scope
 from holdfast.sources.tables import Inputs, read_table
 
 
@@ -39,6 +39,32 @@ def nearest_vectors_approx(
     return found.withColumnRenamed("query_id", "vec_id")
 
 
+def nearest_vectors_indexed(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, k: int = 20, dimensions: int = 64
+) -> DataFrame:
+    """Store an index of all vectors, and find in it the exact `k` nearest to each one whose id is divisible by 100.
+
+    A vector finds itself too. Without a usable vector, nothing is stored and there are no rows.
+    """
+    corpus = _usable_vectors(spark, inputs, dimensions)
+    if corpus.isEmpty():
+        return corpus.selectExpr("id AS vec_id", "1 AS rank", "id AS neighbor_id", "0D AS distance")
+    with working_scope(spark):
+        index = CellIndex.build(first_copies(corpus, k).select("id", "vector"), k)
+        index = index.save(f"{output_folder(spark, output, 'vectors')}/vector_index")
+    return index.nearest(corpus.where("id % 100 = 0")).withColumnRenamed("query_id", "vec_id")
+
+
+def search_vector_index(spark: SparkSession, inputs: Inputs, index: str, min_recall: float = 1.0) -> DataFrame:
+    """Find each input vector's neighbours in the index stored in the folder `index`; nothing is fitted.
+
+    The result is exact at a `min_recall` of 1, and cheaper below it.
+    """
+    stored = CellIndex.load(spark, index)
+    found = stored.nearest(_usable_vectors(spark, inputs, stored.regions.shape[1]), min_recall)
+    return found.withColumnRenamed("query_id", "vec_id")
+
+
 def nearest_vectors_recall(
     spark: SparkSession, inputs: Inputs, k: int = 5, dimensions: int = 64, min_recall: float = 0.95
 ) -> DataFrame:
