@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import flag
 from holdfast.functions.dates import month_key
 from holdfast.operators.significance import in_arms
 from holdfast.plans.lapse.requests import LIFECYCLE_KEY, clean_notes, dated_lifecycles
@@ -11,42 +12,35 @@ from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import Inputs
 from holdfast.streaming.upserts import CATCH_UP, Pace, keep_counted, keep_reduced, stream_table
 
-_EVENT_COUNTS = {"lapse_ind": "lapses", "surrender_ind": "surrenders", "reinstate_ind": "reinstatements"}
+_EVENT_KINDS = {"lapse_ind": "lapses", "surrender_ind": "surrenders", "reinstate_ind": "reinstatements"}
+_EVENT_COUNTS = ["n_events", "with_agreement", *_EVENT_KINDS.values()]
+_ENROLMENT_COUNTS = ["subjects", "outcomes", "successes"]
 
 
 def event_facts(events: DataFrame) -> DataFrame:
-    """What is counted of each dated event, beside its id."""
-    return (
-        events.where(F.isnotnull("prcs_dt"))
-        .withColumns(event_flags() | {"month": month_key("prcs_dt"), "has_agreement": F.isnotnull("agmt_pkge_id")})
-        .select("event_id", "month", "has_agreement", *_EVENT_COUNTS)
-    )
+    """What each dated event adds to its month's counts, beside its id."""
+    kinds = {_EVENT_KINDS[name]: is_kind for name, is_kind in event_flags().items()}
+    facts = {"month": month_key("prcs_dt"), "n_events": F.lit(1), "with_agreement": flag(F.isnotnull("agmt_pkge_id"))}
+    return events.where(F.isnotnull("prcs_dt")).withColumns(facts | kinds).select("event_id", "month", *_EVENT_COUNTS)
 
 
 def count_events(facts: DataFrame) -> DataFrame:
-    """Events of each kind per processing month."""
-    return facts.groupBy("month").agg(
-        F.count("*").alias("n_events"),
-        F.count_if("has_agreement").alias("with_agreement"),
-        *[F.sum(name).alias(count) for name, count in _EVENT_COUNTS.items()],
-    )
+    """Events of each kind per processing month, from single events or from earlier counts."""
+    return facts.groupBy("month").agg(*[F.sum(name).alias(name) for name in _EVENT_COUNTS])
 
 
 def enrolment_facts(subjects: DataFrame) -> DataFrame:
-    """What is counted of each subject that was assigned to an arm, beside its id."""
-    day = F.to_date("assigned_at").cast("string")
-    assigned = in_arms(subjects.where(F.isnotnull("assigned_at"))).withColumn("day", day)
-    return assigned.select("experiment_id", "subject_id", "day", "test_group", "collection_success")
+    """What each subject that was assigned to an arm adds to its day's counts, beside its id."""
+    day, outcome = F.to_date("assigned_at").cast("string"), F.col("collection_success")
+    facts = {"day": day, "subjects": F.lit(1), "outcomes": flag(outcome.isin(0, 1)), "successes": flag(outcome == 1)}
+    assigned = in_arms(subjects.where(F.isnotnull("assigned_at"))).withColumns(facts)
+    return assigned.select("experiment_id", "subject_id", "day", "test_group", *_ENROLMENT_COUNTS)
 
 
 def count_enrolment(facts: DataFrame) -> DataFrame:
-    """Subjects, outcomes and successes per experiment, day and arm."""
-    outcome = F.col("collection_success")
-    counts = facts.groupBy("experiment_id", "day", "test_group").agg(
-        F.count("*").alias("subjects"),
-        F.count_if(outcome.isin(0, 1)).alias("outcomes"),
-        F.count_if(outcome == 1).alias("successes"),
-    )
+    """Subjects, outcomes and successes per experiment, day and arm, from single subjects or from earlier counts."""
+    sums = [F.sum(name).alias(name) for name in _ENROLMENT_COUNTS]
+    counts = facts.groupBy("experiment_id", "day", "test_group").agg(*sums)
     return counts.withColumn("success_rate", F.try_divide("successes", "outcomes"))
 
 
@@ -56,7 +50,7 @@ def policy_event_counts_stream(
     """Keep monthly counts of lapses, surrenders and reinstatements current as policy events arrive."""
     facts = event_facts(stream_table(spark, inputs, "policy_events", pace))
     folder = f"{output_folder(spark, output, 'stream')}/event_counts"
-    return keep_counted(facts, count_events, ["event_id"], "month", folder, pace)
+    return keep_counted(facts, count_events, ["event_id"], ["month"], folder, pace)
 
 
 def experiment_monitor_stream(
@@ -65,7 +59,8 @@ def experiment_monitor_stream(
     """Keep daily enrolment and success counts of running experiments current as subjects arrive."""
     facts = enrolment_facts(stream_table(spark, inputs, "experiment_subjects", pace))
     folder = f"{output_folder(spark, output, 'stream')}/enrolment"
-    counts = keep_counted(facts, count_enrolment, ["experiment_id", "subject_id"], "day", folder, pace)
+    groups = ["day", "experiment_id", "test_group"]
+    counts = keep_counted(facts, count_enrolment, ["experiment_id", "subject_id"], groups, folder, pace)
     return counts.withColumn("day", F.col("day").cast("date"))
 
 

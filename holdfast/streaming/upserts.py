@@ -79,21 +79,20 @@ def keep_reduced(
 
 
 def keep_counted(
-    records: DataFrame, count: Step, key: Sequence[str], period: str, folder: str, pace: Pace
+    records: DataFrame, add_up: Step, key: Sequence[str], groups: Sequence[str], folder: str, pace: Pace
 ) -> DataFrame:
-    """Keep `count` of a stream's records, which groups them by `period` at least, in a stored table, and return that.
+    """Keep the totals of a stream's records by `groups`, the first of which is the period, in a stored table.
 
-    Records with one `key` are copies. The new ones are appended to those seen so far, and their periods counted anew.
+    `add_up` gives one row per group and must accept its own result, as sums do. Records with one `key` are copies. Only
+    a batch's new records are added to the totals, in the commit that notes them as seen, so none is counted twice.
     """
-    store = PeriodStore(records.sparkSession, folder)
-    seen, counts = store.table("records", key, period), store.table("table", count(records).columns, period)
+    store, period = PeriodStore(records.sparkSession, folder), groups[0]
+    seen, totals = store.table("records", key, period), store.table("table", groups, period)
 
     def apply(batch: DataFrame, _: int) -> None:
         new = seen.appending(batch)
-        if store.is_empty:
-            store.commit(new, counts.replacing(None, count(new.added)))
-        elif new.periods:
-            store.commit(new, counts.replacing(counts.read(new.periods), count(new.rows_after(new.periods))))
+        if store.is_empty or new.periods:
+            store.commit(new, totals.merging(new.added, add_up))
 
     run_batches(records, folder, apply, pace)
-    return current_rows(counts, count(records).schema)
+    return current_rows(totals, add_up(records).schema)

@@ -6,9 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from holdfast.plans.statements import sql_statements
+from holdfast.sources import period_tables
 from holdfast.sources.period_tables import PeriodTable
+from holdfast.streaming import monitors
 from holdfast.streaming.monitors import experiment_monitor_stream, policy_event_counts_stream, request_lifecycle_stream
 from holdfast.streaming.speech import speech_segment_stream
 from holdfast.streaming.upserts import Pace
@@ -102,6 +105,34 @@ def test_a_batch_over_many_interviews_reads_the_same_on_ten_times_the_history(sp
     assert rows_read(days=2) == rows_read(days=20) == 3 * 300
 
 
+def test_a_batch_counts_its_new_events_alone_and_once_even_if_stopped_halfway(spark, tmp_path, monkeypatch):
+    def deliver(name, first_ids):
+        rows = [row for first_id in first_ids for row in hundreds_of(NOON, first_id)]
+        write_table(tmp_path / "policy_events" / name, "policy_events", rows)
+        return policy_event_counts_stream(spark, str(tmp_path), f"{tmp_path}/output")
+
+    def watched(facts):
+        if not facts.isStreaming:
+            counted.append(facts.count())
+        return count_events(facts)
+
+    def stop_before_the_records(staged, path, partitioning):
+        # A failure made up for the test: the new totals are in place, but their events aren't noted as seen.
+        if path.endswith("/records"):
+            raise ConnectionError
+        overwrite(staged, path, partitioning)
+
+    counted, count_events, overwrite = [], monitors.count_events, period_tables.overwrite_partitions
+    deliver("history.parquet", range(0, 3_000, 300))
+    monkeypatch.setattr(monitors, "count_events", watched)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(period_tables, "overwrite_partitions", stop_before_the_records)
+        deliver("late.parquet", [2_800])
+    assert_same_rows(deliver("copies.parquet", [2_800]), [("2024-03", 3_100, 0, 0, 0, 0)])
+    # The hundred new events were counted, and then their total with the stored one.
+    assert counted == [100, 2]
+
+
 def test_a_segment_that_runs_past_midnight_is_found_from_the_next_day(spark, tmp_path):
     def deliver(name, seconds, frames):
         attempt = {"interview_id": 1, "recorded_at": midnight + timedelta(seconds=seconds), "frame_rms": [200] * frames}
