@@ -2,14 +2,16 @@
 
 The polynomial is found modulo many primes, each by a Hessenberg reduction, and put together by Chinese remaindering.
 Its roots are isolated in whole-number arithmetic, so a zero eigenvalue is exactly zero and a small one is as precise as
-a large one. Inverse iteration then finds each root's null space. The primes and the roots are dealt out to tasks.
+a large one. Inverse iteration then finds each root's null space. Each prime and each root is a task's own work.
 """
 
 import decimal
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -17,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 # Below this, a product of two residues fits 64 bits.
 _PRIME_LIMIT = 1 << 31
@@ -39,10 +42,10 @@ def leading_eigenpairs(spark: SparkSession, matrix: np.ndarray, count: int) -> t
     Equal eigenvalues get an orthonormal basis of their space, the same in every run. Each vector's largest entry is
     positive.
     """
-    roots = largest_roots(characteristic_polynomial(spark, matrix), count)
-    spaces = _in_tasks(spark, matrix, roots, lambda shared, root: null_space(shared, root).ravel(), "double")
-    values = [root.value for root in roots for _ in range(root.multiplicity)]
-    vectors = np.concatenate([np.empty(0), *spaces]).reshape(len(values), len(matrix))
+    find = partial(_eigenspace, matrix, characteristic_polynomial(spark, matrix))
+    spaces = list(filter(None, _in_tasks(spark, find, range(min(count, len(matrix))))))
+    values = [value for value, basis in spaces for _ in basis]
+    vectors = np.vstack([np.empty((0, len(matrix))), *(basis for _, basis in spaces)])
     return values[:count], vectors[:count]
 
 
@@ -52,7 +55,7 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     bound = math.prod(2 + math.isqrt(row @ row) for row in matrix)
     primes = _primes_beyond(2 * bound)
     coefficients, modulus = np.zeros(len(matrix) + 1, object), 1
-    for prime, residues in zip(primes, _in_tasks(spark, matrix, primes, polynomial_modulo, "long")):
+    for prime, residues in zip(primes, _in_tasks(spark, partial(polynomial_modulo, matrix), primes)):
         coefficients += (residues.astype(object) - coefficients) * pow(modulus, -1, prime) % prime * modulus
         modulus *= prime
     return [value - modulus if value > bound else value for value in coefficients]
@@ -72,31 +75,30 @@ def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
     return blocks[-1]
 
 
-def largest_roots(coefficients: Sequence[int], count: int) -> list[Root]:
-    """The positive roots of a monic polynomial whose roots are all real, from the largest until `count` are found.
+def isolated_root(coefficients: Sequence[int], larger: int) -> Root | None:
+    """The positive root that exactly `larger` roots exceed, if there is one, of a monic polynomial with real roots.
 
-    For such a polynomial, Descartes' rule of signs counts the roots above a point exactly. Intervals are halved by
-    that count until they hold one root, and then by the polynomial's sign alone. Roots that no halving parts are one.
+    For such a polynomial, Descartes' rule of signs counts the roots above a point exactly. An interval is halved by
+    that count until it holds one root, and then by the polynomial's sign alone. Roots that no halving parts are one.
     """
     # Fujiwara's bound on the size of any root.
     bits = max((-(-value.bit_length() // k) for k, value in enumerate(reversed(coefficients[:-1]), 1)), default=0)
-    roots: list[Root] = []
-    # Intervals (low, high], with the numbers of roots above either end.
-    pending = [(Fraction(0), Fraction(2 << bits), _roots_above(coefficients, Fraction(0)), 0)]
-    while pending:
-        low, high, above_low, above_high = pending.pop()
-        if above_high >= min(above_low, count):
-            continue
+    # The interval (low, high], with the numbers of roots above either end.
+    low, high = Fraction(0), Fraction(2 << bits)
+    above_low, above_high = _roots_above(coefficients, low), 0
+    if above_low <= larger:
+        return None
+    while (high - low) * (1 << _ROOT_BITS) > low:
         middle = (low + high) / 2
-        if (high - low) * (1 << _ROOT_BITS) <= low:
-            roots.append(Root(middle, above_low - above_high))
-            continue
         if above_low - above_high > 1:
             above_middle = _roots_above(coefficients, middle)
         else:
             above_middle = above_low if _scaled_value(coefficients, middle) * (-1) ** above_low > 0 else above_high
-        pending += [(low, middle, above_low, above_middle), (middle, high, above_middle, above_high)]
-    return roots
+        if above_middle > larger:
+            low, above_low = middle, above_middle
+        else:
+            high, above_high = middle, above_middle
+    return Root((low + high) / 2, above_low - above_high) if above_high == larger else None
 
 
 def null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
@@ -119,19 +121,21 @@ def null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
     return basis * np.sign(np.take_along_axis(basis, np.abs(basis).argmax(axis=1, keepdims=True), axis=1))
 
 
-def _in_tasks(
-    spark: SparkSession, matrix: np.ndarray, items: Sequence[T], work: Callable[[np.ndarray, T], np.ndarray], kind: str
-) -> list[np.ndarray]:
-    """The array that `work` makes of the matrix for each item, computed on the executors."""
-    shared = spark.sparkContext.broadcast(matrix)
+def _eigenspace(matrix: np.ndarray, coefficients: Sequence[int], larger: int) -> tuple[Fraction, np.ndarray] | None:
+    root = isolated_root(coefficients, larger)
+    return root and (root.value, null_space(matrix, root))
+
+
+def _in_tasks(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """What `work` makes of each item, on the executors. Its numbers outgrow Spark's types, so they travel pickled."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield pa.record_batch({"id": [number], "result": [work(shared.value, items[number])]})
+                yield pa.record_batch({"id": [number], "result": [pickle.dumps(work(items[number]))]})
 
-    done = spark.range(len(items)).mapInArrow(compute, f"id long, result array<{kind}>").toArrow().sort_by("id")
-    return [result.values.to_numpy() for result in done["result"]]
+    done = spark.range(len(items)).mapInArrow(compute, "id long, result binary").toArrow().sort_by("id")
+    return [pickle.loads(result) for result in done["result"].to_pylist()]
 
 
 def _primes_beyond(product: int) -> list[int]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.llm.queries import whitened_embeddings
-from holdfast.llm.spectrum import characteristic_polynomial, largest_roots, leading_eigenpairs, polynomial_modulo
+from holdfast.llm.spectrum import characteristic_polynomial, isolated_root, leading_eigenpairs, polynomial_modulo
 from holdfast.llm.whitening import Whitening, on_grid
 from tests.support import evaluate, rows_of, write_inputs
 
@@ -46,7 +46,8 @@ def test_the_polynomial_is_exact_for_huge_entries(spark):
 @settings(deadline=None)
 @given(st.lists(st.integers(-2, 8) | st.integers(10**20, 10**20 + 2), max_size=7), st.integers(1, 8))
 def test_roots_are_isolated_with_their_multiplicities(roots, count):
-    found = largest_roots(by_traces(np.diag(np.array(roots, object))), count)
+    coefficients = by_traces(np.diag(np.array(roots, object)))
+    found = [root for larger in range(count) if (root := isolated_root(coefficients, larger))]
     wanted = sorted({root for root in sorted(roots)[-count:] if root > 0}, reverse=True)
     assert [root.multiplicity for root in found] == [roots.count(root) for root in wanted]
     assert all(abs(root.value / exact - 1) < Fraction(1, 10**37) for root, exact in zip(found, wanted))
