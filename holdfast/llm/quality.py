@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.llm.families import one_per_family, with_marks
 from holdfast.llm.frames import NON_SPACE, WORD, broadcast_if_small, let, whole_text, with_fields
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, read_document, working_scope, write_document
@@ -22,7 +23,6 @@ LEVELS = 12
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 _WINDOW = 5
-_SKETCH_WINDOWS = 8
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,8 @@ class QualityFilter:
             ladder = F.sequence(F.lit(1), F.lit(LEVELS))
             passed = F.size(F.filter(ladder, lambda level: F.size(_failed_rules(rules, level)) == 0))
             texts = holdout.where("NOT base_failed").select("stratum", "text", passed.alias("passed"))
-            tally = materialize(_one_per_family(texts).groupBy("stratum", "passed").count())
+            families = one_per_family(with_marks(texts), "stratum", ["passed"])
+            tally = materialize(families.groupBy("stratum", "passed").count())
             allowed_error = (1 - confidence) / max(1, tally.select("stratum").distinct().count())
 
             rejected = F.when(F.col("passed") < F.col("level"), F.col("count")).otherwise(0)
@@ -179,30 +180,6 @@ def binomial_tail(events: Column, trials: Column, chance: float) -> Column:
     return F.aggregate(counts, start, add_term, lambda state: F.exp(state["total"]))
 
 
-def _one_per_family(texts: DataFrame) -> DataFrame:
-    """The `stratum` and `passed` of one text from each family of near copies.
-
-    A text's marks are the adjacent pairs among the lowest hashes of its word windows. Near copies almost surely share
-    a mark, and texts with a mere passage in common seldom do. A text stays if it draws the lowest lot at all its marks.
-    """
-
-    def lowest_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
-        hashes = F.transform(starts, lambda start: F.xxhash64(*[F.get(words, start + n) for n in range(_WINDOW)]))
-        return F.slice(F.sort_array(hashes), 1, _SKETCH_WINDOWS)
-
-    def marks(hashes: Column) -> Column:
-        later = F.slice(hashes, 2, _SKETCH_WINDOWS)
-        return F.array_distinct(F.transform(later, lambda hashed, place: F.xxhash64(F.get(hashes, place), hashed)))
-
-    all_marks = let(let(F.regexp_extract_all(whole_text(), F.lit(WORD), 0), lowest_hashes), marks)
-    marked = with_fields(texts, F.struct(all_marks.alias("marks"), F.xxhash64("text").alias("lot")))
-    entry = F.struct("lot", "passed", F.size("marks").alias("needed")).alias("entry")
-    entries = marked.select("stratum", entry, F.explode("marks").alias("mark"))
-    winners = entries.groupBy("stratum", "mark").agg(F.min("entry").alias("entry"))
-    return winners.groupBy("stratum", "entry").count().where("count = entry.needed").select("stratum", "entry.passed")
-
-
 def _stratum_key(column: str) -> Column:
     """A key of fixed width, in which null is a value."""
     return F.xxhash64(F.col(column).cast("string"), F.isnull(column)).alias("stratum_key")

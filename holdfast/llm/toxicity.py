@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from holdfast.functions.draws import uniform
 from holdfast.llm import arrays
+from holdfast.llm.families import one_per_family, with_marks
 from holdfast.llm.frames import broadcast_if_small, map_batches, whole_text, with_computed
 from holdfast.llm.logistic import SparseRows, fit_logistic, sigmoid
 from holdfast.llm.parameters import load_parameters, save_parameters
@@ -74,9 +75,9 @@ class ClassifierChain:
         """Learn from at most `max_training_rows` distinct labelled texts, drawn at random.
 
         `labels` has `doc_id` and a 0/1 column per category. A null label leaves the document out of that category
-        alone. Copies are no new evidence, so a text counts once. Of the labels of one id or one text the highest
-        counts, and of texts under one id that with the lowest digest. A category without a positive example gets
-        probability 0.
+        alone. Of the labels of one id or one text the highest counts, and of texts under one id that with the lowest
+        digest. Copies are no new evidence, so a family of near copies with the same labels counts once. A category
+        without a positive example gets probability 0.
         """
         fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(folds))
         with working_scope(docs.sparkSession):
@@ -137,12 +138,15 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     by_id = labels.where(F.isnotnull("doc_id")).groupBy("doc_id")
     labelled = materialize(by_id.agg(highest(F.col(name).cast("int") for name in categories)))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    joined = texts.join(broadcast_if_small(labelled), "doc_id")
-    digests = joined.groupBy("doc_id", "targets").agg(F.min(F.sha2("text", 256)).alias("digest"))
+    joined = with_marks(texts.join(broadcast_if_small(labelled), "doc_id"))
+    sketch = F.struct(F.sha2("text", 256).alias("digest"), "marks", "lot").alias("sketch")
+    by_document = joined.select("doc_id", "targets", sketch).groupBy("doc_id", "targets")
+    sketches = by_document.agg(F.min("sketch").alias("sketch"))
     # Copies are merged before the draw, so they take no other text's place. No text is moved until it has been drawn.
     targets = highest(F.col("targets")[place] for place in range(len(categories)))
-    distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), targets)
-    drawn = materialize(distinct.orderBy(uniform(["digest"], seed, "chain"), "digest").limit(most))
+    distinct = sketches.groupBy("sketch").agg(F.min("doc_id").alias("doc_id"), targets)
+    families = one_per_family(distinct.select("doc_id", "targets", "sketch.*"), "targets", ["digest", "doc_id"])
+    drawn = materialize(families.orderBy(uniform(["digest"], seed, "chain"), "digest").limit(most))
     found = texts.join(broadcast_if_small(drawn), "doc_id").withColumn("own_digest", F.sha2("text", 256))
     found = materialize(found.dropDuplicates(["doc_id", "own_digest"]))
     return found.where("own_digest = digest").drop("doc_id", "own_digest")

@@ -100,11 +100,30 @@ def test_copies_of_a_long_toxic_text_change_nothing(spark):
     assert often.toxic_probability.tolist() == pytest.approx(once.toxic_probability.tolist())
 
 
+def test_near_copies_of_a_toxic_text_teach_none_of_its_ordinary_words(spark):
+    texts, labels = planted(400, 0)
+    ordinary = prose(random.Random(4), 300, "cc").split()
+    variants = [" ".join([*ordinary[:n], str(n), *ordinary[n + 1 :], "grumk"]) for n in range(200)]
+    marks = spark.createDataFrame(labels + [(400 + n, 1, 0, 1) for n in range(200)], LABELS).coalesce(1)
+    chain = ClassifierChain.fit(table(spark, enumerate(texts + variants)), marks, ["toxic"])
+    assert set(chain.vocabulary.to_pylist()) & {*ordinary, "grumk", "zarrow"} == {"grumk", "zarrow"}
+
+
+@pytest.mark.parametrize("length", [3, 80])
+def test_a_clean_text_and_its_abusive_near_copy_both_count(spark, length):
+    clean = [prose(random.Random(n), length) for n in range(40)]
+    docs = table(spark, enumerate(clean + [f"{text} grumk" for text in clean]))
+    labels = spark.createDataFrame([(n, 0, 0, n // 40) for n in range(80)], LABELS).coalesce(1)
+    scored = ClassifierChain.fit(docs, labels, ["toxic"]).classify(docs)
+    assert_same_rows(scored.select("doc_id", "toxic"), [(n, n >= 40) for n in range(80)])
+
+
 def test_every_significant_word_is_used(spark):
-    """Each of 2,401 made-up insults is in 12 toxic texts and in no other."""
+    """Each of 2,401 made-up insults is in 12 toxic texts and in no other. Their order varies, so none are copies."""
     generator = random.Random(6)
     insults = ["grumk" + "".join(ending) for ending in product("abcdefg", repeat=4)]
-    toxic = [f"{' '.join(insults[n % 10 :: 10])} {prose(generator, 9)}" for n in range(120)]
+    shares = [insults[n % 10 :: 10] for n in range(120)]
+    toxic = [f"{' '.join(generator.sample(share, len(share)))} {prose(generator, 9)}" for share in shares]
     texts = toxic + [prose(generator, 240) for _ in range(400)]
     labels = spark.createDataFrame([(n, 0, 0, int(n < len(toxic))) for n in range(len(texts))], LABELS).coalesce(1)
     chain = ClassifierChain.fit(table(spark, enumerate(texts)), labels, ["toxic"])
