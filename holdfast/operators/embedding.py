@@ -37,9 +37,14 @@ class WordEmbedder:
 
     def embed(self, df: DataFrame, text: str) -> DataFrame:
         """Add `vector`; it is all zeros for a text without words."""
-        weighted = self.weights.transform(_hash_words(df, text, len(self.weights.idf)))
-        unit = Normalizer(inputCol="_weighted", outputCol="_unit").transform(weighted)
-        return unit.select(*df.columns, vector_to_array(F.col("_unit"), "float32").alias("vector"))
+        vector = vector_to_array(F.col("_unit"), "float32")
+        return self._with_unit_vector(df, text).select(*df.columns, vector.alias("vector"))
+
+    def embed_sparse(self, df: DataFrame, text: str) -> DataFrame:
+        """Add `terms`: the `term` number and `weight` of each entry that isn't zero, without forming the others."""
+        sparse = F.unwrap_udt("_unit")
+        terms = F.arrays_zip(sparse["indices"], sparse["values"]).cast("array<struct<term: int, weight: float>>")
+        return self._with_unit_vector(df, text).select(*df.columns, terms.alias("terms"))
 
     def save(self, path: str) -> None:
         """Store the weights, so that later searches are embedded the same way."""
@@ -50,6 +55,10 @@ class WordEmbedder:
         """Read what `save` stored."""
         return cls(IDFModel.load(path))
 
+    def _with_unit_vector(self, df: DataFrame, text: str) -> DataFrame:
+        weighted = self.weights.transform(_hash_words(df, text, len(self.weights.idf)))
+        return Normalizer(inputCol="_weighted", outputCol="_unit").transform(weighted)
+
 
 def _hash_words(df: DataFrame, text: str, dimensions: int) -> DataFrame:
     hashing = HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=dimensions, binary=True)

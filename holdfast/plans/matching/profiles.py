@@ -11,7 +11,7 @@ from holdfast.functions.json_fields import json_fields
 from holdfast.functions.text import strip_to_null
 from holdfast.operators.embedding import Embedder, WordEmbedder
 from holdfast.operators.neighbours import nearest_exact
-from holdfast.operators.postings import nearest_in_postings, nonzero_terms, posting_lists
+from holdfast.operators.postings import nearest_in_postings, posting_lists
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import exists, materialize, output_folder, read_document, write_document
 from holdfast.sources.tables import Inputs, read_table
@@ -85,7 +85,7 @@ class ProfileIndex:
         profiles = write_parquet(embedder.embed(texts, "flat_text"), f"{folder}/index")
         if is_own:
             embedder.save(f"{folder}/embedder")
-            sparse = profiles.select(F.col("profile_id").alias("id"), nonzero_terms("vector"))
+            sparse = embedder.embed_sparse(profiles.selectExpr("profile_id AS id", "flat_text"), "flat_text")
             postings = write_parquet(posting_lists(sparse), f"{folder}/postings")
         write_document(texts.sparkSession, f"{folder}/index.json", {"own_embedder": is_own})
         return cls(profiles, embedder, postings)
@@ -107,11 +107,12 @@ class ProfileIndex:
 
     def retrieve(self, searches: DataFrame, k: int) -> DataFrame:
         """`query_text` and `profile_id` of the `k` profiles nearest to each distinct search."""
-        queries = self.embedder.embed(searches, "query_text").withColumnRenamed("query_text", "id")
+        queries = searches.selectExpr("query_text AS id", "query_text")
         if self.postings is None:
-            nearest = nearest_exact(queries, self.profiles.withColumnRenamed("profile_id", "id"), k)
+            corpus = self.profiles.withColumnRenamed("profile_id", "id")
+            nearest = nearest_exact(self.embedder.embed(queries, "query_text"), corpus, k)
         else:
-            nearest = nearest_in_postings(queries.select("id", nonzero_terms("vector")), self.postings, k)
+            nearest = nearest_in_postings(self.embedder.embed_sparse(queries, "query_text"), self.postings, k)
         return nearest.selectExpr("query_id AS query_text", "neighbor_id AS profile_id")
 
 
