@@ -62,3 +62,9 @@ def test_neither_the_layout_nor_the_place_of_summing_changes_a_model_with_draws(
     monkeypatch.setattr("holdfast.models.boosting._LONGEST_LINEAGE", 1)
     shuffled = TrainingSet.of(rows.repartition(5, "b"), ["id"], PREPARATION)
     assert (chances(shuffled.fit_boosted(settings), rows) == expected).all()
+
+
+def test_every_training_row_is_used_unless_the_caller_sets_a_bound(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.models.training.checkpoint", lambda vectors: vectors)
+    many = spark.range(5_000_002).selectExpr("id", "id AS a", "id % 2 AS target", "'train' AS split")
+    assert TrainingSet.of(many, ["id"], Preparation.zero_filled(["a"])).class_sizes == (2_500_001, 2_500_001)
