@@ -111,11 +111,11 @@ def lapse_feature_ranking(
     inputs: Inputs,
     min_present: float = 0.7,
     max_depth: int = DEEPEST_TREE,
-    max_training_rows: int = 250_000,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Rank the well-filled snapshot columns by the mean of forest importance, mutual information and correlation.
 
-    Fully grown trees grow with their rows, so the forest is fitted on at most `max_training_rows` random cases.
+    The forest's fully grown trees are fitted on all cases, unless `max_training_rows` is given.
     """
     cases = materialize(read_cases(spark, inputs).select(*CASE_KEY, "target", *SNAPSHOT_NUMBERS))
     measured = target_correlations(cases, SNAPSHOT_NUMBERS, "target").where(F.col("present") > min_present)
@@ -125,7 +125,7 @@ def lapse_feature_ranking(
     def forest_importances() -> dict[str, float]:
         train = cases.withColumn("split", F.lit("train"))
         training = TrainingSet.of(train, CASE_KEY, Preparation.zero_filled(kept), max_training_rows)
-        return training.fit_forest(max_depth=max_depth).importances()
+        return training.forest_importances(max_depth=max_depth)
 
     information, importances = concurrently(
         spark, [lambda: mutual_information(cases, SNAPSHOT_NUMBERS, "target"), forest_importances if kept else dict]

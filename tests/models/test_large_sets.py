@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.models import forest
 from holdfast.models.preparation import Preparation
 from holdfast.models.training import BoostSettings, TrainingSet
 from holdfast.sources.storage import materialize
@@ -68,3 +69,22 @@ def test_every_training_row_is_used_unless_the_caller_sets_a_bound(spark, monkey
     monkeypatch.setattr("holdfast.models.training.checkpoint", lambda vectors: vectors)
     many = spark.range(5_000_002).selectExpr("id", "id AS a", "id % 2 AS target", "'train' AS split")
     assert TrainingSet.of(many, ["id"], Preparation.zero_filled(["a"])).class_sizes == (2_500_001, 2_500_001)
+
+
+def test_a_forest_grown_in_tasks_weighs_features_as_mllib_does(training, monkeypatch):
+    expected = training.forest_importances(trees=20)
+    treat_as_large(monkeypatch)
+    monkeypatch.delattr(TrainingSet, "fit_forest")
+    found = training.forest_importances(trees=20)
+    assert found == pytest.approx(expected, abs=0.05) and found["unused"] == 0
+    assert sum(found.values()) == pytest.approx(1)
+
+
+def test_a_fully_grown_branch_removes_all_impurity_of_distinct_rows(monkeypatch):
+    monkeypatch.setattr(forest, "_NODES_AT_ONCE", 3)
+    generator = np.random.default_rng(0)
+    bins = np.array(np.divmod(generator.permutation(1024)[:300], 32), np.uint8).T
+    target, copies = generator.random(300) < 0.3, generator.integers(1, 200, 300)
+    removed = forest._Forest([], 2, 30, 0).finish((0, 1), [(bins, target, copies)])
+    share = np.average(target, weights=copies)
+    assert removed.sum() == pytest.approx(copies.sum() * share * (1 - share))
