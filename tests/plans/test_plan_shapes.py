@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.operators import sequences
 from holdfast.plans.interviews.answers import candidate_name_extraction, interview_final_answers
-from holdfast.plans.lapse import statuses
+from holdfast.plans.lapse import retention, statuses
 from holdfast.plans.lapse.baselines import lapse_mutual_information
 from holdfast.plans.lapse.features import build_features, payment_gap_features
 from holdfast.plans.lapse.reports import annualized_lapse_rates
@@ -57,6 +57,15 @@ def test_the_stored_wide_panel_is_not_shuffled_for_its_labels_or_its_features(sp
     assert later.sql("SHOW TABLES").isEmpty()
 
 
+def test_the_feature_table_is_written_by_month_without_a_shuffle(spark, tiny_tables, tmp_path, monkeypatch, capsys):
+    job = retention_stages(spark, tiny_tables, str(tmp_path))
+    job.run(["labels"])
+    monkeypatch.setattr(retention, "write_parquet", lambda rows, *_: rows.explain())
+    job.run(["features"])
+    plan = capsys.readouterr().out
+    assert "Window" in plan and not re.search(r"\bExchange", plan)
+
+
 def test_the_hot_key_probe_neither_deduplicates_nor_joins(spark, tiny_tables, monkeypatch, capsys):
     def explain_probe(df, *_):
         df.explain()
