@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import forest
+from holdfast.models.blocks import BinnedRows
+from holdfast.models.classifier import Classifier
 from holdfast.models.preparation import Preparation
 from holdfast.models.training import BoostSettings, TrainingSet
 from holdfast.sources.storage import materialize
+from tests.support import area_by_pairs
 
 PREPARATION = Preparation.zero_filled(["a", "b", "few", "unused"])
 UNDRAWN = BoostSettings(learning_rate=0.3, trees=3, max_depth=3, min_leaf_rows=40, row_share=1.0, feature_share=1.0)
@@ -65,6 +68,24 @@ def test_neither_the_layout_nor_the_place_of_summing_changes_a_model_with_draws(
     assert (chances(shuffled.fit_boosted(settings), rows) == expected).all()
 
 
+def test_patience_on_the_exact_area_stops_a_large_fit_without_a_restart(spark, training, monkeypatch, tmp_path):
+    treat_as_large(monkeypatch)
+    stopped = training.fit_boosted(replace(UNDRAWN, learning_rate=0.6, trees=1000, patience=2, stop_on="roc_auc"))
+    curve, kept = stopped.metrics["valid_by_tree"]["roc_auc"], stopped.model.getNumTrees
+    assert kept == stopped.parameters["trees_kept"] == np.argmax(curve) + 1
+    assert len(curve) == stopped.parameters["trees_fitted"] == kept + 2
+    stopped.save(spark, str(tmp_path))
+    scored = training.validation_scores(Classifier.load(spark, str(tmp_path))).toPandas()
+    assert area_by_pairs(scored) == pytest.approx(max(curve), abs=1e-12)
+
+
+def test_a_large_fit_keeps_every_tree_if_validation_lacks_a_class(rows, monkeypatch):
+    treat_as_large(monkeypatch)
+    training = TrainingSet.of(rows.where("split = 'train' OR target = 0"), ["id"], PREPARATION)
+    fitted = training.fit_boosted(replace(UNDRAWN, max_depth=1, patience=1, stop_on="roc_auc"))
+    assert fitted.model.getNumTrees == 3 and fitted.metrics["valid_by_tree"]["roc_auc"] == [None] * 3
+
+
 def test_every_training_row_is_used_unless_the_caller_sets_a_bound(spark, monkeypatch):
     monkeypatch.setattr("holdfast.models.training.checkpoint", lambda vectors: vectors)
     many = spark.range(5_000_002).selectExpr("id", "id AS a", "id % 2 AS target", "'train' AS split")
@@ -88,3 +109,9 @@ def test_a_fully_grown_branch_removes_all_impurity_of_distinct_rows(monkeypatch)
     removed = forest._Forest([], 2, 30, 0).finish((0, 1), [(bins, target, copies)])
     share = np.average(target, weights=copies)
     assert removed.sum() == pytest.approx(copies.sum() * share * (1 - share))
+
+
+def test_reruns_estimate_the_same_bin_edges(training, monkeypatch):
+    monkeypatch.setattr("holdfast.models.blocks._ROWS_FOR_EDGES", 300)
+    first, second = (np.concatenate(BinnedRows.of(training.vectors, 2400).edges).tolist() for _ in range(2))
+    assert first == second
