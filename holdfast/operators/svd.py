@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # A squared singular value below this share of the largest is rounding noise.
 _NOISE = 1e-11
 _FACTORS_PER_TASK = 32
+_ENTRIES_WORTH_A_SHARD = 200_000
+_MOST_ENTRIES_PER_SHARD = 4_000_000
+_MOST_VECTORS_PER_SHARD = 60_000
 
 # Takes a shard's rows, its part of the panel, and for each row the places of its columns in that part and its values.
 _ShardWork = Callable[[pa.Table, pa.Table, Iterator[tuple[np.ndarray, np.ndarray]]], pa.Table]
@@ -43,9 +46,10 @@ class ShardedMatrix:
     uses: DataFrame
 
     @classmethod
-    def of(cls, entries: DataFrame, shard_entries: int = 200_000) -> Self:
+    def of(cls, entries: DataFrame, shard_entries: int | None = None) -> Self:
         """Store a matrix that is given as one row per `id` and `column`, with its `value`."""
-        path, shards = f"{working_folder(entries.sparkSession)}/rows", math.ceil(entries.count() / shard_entries)
+        path = f"{working_folder(entries.sparkSession)}/rows"
+        shards = math.ceil(entries.count() / shard_entries) if shard_entries else _fewest_shards(entries)
         dealt = into_buckets(entries.withColumn("shard", piece_number(["id"], F.lit(shards or 1))), ["shard"])
         in_order = F.sort_array(F.collect_list(F.struct("column", F.col("value").cast("double").alias("value"))))
         write_bucketed(dealt.groupBy("shard", "id").agg(in_order.alias("entries")), path, ["shard"])
@@ -121,6 +125,23 @@ def truncated_svd(
         return SingularVectors(values, scope.keep(panel.withColumn("vector", leading("vector"))))
 
 
+def _fewest_shards(entries: DataFrame) -> int:
+    """Every shard that uses a column costs its vector two journeys a round, so shards grow with the matrix.
+
+    A task holds a vector for each column or row of its shard. Shards that would have too many are made smaller.
+    """
+    count = entries.count()
+    most = math.ceil(count / _ENTRIES_WORTH_A_SHARD)
+    shards = math.ceil(max(math.sqrt(most), count / _MOST_ENTRIES_PER_SHARD))
+    vectors = F.greatest(F.approx_count_distinct("column"), F.approx_count_distinct("id")).alias("vectors")
+    while shards < most:
+        sizes = entries.groupBy(piece_number(["id"], F.lit(shards))).agg(vectors)
+        if (excess := sizes.agg(F.max("vectors")).first()[0] / _MOST_VECTORS_PER_SHARD) <= 1:
+            break
+        shards = math.ceil(shards * max(excess, 1.5))
+    return min(shards, most)
+
+
 def _add_up_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the vectors of each run of equal columns. The last run of a batch may go on in the next."""
     unfinished = []

@@ -38,3 +38,14 @@ def test_a_matrix_of_lower_rank_gives_fewer_vectors(spark):
     found = truncated_svd(sharded(spark, matrix, 100), 3)
     assert found.values == pytest.approx(np.linalg.svd(matrix)[1][:2], rel=1e-6)
     assert dense(found.vectors, "column").shape == (4, 2)
+
+
+def test_shared_columns_travel_less_than_in_proportion_to_the_rows_and_shards_stay_narrow(spark, monkeypatch):
+    def uses(entries, column):
+        matrix = spark.range(entries).selectExpr(f"{column} AS column", "id DIV 50 AS row", "1.0 AS value")
+        return ShardedMatrix.of(matrix.withColumnRenamed("row", "id")).uses
+
+    assert (uses(200_000, "id % 50").count(), uses(800_000, "id % 50").count()) == (50, 100)
+    monkeypatch.setattr(svd, "_ENTRIES_WORTH_A_SHARD", 500)
+    monkeypatch.setattr(svd, "_MOST_VECTORS_PER_SHARD", 2000)
+    assert max(size for _, size in uses(20_000, "id").groupBy("shard").count().collect()) < 2300
