@@ -52,3 +52,13 @@ def test_scales_on_constant_and_empty_columns(spark, tmp_path):
     assert_same_rows(standard.transform(df).drop(*df.columns), [(-1.0, 0.0, None), (1.0, 0.0, None), nulls])
     ranged = Scaler.min_max(df, df.columns).transform(df).drop(*df.columns)
     assert_same_rows(ranged, [(0.0, None, None), (1.0, None, None), nulls])
+
+
+def test_the_scales_of_a_wide_table_are_measured_by_compiled_aggregates(spark, monkeypatch, capsys):
+    wide = spark.range(1, 6).selectExpr(*[f"id * {number} AS c{number}" for number in range(1, 111)])
+    first = type(wide).first
+    monkeypatch.setattr(type(wide), "first", lambda df: df.collect() and df.explain() or first(df))
+    scaler = Scaler.min_max(wide, wide.columns)
+    assert list(scaler.offsets.items()) == [(f"c{number}", number) for number in range(1, 111)]
+    assert scaler.spreads == {name: 4 * offset for name, offset in scaler.offsets.items()}
+    assert "*(1) HashAggregate" in capsys.readouterr().out
