@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.models import forest
+from holdfast.models import boosting, forest
 from holdfast.models.blocks import BinnedRows
 from holdfast.models.classifier import Classifier
 from holdfast.models.preparation import Preparation
@@ -115,3 +115,12 @@ def test_reruns_estimate_the_same_bin_edges(training, monkeypatch):
     monkeypatch.setattr("holdfast.models.blocks._ROWS_FOR_EDGES", 300)
     first, second = (np.concatenate(BinnedRows.of(training.vectors, 2400).edges).tolist() for _ in range(2))
     assert first == second
+
+
+def test_no_tree_is_applied_twice_to_keep_the_lineage_short(training, monkeypatch):
+    treat_as_large(monkeypatch)
+    applied, route = training.vectors.sparkSession.sparkContext.accumulator(0), boosting.leaf_rows
+    monkeypatch.setattr(boosting, "leaf_rows", lambda *given: applied.add(len(given[-1])) or route(*given))
+    monkeypatch.setattr(boosting, "_LONGEST_LINEAGE", 2)
+    training.fit_boosted(replace(UNDRAWN, trees=5, max_depth=1))
+    assert applied.value == 4 * 3000
