@@ -124,3 +124,14 @@ def test_no_tree_is_applied_twice_to_keep_the_lineage_short(training, monkeypatc
     monkeypatch.setattr(boosting, "_LONGEST_LINEAGE", 2)
     training.fit_boosted(replace(UNDRAWN, trees=5, max_depth=1))
     assert applied.value == 4 * 3000
+
+
+def test_nodes_that_fit_in_a_block_are_finished_without_a_job_for_each_level(rows, training, monkeypatch):
+    treat_as_large(monkeypatch)
+    jobs, add_up, deep = [], boosting.summed, replace(UNDRAWN, trees=2, max_depth=8, min_gain=1e-3)
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "summed", lambda *given: jobs.append(1) or add_up(*given))
+        expected = chances(training.fit_boosted(deep), rows)
+    assert len(jobs) == deep.trees
+    monkeypatch.setattr(boosting, "MOST_ROWS_PER_BLOCK", 500)
+    assert chances(training.fit_boosted(deep), rows) == pytest.approx(expected, abs=1e-12)
