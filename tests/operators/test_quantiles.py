@@ -76,3 +76,16 @@ def test_approximate_deciles_stay_within_their_rank_error(spark):
     result = result.dropna()
     share_below = (result.x.rank(method="min") - 1) / len(result)
     assert share_below.between((result.decile - 1) / 10 - 0.002, result.decile / 10 + 0.002).all()
+
+
+def test_bracketed_medians_need_no_row_for_every_cell(spark, monkeypatch):
+    monkeypatch.delattr("holdfast.operators.quantiles.melt")
+    df = spark.range(60_001).selectExpr("id", "if(id < 100, double('nan'), id) AS gaps", "int(NULL) AS empty")
+    assert medians(df, df.columns, margin=0.02) == {"id": 30_000, "gaps": 30_100, "empty": None}
+    assert medians(df.where("id < 0"), ["id"]) == {"id": None}
+
+
+def test_a_poor_probe_changes_no_median(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.quantiles._PROBED_ROWS", 3)
+    df = spark.range(1000).selectExpr("id", "if(id = 7, 2.5, NULL) AS rare", "if(id < 9, double('-inf'), -id) AS low")
+    assert medians(df, df.columns) == {"id": 499.5, "rare": 2.5, "low": -508.5}
