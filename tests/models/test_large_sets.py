@@ -12,6 +12,7 @@ from holdfast.models.blocks import BinnedRows
 from holdfast.models.classifier import Classifier
 from holdfast.models.preparation import Preparation
 from holdfast.models.training import BoostSettings, TrainingSet
+from holdfast.models.tuning import out_of_fold_scores
 from holdfast.sources.storage import materialize
 from tests.support import area_by_pairs
 
@@ -135,3 +136,18 @@ def test_nodes_that_fit_in_a_block_are_finished_without_a_job_for_each_level(row
     assert len(jobs) == deep.trees
     monkeypatch.setattr(boosting, "MOST_ROWS_PER_BLOCK", 500)
     assert chances(training.fit_boosted(deep), rows) == pytest.approx(expected, abs=1e-12)
+
+
+def test_folds_that_are_fitted_side_by_side_share_the_cores(spark, rows, monkeypatch):
+    def boost(session, binned, settings):
+        tasks.append(binned.blocks.getNumPartitions())
+        return boosting.boost(session, binned, settings)
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr("holdfast.models.blocks._ROWS_WORTH_A_BLOCK", 50)
+    monkeypatch.setattr("holdfast.models.blocks._ROWS_WORTH_A_TASK", 50)
+    monkeypatch.setattr("holdfast.models.training.boost", boost)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    tasks, folded = [], rows.withColumn("fold", F.col("id") % 2 + 1)
+    scores = out_of_fold_scores(folded, ["id"], 2, lambda _: PREPARATION, replace(UNDRAWN, trees=1))
+    assert tasks == [3, 3] and scores.count() == 3000
