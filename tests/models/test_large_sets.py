@@ -138,6 +138,20 @@ def test_nodes_that_fit_in_a_block_are_finished_without_a_job_for_each_level(row
     assert chances(training.fit_boosted(deep), rows) == pytest.approx(expected, abs=1e-12)
 
 
+def test_a_task_takes_several_blocks_and_the_number_of_cores_changes_no_model(spark, rows, monkeypatch):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr("holdfast.models.blocks._ROWS_WORTH_A_BLOCK", 100)
+    monkeypatch.setattr("holdfast.models.blocks._ROWS_WORTH_A_TASK", 100)
+    monkeypatch.setattr("holdfast.models.training._ROWS_WORTH_A_TASK", 200)
+    found = []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        dealt = TrainingSet.of(rows, ["id"], PREPARATION)
+        found.append(chances(dealt.fit_boosted(replace(UNDRAWN, trees=2, row_share=0.7)), rows))
+        assert (dealt._binned.count, dealt._binned.blocks.getNumPartitions()) == (5, cores)
+    assert (found[0] == found[1]).all()
+
+
 def test_folds_that_are_fitted_side_by_side_share_the_cores(spark, rows, monkeypatch):
     def boost(session, binned, settings):
         tasks.append(binned.blocks.getNumPartitions())
