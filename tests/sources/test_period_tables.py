@@ -1,5 +1,7 @@
 """The failures here are made up, to stop a commit at chosen points."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -82,3 +84,25 @@ def test_a_commit_that_stops_with_a_period_wiped_and_its_journal_cut_off_is_fini
         patch.setattr(period_tables, "overwrite_partitions", stop)
         table.store.commit(table.merging(rows(spark, (1, 3), 1), highest))
     assert_same_rows(opened(spark, tmp_path).read().drop("decade"), [(0, 0), (1, 1), (2, 1)])
+
+
+def test_large_periods_write_their_kept_rows_once_and_survive_a_stop_between_moves(strained, tmp_path, monkeypatch):
+    def count_and_overwrite(staged, *where, write=period_tables.overwrite_partitions):
+        written_again.append(staged.count())
+        write(staged, *where)
+
+    def stop_after_one_file(_, source, table):
+        first = next(Path(source).glob("decade=00/*.parquet"))
+        first.rename(Path(table) / "decade=00" / first.name)
+        raise ConnectionError
+
+    table, written_again = opened(strained, tmp_path), []
+    table.store.commit(table.replacing(None, rows(strained, (0, 40), 0)))
+    before, old = stored_files(tmp_path), rows(strained, (9, 12), 0).union(rows(strained, (25, 26), 0))
+    monkeypatch.setattr(period_tables, "overwrite_partitions", count_and_overwrite)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(period_tables, "move_partition_files", stop_after_one_file)
+        table.store.commit(table.replacing(old, rows(strained, (9, 12), 1)))
+    expected = [(key, int(9 <= key < 12), f"0{key // 10}") for key in range(40) if key != 25]
+    assert_same_rows(opened(strained, tmp_path).read(), expected)
+    assert written_again == [3] and changed_folders(before, tmp_path) == [f"table/decade=0{n}" for n in range(3)]
