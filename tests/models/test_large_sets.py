@@ -165,3 +165,17 @@ def test_folds_that_are_fitted_side_by_side_share_the_cores(spark, rows, monkeyp
     tasks, folded = [], rows.withColumn("fold", F.col("id") % 2 + 1)
     scores = out_of_fold_scores(folded, ["id"], 2, lambda _: PREPARATION, replace(UNDRAWN, trees=1))
     assert tasks == [3, 3] and scores.count() == 3000
+
+
+def test_a_large_set_gets_the_same_blocks_without_storing_its_vectors(rows, monkeypatch):
+    def contents(training):
+        blocks = sorted(training._binned.blocks.collect(), key=lambda block: block.number)
+        return [a.tolist() for a in training._binned.edges], [[a.tolist() for a in block[1:]] for block in blocks]
+
+    monkeypatch.setattr("holdfast.models.blocks._ROWS_FOR_EDGES", 300)
+    monkeypatch.setattr("holdfast.models.training._ROWS_WORTH_A_TASK", 200)
+    keyed, key = rows.withColumn("kind", F.when(F.col("few") > 1, F.col("few").cast("string"))), ["kind", "id"]
+    expected = contents(TrainingSet.of(keyed, key, PREPARATION))
+    treat_as_large(monkeypatch)
+    monkeypatch.delattr("holdfast.models.training.checkpoint")
+    assert contents(TrainingSet.of(keyed.repartition(5, "b"), key, PREPARATION)) == expected
