@@ -17,15 +17,16 @@ from holdfast.operators.ranking import top_overall
 from holdfast.operators.relevance import mutual_information, target_correlations
 from holdfast.operators.reshape import with_formulas
 from holdfast.operators.sequences import Sequenced
-from holdfast.plans.lapse.cases import read_cases
+from holdfast.plans.lapse.cases import label_cases, loss_events, read_cases
 from holdfast.plans.lapse.features import VALUE_FEATURES, change_features
 from holdfast.plans.lapse.modelling import BOOST_SETTINGS, SEED, prepare
+from holdfast.plans.lapse.panel import read_snapshots
 from holdfast.plans.lapse.statuses import hot_policies
 from holdfast.session import concurrently
 from holdfast.sources.schemas import POLICY_AGES, POLICY_AMOUNTS
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.storage import materialize, output_folder
-from holdfast.sources.tables import Inputs
+from holdfast.sources.tables import Inputs, read_table
 
 CASE_KEY = ["snapshot_id"]
 BACKTEST_START = date(2022, 6, 1)
@@ -50,9 +51,18 @@ def lapse_out_of_time_model(
     changes = change_features()
     numbers = [*SNAPSHOT_NUMBERS, *VALUE_FEATURES, *changes]
     is_test = F.col("val_dt") >= F.lit(test_from)
-    history = Sequenced.of(read_cases(spark, inputs), ["policy_id"], ["val_dt", *CASE_KEY], hot_policies(spark, inputs))
-    cases = materialize(
-        with_formulas(history.look_back(**changes).rows, VALUE_FEATURES)
+    sources = [
+        lambda: read_snapshots(spark, inputs),
+        # Once they are stored, Spark knows whether they are few enough to spare the snapshots a shuffle.
+        lambda: materialize(loss_events(read_table(spark, inputs, "policy_events"))),
+        lambda: hot_policies(spark, inputs),
+    ]
+    snapshots, losses, hot = concurrently(spark, sources)
+    history = Sequenced.of(label_cases(snapshots, losses), ["policy_id"], ["val_dt", *CASE_KEY], hot)
+    # The value features cost less to compute again than to store.
+    stored = [*CASE_KEY, "target", "val_dt", "issue_dt", *SNAPSHOT_NUMBERS, *changes, *_BACKTEST_CATEGORIES]
+    cases = (
+        with_formulas(materialize(history.look_back(**changes).rows.select(stored)), VALUE_FEATURES)
         .withColumns({"is_test": is_test, "split": split_out_of_time(CASE_KEY, is_test, SEED)})
         .select(*CASE_KEY, "target", "is_test", "split", *numbers, *_BACKTEST_CATEGORIES)
     )

@@ -17,11 +17,16 @@ from holdfast.sources.storage import materialize, output_folder, working_scope
 from holdfast.sources.tables import Inputs, read_table
 
 
+def loss_events(events: DataFrame) -> DataFrame:
+    """The lapses and surrenders."""
+    text = F.col("evnt_desc")
+    return events.where(text.contains(EVENT_PHRASES["lapse_ind"]) | text.contains(EVENT_PHRASES["surrender_ind"]))
+
+
 def _losses(events: DataFrame, horizon: int) -> DataFrame:
     """The agreements and snapshot months that a lapse or surrender follows, and when that was first known."""
-    text = F.col("evnt_desc")
     return (
-        events.where(text.contains(EVENT_PHRASES["lapse_ind"]) | text.contains(EVENT_PHRASES["surrender_ind"]))
+        loss_events(events)
         .groupBy("agmt_pkge_id", month_key("prcs_dt", -horizon).alias("month"))
         .agg(F.min("loaded_at").alias("known_at"))
     )

@@ -1,5 +1,7 @@
 """Trees grown on binned blocks, which is how large training sets are fitted."""
 
+import platform
+import resource
 from dataclasses import replace
 
 import numpy as np
@@ -179,3 +181,14 @@ def test_a_large_set_gets_the_same_blocks_without_storing_its_vectors(rows, monk
     treat_as_large(monkeypatch)
     monkeypatch.delattr("holdfast.models.training.checkpoint")
     assert contents(TrainingSet.of(keyed.repartition(5, "b"), key, PREPARATION)) == expected
+
+
+def test_tasks_on_blocks_reuse_their_memory_instead_of_fetching_fresh_pages(training):
+    def page_faults(_):
+        for _ in range(2):
+            before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+            arrays = [np.ones(1 << 17) for _ in range(80)]
+            arrays.clear()
+        return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+    assert training._binned.blocks.map(page_faults).max() < 1000 or platform.libc_ver()[0] != "glibc"
